@@ -8,6 +8,8 @@ and applied to batch or streaming rows.
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,12 @@ CODE_SUFFIX = "_code"
 _MAX_INLINE_VALUES = 512
 
 
+class _Indicator(NamedTuple):
+    rank: int
+    value: str | None
+    name: str
+
+
 @dataclass(frozen=True)
 class FeatureSpec:
     """What to do with each column of an entity table. A column may have several roles.
@@ -42,7 +50,8 @@ class FeatureSpec:
     scale:     missing values become 0, then min-max scaling gives `<column>_scale`.
     encode:    a code, min-max scaled over the codes that occur, gives `<column>_encode`. The code
                is the position in the column's entry of `orders`, or else its dense rank.
-    one_hot:   every value gets a 0/1 column `<column>_onehot_<value>`; null's is always 0.
+    one_hot:   every value gets a 0/1 column `<column>_onehot_<value>`. Null's is always 0, and is
+               left out if `null_indicator` is false.
     """
 
     id_column: str
@@ -51,6 +60,7 @@ class FeatureSpec:
     encode: Sequence[str] = ()
     one_hot: Sequence[str] = ()
     orders: Mapping[str, Sequence] = field(default_factory=dict)
+    null_indicator: bool = True
 
     def __post_init__(self):
         if not (self.scale or self.encode or self.one_hot):
@@ -99,7 +109,7 @@ class FeatureEncoder:
     @property
     def indicators(self) -> list[str]:
         """The stored names of all indicator columns."""
-        return [name for column in self.spec.one_hot for name in self._indicators_of(column)]
+        return [each.name for column in self.spec.one_hot for each in self._indicators_of(column)]
 
     def transform(
         self, rows: DataFrame, keep: Sequence[str] | None = None, unseen: float | None = None
@@ -118,8 +128,7 @@ class FeatureEncoder:
         for column in self.spec.encode:
             values.append(f"coalesce({self._scaled_code(column)}, {sql.number(unseen)})")
         for column in self.spec.one_hot:
-            self._indicators_of(column)
-            for rank, value in enumerate(self.vocabularies[column].values, start=1):
+            for rank, value, _ in self._indicators_of(column):
                 values.append("0" if value is None else f"int({self._rank(column)} <=> {rank})")
         outputs = [f"{value} AS {name}" for value, name in zip(values, sql.names(self.features))]
         return self._with_ranks(rows).selectExpr(*sql.names(keep), *outputs)
@@ -133,8 +142,9 @@ class FeatureEncoder:
         """For encoded rows: `<column>_onehot_<value>`, verbatim, of each indicator that is 1."""
         names = []
         for column in self.spec.one_hot:
-            flags = ", ".join(sql.names(self._indicators_of(column)))
-            values = sql.array_of(self.vocabularies[column].values, "string")
+            indicators = self._indicators_of(column)
+            flags = ", ".join(sql.name(each.name) for each in indicators)
+            values = sql.array_of([each.value for each in indicators], "string")
             value = f"get({values}, int(array_position(CAST(array({flags}) AS ARRAY<INT>), 1)) - 1)"
             names.append(verbatim_name(sql.text(column), value))
         return F.expr(f"array_compact(CAST(array({', '.join(names)}) AS ARRAY<STRING>))")
@@ -205,10 +215,10 @@ class FeatureEncoder:
             if vocabulary.values is not None and vocabulary.size <= _MAX_INLINE_VALUES:
                 inline.append(f"{self._inline_rank(column)} AS {self._rank(column)}")
                 continue
-            entries = self.dictionary.where(F.col("attribute_name") == column).selectExpr(
-                f"try_cast(value AS {vocabulary.data_type}) AS _value",
-                "n_rows",
-                f"rank AS {self._rank(column)}",
+            entries = (
+                self.dictionary.where(F.col("attribute_name") == column)
+                .groupBy(F.expr(f"try_cast(value AS {vocabulary.data_type}) AS _value"))
+                .agg(F.expr("sum(n_rows) AS n_rows"), F.expr(f"min(rank) AS {self._rank(column)}"))
             )
             keyed = rows.withColumn("_value", F.expr(self._value(column)))
             rows = look_up(keyed, entries, "_value").drop("_value")
@@ -242,11 +252,12 @@ class FeatureEncoder:
         has_spread = low is not None and high > low
         return sql.min_max(code, low, high) if has_spread else f"{code} * 0D"
 
-    def _indicators_of(self, column: str) -> Sequence[str]:
+    def _indicators_of(self, column: str) -> list[_Indicator]:
         vocabulary = self.vocabularies[column]
         if vocabulary.indicators is None:
             raise InputError(f"{column} has {vocabulary.size} values, too many for a column each")
-        return vocabulary.indicators
+        indicators = map(_Indicator, count(1), vocabulary.values, vocabulary.indicators)
+        return [each for each in indicators if each.value is not None or self.spec.null_indicator]
 
 
 def encode_ordinal(table: DataFrame, orders: Mapping[str, Sequence]) -> DataFrame:

@@ -90,6 +90,7 @@ def ended_with(run: Run, outcome: Fit | Exception) -> Run:
     if isinstance(outcome, Exception):
         return replace(run, ended=datetime.now(), error=f"{type(outcome).__name__}: {outcome}")
     details = run.details | {
+        "features": list(outcome.centroids.features),
         "seed_ids": list(outcome.seed_ids),
         "members": outcome.sums.members.tolist(),
         "n_rows": outcome.sums.n_rows,

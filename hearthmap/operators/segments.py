@@ -15,17 +15,22 @@ from hearthmap.sources.scratch import stage
 # Quantile sketches are off by at most one part in this many of a segment's rows.
 _SKETCH_ACCURACY = 2000
 
+# A variance below this share of the sums that it is the difference of cannot be told from 0.
+_VARIANCE_RESOLUTION = 1e-13
+
 
 def feature_profiles(rows: DataFrame, model: Centroids) -> DataFrame:
     """Each segment's mean and spread of every feature, against the mean of all rows."""
+    totals = feature_totals(rows, model).where("members > 0")
+    variance = "square_sum / members - pow(value_sum / members - weight, 2)"
+    is_noise = f"{variance} <= {_VARIANCE_RESOLUTION} * square_sum / members"
     same_feature = "OVER (PARTITION BY feature)"
-    moments = feature_totals(rows, model).where("members > 0").selectExpr(
+    moments = totals.selectExpr(
         "cluster_id",
         "feature",
         "members",
         "value_sum / members AS segment_mean",
-        "sqrt(greatest(square_sum / members - pow(value_sum / members - weight, 2), 0))"
-        " AS segment_stddev",
+        f"IF({is_noise}, 0, sqrt({variance})) AS segment_stddev",
         f"sum(value_sum) {same_feature} / sum(members) {same_feature} AS overall_mean",
     )
     return moments.withColumn("lift", F.try_divide("segment_mean", "overall_mean"))

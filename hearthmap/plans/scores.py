@@ -39,9 +39,12 @@ def silhouette_by_cluster(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return evaluation.silhouette_by_cluster(*panel_and_model(spark, data_dir, LIVE_MODEL))
 
 
-def pairwise_silhouette_estimate(spark: SparkSession, data_dir: Folder) -> DataFrame:
+def pairwise_silhouette_estimate(
+    spark: SparkSession, data_dir: Folder, landmarks: int = 256
+) -> DataFrame:
     """Estimate each live segment's classic silhouette, to check the centroid-based score."""
-    return pairwise_silhouette(*panel_and_model(spark, data_dir, LIVE_MODEL), HOUSEHOLD_ID)
+    panel, model = panel_and_model(spark, data_dir, LIVE_MODEL)
+    return pairwise_silhouette(panel, model, HOUSEHOLD_ID, landmarks)
 
 
 def stored_runs_rescore(spark: SparkSession, data_dir: Folder) -> DataFrame:

@@ -29,7 +29,11 @@ from hearthmap.sources.tables import local_table, read_table, replace_table
 _log = logging.getLogger(__name__)
 
 CUSTOMER_SPEC = FeatureSpec(
-    "c_custkey", scale=["c_acctbal"], encode=["c_nationkey"], one_hot=["c_mktsegment"]
+    "c_custkey",
+    scale=["c_acctbal"],
+    encode=["c_nationkey"],
+    one_hot=["c_mktsegment"],
+    null_indicator=False,
 )
 
 

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, and all-or-nothing writes into them."""
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -35,11 +36,11 @@ class Location:
         """Bytes stored at or below this location."""
         return self._system.getContentSummary(self._handle).getLength()
 
-    def names(self) -> list[str]:
-        """The visible entries of this folder, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        names = [status.getPath().getName() for status in self._system.listStatus(self._handle)]
+    def names(self, pattern: str = "*") -> list[str]:
+        """The visible entries of this folder that match a glob pattern, sorted."""
+        literal = re.sub(r"([\\{}\[\]*?])", r"\\\1", self.path)
+        matches = self._system.globStatus(Location(self.spark, f"{literal}/{pattern}")._handle)
+        names = [status.getPath().getName() for status in matches or ()]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def move_to(self, target: "Location") -> None:

@@ -143,16 +143,19 @@ def _as_row(run: Run) -> tuple:
 
 
 def _as_run(row: Row, model: Centroids | None) -> Run:
-    params = json.loads(row.param or "{}")
+    params, details = json.loads(row.param or "{}"), json.loads(row.details or "{}")
+    if model is not None:
+        model = model.select(details.get("features", model.features))
+        model = model.under(params.get("activation_distance", "euclidean"))
     return Run(
         row.experiment_id,
         row.run_id,
         params,
         parent_run_id=row.parent_run_id,
-        details=json.loads(row.details or "{}"),
+        details=details,
         started=row.start_timestamp,
         ended=row.end_timestamp,
-        centroids=model and model.under(params.get("activation_distance", "euclidean")),
+        centroids=model,
         score=row.score,
         error=row.error,
     )

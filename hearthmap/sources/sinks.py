@@ -68,7 +68,7 @@ class SnapshotTable:
         return self.folder.spark.read.schema(rows.schema).parquet((self.folder / name).path)
 
     def _current(self) -> re.Match | None:
-        versions = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
+        versions = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names("v[0-9]*")))
         return max(versions, key=lambda version: version[1], default=None)
 
 
@@ -95,6 +95,8 @@ class AppendTable:
         if self.exists():
             reader = self.folder.spark.read.schema(rows.select(self.keys).schema)
             new = rows.join(reader.parquet(self.folder.path), self.keys, "left_anti")
+            if new.isEmpty():
+                return
             rows = new.to(rows.schema)
         with self.folder.draft() as draft:
             rows.write.parquet(draft.path)

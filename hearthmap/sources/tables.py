@@ -18,8 +18,8 @@ _SQL_TEXT = re.compile(r"\s*(\(|--|/\*|(select|with|from|table|values)[\s(*])",
 
 
 def read_table(spark: SparkSession, data_dir: str | PathLike, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{fspath(data_dir)}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`: one file, a folder of files or a replaced table."""
+    return read_source(spark, Location(spark, data_dir) / f"{name}.parquet")
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
