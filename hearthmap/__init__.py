@@ -16,6 +16,7 @@ from hearthmap.operators.kmeans import KMeans
 from hearthmap.operators.search import MapSearch, SearchSpace
 from hearthmap.operators.som import SelfOrganizingMap
 from hearthmap.operators.training import TrainingSet
+from hearthmap.session import tune
 from hearthmap.sources.files import Location
 from hearthmap.sources.runs import RunStore
 from hearthmap.sources.tables import read_source, replace_table
@@ -45,6 +46,7 @@ __all__ = [
     "silhouette_score",
     "train_run",
     "trainer_for",
+    "tune",
 ]
 
 # Tasks carry the few helpers that they call, so executors need not have this package installed.

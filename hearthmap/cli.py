@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from hearthmap.plans import (
     segmentation,
     segments,
 )
+from hearthmap.session import Job, tune
 from hearthmap.sources.schemas import HOUSEHOLD_ID
 from hearthmap.sources.tables import read_source, replace_table
 from hearthmap.streaming import attributes as attribute_streams
@@ -37,16 +38,13 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that takes a session and a data folder."""
+def jobs() -> dict[str, Job]:
+    """Every job by name."""
     return {
-        name: function
+        name: member
         for module in _JOB_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        for name, member in vars(module).items()
+        if hasattr(member, "is_job")
     }
 
 
@@ -62,6 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hearthmap").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("hearthmap").getOrCreate()
+    tune(spark)
     try:
         result = arguments.command(spark, arguments)
         if arguments.save:
@@ -104,6 +103,10 @@ def _segment(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return stored.segments.groupBy("run_id", "cluster_id").count().orderBy("cluster_id")
 
 
+def _assign(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return segmentation.segment_new_rows(read_source(spark, arguments.source), arguments.stored)
+
+
 def _setting(text: str) -> tuple[str, object]:
     """NAME=VALUE, where the value is JSON or else plain text."""
     name, equals, value = text.partition("=")
@@ -121,9 +124,11 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--save", metavar="TARGET", help="table name or path for the result")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
-    fitting = argparse.ArgumentParser(add_help=False, parents=[common])
+    reading = argparse.ArgumentParser(add_help=False, parents=[common])
+    reading.add_argument("--source", required=True, help="table name, Parquet path or SQL text")
+
+    fitting = argparse.ArgumentParser(add_help=False, parents=[reading])
     fitting.add_argument("model", choices=["kmeans", "som"])
-    fitting.add_argument("--source", required=True, help="table name, Parquet path or SQL text")
     fitting.add_argument("--output", required=True, help="folder for the stored tables")
 
     parser = argparse.ArgumentParser(prog="hearthmap", description="Segmentation on Spark.")
@@ -147,4 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     segment = commands.add_parser("segment", parents=[fitting], help="segment any raw table")
     segment.add_argument("--spec", required=True, help="JSON file with the column roles")
     segment.set_defaults(command=_segment)
+
+    assign = commands.add_parser("assign", parents=[reading], help="segment new raw rows")
+    assign.add_argument("--stored", required=True, help="the --output of a segment command")
+    assign.set_defaults(command=_assign)
     return parser

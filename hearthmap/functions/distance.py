@@ -5,7 +5,7 @@ their terms in feature order, so equal vectors get bit-identical results whereve
 table and ties are real ties.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,12 @@ _MAX_TILE_ROWS = 4096
 # A matrix product is trusted only for gaps above this share of the vectors' squared norms.
 _ESTIMATE_SLACK = 1e-7
 
+# Up to this many distances are computed for all features at once instead of in a loop.
+_FEW_DISTANCES = 256
+
+# NumPy copies broadcast operands whose rows are shorter than its buffer, at twice the cost.
+_BUFFER_VALUES = 512
+
 
 def tiles(vectors: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Cut an Arrow column of `width`-long vectors into tiles; null features become NaN."""
@@ -69,21 +75,34 @@ def silhouette(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _distance(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
-    """Reduce two broadcastable arrays along their first axis, one feature at a time."""
+    """Reduce two broadcastable arrays along their first axis, which runs over the features."""
     if metric == "cosine":
         norms = np.sqrt(_dot(left, left)) * np.sqrt(_dot(right, right))
         return 1 - _dot(left, right) / (norms + COSINE_EPSILON)
     magnitude = np.abs if metric in ("manhattan", "chebyshev") else np.square
-    combine = np.maximum if metric == "chebyshev" else np.add
-    total = np.zeros(np.broadcast_shapes(left.shape[1:], right.shape[1:]))
-    term = np.empty_like(total)
-    for x, w in zip(left, right):
-        combine(total, magnitude(np.subtract(x, w, out=term), out=term), out=total)
+
+    def gap(x, w, out=None):
+        return magnitude(np.subtract(x, w, out=out), out=out)
+
+    total = _in_order(np.maximum if metric == "chebyshev" else np.add, gap, left, right)
     return np.sqrt(total) if metric == "euclidean" else total
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return sum(x * w for x, w in zip(left, right))
+    return _in_order(np.add, np.multiply, left, right)
+
+
+def _in_order(combine: np.ufunc, term: Callable, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Combine `term(left[f], right[f])` over the features f, strictly first to last."""
+    total = term(left[0], right[0])
+    if total.size <= _FEW_DISTANCES:
+        return combine.accumulate(term(left, right))[-1]
+    scratch = np.empty_like(total)
+    with np.errstate():
+        np.setbufsize(_BUFFER_VALUES)
+        for x, w in zip(left[1:], right[1:]):
+            combine(total, term(x, w, out=scratch), out=total)
+    return total
 
 
 def _estimate(tile: np.ndarray, weights: np.ndarray, metric: str):

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,6 +72,16 @@ def nearest_in_each(models: Sequence[Centroids]) -> Column:
     return _tile_column("nearest_in_each", compute, features, "array<int>")
 
 
+def norm(features: Sequence[str]) -> Column:
+    """The Euclidean length of the row's vector. Beside a match it shares that column's transfer."""
+    origin = np.zeros((1, len(features)))
+
+    def compute(tile, unusable):
+        return pc.if_else(unusable, None, distance_matrix(tile, origin, "euclidean")[0])
+
+    return _tile_column("norm", compute, features, "double")
+
+
 def _tile_column(label: str, compute: Callable, features: Sequence[str], result_type: str):
     """Wrap `compute(tile, unusable rows)` as an Arrow UDF over the row's feature vector."""
 

@@ -88,4 +88,5 @@ def ordinal(value: str, order: Sequence, data_type: str = "string") -> str:
 
 def ascii_lower(value: str) -> str:
     """Lower-case the ASCII letters only, so the result does not depend on locale."""
-    return f"translate({value}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    letter_by_letter = f"translate({value}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return f"IF(length({value}) = octet_length({value}), lower({value}), {letter_by_letter})"

@@ -66,7 +66,9 @@ def rank_within_models(centroids: DataFrame, key: str, features: Sequence[str])
     """
     width = len(features)
 
-    def rank(name: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rank(
+        name: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -89,7 +91,8 @@ def rank_within_models(centroids: DataFrame, key: str, features: Sequence[str])
             )
             done += len(order)
 
-    vectors = centroids.selectExpr(sql.name(key), "cluster_id", f"{sql.vector(features)} AS weights")
+    weights = f"{sql.vector(features)} AS weights"
+    vectors = centroids.selectExpr(sql.name(key), "cluster_id", weights)
     schema = f"{sql.name(key)} string, cluster_id_l int, cluster_id_r int, distance double, r int"
     return vectors.dropDuplicates([key, "cluster_id"]).groupBy(key).applyInArrow(rank, schema)
 

@@ -5,6 +5,7 @@ features take few distinct values, so a block usually needs one byte per feature
 The cache keeps its lineage: blocks lost with an executor are rebuilt from the source table.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator, Sequence
 
@@ -35,20 +36,19 @@ Accumulate = Callable[[np.ndarray, np.ndarray, int], None]
 class FeatureBlocks:
     """The feature vectors of a table, checked, counted and cached. Close it to free the cache.
 
-    `part` names an optional whole-number column that divides the rows, for passes that treat the
-    parts differently or need only some of them. `checksum` identifies the table's content,
-    whatever its row order.
+    `parts` is SQL for the numbers of the one or more parts that a row belongs to, for passes that
+    treat parts differently or need only some of them; null stands for no part. `checksum`
+    identifies the table's content, whatever its row order.
     """
 
-    def __init__(self, table: DataFrame, features: Sequence[str], part: str | None = None):
+    def __init__(self, table: DataFrame, features: Sequence[str], parts: Sequence[str] = ("0",)):
         if not features:
             raise InputError("there are no features to train on")
         require_numeric(table, features)
         self.features = tuple(features)
-        self._has_parts = part is not None
         self._cached: list[DataFrame] = []
         try:
-            self._load(table, sql.name(part) if part else "0")
+            self._load(table, parts)
         except BaseException:
             self.close()
             raise
@@ -74,6 +74,7 @@ class FeatureBlocks:
         width = len(self.features)
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _freeze_worker_imports()
             total = np.zeros(shape)
             for batch in batches:
                 for part, levels, codes in zip(*batch.columns):
@@ -82,7 +83,7 @@ class FeatureBlocks:
                 yield _sum_batch(total)
 
         blocks = self._blocks
-        if self._has_parts:
+        if set(self.parts) - set(parts):
             blocks = blocks.where(f"part IN ({', '.join(map(str, parts))})")
         sums, n_sums = blocks.mapInArrow(sum_blocks, _SUM_SCHEMA), self._n_tasks
         while n_sums > 1 and n_sums * 8 * math.prod(shape) > max_fetch_bytes:
@@ -91,9 +92,10 @@ class FeatureBlocks:
         totals = (np.frombuffer(row.total).reshape(shape) for row in sums.collect())
         return sum(totals, np.zeros(shape))
 
-    def _load(self, table: DataFrame, part: str) -> None:
+    def _load(self, table: DataFrame, parts: Sequence[str]) -> None:
         width = len(self.features)
-        vectors = table.selectExpr(f"bigint({part})", sql.vector(self.features), "xxhash64(*)")
+        own_parts = f"CAST(array({', '.join(parts)}) AS ARRAY<LONG>)"
+        vectors = table.selectExpr(own_parts, sql.vector(self.features), "xxhash64(*)")
         blocks = self._cache(vectors.mapInArrow(lambda rows: _pack(rows, width), _BLOCK_SCHEMA))
         (summary,) = blocks.selectExpr(
             "coalesce(sum(n_rows), 0) AS n_rows",
@@ -120,13 +122,14 @@ class FeatureBlocks:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(part, vector, row hash) rows to one row per block."""
+    """(parts, vector, row hash) rows to one row per block."""
     for index, batch in enumerate(filter(len, batches)):
-        parts, vectors, hashes = batch.column(0).to_numpy(), batch.column(1), batch.column(2)
-        distinct_parts = np.unique(parts).tolist()
+        parts, vectors, hashes = batch.columns
+        pairs = pa.table({"part": parts.flatten(), "row": parts.value_parent_indices()}).drop_null()
+        members = pairs.group_by("part", use_threads=False).aggregate([("row", "list")])
         blocks = []
-        for part in distinct_parts:
-            own = vectors if len(distinct_parts) == 1 else vectors.filter(parts == part)
+        for part, rows in zip(members["part"].to_pylist(), members["row_list"]):
+            own = vectors if len(rows) == len(vectors) else vectors.take(rows.values)
             header = {"part": part, "opens_task": False, "checksum": 0}
             blocks += [header | _block(tile) for tile in tiles(own, width)]
         blocks[0] |= {"opens_task": index == 0, "checksum": np.bitwise_xor.reduce(hashes).item()}
@@ -148,10 +151,20 @@ def _block(tile: np.ndarray) -> dict:
 
 
 def _unpack(levels: pa.BinaryScalar, codes: pa.BinaryScalar) -> np.ndarray:
-    values, positions = np.frombuffer(levels.as_buffer()), np.frombuffer(codes.as_buffer(), np.uint8)
+    values = np.frombuffer(levels.as_buffer())
+    positions = np.frombuffer(codes.as_buffer(), np.uint8)
     return values.take(positions) if len(positions) else np.require(values, requirements="A")
 
 
+def _freeze_worker_imports() -> None:
+    """Spare the garbage collection after every task a walk over all loaded modules.
+
+    That walk takes several times longer than a short pass does.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _sum_batch(total: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"total": [total.tobytes()]})
 

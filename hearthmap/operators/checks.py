@@ -45,10 +45,10 @@ def require_unique_ids(table: DataFrame, id_column: str) -> None:
     """Reject a table with a null or repeated id. Only the id column is read and shuffled."""
     require_columns(table, [id_column])
     copies = table.groupBy(F.col(sql.name(id_column)).alias("id")).count()
-    faults = copies.where("id IS NULL OR count > 1").orderBy("id").limit(1).collect()
-    for bad_id, count in faults:
-        fault = "is null" if bad_id is None else f"repeats {bad_id!r}"
-        raise InputError(f"{id_column} {fault} in {count} rows")
+    bad = copies.where("id IS NULL OR count > 1").orderBy("id").first()
+    if bad is not None:
+        fault = "is null" if bad["id"] is None else f"repeats {bad['id']!r}"
+        raise InputError(f"{id_column} {fault} in {bad['count']} rows")
 
 
 def content_checksum(table: DataFrame, columns: Sequence[str]) -> tuple[int, int | None]:

@@ -226,9 +226,9 @@ class FeatureEncoder:
 
     def _inline_rank(self, column: str) -> str:
         vocabulary, value = self.vocabularies[column], self._value(column)
-        position = f"array_position({sql.array_of(vocabulary.values, vocabulary.data_type)}, {value})"
+        known = sql.array_of(vocabulary.values, vocabulary.data_type)
         null_rank = 1 if None in vocabulary.values else 0
-        return f"nullif(coalesce({position}, {null_rank}), 0)"
+        return f"nullif(coalesce(array_position({known}, {value}), {null_rank}), 0)"
 
     def _rank(self, column: str) -> str:
         return sql.name(f"_rank_of_{column}")

@@ -1,6 +1,5 @@
 """Scoring segmentations: centroid-based silhouettes, map quality and agreement of two labelings."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -21,9 +20,6 @@ _SCORE_SCHEMA = (
     "mean_distance double, n_rows long"
 )
 
-# The accepted chance that a sampled mean misses its tolerance.
-_FAILURE_CHANCE = 1e-6
-
 
 def score_models(rows: DataFrame, batches: Iterable[Sequence[tuple[str, Centroids]]]) -> DataFrame:
     """The simplified silhouette of named models, with one scan per batch of models.
@@ -34,13 +30,14 @@ def score_models(rows: DataFrame, batches: Iterable[Sequence[tuple[str, Centroid
     totals = [model_totals(rows, models) for models in batches]
     if not totals:
         return local_table(rows.sparkSession, [], _SCORE_SCHEMA)
+    mean_silhouette = "try_divide(sum(silhouette_sum), sum(members))"
     return (
         reduce(DataFrame.union, totals)
         .groupBy("model_name", "metric")
         .agg(
             F.expr("int(count(*)) AS n_centroids"),
             F.expr("int(count_if(members > 0)) AS used_centroids"),
-            F.expr("IF(count(*) > 1, try_divide(sum(silhouette_sum), sum(members)), NULL) AS score"),
+            F.expr(f"IF(count(*) > 1, {mean_silhouette}, NULL) AS score"),
             F.expr("try_divide(sum(distance_sum), sum(members)) AS mean_distance"),
             F.expr("sum(members) AS n_rows"),
         )
@@ -63,29 +60,11 @@ def silhouette_by_cluster(rows: DataFrame, model: Centroids) -> DataFrame:
     rival = F.expr("min(IF(other_id != cluster_id, struct(mean, other_id), NULL)) AS rival")
     own = F.expr("max(IF(other_id = cluster_id, mean, NULL)) AS a")
     clusters = means.groupBy("cluster_id", "members").agg(own, rival)
-    return (
-        clusters.selectExpr("cluster_id", "members", "a", "rival.mean AS b", "rival.other_id AS rival_id")
-        .withColumn("silhouette", F.expr("IF(a = 0 AND b = 0, 0, (b - a) / greatest(a, b))"))
-        .withColumn("score", F.avg("silhouette").over(Window.partitionBy(F.col("members") > 0)))
-    )
-
-
-def sample_size(tolerance: float, value_range: float = 1.0) -> int:
-    """Rows that put a mean within `tolerance` on any data, by Hoeffding's inequality."""
-    return math.ceil(math.log(2 / _FAILURE_CHANCE) * value_range**2 / (2 * tolerance**2))
-
-
-def uniform_share(id_column: str, seed: int) -> str:
-    """SQL for a number in [0, 1] that looks random but is fixed by the row's id."""
-    return f"(xxhash64({int(seed)}L, {sql.name(id_column)}) / {2.0**64}D + 0.5)"
-
-
-def rows_for_estimate(
-    rows: DataFrame, id_column: str, n_rows: int, tolerance: float, seed: int = 0
-) -> DataFrame:
-    """A repeatable sample on which any silhouette is within `tolerance` of the true one."""
-    share = sample_size(tolerance) / max(1, n_rows)
-    return rows if share >= 1 else rows.where(f"{uniform_share(id_column, seed)} < {share}")
+    scored = clusters.selectExpr(
+        "cluster_id", "members", "a", "rival.mean AS b", "rival.other_id AS rival_id"
+    ).withColumn("silhouette", F.expr("IF(a = 0 AND b = 0, 0, (b - a) / greatest(a, b))"))
+    # The window spans one row per centroid.
+    return scored.withColumn("score", F.avg("silhouette").over(Window.partitionBy()))
 
 
 def map_quality(rows: DataFrame, model: Centroids, lattice: Lattice) -> DataFrame:

@@ -13,7 +13,7 @@ from hearthmap.operators.passes import Fit, train_together
 from hearthmap.operators.som import SelfOrganizingMap
 from hearthmap.operators.training import OnStep, Trainer, TrainingSet
 from hearthmap.sources.models import model_batches
-from hearthmap.sources.runs import Run, RunStore, buffered, stable_id
+from hearthmap.sources.runs import Run, RunStore, stable_id
 from hearthmap.sources.scratch import stage
 
 # The keys of a run record's parameters, and the trainer setting that each one stands for.
@@ -73,7 +73,7 @@ def train_run(
         run_id = run_id or stable_id(experiment_id, params, data.fingerprint)
         if recorded := store.load([run_id]):
             return recorded[run_id]
-        with buffered(store.log_steps) as log:
+        with store.history_log(params["model_name"]) as log:
             fit = trainer.fit_on(data, on_step=step_logger(log, run_id))
     run = ended_with(Run(experiment_id, run_id, params, started=started), fit)
     store.record([run])
@@ -130,14 +130,14 @@ def resume_stopped_runs(
     """
     experiment_id = store.open_experiment(experiment)
     steps = stage(complete_steps(history))
-    store.history.append(steps.drop("last_t"))
+    store.histories["kmeans"].append(steps.drop("last_t"))
     stopped = steps.where("t = last_t").drop("last_t").join(records, "run_id", "left_anti")
     by_resume_point = stopped.withColumn("run_id", F.struct("run_id", "t"))
 
     runs = []
     for starts in model_batches(by_resume_point, "run_id"):
         recorded, resumed, trainings = store.load([run_id for run_id, _ in starts]), {}, {}
-        with buffered(store.log_steps) as log:
+        with store.history_log("kmeans") as log:
             for (run_id, t), start in starts.items():
                 if run_id in recorded:
                     continue

@@ -65,11 +65,13 @@ class GroupedKMeans:
 
         per_pass = max(1, min(_MAX_GROUPS_PER_PASS, MAX_WEIGHTS // (self.k * len(features))))
         names = (row[0] for row in large.toLocalIterator())
+        part_schema = f"_part int, _group {types[group]}"
         while wave := list(islice(names, per_pass)):
-            parts = local_table(rows.sparkSession, enumerate(wave), f"_part int, _group {types[group]}")
+            parts = local_table(rows.sparkSession, enumerate(wave), part_schema)
             wave_rows = join_null_safe(rows, F.broadcast(parts), ["_group"], "inner")
             results.append(self._across_tasks(wave_rows, len(features), schema))
-        return reduce(DataFrame.union, results).withColumnsRenamed({"_id": id_column, "_group": group})
+        combined = reduce(DataFrame.union, results)
+        return combined.withColumnsRenamed({"_id": id_column, "_group": group})
 
     def _within_tasks(self, rows: DataFrame, width: int, schema: str) -> DataFrame:
         k, max_iter = self.k, self.max_iter
@@ -90,7 +92,7 @@ class GroupedKMeans:
             seeds.setdefault(part, {})[draw] = vector
 
         columns = rows.selectExpr("_part", *(f"_vector[{i}] AS `{i}`" for i in range(width)))
-        with FeatureBlocks(columns, columns.columns[1:], part="_part") as blocks:
+        with FeatureBlocks(columns, columns.columns[1:], parts=["_part"]) as blocks:
             trainings = {
                 part: lloyd(_numbered(list(own.values())), self.max_iter, part=part)
                 for part, own in seeds.items()

@@ -34,7 +34,8 @@ def look_up(
     """
     entries = stage(entries)
     entry_bytes = f"{_ENTRY_BYTES} + coalesce(octet_length(string({sql.name(key)})), 0)"
-    ((total_bytes, total_rows),) = entries.selectExpr(f"sum({entry_bytes})", "sum(n_rows)").collect()
+    (totals,) = entries.selectExpr(f"sum({entry_bytes})", "sum(n_rows)").collect()
+    total_bytes, total_rows = totals
     if (total_bytes or 0) <= broadcast_bytes:
         return join_null_safe(rows, F.broadcast(entries.drop("n_rows")), [key], "left")
 

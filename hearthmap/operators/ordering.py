@@ -19,36 +19,38 @@ from hearthmap.operators.joins import join_null_safe
 
 RANGE = "_range"
 
-_MAX_RANGES = 1 << 15
+_MAX_RANGES = 1 << 14
 _RANGES_PER_PARTITION = 4
 _SAMPLES_PER_RANGE = 24
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_JSON_OPTIONS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 
-def cut_into_ranges(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
+def cut_into_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the `RANGE` number, which never falls along the ascending order of `keys`.
 
     List the group columns first, then the sort columns, then an id so that even a single frequent
     value is split. The sample only places the cuts; it has no effect on any result.
     """
-    n_rows = rows.count() if n_rows is None else n_rows
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_ranges = min(_MAX_RANGES, _RANGES_PER_PARTITION * partitions)
-    key = F.struct(*(F.col(name).alias(f"k{i}") for i, name in enumerate(sql.names(keys))))
+    fields = ", ".join(f"{name} AS k{index}" for index, name in enumerate(sql.names(keys)))
+    keyed = rows.withColumn("_key", F.expr(f"struct({fields})"))
 
-    fraction = min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(1, n_rows))
-    sample = rows.select(key.alias("key")).sample(fraction, seed=0)
+    fraction = min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(1, rows.count()))
     every_nth = f"(key, i) -> (i + 1) % {_SAMPLES_PER_RANGE} = 0"
-    cuts = sample.selectExpr(f"filter(sort_array(collect_list(key)), {every_nth}) AS cuts")
-    ((text, n_cuts),) = cuts.select(F.to_json("cuts", _JSON_OPTIONS), F.size("cuts")).collect()
-    constant = F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _JSON_OPTIONS))
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(constant, further - 1) <= key, further).otherwise(passed)
+    cuts = keyed.sample(fraction, seed=0).selectExpr(
+        f"filter(sort_array(collect_list(_key)), {every_nth}) AS cuts"
+    )
+    ((text, n_cuts),) = cuts.selectExpr(f"to_json(cuts, {_JSON_OPTIONS})", "size(cuts)").collect()
+    cuts_type = sql.text(cuts.schema["cuts"].dataType.simpleString())
+    constant = f"sort_array(from_json({sql.text(text)}, {cuts_type}, {_JSON_OPTIONS}))"
 
-    strides = [1 << bit for bit in reversed(range(max(1, n_cuts.bit_length())))]
-    return rows.withColumn(RANGE, F.aggregate(F.lit(strides), F.lit(0), bisect))
+    # A binary search, with one projection per halving so that it runs as generated code.
+    ranged = keyed.withColumn(RANGE, F.lit(0))
+    for bit in reversed(range(n_cuts.bit_length())):
+        is_past = f"get({constant}, {RANGE} + {(1 << bit) - 1}) <= _key"
+        ranged = ranged.withColumn(RANGE, F.expr(f"{RANGE} + IF({is_past}, {1 << bit}, 0)"))
+    return ranged.drop("_key")
 
 
 def dense_rank(ranged: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -92,10 +94,16 @@ def number_rows(
         (F.sum("_rows").over(along) - F.col("_rows")).alias("_before"),
         F.sum("_rows").over(_whole(along)).alias("_total"),
     ]
-    within = {"position": F.row_number().over(local), "group_size": F.count("*").over(_whole(local))}
+    within = {
+        "position": F.row_number().over(local),
+        "group_size": F.count("*").over(_whole(local)),
+    }
     if carry is not None:
         place = F.struct(*sql.names(order))
-        aggregates += [F.min_by(carry, place).alias("_first"), F.max_by(carry, place).alias("_last")]
+        aggregates += [
+            F.min_by(carry, place).alias("_first"),
+            F.max_by(carry, place).alias("_last"),
+        ]
         across += [
             F.lag("_last").over(along).alias("_previous"),
             F.lead("_first").over(along).alias("_following"),

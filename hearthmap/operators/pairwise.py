@@ -20,11 +20,14 @@ from hearthmap.errors import SettingsError
 from hearthmap.functions import sql
 from hearthmap.functions.distance import match, tiles
 from hearthmap.operators.assignment import assign
-from hearthmap.operators.totals import feature_totals
+from hearthmap.operators.sampling import sample_size, uniform_share
+from hearthmap.operators.totals import measure_once
+from hearthmap.sources.scratch import spread
+
+_SUM_COLUMNS = ["cluster_id", "members", "n", "total"]
 
 
 class _Cluster(NamedTuple):
-    cluster_id: int
     size: int
     mean: np.ndarray
     variance: float
@@ -32,49 +35,63 @@ class _Cluster(NamedTuple):
 
 
 def pairwise_silhouette(
-    rows: DataFrame, model: Centroids, id_column: str, landmarks: int = 256, seed: int = 0
+    rows: DataFrame,
+    model: Centroids,
+    id_column: str,
+    landmarks: int = 256,
+    tolerance: float = 0.01,
+    seed: int = 0,
 ) -> DataFrame:
-    """`cluster_id`, exact `members` and their estimated mean `silhouette`; every row is scored."""
+    """`cluster_id`, exact `members` and their estimated mean `silhouette`, by Euclidean distance.
+
+    Sizes and moments come from all rows. Every member is scored, except in a cluster so large
+    that a uniform sample of it gives the mean within `tolerance`.
+    """
     if landmarks * model.weights.size > MAX_WEIGHTS:
         raise SettingsError(f"{landmarks} landmarks per cluster are too many for this model")
-    clusters = _describe_clusters(rows, model, id_column, landmarks, seed)
-    ids = np.array([cluster.cluster_id for cluster in clusters], np.int32)
-    weights, metric, width = model.weights[np.isin(model.ids, ids)], model.metric, len(model.features)
-
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    model = model.under("euclidean")
+    drawn = rows.withColumn("_share", F.expr(uniform_share(id_column, seed)))
+    by_id = _describe_clusters(drawn, model, landmarks)
+    clusters, ids = list(by_id.values()), np.array(list(by_id), np.int32)
+    sizes = np.array([cluster.size for cluster in clusters], np.int64)
+    weights = model.weights[np.isin(model.ids, ids)]
+    scored_shares = sample_size(tolerance, value_range=2) / sizes
+
+    def sum_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tile in tiles(batch.column(0), width):
-                own = match(tile, weights, metric)[0]
-                totals = np.bincount(own, _silhouettes(tile, own, clusters), len(ids))
-                counts = np.bincount(own, minlength=len(ids))
-                yield pa.record_batch({"cluster_id": ids, "n": counts, "total": totals})
+            for with_share in tiles(batch.column(0), 1 + weights.shape[1]):
+                share, tile = with_share[0], with_share[1:]
+                own = match(tile, weights, "euclidean")[0]
+                scored = share < scored_shares[own]
+                values = _silhouettes(tile[:, scored], own[scored], clusters)
+                n, total = (np.bincount(own[scored], each, len(ids)) for each in (None, values))
+                yield pa.record_batch([ids, sizes, n, total.astype(float)], _SUM_COLUMNS)
 
-    vectors = rows.selectExpr(sql.vector(model.features))
-    sums = vectors.mapInArrow(sum_task, "cluster_id int, n long, total double").groupBy("cluster_id")
-    return sums.agg(F.expr("sum(n) AS members"), F.expr("sum(total) / sum(n) AS silhouette"))
+    candidates = spread(drawn, id_column).where(F.col("_share") < scored_shares.max(initial=0))
+    vectors = candidates.selectExpr(sql.vector(["_share", *model.features]))
+    sums = vectors.mapInArrow(sum_tiles, "cluster_id int, members long, n long, total double")
+    return sums.groupBy("cluster_id", "members").agg(F.expr("sum(total) / sum(n) AS silhouette"))
 
 
-def _describe_clusters(
-    rows: DataFrame, model: Centroids, id_column: str, landmarks: int, seed: int
-) -> list[_Cluster]:
+def _describe_clusters(drawn: DataFrame, model: Centroids, landmarks: int) -> dict[int, _Cluster]:
     """Exact moments and a uniform sample of members for every cluster that has any."""
-    draw = f"xxhash64({int(seed)}L, {sql.name(id_column)}) AS _draw"
-    drawn = rows.selectExpr("*", draw, f"{sql.vector(model.features)} AS _vector")
-    place = F.row_number().over(Window.partitionBy("cluster_id").orderBy("_draw"))
-    placed = assign(drawn, model, ["_draw", "_vector"]).withColumn("_place", place)
-    sample: dict[int, list] = {}
-    for row in placed.where(F.col("_place") <= landmarks).collect():
-        sample.setdefault(row.cluster_id, []).append(row["_vector"])
-
-    totals = {(t.cluster_id, t.feature): t for t in feature_totals(rows, model).collect()}
-    clusters = []
-    for cluster_id, vectors in sorted(sample.items()):
-        cells = [totals[cluster_id, feature] for feature in model.features]
-        size = cells[0].members
-        mean = np.array([cell.value_sum for cell in cells]) / size
-        offset = mean - [cell.weight for cell in cells]
-        variance = max(0.0, sum(cell.square_sum for cell in cells) / size - offset @ offset)
-        clusters.append(_Cluster(cluster_id, size, mean, variance, np.array(vectors)))
+    sums = measure_once(drawn, model)
+    used = np.flatnonzero(sums.members)
+    smallest = min(sums.members[used], default=1)
+    likely = drawn.where(F.col("_share") <= (2 * landmarks + 64) / smallest)
+    vectors = likely.withColumn("_vector", F.expr(sql.vector(model.features)))
+    place = F.row_number().over(Window.partitionBy("cluster_id").orderBy("_share"))
+    placed = assign(vectors, model, ["_share", "_vector"]).withColumn("_place", place)
+    sample = placed.where(F.col("_place") <= landmarks).collect()
+
+    clusters = {}
+    for index in used:
+        cluster_id, size = int(model.ids[index]), int(sums.members[index])
+        mean = sums.feature_sums[index] / size
+        offset = mean - model.weights[index]
+        variance = max(0.0, sums.inertia[index] / size - offset @ offset)
+        own = np.array([row["_vector"] for row in sample if row.cluster_id == cluster_id])
+        clusters[cluster_id] = _Cluster(size, mean, variance, own)
     return clusters
 
 

@@ -7,7 +7,7 @@ and is sent the sums, so any number of trainings can share each pass.
 
 from collections.abc import Generator, Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 
@@ -91,14 +91,15 @@ class Fit:
 
 
 Training = Generator[Probe, ClusterSums, Fit]
+Result = TypeVar("Result")
 
 
 def tile_sums(tile: np.ndarray, weights: np.ndarray, metric: str, previous=None) -> np.ndarray:
     """The sums matrix of one tile of rows."""
     size = len(weights)
     position, first, second = match(tile, weights, metric)
-    moved = np.zeros_like(first) if previous is None else position != match(tile, previous, metric)[0]
-    per_row = (None, moved, first, first * first, silhouette(first, second))
+    before = position if previous is None else match(tile, previous, metric)[0]
+    per_row = (None, position != before, first, first * first, silhouette(first, second))
     membership = (position == np.arange(size)[:, None]).astype(np.float64)
     totals = [np.bincount(position, values, size) for values in per_row]
     return np.column_stack([*totals, membership @ tile.T])
@@ -169,3 +170,8 @@ def train_together(blocks: FeatureBlocks, trainings: Mapping[Hashable, Training]
                 raise outcome
             fits[key] = outcome
     return {key: fits[key] for key in trainings}
+
+
+def train_alone(blocks: FeatureBlocks, training: Generator[Probe, ClusterSums, Result]) -> Result:
+    """Run one training to its end."""
+    return train_together(blocks, {None: training})[None]

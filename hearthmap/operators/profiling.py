@@ -39,15 +39,16 @@ def estimate_distinct(table: DataFrame) -> DataFrame:
 
     Values are hashed first, because the sketch takes few types and skips empty text.
     """
-    summaries = []
-    for column in table.columns:
-        name = sql.name(column)
-        sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS})"
+    hashes, summaries = [], []
+    for column, name in zip(table.columns, sql.names(table.columns)):
+        hashes.append(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}")
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({name}, {_SKETCH_BITS}))"
         summaries.append(
             f"struct({sql.text(column)} AS attribute_name, count({name}) AS non_null, "
-            f"least(hll_sketch_estimate({sketch}), count({name})) AS distinct_estimate)"
+            f"least({estimate}, count({name})) AS distinct_estimate)"
         )
-    return table.selectExpr(f"array({', '.join(summaries)}) AS all").select(F.inline("all"))
+    summary = table.selectExpr(*hashes).selectExpr(f"array({', '.join(summaries)}) AS columns")
+    return summary.select(F.inline("columns"))
 
 
 def unlisted_categories(table: DataFrame, orders: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -104,7 +105,9 @@ def correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
             for tile in tiles(batch.column(0), len(features)):
                 origin = tile[:, 0] if origin is None else origin
                 shifted = tile - origin[:, None]
-                n, sums, products = n + tile.shape[1], sums + shifted.sum(1), products + shifted @ shifted.T
+                n += tile.shape[1]
+                sums += shifted.sum(axis=1)
+                products += shifted @ shifted.T
         if n:
             means, centred = origin + sums / n, products - np.outer(sums, sums) / n
             columns = [a, b, np.full(len(a), n), means[a], means[b]]

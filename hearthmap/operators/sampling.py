@@ -1,4 +1,4 @@
-"""Uniform samples of an exact size, without replacement.
+"""Uniform samples without replacement: of an exact size, or large enough for an estimate.
 
 A draw orders the rows by a hash of (seed, draw number, id) and takes the first ones. The result
 depends on neither row order nor partitioning, and a rerun task picks the same rows. Different
@@ -19,6 +19,9 @@ from hearthmap.functions import sql
 _LOWEST_KEY, _HIGHEST_KEY = -(1 << 63), (1 << 63) - 1
 _HISTOGRAM_BITS = 16
 
+# The accepted chance that a sampled mean misses its tolerance.
+_FAILURE_CHANCE = 1e-6
+
 
 @dataclass(frozen=True)
 class Draws:
@@ -37,11 +40,13 @@ class Draws:
         largest = max(sizes.values())
         self._require_rows(largest)
         keys = ", ".join(self._key(str(draw)) for draw in sizes)
-        keyed = self.table.selectExpr(f"array({keys}) AS keys", f"struct({', '.join(values)}) AS row")
+        row = f"struct({', '.join(values)}) AS row"
+        keyed = self.table.selectExpr(f"array({keys}) AS keys", row)
         expected = 2 * largest + 64
         while True:
             cutoff = self._key_at(expected / self.n_rows)
-            candidates = keyed.where(F.array_min("keys") <= cutoff).dropDuplicates(["keys"]).collect()
+            low_keys = keyed.where(F.array_min("keys") <= cutoff)
+            candidates = low_keys.dropDuplicates(["keys"]).collect()
             chosen = {}
             for index, (draw, size) in enumerate(sizes.items()):
                 entrants = [row for row in candidates if row.keys[index] <= cutoff]
@@ -108,3 +113,21 @@ class Draws:
     def _key_at(share: float) -> int:
         """The key below which about `share` of all keys lie."""
         return max(_LOWEST_KEY, min(_HIGHEST_KEY, _LOWEST_KEY + int(share * (1 << 64))))
+
+
+def sample_size(tolerance: float, value_range: float = 1.0) -> int:
+    """Rows that put a mean within `tolerance` on any data, by Hoeffding's inequality."""
+    return math.ceil(math.log(2 / _FAILURE_CHANCE) * value_range**2 / (2 * tolerance**2))
+
+
+def uniform_share(id_column: str, seed: int) -> str:
+    """SQL for a number in [0, 1] that looks random but is fixed by the row's id."""
+    return f"(xxhash64({int(seed)}L, {sql.name(id_column)}) / {2.0**64}D + 0.5)"
+
+
+def rows_for_estimate(
+    rows: DataFrame, id_column: str, n_rows: int, tolerance: float, seed: int = 0
+) -> DataFrame:
+    """A repeatable sample on which the mean of any score in [0, 1] is within `tolerance`."""
+    share = sample_size(tolerance) / max(1, n_rows)
+    return rows if share >= 1 else rows.where(f"{uniform_share(id_column, seed)} < {share}")

@@ -17,11 +17,16 @@ from hearthmap.operators.seeding import Seeds, seeds_from_rows
 from hearthmap.operators.training import TrainingSet
 from hearthmap.sources.runs import FLUSH_SECONDS, Run, RunStore, buffered, stable_id
 
+# Guided proposals begin after this many scores, and imitate this best share of them.
 _RANDOM_TRIALS = 8
 _GOOD_SHARE = 0.25
+
+# Per parameter, densities are evaluated on a random pool and the best of a few candidates wins.
 _POOL_SIZE = 256
 _CANDIDATES = 8
+
 _ATTEMPTS_AT_NEW_SETTINGS = 100
+_DRAWS_PER_SCAN = 32
 
 
 @dataclass(frozen=True)
@@ -98,16 +103,16 @@ class MapSearch:
         run_ids = [stable_id(parent_id, trial) for trial in range(self.n_trials)]
         runs = {run.details["trial"]: run for run in store.load(run_ids).values()}
         waiting = [trial for trial in range(self.n_trials) if trial not in runs]
-        seeds = self._seed_rows(data, waiting)
-        passes, running = SharedPasses(data.blocks), {}
+        passes, running, seeds = SharedPasses(data.blocks), {}, {}
 
         with buffered(store.record, self.flush_seconds) as record:
             while waiting or running:
                 while waiting and len(running) < self.concurrency:
+                    seeds = seeds or self._seed_rows(data, waiting[:_DRAWS_PER_SCAN])
                     n = waiting.pop(0)
                     params = self._new_params(n, [*runs.values(), *running.values()])
                     running[n] = Run(experiment_id, run_ids[n], params, parent_id, {"trial": n})
-                    passes.add(n, _trial(params, seeds[n]))
+                    passes.add(n, _trial(params, seeds.pop(n)))
                 outcomes = passes.advance()
                 ended = {n: ended_with(running.pop(n), outcome) for n, outcome in outcomes.items()}
                 runs |= ended
@@ -115,10 +120,10 @@ class MapSearch:
         return [runs[trial] for trial in range(self.n_trials)]
 
     def _seed_rows(self, data: TrainingSet, trials: Sequence[int]) -> dict[int, Seeds]:
-        """Enough rows for the largest map, for every trial, from one scan."""
+        """Enough rows for the largest map, for each of `trials`, from one scan."""
         most = max(1, min(self.space.w[1] * self.space.h[1], data.n_rows))
         wanted = dict.fromkeys(trials, range(most))
-        return seeds_from_rows(data.draws(self.seed), data.features, wanted) if trials else {}
+        return seeds_from_rows(data.draws(self.seed), data.features, wanted)
 
     def _new_params(self, trial: int, others: Sequence[Run]) -> dict:
         """Parameters that no other trial has, unless the space has run out of them."""

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmap.centroids import MAX_WEIGHTS, Centroids
+from hearthmap.errors import require_count
 from hearthmap.functions import sql
 from hearthmap.operators import ordering
 from hearthmap.operators.categories import value_counts
@@ -51,7 +52,8 @@ def category_lift(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each category's share of a segment, and that share over its share of all rows."""
     counts = stage(value_counts(labelled, columns, ["cluster_id"]))
     sizes = counts.groupBy("cluster_id", "attribute_name").agg(F.sum("n_rows").alias("members"))
-    sizes = sizes.withColumn("everyone", F.sum("members").over(Window.partitionBy("attribute_name")))
+    everyone = F.sum("members").over(Window.partitionBy("attribute_name"))
+    sizes = sizes.withColumn("everyone", everyone)
     overall_share = "sum(n_rows) OVER (PARTITION BY attribute_name, raw_value) / everyone"
     return counts.join(sizes, ["cluster_id", "attribute_name"]).selectExpr(
         *counts.columns,
@@ -81,32 +83,31 @@ def mean_and_median(rows: DataFrame, groups: Sequence[str], column: str, id_colu
 def exemplars(assigned: DataFrame, id_column: str, count: int) -> DataFrame:
     """The `count` rows of each segment nearest to its centroid, ranked as `r`.
 
-    Spark trims each task's rows to the limit before the shuffle.
+    Up to its own threshold, Spark trims each task's rows to the limit before the shuffle.
     """
-    nearest_first = Window.partitionBy("cluster_id").orderBy("distance", sql.name(id_column))
-    return assigned.withColumn("r", F.row_number().over(nearest_first)).where(F.col("r") <= count)
+    threshold = assigned.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    if count <= int(threshold):
+        nearest_first = Window.partitionBy("cluster_id").orderBy("distance", sql.name(id_column))
+        ranked = assigned.withColumn("r", F.row_number().over(nearest_first))
+    else:
+        ranked = _rank_in_segment(assigned, F.col("distance"), id_column)
+    return ranked.where(F.col("r") <= count)
 
 
 def outliers(assigned: DataFrame, id_column: str, percent: int) -> DataFrame:
-    """Exactly the farthest ceil(`percent`%) of each segment, with rank `r` and `members`.
+    """Exactly the farthest ceil(`percent`%) of each segment, with `members` and their rank `r`.
 
     A quantile sketch first rules out the rows that are provably too near, so that only the tail
-    is sorted.
+    is sorted. The broadcast has one row per centroid.
     """
+    require_count("percent", percent, 1)
     assigned = stage(assigned)
     safe_share = max(0.0, 1 - percent / 100 - 4 / _SKETCH_ACCURACY)
     floor = F.percentile_approx("distance", safe_share, _SKETCH_ACCURACY).alias("_floor")
     segments = assigned.groupBy("cluster_id").agg(F.count("*").alias("members"), floor)
     candidates = assigned.join(F.broadcast(segments), "cluster_id").where("distance >= _floor")
-    candidates = stage(candidates.withColumn("_closeness", -F.col("distance")))
-
-    order = ["_closeness", id_column]
-    ranged = ordering.cut_into_ranges(candidates, ["cluster_id", *order])
-    return (
-        ordering.number_rows(ranged, order, ["cluster_id"])
-        .where(f"100 * (position - 1) < members * {int(percent)}")
-        .selectExpr(*sql.names(assigned.columns), "position AS r", "members")
-    )
+    ranked = _rank_in_segment(candidates.drop("_floor"), -F.col("distance"), id_column)
+    return ranked.where(f"100 * (r - 1) < members * {percent}")
 
 
 def distance_quantiles(assigned: DataFrame, percentiles: Sequence[int]) -> DataFrame:
@@ -127,3 +128,12 @@ def transitions(before: DataFrame, after: DataFrame, id_column: str) -> DataFram
     counts = moves.groupBy("from_cluster_id", target).agg(F.count("*").alias("members"))
     origin_size = F.sum("members").over(Window.partitionBy("from_cluster_id"))
     return counts.withColumn("from_share", F.col("members") / origin_size)
+
+
+def _rank_in_segment(rows: DataFrame, key: Column, id_column: str) -> DataFrame:
+    """Add `r`, the row's place in its segment by ascending `key`, then id."""
+    order = ["_sort_key", id_column]
+    keyed = stage(rows.withColumn("_sort_key", key))
+    ranged = ordering.cut_into_ranges(keyed, ["cluster_id", *order])
+    numbered = ordering.number_rows(ranged, order, ["cluster_id"])
+    return numbered.selectExpr(*sql.names(rows.columns), "position AS r")

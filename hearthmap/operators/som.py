@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthmap.centroids import Centroids
 from hearthmap.errors import SettingsError, require_count, require_one_of
@@ -15,15 +14,8 @@ from hearthmap.functions.distance import MAP_METRICS
 from hearthmap.functions.lattice import Lattice
 from hearthmap.functions.schedules import Schedule
 from hearthmap.operators.blocks import FeatureBlocks
-from hearthmap.operators.passes import (
-    ClusterSums,
-    Fit,
-    Probe,
-    Step,
-    Training,
-    measure,
-    train_together,
-)
+from hearthmap.operators.passes import ClusterSums, Fit, Probe, Step, Training, measure, train_alone
+from hearthmap.operators.sampling import Draws
 from hearthmap.operators.training import OnStep, Trainer, TrainingSet
 from hearthmap.sources.tables import local_table
 
@@ -106,14 +98,16 @@ class SelfOrganizingMap(Trainer):
         if self.batch_size is None:
             return super()._train(data, start, on_step)
         nodes, history = self._nodes(start), []
-        budget = self.max_iter * data.n_rows / self.batch_size
+        draws = Draws(data.table, data.id_column, data.table.count(), self.seed)
+        budget = self.max_iter * draws.n_rows / self.batch_size
         all_steps = range(math.ceil(budget))
-        for first in all_steps[::_BATCHES_PER_SCAN]:
-            steps = all_steps[first : first + _BATCHES_PER_SCAN]
-            with self._batches(data, steps) as blocks:
-                history += train_together(blocks, {0: self._steps(nodes, steps, budget, on_step)})[0]
-            nodes = history[-1].centroids
-        return Fit(nodes, measure(data.blocks, [Probe(nodes)])[0], history)
+        while True:
+            steps = all_steps[len(history) : len(history) + _BATCHES_PER_SCAN]
+            with self._batches(draws, data.features, steps) as blocks:
+                history += train_alone(blocks, self._steps(nodes, steps, budget, on_step))
+                nodes = history[-1].centroids if history else nodes
+                if len(history) == len(all_steps):
+                    return Fit(nodes, measure(blocks, [Probe(nodes)])[0], history)
 
     def _nodes(self, start: Centroids) -> Centroids:
         self.lattice.require_nodes(start)
@@ -124,7 +118,7 @@ class SelfOrganizingMap(Trainer):
     ) -> Generator[Probe, ClusterSums, list[Step]]:
         history = []
         for t in steps:
-            sums = yield Probe(nodes, part=0 if self.batch_size is None else t)
+            sums = yield Probe(nodes, part=0 if self.batch_size is None else t + 1)
             rate = self.lr * schedules.factor(self.lr_func, t, budget)
             sigma = self.sigma * schedules.factor(self.sigma_func, t, budget)
             nodes = pulled(nodes, sums, self.lattice.influence(sigma), rate)
@@ -133,13 +127,12 @@ class SelfOrganizingMap(Trainer):
                 on_step(history[-1])
         return history
 
-    def _batches(self, data: TrainingSet, steps: range) -> FeatureBlocks:
-        """The batches of `steps` as parts of one set of blocks. Draw 0 belongs to the seeds."""
-        size = min(self.batch_size, data.n_rows)
-        conditions = data.draws(self.seed).membership(size, [t + 1 for t in steps])
-        step_if_drawn = ", ".join(f"IF({conditions[t + 1]}, {t}, NULL)" for t in steps)
-        rows = data.table.withColumn("_step", F.expr(f"explode(array({step_if_drawn}))"))
-        return FeatureBlocks(rows.where("_step IS NOT NULL"), data.features, part="_step")
+    def _batches(self, draws: Draws, features: Sequence[str], steps: range) -> FeatureBlocks:
+        """All rows as part 0, and the batch of step t as part t + 1; draw 0 is the seeds'."""
+        size = min(self.batch_size, draws.n_rows)
+        conditions = draws.membership(size, [t + 1 for t in steps])
+        parts = [f"IF({is_drawn}, {part}, NULL)" for part, is_drawn in conditions.items()]
+        return FeatureBlocks(draws.table, features, ["0", *parts])
 
 
 def pulled(nodes: Centroids, sums: ClusterSums, influence: np.ndarray, rate: float) -> Centroids:

@@ -42,7 +42,8 @@ def model_totals(rows: DataFrame, models: Sequence[tuple[str, Centroids]]) -> Da
 
     labels = [(name, model.metric, i) for name, model in models for i in model.ids.tolist()]
     slots = _slots(rows, labels, "model_name string, metric string, cluster_id int")
-    return _sum_slots(rows, features, summarize, slots, ["distance_sum", "inertia", "silhouette_sum"])
+    measures = ["distance_sum", "inertia", "silhouette_sum"]
+    return _sum_slots(rows, features, summarize, slots, measures)
 
 
 def feature_totals(rows: DataFrame, model: Centroids) -> DataFrame:

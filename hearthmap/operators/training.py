@@ -2,7 +2,9 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +13,7 @@ from hearthmap.errors import require_count, require_one_of
 from hearthmap.functions import sql
 from hearthmap.operators.blocks import FeatureBlocks
 from hearthmap.operators.checks import feature_columns, require_columns
-from hearthmap.operators.passes import Fit, Step, Training, train_together
+from hearthmap.operators.passes import Fit, Step, Training, train_alone, train_together
 from hearthmap.operators.sampling import Draws
 from hearthmap.operators.seeding import Seeds, feature_box, seeds_from_rows, seeds_in_box
 
@@ -69,25 +71,32 @@ class Trainer(ABC):
         return replace(self._train(data, seeds.centroids, on_step), seed_ids=seeds.row_ids)
 
     def _train(self, data: "TrainingSet", start: Centroids, on_step: OnStep | None) -> Fit:
-        return train_together(data.blocks, {0: self.training(start, on_step)})[0]
+        return train_alone(data.blocks, self.training(start, on_step))
 
 
 class TrainingSet:
-    """A feature table that is checked and cached for any number of fits; a context manager."""
+    """A feature table, checked and cached on first use for any number of fits; use it in `with`."""
 
     def __init__(self, table: DataFrame, id_column: str, features: Sequence[str] | None = None):
         self.id_column = id_column
         self.features = tuple(feature_columns(table, id_column) if features is None else features)
         require_columns(table, [id_column, *self.features])
         self.table = table.selectExpr(*sql.names([id_column, *self.features]))
-        self.blocks = FeatureBlocks(self.table, self.features)
-        self.n_rows = self.blocks.n_rows
+        self._opened = ExitStack()
 
     def __enter__(self) -> "TrainingSet":
         return self
 
     def __exit__(self, *error) -> None:
-        self.blocks.close()
+        self._opened.close()
+
+    @cached_property
+    def blocks(self) -> FeatureBlocks:
+        return self._opened.enter_context(FeatureBlocks(self.table, self.features))
+
+    @property
+    def n_rows(self) -> int:
+        return self.blocks.n_rows
 
     @property
     def fingerprint(self) -> tuple:

@@ -80,7 +80,8 @@ def _with_order(counts: DataFrame, types: Mapping[str, str], fills: Mapping[str,
     typed_values = []
     for data_type in dict.fromkeys(types.values()):
         members = ", ".join(sql.text(column) for column in types if types[column] == data_type)
-        typed_values.append(f"IF(attribute_name IN ({members}), try_cast(value AS {data_type}), NULL)")
+        typed = f"try_cast(value AS {data_type})"
+        typed_values.append(f"IF(attribute_name IN ({members}), {typed}, NULL)")
     filled_counts = counts.withColumn("value", F.expr(value))
     return filled_counts.withColumn("sort_key", F.expr(f"struct({', '.join(typed_values)})"))
 

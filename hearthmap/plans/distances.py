@@ -4,41 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmap.operators.assignment import assign_two, rank_centroids, rank_within_models
 from hearthmap.plans.inputs import LIVE_MODEL, RECTANGULAR_MAP, START_MODEL, Folder, panel_and_model
+from hearthmap.session import job
 from hearthmap.sources.models import weight_columns
 from hearthmap.sources.schemas import HOUSEHOLD_ID
 from hearthmap.sources.tables import read_table
 
 
+@job
 def distance_ranked_euclidean(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rank every live segment for every household by Euclidean distance."""
     return _ranked(spark, data_dir, LIVE_MODEL, "euclidean")
 
 
+@job
 def distance_ranked_squared(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rank every starting centroid for every household by the squared distance k-means lowers."""
     return _ranked(spark, data_dir, START_MODEL, "squared_euclidean")
 
 
+@job
 def distance_ranked_cosine(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rank every map node for every household by cosine distance."""
     return _ranked(spark, data_dir, RECTANGULAR_MAP, "cosine")
 
 
+@job
 def distance_ranked_manhattan(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rank every map node for every household by the sum of absolute differences."""
     return _ranked(spark, data_dir, RECTANGULAR_MAP, "manhattan")
 
 
+@job
 def distance_ranked_chebyshev(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rank every map node for every household by the largest difference in any one feature."""
     return _ranked(spark, data_dir, RECTANGULAR_MAP, "chebyshev")
 
 
+@job
 def nearest_two_segments(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Give each household its best and second-best segment, and how clear the choice is."""
     return assign_two(*panel_and_model(spark, data_dir, LIVE_MODEL), [HOUSEHOLD_ID])
 
 
+@job
 def distance_between_centroids(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rank each stored centroid's neighbours within its run, to spot segments that coincide."""
     centroids = read_table(spark, data_dir, "run_centroids")

@@ -10,14 +10,25 @@ from hearthmap.operators import encoding, ordering, scaling
 from hearthmap.operators.checks import feature_columns, require_columns, require_unique_ids
 from hearthmap.operators.encoding import CODE_SUFFIX, ENCODE_SUFFIX, FeatureEncoder, FeatureSpec
 from hearthmap.plans.inputs import Folder, category_orders, household_spec
+from hearthmap.session import job
 from hearthmap.sources.schemas import HOUSEHOLD_ID, INTEREST_MARK, MEAN_FILLED_COLUMNS
-from hearthmap.sources.scratch import output_folder
+from hearthmap.sources.scratch import output_folder, spread, stage
 from hearthmap.sources.tables import Source, read_source, read_table, replace_table
 
 _AMOUNTS = ("annual_spend", "home_sq_ft", "layout_version")
 _SCALED_AMOUNTS = tuple(column + scaling.SCALE_SUFFIX for column in _AMOUNTS)
 
+_ORDER_HISTORY = """
+SELECT c_custkey, n_orders, last_order, spending
+FROM {customer} LEFT JOIN (
+    SELECT o_custkey, count(*) AS n_orders, max(date(o_orderdate)) AS last_order,
+           sum(try_cast(o_totalprice AS DECIMAL(18, 2))) AS spending
+    FROM {orders} GROUP BY o_custkey
+) ON c_custkey = o_custkey
+"""
 
+
+@job
 def feature_table_build(
     spark: SparkSession,
     data_dir: Folder,
@@ -39,7 +50,7 @@ def feature_table_build(
     require_unique_ids(households, HOUSEHOLD_ID)
     encoder = spec.fit(households)
     target = target or output_folder(spark, output_dir) / "features"
-    stored = replace_table(encoder.transform(households), target)
+    stored = replace_table(encoder.transform(spread(households, HOUSEHOLD_ID)), target)
     return stored.withColumn("active_indicators", encoder.active_indicators()).selectExpr(
         HOUSEHOLD_ID,
         *sql.names(column + ENCODE_SUFFIX for column in spec.encode),
@@ -48,6 +59,22 @@ def feature_table_build(
     )
 
 
+@job
+def customer_order_features(
+    spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
+) -> DataFrame:
+    """Store features of how recently, how often and how much each customer orders.
+
+    The entity table is a SQL query, and spending has about as many values as there are customers.
+    """
+    tables = {name: read_table(spark, data_dir, name) for name in ("customer", "orders")}
+    buyers = stage(spark.sql(_ORDER_HISTORY, **tables))
+    spec = FeatureSpec("c_custkey", scale=["n_orders"], encode=["last_order", "spending"])
+    target = output_folder(spark, output_dir) / "features"
+    return replace_table(spec.fit(buyers).transform(buyers), target)
+
+
+@job
 def feature_encoder_fit(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
 ) -> DataFrame:
@@ -55,6 +82,7 @@ def feature_encoder_fit(
     return _stored_encoder(spark, data_dir, output_dir).code_table()
 
 
+@job
 def feature_encoder_apply(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
 ) -> DataFrame:
@@ -71,6 +99,7 @@ def feature_encoder_apply(
     return encoder.transform(once, keys).selectExpr("*", unseen_count)
 
 
+@job
 def impute_mean(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Fill missing ages, lengths of residence and home sizes with the column's mean."""
     columns = [*MEAN_FILLED_COLUMNS, "home_sq_ft"]
@@ -78,18 +107,21 @@ def impute_mean(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return scaling.fill_mean(households, columns)
 
 
+@job
 def minmax_scale(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Scale the numeric attributes to [0, 1], leaving missing values missing."""
     households = read_table(spark, data_dir, "households")
     return scaling.min_max_scale(households, _AMOUNTS).select(HOUSEHOLD_ID, *_SCALED_AMOUNTS)
 
 
+@job
 def zero_fill_and_scale(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Treat missing numeric attributes as zero, then scale them to [0, 1]."""
     households = read_table(spark, data_dir, "households").select(HOUSEHOLD_ID, *_AMOUNTS)
     return scaling.min_max_scale(scaling.fill_zero(households, _AMOUNTS), _AMOUNTS)
 
 
+@job
 def encode_dense_rank(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Code age, occupation and the interests by their rank among the distinct values."""
     households = read_table(spark, data_dir, "households")
@@ -97,6 +129,7 @@ def encode_dense_rank(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return FeatureSpec(HOUSEHOLD_ID, encode=columns).fit(households).codes(households)
 
 
+@job
 def encode_ordinal(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Code bands and flags by their position in the configured order."""
     households = read_table(spark, data_dir, "households")
@@ -105,6 +138,7 @@ def encode_ordinal(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return encoding.encode_ordinal(households, orders).selectExpr(HOUSEHOLD_ID, *codes)
 
 
+@job
 def encode_onehot(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
 ) -> DataFrame:
@@ -117,6 +151,7 @@ def encode_onehot(
     return stored.selectExpr(HOUSEHOLD_ID, f"CAST(array({flags}) AS ARRAY<INT>) AS indicators")
 
 
+@job
 def rank_scale_spend(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Scale annual spend by its exact rank, so that its heavy tail does not flatten the rest."""
     households = read_table(spark, data_dir, "households").select(HOUSEHOLD_ID, "annual_spend")
@@ -125,6 +160,7 @@ def rank_scale_spend(spark: SparkSession, data_dir: Folder) -> DataFrame:
     )
 
 
+@job
 def scale_within_market(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Fill and scale home size and rank spend inside each market, to show local standing."""
     households = read_table(spark, data_dir, "households").select(

@@ -1,6 +1,13 @@
 """The results of the feature jobs, stated in DuckDB's SQL."""
 
-from hearthmap.plans.shared_sql import ENCODED_COLUMNS, INTEREST_COLUMNS, cells, each, encoded, scaled
+from hearthmap.plans.shared_sql import (
+    ENCODED_COLUMNS,
+    INTEREST_COLUMNS,
+    cells,
+    each,
+    encoded,
+    scaled,
+)
 from hearthmap.sources.schemas import MEAN_FILLED_COLUMNS, ONE_HOT_COLUMNS, ORDERED_COLUMNS
 
 _AMOUNTS = ("annual_spend", "home_sq_ft", "layout_version")
@@ -86,3 +93,12 @@ FROM (SELECT universal_id, market_id,
              dense_rank() OVER (market ORDER BY annual_spend NULLS FIRST) AS spend_rank
       FROM households WINDOW market AS (PARTITION BY market_id))
 """
+
+CUSTOMER_ORDER_FEATURES = f"""
+SELECT c_custkey, {scaled("n_orders")} AS n_orders_scale, {scaled("recency")} AS last_order_encode,
+       {scaled("spending")} AS spending_encode
+FROM (SELECT c_custkey, count(o_custkey) AS n_orders,
+             {_RANK.format(c="max(o_orderdate::DATE)")} AS recency,
+             {_RANK.format(c="sum(try_cast(o_totalprice AS DECIMAL(18, 2)))")} AS spending
+      FROM customer LEFT JOIN orders ON c_custkey = o_custkey GROUP BY c_custkey)
+"""

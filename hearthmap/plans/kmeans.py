@@ -13,21 +13,23 @@ from hearthmap.operators.checks import feature_columns
 from hearthmap.operators.evaluation import agreement
 from hearthmap.operators.experiments import step_logger
 from hearthmap.operators.kmeans import KMeans, lloyd, member_means
-from hearthmap.operators.passes import train_together
+from hearthmap.operators.passes import train_alone
 from hearthmap.operators.sampling import Draws
 from hearthmap.operators.seeding import feature_box, seeds_from_rows, seeds_in_box
 from hearthmap.operators.som import SelfOrganizingMap
 from hearthmap.operators.totals import measure_once, model_totals
-from hearthmap.operators.training import TrainingSet
+from hearthmap.operators.training import SEEDINGS, TrainingSet
 from hearthmap.operators.updates import event_month, latest, valid_updates
 from hearthmap.plans.inputs import LIVE_MODEL, START_MODEL, Folder, newest_vectors, panel_and_model
+from hearthmap.session import job
 from hearthmap.sources.models import saved_model
-from hearthmap.sources.runs import RunStore, buffered
+from hearthmap.sources.runs import RunStore
 from hearthmap.sources.schemas import HOUSEHOLD_ID, INTEREST_MARK
 from hearthmap.sources.scratch import output_folder
 from hearthmap.sources.tables import local_table, read_table
 
 
+@job
 def seed_from_rows(spark: SparkSession, data_dir: Folder, seed: int = 0) -> DataFrame:
     """Draw random households as the starting centroids of k-means and of a 6 by 6 map."""
     panel = read_table(spark, data_dir, "panel_features")
@@ -46,6 +48,7 @@ def seed_from_rows(spark: SparkSession, data_dir: Folder, seed: int = 0) -> Data
     return local_table(spark, rows, schema)
 
 
+@job
 def seed_uniform_box(spark: SparkSession, data_dir: Folder, seed: int = 0) -> DataFrame:
     """Draw the nodes of a 6 by 6 map uniformly between each feature's minimum and maximum."""
     panel = read_table(spark, data_dir, "panel_features")
@@ -56,11 +59,13 @@ def seed_uniform_box(spark: SparkSession, data_dir: Folder, seed: int = 0) -> Da
     return local_table(spark, rows, schema)
 
 
+@job
 def kmeans_assign(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Give every household its nearest segment of the live model."""
     return assign(*panel_and_model(spark, data_dir, LIVE_MODEL), [HOUSEHOLD_ID]).drop("distance")
 
 
+@job
 def kmeans_cluster_sizes(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Report how large and how tight each segment is under the live and the starting model."""
     models = [(name, saved_model(spark, data_dir, name)) for name in (LIVE_MODEL, START_MODEL)]
@@ -71,6 +76,7 @@ def kmeans_cluster_sizes(spark: SparkSession, data_dir: Folder) -> DataFrame:
     )
 
 
+@job
 def kmeans_update_step(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Move the starting centroids to their members' means once; one without members stays."""
     panel, model = panel_and_model(spark, data_dir, START_MODEL)
@@ -80,6 +86,39 @@ def kmeans_update_step(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return moved.select("cluster_id", "feature", "members", "weight")
 
 
+@job
+def kmeans_reassigned(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Count who one more update of the live model would move; no rows means it has converged."""
+    panel, live = panel_and_model(spark, data_dir, LIVE_MODEL)
+    models = {"before": live, "after": member_means(live, measure_once(panel, live))}
+    labels = assign_under_each(panel, models, []).selectExpr(
+        "inline(array(struct(cluster_ids.before, cluster_ids.after)))"
+        " AS (from_cluster_id, to_cluster_id)"
+    )
+    moved = labels.where("from_cluster_id != to_cluster_id")
+    return moved.groupBy(moved.columns).agg(F.count("*").alias("members"))
+
+
+@job
+def kmeans_seeding_comparison(
+    spark: SparkSession, data_dir: Folder, k: int = 8, max_iter: int = 15, seed: int = 0
+) -> DataFrame:
+    """Train from random rows and from random points in their box, and compare the results."""
+    with TrainingSet(read_table(spark, data_dir, "panel_features"), HOUSEHOLD_ID) as data:
+        fits = data.fit_all([KMeans(k, max_iter, seed=seed, seeding=way) for way in SEEDINGS])
+    rows = [
+        (way, len(fit.history), np.count_nonzero(fit.sums.members == 0))
+        + (fit.sums.inertia.sum(), fit.sums.score, fit.centroids.weights.tolist())
+        for way, fit in zip(SEEDINGS, fits)
+    ]
+    schema = (
+        "seeding string, updates int, empty_clusters int, inertia double, score double, "
+        "weights array<array<double>>"
+    )
+    return local_table(spark, rows, schema)
+
+
+@job
 def kmeans_fit_and_assign(
     spark: SparkSession, data_dir: Folder, k: int = 6, seed: int = 0
 ) -> DataFrame:
@@ -90,6 +129,7 @@ def kmeans_fit_and_assign(
     return mark_seeds(assigned, HOUSEHOLD_ID, fit.seed_ids, fit.centroids)
 
 
+@job
 def kmeans_fit_history(
     spark: SparkSession,
     data_dir: Folder,
@@ -99,7 +139,7 @@ def kmeans_fit_history(
 ) -> DataFrame:
     """Train from the starting centroids, keeping every update's weights, sizes, moves and cost."""
     panel, start = panel_and_model(spark, data_dir, START_MODEL)
-    with buffered(RunStore(output_folder(spark, output_dir)).log_steps) as log:
+    with RunStore(output_folder(spark, output_dir)).history_log("kmeans") as log:
         on_step = step_logger(log, run_id or uuid.uuid4().hex)
         fit = KMeans(len(start), max_iter).fit(panel, HOUSEHOLD_ID, start=start, on_step=on_step)
     rows = [
@@ -113,6 +153,7 @@ def kmeans_fit_history(
     return local_table(spark, rows, schema)
 
 
+@job
 def kmeans_warm_start(spark: SparkSession, data_dir: Folder, max_iter: int = 10) -> DataFrame:
     """Continue the live model on each household's newest features, keeping its segment numbers."""
     live = saved_model(spark, data_dir, LIVE_MODEL)
@@ -123,6 +164,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: Folder, max_iter: int = 10)
     return local_table(spark, rows, schema)
 
 
+@job
 def kmeans_monthly_refresh(spark: SparkSession, data_dir: Folder, max_iter: int = 3) -> DataFrame:
     """Warm-start the live model month after month, and track how far each segment moves."""
     updates = read_table(spark, data_dir, "feature_updates")
@@ -132,9 +174,9 @@ def kmeans_monthly_refresh(spark: SparkSession, data_dir: Folder, max_iter: int
     monthly = latest(valid.withColumn("month", F.unix_date(event_month())), ["month", HOUSEHOLD_ID])
 
     rows = []
-    with FeatureBlocks(monthly, model.features, part="month") as blocks:
+    with FeatureBlocks(monthly, model.features, parts=["month"]) as blocks:
         for month in blocks.parts:
-            fit = train_together(blocks, {month: lloyd(model, max_iter, part=month)})[month]
+            fit = train_alone(blocks, lloyd(model, max_iter, part=month))
             shifts = np.linalg.norm(fit.centroids.weights - model.weights, axis=1)
             model, members = fit.centroids, fit.sums.members
             rows += [(month, *row) for row in zip(model.ids, model.weights, members, shifts)]
@@ -142,6 +184,7 @@ def kmeans_monthly_refresh(spark: SparkSession, data_dir: Folder, max_iter: int
     return local_table(spark, rows, schema)
 
 
+@job
 def kmeans_on_interests(spark: SparkSession, data_dir: Folder, max_iter: int = 10) -> DataFrame:
     """Segment households by their interests alone, choosing the features by name."""
     panel, live = panel_and_model(spark, data_dir, LIVE_MODEL)
@@ -150,6 +193,7 @@ def kmeans_on_interests(spark: SparkSession, data_dir: Folder, max_iter: int = 1
     return assign(panel, fit.centroids, [HOUSEHOLD_ID])
 
 
+@job
 def kmeans_fit_on_sample(
     spark: SparkSession, data_dir: Folder, max_iter: int = 10, seed: int = 0
 ) -> DataFrame:
@@ -164,6 +208,7 @@ def kmeans_fit_on_sample(
     )
 
 
+@job
 def kmeans_choose_k(
     spark: SparkSession, data_dir: Folder, largest_k: int = 10, max_iter: int = 15, seed: int = 0
 ) -> DataFrame:
@@ -183,6 +228,7 @@ def kmeans_choose_k(
     return local_table(spark, rows, schema)
 
 
+@job
 def kmeans_restart_stability(
     spark: SparkSession,
     data_dir: Folder,

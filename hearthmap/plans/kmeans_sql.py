@@ -1,9 +1,27 @@
 """The results of the k-means jobs that need no iteration, stated in DuckDB's SQL."""
 
-from hearthmap.plans.shared_sql import LIVE_SEGMENTS, SAVED_MODELS, by_feature, model, nearest
+from hearthmap.plans.shared_sql import (
+    FEATURE_NAMES,
+    LIVE_SEGMENTS,
+    SAVED_MODELS,
+    by_feature,
+    model,
+    nearest,
+)
 
 _BOTH_MODELS = f"(FROM {SAVED_MODELS} WHERE model_name IN ('kmeans_live', 'kmeans_start'))"
 
+
+def _member_means(model_name: str) -> str:
+    centroids, members = model(model_name), nearest(model(model_name))
+    return f"""
+        SELECT cluster_id, feature, count(member.x) AS members,
+               coalesce(avg(member.x), start.x) AS weight
+        FROM {by_feature(centroids, "w")} start
+        LEFT JOIN {by_feature(members, "v")} member USING (cluster_id, feature)
+        GROUP BY cluster_id, feature, start.x"""
+
+
 ASSIGNMENTS = f"SELECT universal_id, cluster_id FROM {LIVE_SEGMENTS}"
 
 CLUSTER_SIZES = f"""
@@ -14,9 +32,14 @@ FROM {nearest(_BOTH_MODELS, per="model_name, universal_id")}
 GROUP BY model_name, cluster_id
 """
 
-MEMBER_MEANS = f"""
-SELECT cluster_id, feature, count(member.x) AS members, coalesce(avg(member.x), start.x) AS weight
-FROM {by_feature(model("kmeans_start"), "w")} start
-LEFT JOIN {by_feature(nearest(model("kmeans_start")), "v")} member USING (cluster_id, feature)
-GROUP BY cluster_id, feature, start.x
+MEMBER_MEANS = _member_means("kmeans_start")
+
+REASSIGNMENTS = f"""
+WITH updated AS (
+    SELECT cluster_id, list(weight ORDER BY list_position({FEATURE_NAMES}, feature)) AS w
+    FROM ({_member_means("kmeans_live")}) GROUP BY cluster_id)
+SELECT old.cluster_id AS from_cluster_id, new.cluster_id AS to_cluster_id, count(*) AS members
+FROM {LIVE_SEGMENTS} old JOIN {nearest("updated")} new USING (universal_id)
+WHERE old.cluster_id != new.cluster_id
+GROUP BY 1, 2
 """

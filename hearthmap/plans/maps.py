@@ -25,8 +25,9 @@ from hearthmap.plans.inputs import (
     newest_vectors,
     panel_and_model,
 )
+from hearthmap.session import job
 from hearthmap.sources.models import saved_model
-from hearthmap.sources.runs import RunStore, buffered
+from hearthmap.sources.runs import RunStore
 from hearthmap.sources.schemas import HOUSEHOLD_ID
 from hearthmap.sources.scratch import output_folder
 from hearthmap.sources.tables import local_table, read_table
@@ -34,18 +35,21 @@ from hearthmap.sources.tables import local_table, read_table
 _CELL_FIELDS = "cluster_id int, feature string, weight double"
 
 
+@job
 def som_map_rectangular(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Place every household on the stored rectangular map."""
     panel, nodes = panel_and_model(spark, data_dir, RECTANGULAR_MAP)
     return place_on_map(panel, nodes, LATTICES[RECTANGULAR_MAP], [HOUSEHOLD_ID])
 
 
+@job
 def som_map_hexagonal(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Place every household on the stored hexagonal map, under Manhattan distance."""
     panel, nodes = panel_and_model(spark, data_dir, HEXAGONAL_MAP)
     return place_on_map(panel, nodes.under("manhattan"), LATTICES[HEXAGONAL_MAP], [HOUSEHOLD_ID])
 
 
+@job
 def som_hit_counts(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Count the households that each node of the hexagonal map wins under each metric."""
     panel, nodes = panel_and_model(spark, data_dir, HEXAGONAL_MAP)
@@ -55,6 +59,7 @@ def som_hit_counts(spark: SparkSession, data_dir: Folder) -> DataFrame:
     )
 
 
+@job
 def som_neighbour_influence(
     spark: SparkSession, data_dir: Folder, sigmas: Sequence[float] = (0.0, 0.5, 1.0)
 ) -> DataFrame:
@@ -68,11 +73,13 @@ def som_neighbour_influence(
     )
 
 
+@job
 def som_map_quality(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Check node by node how well the hexagonal map fits, keeps neighbourhoods and separates."""
     return map_quality(*panel_and_model(spark, data_dir, HEXAGONAL_MAP), LATTICES[HEXAGONAL_MAP])
 
 
+@job
 def som_two_level_segments(spark: SparkSession, data_dir: Folder, updates: int = 10) -> DataFrame:
     """Group the hexagonal map's nodes into four segments, starting from its corners."""
     panel, nodes = panel_and_model(spark, data_dir, HEXAGONAL_MAP)
@@ -85,6 +92,7 @@ def som_two_level_segments(spark: SparkSession, data_dir: Folder, updates: int =
     )
 
 
+@job
 def som_update_step(
     spark: SparkSession, data_dir: Folder, sigmas: Sequence[float] = (0.0, 1.0)
 ) -> DataFrame:
@@ -101,6 +109,7 @@ def som_update_step(
     return local_table(spark, rows, f"sigma double, {_CELL_FIELDS}")
 
 
+@job
 def som_fit_and_assign(spark: SparkSession, data_dir: Folder, seed: int = 0) -> DataFrame:
     """Train a hexagonal map under cosine distance from random rows, and place every household."""
     panel = read_table(spark, data_dir, "panel_features")
@@ -119,6 +128,7 @@ def som_fit_and_assign(spark: SparkSession, data_dir: Folder, seed: int = 0) ->
     return mark_seeds(assigned, HOUSEHOLD_ID, fit.seed_ids, fit.centroids)
 
 
+@job
 def som_fit_history(
     spark: SparkSession,
     data_dir: Folder,
@@ -128,13 +138,14 @@ def som_fit_history(
     """Train the rectangular map with default settings, keeping the weights after every step."""
     panel, start = panel_and_model(spark, data_dir, RECTANGULAR_MAP)
     trainer = SelfOrganizingMap.on(LATTICES[RECTANGULAR_MAP])
-    with buffered(RunStore(output_folder(spark, output_dir)).log_steps) as log:
+    with RunStore(output_folder(spark, output_dir)).history_log("som") as log:
         on_step = step_logger(log, run_id or uuid.uuid4().hex)
         fit = trainer.fit(panel, HOUSEHOLD_ID, start=start, on_step=on_step)
     rows = [(t, *cell) for t, nodes, sums in fit.history for cell in nodes.cells(sums.members)]
     return local_table(spark, rows, f"t int, {_CELL_FIELDS}, hits long")
 
 
+@job
 def som_fit_schedules(
     spark: SparkSession,
     data_dir: Folder,
@@ -160,21 +171,21 @@ def som_fit_schedules(
     return local_table(spark, rows, f"lr_func string, sigma_func string, {_CELL_FIELDS}")
 
 
+@job
 def som_fit_minibatch(
     spark: SparkSession, data_dir: Folder, batch_percent: int = 15, epochs: int = 2, seed: int = 0
 ) -> DataFrame:
     """Train the rectangular map on a fresh random batch of households at every step."""
     panel, start = panel_and_model(spark, data_dir, RECTANGULAR_MAP)
-    with TrainingSet(panel, HOUSEHOLD_ID) as data:
-        size = max(1, math.ceil(batch_percent * data.n_rows / 100))
-        trainer = SelfOrganizingMap.on(
-            LATTICES[RECTANGULAR_MAP], max_iter=epochs, batch_size=size, seed=seed
-        )
-        fit = trainer.fit_on(data, start)
+    size = max(1, math.ceil(batch_percent * panel.count() / 100))
+    settings = {"max_iter": epochs, "batch_size": size, "seed": seed}
+    trainer = SelfOrganizingMap.on(LATTICES[RECTANGULAR_MAP], **settings)
+    fit = trainer.fit(panel, HOUSEHOLD_ID, start=start)
     rows = [(*cell, size, len(fit.history)) for cell in fit.centroids.cells()]
     return local_table(spark, rows, f"{_CELL_FIELDS}, batch_size long, n_steps int")
 
 
+@job
 def som_warm_start(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Continue the hexagonal map on each household's newest features, restarting its schedules."""
     start = saved_model(spark, data_dir, HEXAGONAL_MAP)
@@ -185,6 +196,7 @@ def som_warm_start(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return local_table(spark, fit.centroids.cells(), _CELL_FIELDS)
 
 
+@job
 def som_grid_search(
     spark: SparkSession, data_dir: Folder, sigmas: Sequence[float] = (0.5, 0.75), max_iter: int = 15
 ) -> DataFrame:

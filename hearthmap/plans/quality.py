@@ -8,6 +8,7 @@ from hearthmap.operators.categories import indicator_catalog
 from hearthmap.operators.checks import feature_columns, require_schema
 from hearthmap.operators.updates import VALID, audit_updates, event_month
 from hearthmap.plans.inputs import Folder, category_orders
+from hearthmap.session import job
 from hearthmap.sources.schemas import (
     FEATURE_UPDATES,
     FEED_FEATURES,
@@ -19,28 +20,33 @@ from hearthmap.sources.scratch import cached, output_folder
 from hearthmap.sources.tables import read_table, replace_table
 
 
+@job
 def attribute_profile(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Count each discrete attribute's nulls, unknowns and values, to decide how to encode it."""
     households = read_table(spark, data_dir, "households").drop(HOUSEHOLD_ID, "annual_spend")
     return profiling.profile_attributes(households, households.columns, unknown="UNKNOWN")
 
 
+@job
 def attribute_distinct_estimate(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Estimate each attribute's number of values, to size dictionaries and one-hot width."""
     return profiling.estimate_distinct(read_table(spark, data_dir, "households"))
 
 
+@job
 def unlisted_category_audit(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Find the values that ordinal encoding would silently treat as the lowest category."""
     households = read_table(spark, data_dir, "households")
     return profiling.unlisted_categories(households, category_orders(spark, data_dir, households))
 
 
+@job
 def onehot_column_catalog(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """List the indicators that one-hot encoding would create, their support and name clashes."""
     return indicator_catalog(read_table(spark, data_dir, "households"), ONE_HOT_COLUMNS)
 
 
+@job
 def attribute_drift(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Measure by month how far incoming categories have drifted from the attribute table."""
     columns = list(dict.fromkeys([*ORDERED_COLUMNS, *ONE_HOT_COLUMNS]))
@@ -50,12 +56,14 @@ def attribute_drift(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return profiling.category_drift(households, once, columns, "event_month")
 
 
+@job
 def feature_correlations(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Correlate all pairs of features, to find those that would count double in distances."""
     panel = read_table(spark, data_dir, "panel_features")
     return profiling.correlations(panel, feature_columns(panel, HOUSEHOLD_ID))
 
 
+@job
 def feature_updates_validate(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that bring the attribute, feature and segment tables up to date."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +10,17 @@ from hearthmap.operators.assignment import assign
 from hearthmap.operators.encoding import ENCODE_SUFFIX
 from hearthmap.operators.updates import VALID, latest, upsert, valid_updates, verdict
 from hearthmap.plans.inputs import LIVE_MODEL, Folder, household_spec, panel_and_model
+from hearthmap.session import job
 from hearthmap.sources.files import Location
 from hearthmap.sources.schemas import HOUSEHOLD_ID
-from hearthmap.sources.scratch import output_folder, stage
+from hearthmap.sources.scratch import output_folder, spread, stage
 from hearthmap.sources.tables import read_table, replace_table
 
 # A feature that moves by no more than this has not changed.
 _CHANGE_TOLERANCE = 1e-9
 
 
+@job
 def household_upsert(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
 ) -> DataFrame:
@@ -33,6 +37,7 @@ def household_upsert(
     return merged.select(HOUSEHOLD_ID, "outcome", "update_id", "updated_at", *shown)
 
 
+@job
 def feature_table_refresh(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
 ) -> DataFrame:
@@ -45,10 +50,11 @@ def feature_table_refresh(
     households = read_table(spark, data_dir, "households")
     merged = _store_merged(households, read_table(spark, data_dir, "household_updates"), folder)
     spec = household_spec(spark, data_dir, households)
-    features = replace_table(spec.fit(merged).transform(merged), folder / "features")
+    refreshed = spec.fit(merged).transform(spread(merged, HOUSEHOLD_ID))
+    features = replace_table(refreshed, folder / "features")
 
     encoded = sql.vector([column + ENCODE_SUFFIX for column in spec.encode])
-    previous = spec.fit(households).transform(households)
+    previous = replace(spec, one_hot=()).fit(households).transform(households)
     before = previous.selectExpr(HOUSEHOLD_ID, f"{encoded} AS before")
     moved = f"zip_with(before, {encoded}, (old, new) -> abs(new - old) > {_CHANGE_TOLERANCE})"
     return features.join(before, HOUSEHOLD_ID, "left").selectExpr(
@@ -61,6 +67,7 @@ def feature_table_refresh(
     )
 
 
+@job
 def published_segments_refresh(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
 ) -> DataFrame:

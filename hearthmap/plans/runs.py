@@ -13,6 +13,7 @@ from hearthmap.operators.leaderboard import best_model, leaderboard
 from hearthmap.operators.search import MapSearch, by_score
 from hearthmap.operators.training import TrainingSet
 from hearthmap.plans.inputs import Folder
+from hearthmap.session import job
 from hearthmap.sources.exports import export_centroids, read_exports
 from hearthmap.sources.models import weight_columns
 from hearthmap.sources.runs import RUN_VERSION, RunStore
@@ -67,6 +68,7 @@ def training_run(
     return local_table(spark, rows, schema).withColumn("seed_id", seed_id)
 
 
+@job
 def kmeans_training_run(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
 ) -> DataFrame:
@@ -75,6 +77,7 @@ def kmeans_training_run(
     return training_run(spark, panel, "kmeans", {"k": 8, "maxIter": 30}, output_dir)
 
 
+@job
 def som_training_run(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
 ) -> DataFrame:
@@ -83,6 +86,7 @@ def som_training_run(
     return training_run(spark, panel, "som", {"k": 4}, output_dir).drop("updates")
 
 
+@job
 def som_parameter_search(
     spark: SparkSession,
     data_dir: Folder,
@@ -99,6 +103,7 @@ def som_parameter_search(
     return _search(spark, data_dir, output_dir, experiment, search)
 
 
+@job
 def som_guided_search(
     spark: SparkSession,
     data_dir: Folder,
@@ -113,6 +118,7 @@ def som_guided_search(
     return _search(spark, data_dir, output_dir, experiment, search)
 
 
+@job
 def kmeans_resume_stopped_runs(
     spark: SparkSession,
     data_dir: Folder,
@@ -138,11 +144,13 @@ def kmeans_resume_stopped_runs(
     return local_table(spark, rows, schema)
 
 
+@job
 def run_leaderboard(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rank each experiment's runs with their parameters, and show whose model is complete."""
     return leaderboard(*_run_tables(spark, data_dir))
 
 
+@job
 def best_run_assign(
     spark: SparkSession,
     data_dir: Folder,
@@ -171,6 +179,7 @@ def best_run_assign(
     return replace_table(segments, output_folder(spark, output_dir) / "segments")
 
 
+@job
 def centroid_csv_export(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
 ) -> DataFrame:

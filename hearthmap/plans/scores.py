@@ -11,13 +11,16 @@ from hearthmap.functions.distance import MAP_METRICS
 from hearthmap.operators import evaluation
 from hearthmap.operators.assignment import assign_under_each
 from hearthmap.operators.pairwise import pairwise_silhouette
+from hearthmap.operators.sampling import rows_for_estimate
 from hearthmap.plans.inputs import LIVE_MODEL, Folder, panel_and_model
+from hearthmap.session import job
 from hearthmap.sources.models import model_batches
 from hearthmap.sources.schemas import HOUSEHOLD_ID
 from hearthmap.sources.scratch import spread
 from hearthmap.sources.tables import read_table
 
 
+@job
 def silhouette_score(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Score every saved model in one scan: k-means by Euclidean distance, maps by every metric."""
 
@@ -34,11 +37,13 @@ def silhouette_score(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return scores.select("model_name", "metric", "score", "n_rows")
 
 
+@job
 def silhouette_by_cluster(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Score how well each live segment is separated from its closest rival."""
     return evaluation.silhouette_by_cluster(*panel_and_model(spark, data_dir, LIVE_MODEL))
 
 
+@job
 def pairwise_silhouette_estimate(
     spark: SparkSession, data_dir: Folder, landmarks: int = 256
 ) -> DataFrame:
@@ -47,9 +52,10 @@ def pairwise_silhouette_estimate(
     return pairwise_silhouette(panel, model, HOUSEHOLD_ID, landmarks)
 
 
+@job
 def stored_runs_rescore(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Score every stored run on today's features by Euclidean distance, so that all compare."""
-    panel = spread(read_table(spark, data_dir, "panel_features"))
+    panel = spread(read_table(spark, data_dir, "panel_features"), HOUSEHOLD_ID)
     scores = evaluation.score_models(panel, _stored_runs(spark, data_dir))
     records = read_table(spark, data_dir, "run_meta")
     recorded = records.selectExpr("run_id", "score AS recorded_score").distinct()
@@ -58,18 +64,20 @@ def stored_runs_rescore(spark: SparkSession, data_dir: Folder) -> DataFrame:
     ).join(recorded, "run_id", "left")
 
 
+@job
 def silhouette_estimate(
     spark: SparkSession, data_dir: Folder, tolerance: float = 0.005
 ) -> DataFrame:
     """Estimate every stored run's silhouette within `tolerance`, to shortlist models cheaply."""
     panel = read_table(spark, data_dir, "panel_features")
     n_rows = panel.count()
-    sample = evaluation.rows_for_estimate(panel, HOUSEHOLD_ID, n_rows, tolerance)
-    return evaluation.score_models(spread(sample), _stored_runs(spark, data_dir)).selectExpr(
+    sample = spread(rows_for_estimate(panel, HOUSEHOLD_ID, n_rows, tolerance), HOUSEHOLD_ID)
+    return evaluation.score_models(sample, _stored_runs(spark, data_dir)).selectExpr(
         "model_name AS run_id", "n_centroids", "score", f"{n_rows}L AS n_rows"
     )
 
 
+@job
 def segmentation_agreement(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Measure how closely each saved model reproduces the published segments, however numbered."""
     saved = read_table(spark, data_dir, "saved_models")

@@ -8,10 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.functions import sql
+from hearthmap.errors import InputError
+from hearthmap.functions import nearest, sql
 from hearthmap.operators.assignment import assign, mark_seeds
 from hearthmap.operators.checks import content_checksum, require_columns, require_unique_ids
-from hearthmap.operators.encoding import FeatureSpec
+from hearthmap.operators.encoding import FeatureEncoder, FeatureSpec
 from hearthmap.operators.experiments import train_run, trainer_for
 from hearthmap.operators.grouped_kmeans import GroupedKMeans
 from hearthmap.operators.kmeans import KMeans
@@ -19,10 +20,12 @@ from hearthmap.operators.layout import encode_into_layout
 from hearthmap.operators.passes import Fit
 from hearthmap.operators.training import Trainer
 from hearthmap.plans.inputs import LIVE_MODEL, Folder, category_orders, household_spec, layout_spec
+from hearthmap.session import job
+from hearthmap.sources.files import Location
 from hearthmap.sources.models import saved_model
 from hearthmap.sources.runs import Run, RunStore, stable_id
 from hearthmap.sources.schemas import HOUSEHOLD_ID, ORDERED_COLUMNS
-from hearthmap.sources.scratch import output_folder
+from hearthmap.sources.scratch import output_folder, spread
 from hearthmap.sources.sinks import SnapshotTable
 from hearthmap.sources.tables import local_table, read_table, replace_table
 
@@ -68,12 +71,12 @@ def segment_and_store(
     features, segments = SnapshotTable(folder / "features"), SnapshotTable(folder / "segments")
 
     features_id = stable_id(asdict(spec), content_checksum(table, [id_column, *spec.attributes]))
-    if features.label() != features_id:
+    if {features.label(), SnapshotTable(folder / "encoder").label()} != {features_id}:
         _log.info("building the feature table in %s", features.folder.path)
         require_unique_ids(table, id_column)
         encoder = spec.fit(table)
         encoder.save(folder / "encoder", features_id)
-        features.replace(encoder.transform(table), features_id)
+        features.replace(encoder.transform(spread(table, id_column)), features_id)
     stored = features.read()
 
     store, run_id = RunStore(folder), stable_id(features_id, experiment, trainer.params())
@@ -84,13 +87,25 @@ def segment_and_store(
 
     if segments.label() != run_id:
         _log.info("writing the segments to %s", segments.folder.path)
-        squares = f"aggregate({sql.vector(run.centroids.features)}, 0D, (sum, x) -> sum + x * x)"
-        measured = stored.selectExpr("*", f"sqrt({squares}) AS feature_norm")
+        measured = stored.withColumn("feature_norm", nearest.norm(run.centroids.features))
         assigned = assign(measured, run.centroids, [id_column, "feature_norm"])
-        segments.replace(assigned.withColumn("run_id", F.lit(run_id)), run_id)
+        tagged = assigned.withColumn("run_id", F.lit(run_id))
+        segments.replace(tagged, run_id, {"features_id": features_id})
     return Segmentation(stored, run, segments.read())
 
 
+def segment_new_rows(rows: DataFrame, stored_dir: Folder) -> DataFrame:
+    """Assign raw rows with the encoder and the run behind the segments of `segment_and_store`."""
+    folder = Location(rows.sparkSession, stored_dir)
+    segments = SnapshotTable(folder / "segments")
+    if segments.read_notes()["features_id"] != SnapshotTable(folder / "encoder").label():
+        raise InputError(f"the segmentation in {folder.path} was stopped halfway; run it again")
+    run_id, encoder = segments.label(), FeatureEncoder.load(folder / "encoder")
+    model = RunStore(folder).load([run_id])[run_id].centroids
+    return assign(encoder.transform(rows, unseen=0.0), model, [encoder.spec.id_column])
+
+
+@job
 def segmentation_end_to_end(
     spark: SparkSession,
     data_dir: Folder,
@@ -112,6 +127,7 @@ def segmentation_end_to_end(
     )
 
 
+@job
 def raw_households_assign(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
 ) -> DataFrame:
@@ -119,11 +135,13 @@ def raw_households_assign(
     households = read_table(spark, data_dir, "households")
     model = saved_model(spark, data_dir, LIVE_MODEL)
     encoder = layout_spec(spark, data_dir, households, model).fit(households)
-    features = encode_into_layout(households, encoder, model.features, [HOUSEHOLD_ID])
+    rows = spread(households, HOUSEHOLD_ID)
+    features = encode_into_layout(rows, encoder, model.features, [HOUSEHOLD_ID])
     segments = assign(features, model, [HOUSEHOLD_ID])
     return replace_table(segments, output_folder(spark, output_dir) / "segments")
 
 
+@job
 def kmeans_per_market(
     spark: SparkSession, data_dir: Folder, k: int = 3, seed: int = 0
 ) -> DataFrame:
@@ -136,6 +154,7 @@ def kmeans_per_market(
     return trainer.fit_assign(encoded, HOUSEHOLD_ID, "market_id", encoder.features)
 
 
+@job
 def customer_segments(
     spark: SparkSession, data_dir: Folder, k: int = 4, max_iter: int = 3, seed: int = 0
 ) -> DataFrame:
@@ -154,6 +173,7 @@ def customer_segments(
     return local_table(spark, rows, schema)
 
 
+@job
 def embedding_segments(
     spark: SparkSession, data_dir: Folder, k: int = 10, dimensions: int = 64, seed: int = 0
 ) -> DataFrame:

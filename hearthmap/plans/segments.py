@@ -10,26 +10,32 @@ from hearthmap.operators.assignment import assign
 from hearthmap.operators.checks import feature_columns
 from hearthmap.operators.updates import EVENT_ORDER, latest, valid_updates
 from hearthmap.plans.inputs import LIVE_MODEL, Folder, panel_and_model
+from hearthmap.session import job
 from hearthmap.sources.schemas import HOUSEHOLD_ID, ONE_HOT_COLUMNS
 from hearthmap.sources.tables import local_table, read_table
 
 
+@job
 def segment_feature_profiles(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Describe each live segment by its feature means and spreads against the population."""
     return segments.feature_profiles(*panel_and_model(spark, data_dir, LIVE_MODEL))
 
 
+@job
 def segment_exemplars(spark: SparkSession, data_dir: Folder, count: int = 25) -> DataFrame:
     """List the most typical households of each live segment."""
     nearest = segments.exemplars(_live_segments(spark, data_dir), HOUSEHOLD_ID, count)
     return nearest.select("cluster_id", "r", HOUSEHOLD_ID, "distance")
 
 
+@job
 def segment_outliers(spark: SparkSession, data_dir: Folder, percent: int = 1) -> DataFrame:
     """Flag the share of each live segment that fits it worst."""
-    return segments.outliers(_live_segments(spark, data_dir), HOUSEHOLD_ID, percent)
+    farthest = segments.outliers(_live_segments(spark, data_dir), HOUSEHOLD_ID, percent)
+    return farthest.select(HOUSEHOLD_ID, "cluster_id", "distance", "r", "members")
 
 
+@job
 def segment_distance_quantiles(
     spark: SparkSession, data_dir: Folder, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
@@ -37,6 +43,7 @@ def segment_distance_quantiles(
     return segments.distance_quantiles(_live_segments(spark, data_dir), percentiles)
 
 
+@job
 def segment_migration_matrix(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Count how households move between live segments once their newest features apply."""
     panel, model = panel_and_model(spark, data_dir, LIVE_MODEL)
@@ -46,11 +53,13 @@ def segment_migration_matrix(spark: SparkSession, data_dir: Folder) -> DataFrame
     return segments.transitions(assign(panel, model, [HOUSEHOLD_ID]), after, HOUSEHOLD_ID)
 
 
+@job
 def segment_category_lift(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Show which occupations, homes and family types stand out in each published segment."""
     return segments.category_lift(_labelled_households(spark, data_dir, "inner"), ONE_HOT_COLUMNS)
 
 
+@job
 def segment_market_mix(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Size each published segment and its spending in every market, unlabelled rows included."""
     households = _labelled_households(spark, data_dir, "left")
@@ -64,6 +73,7 @@ def segment_market_mix(spark: SparkSession, data_dir: Folder) -> DataFrame:
     )
 
 
+@job
 def segments_extend_to_unlabelled(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rebuild centroids from the published labels and label the households that have none."""
     panel = read_table(spark, data_dir, "panel_features")

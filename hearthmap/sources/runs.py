@@ -4,7 +4,7 @@ import hashlib
 import json
 import time
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from urllib.parse import quote
@@ -83,7 +83,7 @@ def buffered(write: Callable[[list], None], seconds: float = FLUSH_SECONDS) -> I
 
 
 class RunStore:
-    """A folder with the tables `run_meta`, `run_centroids` and `centroid_history`, and exports.
+    """A folder with `run_meta`, `run_centroids`, a history table per kind of model, and exports.
 
     All writes skip what is already stored, and a run's record is written last: a run with a
     record is complete, and any other can simply be repeated.
@@ -93,9 +93,10 @@ class RunStore:
         self.folder = folder
         self.records = AppendTable(folder / "run_meta.parquet", ["run_id"])
         self.models = AppendTable(folder / "run_centroids.parquet", ["run_id", "cluster_id"])
-        self.history = AppendTable(
-            folder / "centroid_history.parquet", ["run_id", "t", "cluster_id"]
-        )
+        self.histories = {
+            model_name: AppendTable(folder / f"{table}.parquet", ["run_id", "t", "cluster_id"])
+            for model_name, table in (("kmeans", "centroid_history"), ("som", "map_history"))
+        }
         self.exports = folder / "exports"
 
     def open_experiment(self, name: str) -> str:
@@ -116,10 +117,15 @@ class RunStore:
             export_centroids(centroids, self.exports)
         self.records.append(local_table(spark, map(_as_row, runs), _RECORD_SCHEMA).coalesce(1))
 
-    def log_steps(self, steps: Sequence[tuple[str, int, Centroids]]) -> None:
-        """Append (run id, t, centroids) to the history."""
-        models = [((run_id, t), centroids) for run_id, t, centroids in steps]
-        self.history.append(centroid_table(self.folder.spark, models, ["run_id string", "t int"]))
+    def history_log(self, model_name: str) -> AbstractContextManager[Callable]:
+        """A `buffered` function that appends (run id, t, centroids) to the model's history."""
+
+        def write(steps: Sequence[tuple[str, int, Centroids]]) -> None:
+            models = [((run_id, t), centroids) for run_id, t, centroids in steps]
+            table = centroid_table(self.folder.spark, models, ["run_id string", "t int"])
+            self.histories[model_name].append(table)
+
+        return buffered(write)
 
     def load(self, run_ids: Sequence[str]) -> dict[str, Run]:
         """Those of `run_ids` that have a record, with their models under their own metric."""

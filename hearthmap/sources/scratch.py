@@ -8,8 +8,13 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmap.errors import SettingsError
+from hearthmap.functions import sql
 from hearthmap.sources.files import Location, OwnFolder
 
+# Tables between these sizes are worth spreading: Spark's own splits are at least 4 MB.
+_TINY_BYTES = 256 << 10
+_BYTES_PER_CORE = 1 << 20
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`; only a one-machine session may leave it unset."""
@@ -52,7 +57,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Before costly per-row work, repartition a scan that would leave most cores idle."""
+def spread(rows: DataFrame, id_column: str) -> DataFrame:
+    """Before costly per-row work, repartition a table so small that most cores would get no split.
+
+    Encoded features compress so well that a file of a few megabytes can hold seconds of work.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if _TINY_BYTES < size < cores * _BYTES_PER_CORE:
+        return rows.repartition(cores, sql.name(id_column))
+    return rows

@@ -133,7 +133,7 @@ class BatchLog:
         if self.folder.names():
             rows = spark.read.schema(schema).parquet(self.folder.path)
         else:
-            rows = spark.createDataFrame([], schema)
+            rows = spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         return rows if with_batch else rows.drop("batch")
 
 

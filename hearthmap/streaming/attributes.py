@@ -8,6 +8,7 @@ from hearthmap.operators.categories import attribute_values
 from hearthmap.operators.encoding import FeatureEncoder
 from hearthmap.operators.layout import encode_into_layout
 from hearthmap.plans.inputs import LIVE_MODEL, Folder, layout_spec
+from hearthmap.session import job
 from hearthmap.sources.models import saved_model
 from hearthmap.sources.schemas import HOUSEHOLD_ID, HOUSEHOLD_UPDATES, ONE_HOT_COLUMNS
 from hearthmap.sources.scratch import output_folder
@@ -18,6 +19,7 @@ from hearthmap.streaming.feed import Pace, first_deliveries, pinned_model, read_
 _CATEGORY = ["attribute_name", "raw_value"]
 
 
+@job
 def stream_score_raw_updates(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def stream_score_raw_updates(
     return assignments.read()
 
 
+@job
 def stream_new_categories(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -66,18 +69,20 @@ def stream_new_categories(
     categories = UpsertTable(folder / "new_categories", marks.drop("mark").schema, _CATEGORY)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrivals = _add_up(batch)
-        earlier = categories.read().join(arrivals, _CATEGORY, "left_semi")
-        categories.upsert(_add_up(earlier.unionByName(arrivals)), batch_id)
+        arrivals = batch.groupBy(_CATEGORY).agg(
+            F.sum("n_updates").alias("new_updates"),
+            F.sum("n_households").alias("new_households"),
+            F.min("first_received").alias("earliest"),
+            F.max("last_received").alias("latest"),
+        )
+        totals = categories.read().join(arrivals, _CATEGORY, "right").selectExpr(
+            *_CATEGORY,
+            "coalesce(n_updates, 0) + new_updates AS n_updates",
+            "coalesce(n_households, 0) + new_households AS n_households",
+            "least(first_received, earliest) AS first_received",
+            "greatest(last_received, latest) AS last_received",
+        )
+        categories.upsert(totals, batch_id)
 
     run_batches(first_deliveries(marks, [*_CATEGORY, "n_updates", "mark"]), folder, store, pace)
     return categories.read()
-
-
-def _add_up(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(_CATEGORY).agg(
-        F.sum("n_updates").alias("n_updates"),
-        F.sum("n_households").alias("n_households"),
-        F.min("first_received").alias("first_received"),
-        F.max("last_received").alias("last_received"),
-    )

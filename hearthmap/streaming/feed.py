@@ -1,7 +1,6 @@
 """What every streaming job does: read a feed, drop repeats, and store each batch exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from os import PathLike
 
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthmap.centroids import Centroids
+from hearthmap.session import tuned
 from hearthmap.sources.files import Location
 from hearthmap.sources.scratch import cached
 
@@ -84,7 +84,7 @@ def run_batches(
                 store_batch(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).trigger(**pace.trigger)
-    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with tuned(stream.sparkSession, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
     try:
         query.awaitTermination()
@@ -101,16 +101,3 @@ def pinned_model(folder: Location, load: Callable[[], Centroids]) -> Centroids:
         return arrays | {"features": model.features, "metric": model.metric}
 
     return Centroids(**folder.keep_json("model.json", document))
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those `settings` that the session leaves unset; a query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from hearthmap.centroids import Centroids
 from hearthmap.operators.assignment import assign, assign_two
 from hearthmap.operators.periods import membership_periods
-from hearthmap.operators.updates import VALID, latest, valid_updates, verdict
+from hearthmap.operators.updates import EVENT_ORDER, VALID, valid_updates, verdict
 from hearthmap.plans.inputs import LIVE_MODEL, Folder
+from hearthmap.session import job
 from hearthmap.sources.files import Location
 from hearthmap.sources.models import saved_model
 from hearthmap.sources.schemas import FEATURE_UPDATES, FEED_FEATURES, HOUSEHOLD_ID
@@ -21,6 +22,7 @@ from hearthmap.streaming.means import RunningMeans
 _UPDATE_KEYS = ("update_id", HOUSEHOLD_ID, "updated_at")
 
 
+@job
 def stream_assign_segments(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -41,6 +43,7 @@ def stream_assign_segments(
     return assignments.read()
 
 
+@job
 def stream_current_segments(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -55,17 +58,21 @@ def stream_current_segments(
     published = read_table(spark, data_dir, "published_segments")
     no_update = "bigint(NULL) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at"
     current.start_from(published.selectExpr("*", *no_update))
+    version = f"struct({', '.join(EVENT_ORDER)}, cluster_id)"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrivals = latest(batch, [HOUSEHOLD_ID])
-        updated_before = current.read().where("updated_at IS NOT NULL")
-        rivals = updated_before.join(arrivals, HOUSEHOLD_ID, "left_semi")
-        current.upsert(latest(rivals.unionByName(arrivals), [HOUSEHOLD_ID]), batch_id)
+        stored = current.read().where("updated_at IS NOT NULL")
+        rivals = stored.selectExpr(HOUSEHOLD_ID, f"{version} AS stored")
+        arrivals = batch.groupBy(HOUSEHOLD_ID).agg(F.expr(f"max({version}) AS arrived"))
+        both = rivals.join(arrivals, HOUSEHOLD_ID, "right")
+        winners = both.withColumn("winner", F.greatest("stored", "arrived"))
+        current.upsert(winners.select(HOUSEHOLD_ID, "winner.*"), batch_id)
 
     run_batches(scored, folder, store, pace)
     return current.read()
 
 
+@job
 def stream_segment_history(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -85,8 +92,9 @@ def stream_segment_history(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
+        arrived = log.read(with_batch=True).where(F.col("batch") == batch_id)
         # The rebalance lets adaptive execution split a very active household in the join.
-        touched = batch.select(HOUSEHOLD_ID).distinct().hint("rebalance")
+        touched = arrived.select(HOUSEHOLD_ID).distinct().hint("rebalance")
         with cached(log.read().join(touched, HOUSEHOLD_ID, "left_semi")) as assignments:
             history.upsert(membership_periods(assignments, HOUSEHOLD_ID), batch_id)
 
@@ -94,6 +102,7 @@ def stream_segment_history(
     return history.read()
 
 
+@job
 def stream_daily_segment_fit(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from hearthmap.operators.som import pulled
 from hearthmap.operators.totals import feature_totals, measure_once
 from hearthmap.operators.updates import valid_updates
 from hearthmap.plans.inputs import LATTICES, LIVE_MODEL, RECTANGULAR_MAP, Folder
+from hearthmap.session import job
 from hearthmap.sources.models import centroid_table, load_model, saved_model
 from hearthmap.sources.schemas import FEATURE_UPDATES, FEED_FEATURES, HOUSEHOLD_ID
 from hearthmap.sources.scratch import output_folder
@@ -18,6 +19,7 @@ from hearthmap.streaming.feed import Pace, first_deliveries, pinned_model, read_
 from hearthmap.streaming.means import RunningMeans
 
 
+@job
 def stream_running_centroids(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def stream_running_centroids(
     return centroids.read()
 
 
+@job
 def stream_som_training(
     spark: SparkSession,
     data_dir: Folder,

@@ -63,7 +63,8 @@ def write_awkward_tables(source: Path, target: Path) -> None:
         "customer": _customers,
         "embeddings": _embeddings,
     }
-    for name in [*changes, "category_orders", "published_segments", "saved_models", "centroid_history"]:
+    kept = ["category_orders", "published_segments", "saved_models", "centroid_history", "orders"]
+    for name in [*changes, *kept]:
         table = pq.read_table(source / f"{name}.parquet")
         rows = table.to_pylist()
         if name in changes:
@@ -98,7 +99,8 @@ def _attributes(rows: list[dict], rng, prefix: str = "") -> list[dict]:
 
 def _feed(rows: list[dict], rng) -> list[dict]:
     once = list({row["update_id"]: row for row in rows}.values())
-    _scatter(once, rng, "universal_id", [once[0]["universal_id"] or 1] * (len(once) // 3) + [None] * 5)
+    hot_id = once[0]["universal_id"] or 1
+    _scatter(once, rng, "universal_id", [hot_id] * (len(once) // 3) + [None] * 5)
     _scatter(once, rng, "updated_at", [datetime(2025, 3, 30, 2, 30)] * 60 + [None] * 5)
     return once + once[:20] + [once[25]] * (len(once) // 2)
 

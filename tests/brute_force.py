@@ -96,4 +96,5 @@ def adjusted_rand(left, right) -> float:
     first, second = np.array(list(combinations(range(len(left)), 2))).T
     in_left, in_right = left[first] == left[second], right[first] == right[second]
     expected = in_left.mean() * in_right.mean()
-    return ((in_left & in_right).mean() - expected) / ((in_left.mean() + in_right.mean()) / 2 - expected)
+    most = (in_left.mean() + in_right.mean()) / 2
+    return ((in_left & in_right).mean() - expected) / (most - expected)

@@ -1,12 +1,14 @@
 """The command line and the `pyspark.ml` stages."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.tuning import TrainValidationSplit
 
-from hearthmap import FeatureSpec, KMeans, cli, read_source
+from hearthmap import FeatureSpec, KMeans, cli, read_source, tune
 from hearthmap.ml import Clustering, Encoding, SilhouetteEvaluator
 from tests.support import read_frame
 
@@ -18,9 +20,18 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "stream_som_training" in listing and "saved_model\n" not in listing
 
 
+def test_the_readme_lists_every_job_and_its_example_runs(spark, small_dir):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE) == list(cli.jobs())
+    names = {"spark": spark, "tables": small_dir}
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    assert names["segments"].count() == names["customers"].count()
+
+
 def test_a_job_takes_settings_and_saves_its_result(spark, small_dir, tmp_path):
     target = str(tmp_path / "typical")
-    cli.main(["run", "segment_exemplars", "--data", small_dir, "--set", "count=2", "--save", target])
+    command = ["run", "segment_exemplars", "--data", small_dir]
+    cli.main([*command, "--set", "count=2", "--save", target])
     assert {row.r for row in read_source(spark, target).collect()} == {1, 2}
 
 
@@ -36,7 +47,12 @@ def test_segmenting_any_table_and_training_again_on_its_features(spark, small_di
     source = f"SELECT * FROM parquet.`{small_dir}/customer.parquet`"
     shared = ["--output", out, "--set", "k=2"]
     cli.main(["segment", "kmeans", "--source", source, "--spec", str(spec), *shared])
-    cli.main(["train", "som", "--source", f"{out}/features", "--id", "c_name", *shared, "sigma=0.5"])
+    features = ["--source", f"{out}/features", "--id", "c_name"]
+    cli.main(["train", "som", *features, *shared, "sigma=0.5"])
+    cli.main(["assign", "--source", source, "--stored", out, "--save", f"{out}/again"])
+    again = read_source(spark, f"{out}/again")
+    stored = read_source(spark, f"{out}/segments").select(again.columns)
+    assert sorted(again.collect()) == sorted(stored.collect())
     sizes = read_frame(out, "run_centroids").groupby("experiment_id").size()
     assert dict(sizes) == {"segmentation": 2, "som": 4}
 
@@ -52,3 +68,10 @@ def test_tuning_on_held_out_rows_finds_the_number_of_groups(spark):
         seed=1,
     ).fit(rows)
     assert len(tuned.bestModel.stages[-1].centroids) == 2 and max(tuned.validationMetrics) > 0.95
+
+
+def test_tuning_keeps_what_the_user_has_set(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.maxFields", "100")
+    assert tune(session) == ["spark.sql.codegen.hugeMethodLimit"]
+    assert session.conf.get("spark.sql.codegen.maxFields") == "100"

@@ -28,6 +28,7 @@ from tests.support import assert_matches_sql
 
 STATEMENTS = {
     features.feature_table_build: features_sql.FEATURE_TABLE,
+    features.customer_order_features: features_sql.CUSTOMER_ORDER_FEATURES,
     features.feature_encoder_fit: features_sql.ENCODER_DICTIONARY,
     features.feature_encoder_apply: features_sql.ENCODED_UPDATES,
     features.impute_mean: features_sql.MEAN_FILLED,
@@ -57,6 +58,7 @@ STATEMENTS = {
     kmeans.kmeans_assign: kmeans_sql.ASSIGNMENTS,
     kmeans.kmeans_cluster_sizes: kmeans_sql.CLUSTER_SIZES,
     kmeans.kmeans_update_step: kmeans_sql.MEMBER_MEANS,
+    kmeans.kmeans_reassigned: kmeans_sql.REASSIGNMENTS,
     maps.som_map_rectangular: maps_sql.RECTANGULAR_PLACES,
     maps.som_map_hexagonal: maps_sql.HEXAGONAL_PLACES,
     maps.som_hit_counts: maps_sql.HIT_COUNTS,

@@ -50,7 +50,8 @@ def files_in(folder) -> dict:
 @pytest.mark.parametrize("seconds, text", [(0, "0:00:00"), (61.9, "0:01:01"), (90000, "25:00:00")])
 def test_runtime_text(seconds, text):
     start = datetime(2025, 1, 1)
-    assert Run("e", "r", {}, started=start, ended=start + timedelta(seconds=seconds)).runtime == text
+    run = Run("e", "r", {}, started=start, ended=start + timedelta(seconds=seconds))
+    assert run.runtime == text
 
 
 def test_kmeans_training_run(spark, data_dir, tmp_path):
@@ -59,7 +60,8 @@ def test_kmeans_training_run(spark, data_dir, tmp_path):
     path = brute_force.kmeans(panel, [panel[ids.index(row.seed_id)] for row in rows], 30)
     assert np.array([row.weights for row in rows]) == approx(path[-1])
     assert [row.members for row in rows] == brute_force.members(panel, path[-1])
-    assert rows[0][4:] == approx((len(path) - 1, len(ids), 6, brute_force.silhouette(panel, path[-1])))
+    assert rows[0][4:7] == (len(path) - 1, len(ids), 6)
+    assert rows[0].score == approx(brute_force.silhouette(panel, path[-1]))
 
     (record,) = read_frame(tmp_path, "run_meta").itertuples()
     assert record.score == rows[0].score and json.loads(record.param)["k"] == 8
@@ -67,7 +69,8 @@ def test_kmeans_training_run(spark, data_dir, tmp_path):
     history = read_frame(tmp_path, "centroid_history").sort_values(["t", "cluster_id"])
     assert vectors_of(history) == approx(np.vstack(path[1:]))
     assert vectors_of(read_frame(tmp_path, "run_centroids")) == approx(path[-1])
-    exported = np.loadtxt(tmp_path / f"exports/{record.run_id}_cluster.csv", delimiter=",", skiprows=1)
+    export = tmp_path / f"exports/{record.run_id}_cluster.csv"
+    exported = np.loadtxt(export, delimiter=",", skiprows=1)
     assert exported[:, 1:].tolist() == [row.weights for row in rows]
 
 
@@ -89,7 +92,7 @@ def test_a_run_stopped_between_its_writes_is_stored_once(six_points, store, writ
         train_run(six_points, "id", KMeans(2), store, "points")
     run = train_run(six_points, "id", KMeans(2), store, "points")
     assert store.records.read().count() == 1 and store.models.read().count() == 2
-    assert store.history.read().count() == 2 * run.details["updates"]
+    assert store.histories["kmeans"].read().count() == 2 * run.details["updates"]
 
 
 def test_runs_on_other_data_or_features_join_the_earlier_ones(six_points, store):
@@ -114,7 +117,8 @@ def test_stopped_runs_are_finished_once(spark, small_dir, tmp_path):
     old = read_frame(small_dir, "centroid_history").drop_duplicates().sort_values("cluster_id")
     new = read_frame(tmp_path, "centroid_history")
     stopped = set(old["run_id"]) - set(read_frame(small_dir, "run_meta")["run_id"])
-    assert {cell.run_id for cell in cells} == set(read_frame(tmp_path, "run_meta")["run_id"]) == stopped
+    assert {cell.run_id for cell in cells} == stopped
+    assert set(read_frame(tmp_path, "run_meta")["run_id"]) == stopped
     for run_id in stopped:
         logged, own = old[old["run_id"] == run_id], [c for c in cells if c.run_id == run_id]
         k = logged["cluster_id"].nunique()
@@ -127,7 +131,8 @@ def test_stopped_runs_are_finished_once(spark, small_dir, tmp_path):
         assert dict(sizes) == dict.fromkeys(range(1, last + len(path)), k)
 
     stored = files_in(tmp_path)
-    assert sorted(runs.kmeans_resume_stopped_runs(spark, small_dir, tmp_path).collect()) == sorted(cells)
+    again = runs.kmeans_resume_stopped_runs(spark, small_dir, tmp_path).collect()
+    assert sorted(again) == sorted(cells)
     assert files_in(tmp_path) == stored
 
 
@@ -146,15 +151,14 @@ def test_som_parameter_search(spark, small_dir, tmp_path):
         assert 2 <= min(row.w, row.h) and max(row.w, row.h) <= 6 and 15 <= row.max_iter <= 30
         assert 0 <= row.sigma <= 0.75 and row.lr == 1 and len(set(row.seed_ids)) == row.w * row.h
         assert row.score == approx(brute_force.silhouette(panel, np.array(row.weights), row.metric))
-        # Under the other metrics discrete features tie so often that the last bit decides paths.
-        if row.metric in ("euclidean", "cosine"):
-            start = [panel[ids.index(seed)] for seed in row.seed_ids]
-            settings = (row.w, row.max_iter, row.sigma, row.lr_func, row.sigma_func)
-            path = brute_force.som(panel, start, *settings, topology=row.topology, metric=row.metric)
-            assert np.array(row.weights) == approx(path[-1], abs=1e-9)
+        start = [panel[ids.index(seed)] for seed in row.seed_ids]
+        settings = (row.w, row.max_iter, row.sigma, row.lr_func, row.sigma_func)
+        path = brute_force.som(panel, start, *settings, topology=row.topology, metric=row.metric)
+        assert np.array(row.weights) == approx(path[-1], abs=1e-9)
 
     records = read_frame(tmp_path, "run_meta")
-    assert records["parent_run_id"].nunique() == 1 and len(list(tmp_path.glob("exports/*.csv"))) == 30
+    assert records["parent_run_id"].nunique() == 1
+    assert len(list(tmp_path.glob("exports/*.csv"))) == 30
     best = min(rows, key=lambda row: row.score_rank)
     assigned = sorted(runs.best_run_assign(spark, small_dir, runs_dir=tmp_path).collect())
     expected = brute_force.nearest(panel, np.array(best.weights), best.metric)

@@ -172,7 +172,8 @@ def test_a_stored_table_can_be_the_input_of_the_next_job(spark, small_dir, tmp_p
     replace_table(first, f"{data}/published_segments.parquet")
     second = refresh.published_segments_refresh(spark, data, tmp_path)
     assert {row.outcome for row in second.collect()} == {"kept", "confirmed"}
-    assert_same_rows(*(each.select("universal_id", "cluster_id").collect() for each in (first, second)))
+    labels = ["universal_id", "cluster_id"]
+    assert_same_rows(second.select(labels).collect(), first.select(labels).collect())
 
 
 def test_a_second_export_replaces_the_first(spark, small_dir, tmp_path):

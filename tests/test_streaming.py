@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from hearthmap.plans.shared_sql import VALID_UPDATES
+from hearthmap.session import WIDE_TABLE_SETTINGS
 from hearthmap.streaming import attributes, feed, results_sql, segments, training
 from hearthmap.streaming.feed import Pace
 from tests import brute_force
@@ -86,10 +87,13 @@ def test_invalid_updates_are_quarantined_once(spark, awkward_dir, tmp_path):
     segments.stream_assign_segments(spark, awkward_dir, tmp_path, Pace(max_files=2))
     invalid = f"SELECT update_id FROM feature_updates EXCEPT SELECT update_id FROM {VALID_UPDATES}"
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert_matches_sql(quarantine.where("verdict != 'valid'").select("update_id"), awkward_dir, invalid)
+    rejected = quarantine.where("verdict != 'valid'").select("update_id")
+    assert_matches_sql(rejected, awkward_dir, invalid)
 
 
-def test_a_restart_keeps_the_first_encoder_and_model(spark, awkward_dir, live_dir, deliver, tmp_path):
+def test_a_restart_keeps_the_first_encoder_and_model(
+    spark, awkward_dir, live_dir, deliver, tmp_path
+):
     deliver(0)
     attributes.stream_score_raw_updates(spark, live_dir, tmp_path / "out")
     for name in STATIC_TABLES:
@@ -116,7 +120,8 @@ def test_a_map_makes_one_step_on_each_batchs_new_updates(spark, live_dir, delive
         assert sum({cell.cluster_id: cell.hits for cell in cells}.values()) == len(seen)
 
 
-def test_the_sessions_settings_are_left_alone(spark, small_dir):
-    before = spark.conf.getAll
-    segments.stream_daily_segment_fit(spark, small_dir)
-    assert spark.conf.getAll == before
+def test_the_state_store_settings_do_not_outlive_the_query(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    segments.stream_daily_segment_fit(session, small_dir)
+    assert session.conf.getAll == before | WIDE_TABLE_SETTINGS

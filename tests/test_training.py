@@ -92,6 +92,15 @@ def test_fewer_rows_than_centroids_are_rejected(six_points, n_rows):
         KMeans(7).fit(six_points.limit(n_rows), "id")
 
 
+def test_training_survives_losing_its_cached_blocks(spark, six_points):
+    def lose_blocks(step):
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+
+    fit = KMeans(2).fit(six_points, "id", start=TWO_SEEDS, on_step=lose_blocks)
+    assert fit.centroids.weights == approx(TWO_MEANS.weights)
+
+
 def test_training_leaves_nothing_cached(spark, six_points):
     cached = spark.sparkContext._jsc.getPersistentRDDs
     before = set(cached())
@@ -130,7 +139,12 @@ def test_schedules():
     "settings, first_node, last_node, score",
     [
         ({"max_iter": 1}, (2.700479, 2.656439), (7.723076, 8.809979), 0.230914),
-        ({"max_iter": 1, "topology": "hexagonal"}, (2.979449, 2.967447), (7.204911, 8.223598), 0.181311),
+        (
+            {"max_iter": 1, "topology": "hexagonal"},
+            (2.979449, 2.967447),
+            (7.204911, 8.223598),
+            0.181311,
+        ),
         ({"max_iter": 1, "sigma": 0}, (0.166667, 0), (10, 12), 0.862471),
         ({"max_iter": 2}, (2.335175, 2.238395), (8.099824, 8.920455), 0.348425),
         (

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from hearthmap.operators.evaluation import sample_size
+from hearthmap.operators.sampling import sample_size
 from hearthmap.plans import features_sql, kmeans, maps, quality, scores, scores_sql, segments
 from hearthmap.plans import segmentation as whole
 from hearthmap.plans.shared_sql import IS_LATEST, VALID_UPDATES
@@ -26,7 +26,8 @@ def vector_of(data_dir) -> dict[int, np.ndarray]:
 
 
 def newest_vectors(data_dir: str, condition: str = "true") -> np.ndarray:
-    rows = duck(data_dir).sql(f"SELECT v FROM {VALID_UPDATES} WHERE {condition} QUALIFY {IS_LATEST}")
+    statement = f"SELECT v FROM {VALID_UPDATES} WHERE {condition} QUALIFY {IS_LATEST}"
+    rows = duck(data_dir).sql(statement)
     return np.array([vector for (vector,) in rows.fetchall()])
 
 
@@ -144,6 +145,23 @@ def test_kmeans_restart_stability(spark, data_dir, panel, vector_of):
         assert row.adjusted_rand == approx(brute_force.adjusted_rand(*labels))
 
 
+def test_kmeans_seeding_comparison(spark, small_dir):
+    panel = read_panel(small_dir)[1]
+    starts = kmeans.kmeans_seeding_comparison(spark, small_dir, max_iter=0).collect()
+    rows = kmeans.kmeans_seeding_comparison(spark, small_dir).collect()
+    assert [row.seeding for row in rows] == ["rows", "box"]
+    for start, row in zip(starts, rows):
+        path = brute_force.kmeans(panel, start.weights, 15)
+        assert np.array(row.weights) == approx(path[-1]) and row.updates == len(path) - 1
+        assert row.empty_clusters == brute_force.members(panel, path[-1]).count(0)
+        assert row.inertia == approx(brute_force.inertia(panel, path[-1]))
+
+
+def test_exemplars_beyond_the_limit_that_tasks_can_trim_to(spark, awkward_dir):
+    few, many = (segments.segment_exemplars(spark, awkward_dir, n) for n in (1000, 1001))
+    assert sorted(many.collect()) == sorted(few.collect())
+
+
 def test_som_fit_and_assign(spark, data_dir, panel):
     rows = sorted(maps.som_fit_and_assign(spark, data_dir).collect())
     settings = {"sigma_func": "decay", "topology": "hexagonal", "metric": "cosine"}
@@ -164,9 +182,10 @@ def test_som_fit_history(spark, data_dir, panel):
 
 def test_som_fit_schedules(spark, data_dir, panel):
     cells = maps.som_fit_schedules(spark, data_dir).collect()
+    start = read_weights(data_dir, "som_rect")
     for rate in brute_force.SCHEDULES:
         for radius in brute_force.SCHEDULES:
-            path = brute_force.som(panel, read_weights(data_dir, "som_rect"), 5, 5, 0.75, rate, radius)
+            path = brute_force.som(panel, start, 5, 5, 0.75, rate, radius)
             assert weights_of([c for c in cells if c[:2] == (rate, radius)]) == approx(path[-1])
 
 
@@ -174,7 +193,8 @@ def test_som_fit_schedules_takes_the_callers_function(spark, small_dir):
     def unchanged(t, budget):
         return 1
 
-    own, named = (maps.som_fit_schedules(spark, small_dir, [s]).collect() for s in (unchanged, "constant"))
+    own = maps.som_fit_schedules(spark, small_dir, [unchanged]).collect()
+    named = maps.som_fit_schedules(spark, small_dir, ["constant"]).collect()
     assert own[0][:2] == ("unchanged", "unchanged")
     assert weights_of(own) == approx(weights_of(named))
 
@@ -188,12 +208,14 @@ def test_som_fit_minibatch(spark, data_dir, panel):
 
 def test_som_warm_start(spark, data_dir):
     settings = {"sigma": 0.5, "lr_func": "decay", "topology": "hexagonal", "metric": "manhattan"}
-    path = brute_force.som(newest_vectors(data_dir), read_weights(data_dir, "som_hex"), 4, **settings)
+    start = read_weights(data_dir, "som_hex")
+    path = brute_force.som(newest_vectors(data_dir), start, 4, **settings)
     assert weights_of(maps.som_warm_start(spark, data_dir).collect()) == approx(path[-1])
 
 
 def test_som_grid_search(spark, data_dir, panel):
-    rows, start = maps.som_grid_search(spark, data_dir).collect(), read_weights(data_dir, "som_rect")
+    rows = maps.som_grid_search(spark, data_dir).collect()
+    start = read_weights(data_dir, "som_rect")
     assert len({row[:3] for row in rows}) == 16
     for row in rows:
         layout = {"topology": row.topology, "metric": row.metric}
@@ -237,7 +259,7 @@ def test_segmentation_end_to_end(spark, data_dir):
     indicators = sorted({name for row in encoded for name in row[-1]})
     vectors = np.array([[*row[1:-2], *(name in row[-1] for name in indicators)] for row in encoded])
     path = brute_force.kmeans(vectors, seed_vectors(rows, vectors, range(1, 9)), 30)
-    settled = (brute_force.nearest(vectors, path[-2]) == brute_force.nearest(vectors, path[-1])).all()
+    settled = np.array_equal(*(brute_force.nearest(vectors, weights) for weights in path[-2:]))
     assert_assigned(rows, vectors, path[-1])
     assert [row.feature_norm for row in rows] == approx(np.linalg.norm(vectors, axis=1))
     assert {row.converged for row in rows} == {settled}
@@ -245,8 +267,10 @@ def test_segmentation_end_to_end(spark, data_dir):
 
 def test_customer_segments(spark, data_dir):
     rows = whole.customer_segments(spark, data_dir).collect()
-    statement = """SELECT c_custkey, c_mktsegment, CASE WHEN isfinite(c_acctbal) THEN c_acctbal ELSE 0 END,
-                          dense_rank() OVER (ORDER BY c_nationkey NULLS FIRST) FROM customer"""
+    statement = """
+        SELECT c_custkey, c_mktsegment, CASE WHEN isfinite(c_acctbal) THEN c_acctbal ELSE 0 END,
+               dense_rank() OVER (ORDER BY c_nationkey NULLS FIRST)
+        FROM customer"""
     ids, markets, *numbers = zip(*duck(data_dir).sql(statement).fetchall())
     scaled = [(np.array(values) - min(values)) / np.ptp(values) for values in numbers]
     flags = [[own == market for own in markets] for market in sorted(set(markets) - {None})]
@@ -296,7 +320,8 @@ def test_segment_distance_quantiles(spark, data_dir, panel):
     for cluster_id, pct, members, radius in rows:
         own = distances.min(axis=1)[distances.argmin(axis=1) == cluster_id - 1]
         assert members == len(own) and radius in own
-        assert 100 * (own <= radius).mean() >= pct - 0.5 and 100 * (own < radius).mean() <= pct + 0.5
+        assert 100 * (own <= radius).mean() >= pct - 0.5
+        assert 100 * (own < radius).mean() <= pct + 0.5
 
 
 def test_attribute_distinct_estimate(spark, data_dir):
