@@ -2,6 +2,7 @@
 
 The model's bounded weights travel with the task and the features cross to Python as one Arrow
 array per batch. A row with a null, NaN or infinite feature has no distances and gets null.
+Filter rows before matching them, since Spark moves no filter past these columns.
 """
 
 from collections.abc import Callable, Sequence
@@ -73,7 +74,7 @@ def nearest_in_each(models: Sequence[Centroids]) -> Column:
 
 
 def norm(features: Sequence[str]) -> Column:
-    """The Euclidean length of the row's vector. Beside a match it shares that column's transfer."""
+    """The Euclidean length of the row's vector; selected with a match, it shares its transfer."""
     origin = np.zeros((1, len(features)))
 
     def compute(tile, unusable):
@@ -94,7 +95,10 @@ def _tile_column(label: str, compute: Callable, features: Sequence[str], result_
         return pa.concat_arrays(results)
 
     evaluate.__name__ = label
-    return F.arrow_udf(evaluate, result_type)(F.expr(sql.vector(features)))
+    # The result is repeatable, but without this mark Catalyst copies the call into the null
+    # checks that it infers for joins and explodes, and every row is matched twice.
+    once = F.arrow_udf(evaluate, result_type).asNondeterministic()
+    return once(F.expr(sql.vector(features)))
 
 
 def _ascending(matrix: np.ndarray):

@@ -45,6 +45,11 @@ def array_of(values: Sequence, element_type: str) -> str:
     return f"CAST(from_json({text(texts)}, 'array<string>') AS ARRAY<{element_type}>)"
 
 
+def matrix(rows: Iterable[Iterable[float]]) -> str:
+    """A literal array of arrays of doubles."""
+    return f"from_json({text(json.dumps([list(row) for row in rows]))}, 'array<array<double>>')"
+
+
 def vector(features: Sequence[str]) -> str:
     """The features of a row as one array of doubles."""
     return "array(" + ", ".join(f"double({name(feature)})" for feature in features) + ")"

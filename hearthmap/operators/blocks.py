@@ -8,16 +8,17 @@ The cache keeps its lineage: blocks lost with an executor are rebuilt from the s
 import gc
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from hearthmap.errors import InputError
 from hearthmap.functions import sql
 from hearthmap.functions.distance import tiles
 from hearthmap.operators.checks import require_numeric
+from hearthmap.sources.scratch import cached, stage
 
 _BLOCK_SCHEMA = (
     "part long, opens_task boolean, checksum long, n_rows long, n_unusable long, "
@@ -46,7 +47,7 @@ class FeatureBlocks:
             raise InputError("there are no features to train on")
         require_numeric(table, features)
         self.features = tuple(features)
-        self._cached: list[DataFrame] = []
+        self._caches = ExitStack()
         try:
             self._load(table, parts)
         except BaseException:
@@ -60,8 +61,7 @@ class FeatureBlocks:
         self.close()
 
     def close(self) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
+        self._caches.close()
 
     def sum(
         self,
@@ -113,12 +113,20 @@ class FeatureBlocks:
         self._blocks = blocks.select("part", "levels", "codes")
         useful_tasks = min(table.sparkSession.sparkContext.defaultParallelism, summary.n_blocks)
         if 0 < 2 * self._n_tasks <= useful_tasks:
-            self._n_tasks = useful_tasks
-            self._blocks = self._cache(self._blocks.repartition(useful_tasks))
+            self._share_out(useful_tasks)
+
+    def _share_out(self, n_tasks: int) -> None:
+        """Deal the blocks of a table with few splits out to more tasks.
+
+        They are staged first: a rebuilt split may group its rows into other blocks, and mixing
+        those with blocks that were already dealt out would count some rows twice.
+        """
+        staged = stage(self._blocks)
+        self.close()
+        self._blocks, self._n_tasks = self._cache(staged.repartition(n_tasks)), n_tasks
 
     def _cache(self, blocks: DataFrame) -> DataFrame:
-        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        return blocks
+        return self._caches.enter_context(cached(blocks))
 
 
 def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

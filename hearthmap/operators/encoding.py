@@ -7,7 +7,7 @@ and applied to batch or streaming rows.
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from typing import NamedTuple
 
@@ -32,9 +32,6 @@ from hearthmap.sources.sinks import SnapshotTable
 ENCODE_SUFFIX = "_encode"
 CODE_SUFFIX = "_code"
 
-# Up to this many values are searched in an array constant; beyond it a hash join is faster.
-_MAX_INLINE_VALUES = 512
-
 
 class _Indicator(NamedTuple):
     rank: int
@@ -78,9 +75,7 @@ class FeatureSpec:
         means = column_means(table, self.fill_mean)
         counted = list(dict.fromkeys([*self.encode, *self.one_hot]))
         vocabularies, dictionary = learn_vocabularies(table, counted, means, max_listed)
-        encoder = FeatureEncoder(self, means, vocabularies, {}, dictionary)
-        encoder.ranges.update(encoder._learn_ranges(table))
-        return encoder
+        return FeatureEncoder(self, means, vocabularies, {}, dictionary)._with_ranges_of(table)
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,7 +85,7 @@ class FeatureEncoder:
     spec: FeatureSpec
     means: Mapping[str, float | None]
     vocabularies: Mapping[str, Vocabulary]
-    ranges: dict[str, Range]
+    ranges: Mapping[str, Range]
     dictionary: DataFrame
 
     @property
@@ -146,8 +141,8 @@ class FeatureEncoder:
             flags = ", ".join(sql.name(each.name) for each in indicators)
             values = sql.array_of([each.value for each in indicators], "string")
             value = f"get({values}, int(array_position(CAST(array({flags}) AS ARRAY<INT>), 1)) - 1)"
-            names.append(verbatim_name(sql.text(column), value))
-        return F.expr(f"array_compact(CAST(array({', '.join(names)}) AS ARRAY<STRING>))")
+            names.append(f"coalesce({verbatim_name(sql.text(column), value)}, '')")
+        return F.expr(f"array_remove(CAST(array({', '.join(names)}) AS ARRAY<STRING>), '')")
 
     def code_table(self) -> DataFrame:
         """(attribute_name, raw_value, n_rows, code, scaled) for every value that was encoded."""
@@ -190,7 +185,7 @@ class FeatureEncoder:
             stored.read(),
         )
 
-    def _learn_ranges(self, table: DataFrame) -> dict[str, Range]:
+    def _with_ranges_of(self, table: DataFrame) -> "FeatureEncoder":
         """Ranges follow from the vocabularies where they can; the rest share one scan."""
         known = {}
         to_scan = {c + SCALE_SUFFIX: self._zero_filled(c) for c in self.spec.scale}
@@ -204,7 +199,7 @@ class FeatureEncoder:
                 known[feature] = Range(min(codes, default=None), max(codes, default=None))
             else:
                 to_scan[feature] = self._code(column)
-        return known | value_ranges(table, to_scan)
+        return replace(self, ranges=known | value_ranges(table, to_scan))
 
     def _with_ranks(self, rows: DataFrame) -> DataFrame:
         """Add the dense rank of every ranked or one-hot column; null for an unseen value."""
@@ -212,7 +207,7 @@ class FeatureEncoder:
         inline = []
         for column in dict.fromkeys([*ranked, *self.spec.one_hot]):
             vocabulary = self.vocabularies[column]
-            if vocabulary.values is not None and vocabulary.size <= _MAX_INLINE_VALUES:
+            if vocabulary.fits_in_plan:
                 inline.append(f"{self._inline_rank(column)} AS {self._rank(column)}")
                 continue
             entries = (

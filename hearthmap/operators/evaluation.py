@@ -99,10 +99,11 @@ def map_quality(rows: DataFrame, model: Centroids, lattice: Lattice) -> DataFram
 def agreement(labels: DataFrame, by: str, left: str, right: str) -> DataFrame:
     """Compare two labelings within each `by`: `n_rows`, `adjusted_rand` and `purity` of `left`.
 
-    Pairs of rows are counted from the contingency table and never formed. The counts are exact
-    decimals, since they outgrow 64 bits at a few billion rows.
+    Pairs of rows are never formed but counted from the contingency table, which has one cell per
+    pair of labels. The counts are exact decimals, since they outgrow 64 bits at a few billion rows.
     """
     cells = labels.groupBy(by, left, right).agg(F.expr("CAST(count(*) AS DECIMAL(18)) AS n"))
+    cells = cells.repartition(by)
     same_left, same_right = Window.partitionBy(by, left), Window.partitionBy(by, right)
     margins = cells.withColumns(
         {

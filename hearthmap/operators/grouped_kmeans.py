@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmap.centroids import MAX_WEIGHTS, Centroids
-from hearthmap.errors import InputError
+from hearthmap.errors import InputError, require_count
 from hearthmap.functions import sql
 from hearthmap.functions.distance import distance_to, match, tiles
 from hearthmap.operators.blocks import FeatureBlocks
@@ -42,6 +42,9 @@ class GroupedKMeans:
     seed: int = 0
     max_task_values: int = MAX_TASK_VALUES
 
+    def __post_init__(self):
+        require_count("k", self.k, 1)
+
     def fit_assign(
         self, table: DataFrame, id_column: str, group: str, features: Sequence[str]
     ) -> DataFrame:
@@ -74,6 +77,7 @@ class GroupedKMeans:
         return combined.withColumnsRenamed({"_id": id_column, "_group": group})
 
     def _within_tasks(self, rows: DataFrame, width: int, schema: str) -> DataFrame:
+        """Small groups: one shuffle, after which a task fits and assigns each of its groups."""
         k, max_iter = self.k, self.max_iter
 
         def solve(group: pa.Table) -> pa.Table:
@@ -83,6 +87,7 @@ class GroupedKMeans:
         return rows.groupBy("_group").applyInArrow(solve, schema)
 
     def _across_tasks(self, rows: DataFrame, width: int, schema: str) -> DataFrame:
+        """Large groups, numbered by `_part`: draw seeds, train on shared passes, then assign."""
         rows = stage(rows.sortWithinPartitions("_part"))
         vectors = rows.groupBy("_part", "_vector").agg(F.min("_draw").alias("_draw"))
         place = F.row_number().over(Window.partitionBy("_part").orderBy("_draw"))
@@ -91,8 +96,9 @@ class GroupedKMeans:
         for part, vector, draw, _ in sorted(chosen.collect(), key=lambda row: row["_place"]):
             seeds.setdefault(part, {})[draw] = vector
 
-        columns = rows.selectExpr("_part", *(f"_vector[{i}] AS `{i}`" for i in range(width)))
-        with FeatureBlocks(columns, columns.columns[1:], parts=["_part"]) as blocks:
+        features = [str(index) for index in range(width)]
+        columns = rows.selectExpr("_part", *sql.elements("_vector", features))
+        with FeatureBlocks(columns, features, parts=["_part"]) as blocks:
             trainings = {
                 part: lloyd(_numbered(list(own.values())), self.max_iter, part=part)
                 for part, own in seeds.items()

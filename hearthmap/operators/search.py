@@ -1,5 +1,6 @@
 """Searching map settings for the highest silhouette, with all running trials on shared passes."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -17,6 +18,8 @@ from hearthmap.operators.seeding import Seeds, seeds_from_rows
 from hearthmap.operators.training import TrainingSet
 from hearthmap.sources.runs import FLUSH_SECONDS, Run, RunStore, buffered, stable_id
 
+_log = logging.getLogger(__name__)
+
 # Guided proposals begin after this many scores, and imitate this best share of them.
 _RANDOM_TRIALS = 8
 _GOOD_SHARE = 0.25
@@ -114,9 +117,10 @@ class MapSearch:
                     running[n] = Run(experiment_id, run_ids[n], params, parent_id, {"trial": n})
                     passes.add(n, _trial(params, seeds.pop(n)))
                 outcomes = passes.advance()
-                ended = {n: ended_with(running.pop(n), outcome) for n, outcome in outcomes.items()}
-                runs |= ended
-                record(*ended.values())
+                for n, outcome in outcomes.items():
+                    runs[n] = ended_with(running.pop(n), outcome)
+                    _log.info("trial %d %s: %s", n, runs[n].params, runs[n].error or runs[n].score)
+                record(*(runs[n] for n in outcomes))
         return [runs[trial] for trial in range(self.n_trials)]
 
     def _seed_rows(self, data: TrainingSet, trials: Sequence[int]) -> dict[int, Seeds]:

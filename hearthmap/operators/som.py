@@ -1,15 +1,17 @@
 """Self-organizing maps, trained on all rows at every step or on fresh random batches."""
 
+import logging
 import math
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthmap.centroids import Centroids
 from hearthmap.errors import SettingsError, require_count, require_one_of
-from hearthmap.functions import schedules
+from hearthmap.functions import schedules, sql
 from hearthmap.functions.distance import MAP_METRICS
 from hearthmap.functions.lattice import Lattice
 from hearthmap.functions.schedules import Schedule
@@ -17,7 +19,8 @@ from hearthmap.operators.blocks import FeatureBlocks
 from hearthmap.operators.passes import ClusterSums, Fit, Probe, Step, Training, measure, train_alone
 from hearthmap.operators.sampling import Draws
 from hearthmap.operators.training import OnStep, Trainer, TrainingSet
-from hearthmap.sources.tables import local_table
+
+_log = logging.getLogger(__name__)
 
 # Mini-batches are drawn this many at a time, so the table is not scanned once per step.
 _BATCHES_PER_SCAN = 32
@@ -122,6 +125,7 @@ class SelfOrganizingMap(Trainer):
             rate = self.lr * schedules.factor(self.lr_func, t, budget)
             sigma = self.sigma * schedules.factor(self.sigma_func, t, budget)
             nodes = pulled(nodes, sums, self.lattice.influence(sigma), rate)
+            _log.info("step %d on %d rows: rate %.4f, sigma %.4f", t + 1, sums.n_rows, rate, sigma)
             history.append(Step(t + 1, nodes, sums))
             if on_step:
                 on_step(history[-1])
@@ -156,12 +160,16 @@ def influence_table(
     `grid_distance` is the squared map distance, and `weights` are those of the pulled node.
     """
     lattice.require_nodes(nodes)
-    distances, rows = lattice.squared_distances(), []
-    for sigma in sigmas:
-        for (winner, node), rate in np.ndenumerate(lattice.influence(sigma)):
-            rows.append((sigma, winner, node, distances[winner, node], rate, nodes.weights[node]))
-    schema = (
-        "sigma double, bmu_id int, cluster_id int, grid_distance double, influence_rate double, "
-        "weights array<double>"
+    pairs = spark.range(lattice.size**2).selectExpr(
+        f"explode({sql.array_of(sigmas, 'double')}) AS sigma",
+        f"int(id DIV {lattice.size}) AS bmu_id",
+        f"int(id % {lattice.size}) AS cluster_id",
+    )
+    winner, node = F.col("bmu_id"), F.col("cluster_id")
+    apart = sum((axis(winner) - axis(node)) ** 2 for axis in (lattice.x, lattice.y))
+    gaussian = "exp(-grid_distance / (2 * sigma * sigma))"
+    return pairs.withColumn("grid_distance", apart).selectExpr(
+        "*",
+        f"IF(sigma > 0, {gaussian}, double(grid_distance = 0)) AS influence_rate",
+        f"{sql.matrix(nodes.weights)}[cluster_id] AS weights",
     )
-    return local_table(spark, rows, schema)

@@ -75,9 +75,11 @@ def cross_totals(rows: DataFrame, model: Centroids) -> DataFrame:
         sums = np.column_stack([np.bincount(position, row, len(ids)) for row in distances])
         return np.stack([members, sums.ravel()])
 
-    pairs = [(own, other) for own in ids for other in ids]
-    slots = _slots(rows, pairs, "cluster_id int, other_id int")
-    return _sum_slots(rows, model.features, summarize, slots, ["distance_sum"])
+    task_sums = _task_sums(rows, model.features, summarize, ["members", "distance_sum"])
+    return task_sums.groupBy(
+        F.expr(f"{sql.array_of(ids, 'int')}[_slot DIV {len(ids)}] AS cluster_id"),
+        F.expr(f"{sql.array_of(ids, 'int')}[_slot % {len(ids)}] AS other_id"),
+    ).agg(F.expr("bigint(sum(members)) AS members"), F.expr("sum(distance_sum) AS distance_sum"))
 
 
 def measure_once(rows: DataFrame, model: Centroids) -> ClusterSums:

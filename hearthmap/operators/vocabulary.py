@@ -19,6 +19,10 @@ _DICTIONARY_COLUMNS = ("attribute_name", "raw_value", "value", "n_rows", "rank")
 # Attributes with at most this many values are held in memory; larger ones stay in a table.
 MAX_LISTED_VALUES = 4096
 
+# Within these limits values are searched in an array constant; beyond them a join is better.
+_MAX_INLINE_VALUES = 512
+_MAX_INLINE_CHARACTERS = 1 << 16
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -33,6 +37,13 @@ class Vocabulary:
     values: Sequence[str | None] | None = None
     indicators: Sequence[str] | None = None
 
+    @property
+    def fits_in_plan(self) -> bool:
+        """Whether the values are few and short enough to be a constant of a query."""
+        if self.values is None or self.size > _MAX_INLINE_VALUES:
+            return False
+        return sum(len(value or "") for value in self.values) <= _MAX_INLINE_CHARACTERS
+
 
 def learn_vocabularies(
     table: DataFrame,

@@ -94,9 +94,8 @@ def feature_encoder_apply(
     keys = ["update_id", HOUSEHOLD_ID]
     updates = read_table(spark, data_dir, "household_updates")
     once = updates.selectExpr(*keys, *sql.names(encoder.spec.attributes)).distinct()
-    known = f"size(array_compact({sql.vector(encoder.features)}))"
-    unseen_count = f"{len(encoder.features)} - {known} AS unseen_count"
-    return encoder.transform(once, keys).selectExpr("*", unseen_count)
+    unseen = " + ".join(f"int({feature} IS NULL)" for feature in sql.names(encoder.features))
+    return encoder.transform(once, keys).selectExpr("*", f"{unseen} AS unseen_count")
 
 
 @job

@@ -92,8 +92,7 @@ def kmeans_reassigned(spark: SparkSession, data_dir: Folder) -> DataFrame:
     panel, live = panel_and_model(spark, data_dir, LIVE_MODEL)
     models = {"before": live, "after": member_means(live, measure_once(panel, live))}
     labels = assign_under_each(panel, models, []).selectExpr(
-        "inline(array(struct(cluster_ids.before, cluster_ids.after)))"
-        " AS (from_cluster_id, to_cluster_id)"
+        "cluster_ids.before AS from_cluster_id", "cluster_ids.after AS to_cluster_id"
     )
     moved = labels.where("from_cluster_id != to_cluster_id")
     return moved.groupBy(moved.columns).agg(F.count("*").alias("members"))

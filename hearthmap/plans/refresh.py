@@ -53,14 +53,17 @@ def feature_table_refresh(
     refreshed = spec.fit(merged).transform(spread(merged, HOUSEHOLD_ID))
     features = replace_table(refreshed, folder / "features")
 
-    encoded = sql.vector([column + ENCODE_SUFFIX for column in spec.encode])
+    encoded = [column + ENCODE_SUFFIX for column in spec.encode]
     previous = replace(spec, one_hot=()).fit(households).transform(households)
-    before = previous.selectExpr(HOUSEHOLD_ID, f"{encoded} AS before")
-    moved = f"zip_with(before, {encoded}, (old, new) -> abs(new - old) > {_CHANGE_TOLERANCE})"
+    before = previous.selectExpr(HOUSEHOLD_ID, f"{sql.vector(encoded)} AS before")
+    changes = " + ".join(
+        f"int(abs({feature} - before[{index}]) > {_CHANGE_TOLERANCE})"
+        for index, feature in enumerate(sql.names(encoded))
+    )
     return features.join(before, HOUSEHOLD_ID, "left").selectExpr(
         HOUSEHOLD_ID,
         "before IS NULL AS is_new",
-        f"array_size(array_remove({moved}, false)) AS changed_features",
+        f"{changes} AS changed_features",
         "age_encode",
         "estimated_household_income_encode",
         "reading_interest_encode",

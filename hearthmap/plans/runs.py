@@ -156,13 +156,17 @@ def best_run_assign(
     data_dir: Folder,
     output_dir: Folder | None = None,
     runs_dir: Folder | None = None,
+    experiment: str | None = None,
 ) -> DataFrame:
     """Replace the segment table with the best usable run's assignments, under its own metric.
 
-    The runs are those in `runs_dir`, by default `data_dir`. Without a usable run there are no
-    rows and the stored segments stay as they are.
+    The runs are those in `runs_dir` (by default `data_dir`), of one `experiment` or of all.
+    Without a usable run there are no rows and the stored segments stay as they are.
     """
-    best = best_model(*_run_tables(spark, runs_dir or data_dir))
+    records, centroids = _run_tables(spark, runs_dir or data_dir)
+    if experiment is not None:
+        records = records.where(F.col("experiment_id") == experiment)
+    best = best_model(records, centroids)
     if best is None:
         fields = "run_id string, metric string, cluster_id int, distance double"
         return local_table(spark, [], f"{HOUSEHOLD_ID} long, {fields}")

@@ -87,9 +87,14 @@ def segment_and_store(
 
     if segments.label() != run_id:
         _log.info("writing the segments to %s", segments.folder.path)
-        measured = stored.withColumn("feature_norm", nearest.norm(run.centroids.features))
-        assigned = assign(measured, run.centroids, [id_column, "feature_norm"])
-        tagged = assigned.withColumn("run_id", F.lit(run_id))
+        matched = stored.select(
+            sql.name(id_column),
+            nearest.nearest(run.centroids).alias("_match"),
+            nearest.norm(run.centroids.features).alias("feature_norm"),
+        )
+        tagged = matched.selectExpr(
+            sql.name(id_column), "_match.*", "feature_norm", f"{sql.text(run_id)} AS run_id"
+        )
         segments.replace(tagged, run_id, {"features_id": features_id})
     return Segmentation(stored, run, segments.read())
 

@@ -17,6 +17,11 @@ WIDE_TABLE_SETTINGS = {
 Job = Callable[..., DataFrame]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession, settings: Mapping[str, str] = WIDE_TABLE_SETTINGS) -> list[str]:
     """Apply those `settings` that the session leaves unset, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]

@@ -9,19 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmap.errors import SettingsError
 from hearthmap.functions import sql
+from hearthmap.session import is_local, tuned
 from hearthmap.sources.files import Location, OwnFolder
 
 # Tables between these sizes are worth spreading: Spark's own splits are at least 4 MB.
 _TINY_BYTES = 256 << 10
 _BYTES_PER_CORE = 1 << 20
 
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`; only a one-machine session may leave it unset."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthmap-"))
         path = context.getCheckpointDir()
@@ -50,9 +53,14 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the duration of a block that uses them more than once."""
+    """Keep `rows` cached for the duration of a block that uses them more than once.
+
+    Adaptive execution may still merge small and split skewed partitions on their way in.
+    """
+    with tuned(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthmap.centroids import Centroids
-from hearthmap.session import tuned
+from hearthmap.session import is_local, tuned
 from hearthmap.sources.files import Location
 from hearthmap.sources.scratch import cached
 
@@ -84,7 +84,11 @@ def run_batches(
                 store_batch(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).trigger(**pace.trigger)
-    with tuned(stream.sparkSession, _STATE_SETTINGS):
+    spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # A query copies the settings when it starts, and keeps a state store per shuffle partition.
+    with tuned(spark, settings):
         query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
     try:
         query.awaitTermination()

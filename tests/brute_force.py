@@ -1,6 +1,7 @@
 """The clustering formulas written out row by row, with none of the library's shortcuts."""
 
 import math
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -15,18 +16,16 @@ SCHEDULES = {
 def distances(rows: np.ndarray, weights: np.ndarray, metric: str = "euclidean") -> np.ndarray:
     """(rows x centroids) distances, adding the terms in feature order."""
 
-    def total(terms):
-        return np.cumsum(terms, axis=-1)[..., -1]
+    def total(term, combine=np.add):
+        return reduce(combine, (term(x[:, None], w) for x, w in zip(rows.T, weights.T)))
 
-    gaps = np.abs(rows[:, None, :] - weights)
     if metric == "cosine":
-        norms = np.sqrt(total(rows**2))[:, None] * np.sqrt(total(weights**2))
-        return 1 - total(rows[:, None, :] * weights) / (norms + 1e-8)
-    if metric == "chebyshev":
-        return gaps.max(axis=2)
-    if metric == "manhattan":
-        return total(gaps)
-    return np.sqrt(total(gaps**2)) if metric == "euclidean" else total(gaps**2)
+        norms = np.sqrt(total(lambda x, w: x * x)) * np.sqrt(total(lambda x, w: w * w))
+        return 1 - total(lambda x, w: x * w) / (norms + 1e-8)
+    if metric in ("manhattan", "chebyshev"):
+        return total(lambda x, w: abs(x - w), np.add if metric == "manhattan" else np.maximum)
+    squared = total(lambda x, w: (x - w) ** 2)
+    return np.sqrt(squared) if metric == "euclidean" else squared
 
 
 def nearest(rows, weights, metric: str = "euclidean") -> np.ndarray:

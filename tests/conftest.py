@@ -8,6 +8,14 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
 
+# Tests run thousands of tiny queries, whose time goes to planning and compiling.
+SHORT_QUERY_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,6 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        .config(map=SHORT_QUERY_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -125,6 +125,13 @@ def test_odd_values_get_distinct_plain_column_names(spark):
     assert all(sum(row[1:]) == (ODD_TEXT[row.id] is not None) for row in encoded.collect())
 
 
+def test_very_long_values_are_joined_rather_than_put_into_the_plan(spark):
+    rows = spark.range(5).selectExpr("id", "concat(repeat('x', 30000), id % 3) AS notes")
+    encoder = FeatureSpec("id", encode=["notes"], one_hot=["notes"]).fit(rows)
+    assert not encoder.vocabularies["notes"].fits_in_plan
+    assert tuple(encoder.transform(rows).where("id = 4").first()) == (4, 0.5, 0, 1, 0)
+
+
 def test_attributes_too_large_to_list_are_ranked_across_tasks(spark, tmp_path):
     amount = "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN hash(id) END AS amount"
     rows = spark.range(900).selectExpr("id", amount, "id % 4 AS small")

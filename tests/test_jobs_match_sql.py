@@ -1,5 +1,7 @@
 """Every batch job with a fixed result against its SQL statement, and the shape of its plan."""
 
+import re
+
 import pytest
 
 from hearthmap.plans import (
@@ -89,4 +91,6 @@ def test_job_matches_its_sql(spark, data_dir, job, capsys):
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in ("Cartesian", "NestedLoop", "BatchEvalPython") if step in plan]
+    python_calls = re.findall(r"ArrowEvalPython \[.*?\)#(\d+)\]", plan)
+    assert len(python_calls) == len(set(python_calls))
     assert_matches_sql(result, data_dir, STATEMENTS[job])

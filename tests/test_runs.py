@@ -213,6 +213,13 @@ def test_no_usable_run_gives_no_segments(spark, small_dir, tmp_path):
     assert runs.best_run_assign(spark, data).count() == 0
 
 
+def test_the_best_run_of_one_experiment(spark, small_dir):
+    board = runs.run_leaderboard(spark, small_dir).where("is_complete AND model_name = 'kmeans'")
+    best = board.orderBy(board.score.desc(), "run_id").first()
+    assigned = runs.best_run_assign(spark, small_dir, experiment=best.experiment_id)
+    assert assigned.first()[1:3] == (best.run_id, "euclidean")
+
+
 def test_the_best_run_must_match_the_feature_table(spark, small_dir, tmp_path):
     panel = spark.read.parquet(f"{small_dir}/panel_features.parquet")
     panel.drop("age_encode").write.parquet(str(tmp_path / "panel_features.parquet"))

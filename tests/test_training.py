@@ -32,6 +32,12 @@ TWO_MEANS = TWO_SEEDS.moved_to([[1 / 3, 2 / 3], [29 / 3, 29 / 3]])
 FOUR_NODES = Centroids(range(4), [[0, 0], [0, 2], [9, 9], [10, 12]], ("a", "b"))
 
 
+def drop_cached_blocks(spark) -> None:
+    """What losing every executor does to the cache."""
+    for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)
+
+
 def test_kmeans_stops_after_the_first_update_that_moves_nothing(six_points):
     fit = KMeans(2).fit(six_points, "id", start=TWO_SEEDS)
     assert [step.sums.moved_in.sum() for step in fit.history] == [1, 0]
@@ -93,11 +99,9 @@ def test_fewer_rows_than_centroids_are_rejected(six_points, n_rows):
 
 
 def test_training_survives_losing_its_cached_blocks(spark, six_points):
-    def lose_blocks(step):
-        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
-            blocks.unpersist(True)
-
-    fit = KMeans(2).fit(six_points, "id", start=TWO_SEEDS, on_step=lose_blocks)
+    fit = KMeans(2).fit(
+        six_points, "id", start=TWO_SEEDS, on_step=lambda step: drop_cached_blocks(spark)
+    )
     assert fit.centroids.weights == approx(TWO_MEANS.weights)
 
 
@@ -121,6 +125,18 @@ def test_sums_are_the_same_when_tasks_add_them_up_first(spark, value):
         assert blocks.sum(add, (2,), max_fetch_bytes=16) == expected
 
 
+def test_blocks_that_were_shared_out_do_not_depend_on_their_source_any_more(spark, tmp_path):
+    spark.range(0, 40_000, 1, 1).write.parquet(str(tmp_path / "rows"))
+
+    def add(total, tile, part):
+        total += tile.sum()
+
+    with FeatureBlocks(spark.read.parquet(str(tmp_path / "rows")), ["id"]) as blocks:
+        (tmp_path / "rows").rename(tmp_path / "elsewhere")
+        drop_cached_blocks(spark)
+        assert blocks.sum(add, (1,)) == sum(range(40_000))
+
+
 def test_hexagonal_layout():
     assert Lattice(3, 2, "hexagonal").squared_distances()[0].tolist() == [0, 1.25, 4, 1, 3.25, 5]
     assert Lattice(2, 2, "hexagonal").squared_distances()[0].tolist() == [0, 1.25, 1, 1.25]
