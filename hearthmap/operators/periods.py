@@ -1,4 +1,9 @@
-"""Collapsing a sequence of assignments into periods of unchanged segment membership."""
+"""Collapsing a sequence of assignments into periods of unchanged segment membership.
+
+A period is a longest run of one entity's updates, in event order, with the same cluster. A late
+update can split or extend a period but never removes one, so a revision only has to rewrite the
+periods from the one it falls into onwards.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +12,43 @@ from hearthmap.functions import sql
 from hearthmap.operators import ordering
 from hearthmap.operators.updates import EVENT_ORDER
 
+# The columns of a period after the entity's id.
+PERIOD_FIELDS = (
+    "period_no long, cluster_id int, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+    "n_updates long, first_update_id long"
+)
+
+_EVENT = f"struct({', '.join(EVENT_ORDER)})"
+_PERIOD_START = "struct(valid_from AS updated_at, first_update_id AS update_id)"
+
+
+def affected_assignments(
+    assignments: DataFrame, arrived: DataFrame, periods: DataFrame, id_column: str
+) -> DataFrame:
+    """The `assignments` from the start of the first of the `periods` that `arrived` can change.
+
+    Adds `periods_before`, the number of the entity's periods that stay as they are.
+    """
+    # Adaptive execution splits a skewed join only if neither side ends in an aggregate.
+    earliest = arrived.groupBy(id_column).agg(F.expr(f"min({_EVENT}) AS since")).hint("rebalance")
+    earlier = periods.join(earliest, id_column).where(f"{_PERIOD_START} < since")
+    resume_points = (
+        earlier.selectExpr(sql.name(id_column), "period_no", f"{_PERIOD_START} AS start")
+        .unionByName(arrived.select(id_column), allowMissingColumns=True)
+        .groupBy(id_column)
+        .agg(
+            F.expr("max(start) AS start"),
+            F.expr("coalesce(max(period_no) - 1, 0) AS periods_before"),
+        )
+    )
+    with_start = assignments.join(resume_points.hint("rebalance"), id_column)
+    return with_start.where(f"start IS NULL OR {_EVENT} >= start").drop("start")
+
 
 def membership_periods(assignments: DataFrame, id_column: str) -> DataFrame:
-    """id, `period_no`, `cluster_id`, `valid_from`, `valid_to` and `n_updates` of every period.
+    """The id and `PERIOD_FIELDS` of every period, numbered on from the rows' `periods_before`.
 
-    A period is a longest run of one entity's updates, in event order, with the same cluster. The
-    updates of a very active entity are split between tasks. `assignments` is read several times.
+    The updates of a very active entity are split between tasks. The rows are read several times.
     """
     groups = [id_column]
     ranged = ordering.cut_into_ranges(assignments, [id_column, *EVENT_ORDER])
@@ -20,17 +56,20 @@ def membership_periods(assignments: DataFrame, id_column: str) -> DataFrame:
     starts = updates.where("NOT previous <=> cluster_id").selectExpr(
         ordering.RANGE,
         sql.name(id_column),
+        "periods_before",
         "cluster_id",
         "updated_at AS valid_from",
-        "position AS first_update",
-        "group_size + 1 AS past_last_update",
+        "update_id AS first_update_id",
+        "position AS first_position",
+        "group_size + 1 AS past_last_position",
     )
-    start = F.struct("first_update", "valid_from")
-    return ordering.number_rows(starts, ["first_update"], groups, carry=start).selectExpr(
+    start = F.struct("first_position", "valid_from")
+    return ordering.number_rows(starts, ["first_position"], groups, carry=start).selectExpr(
         sql.name(id_column),
-        "position AS period_no",
+        "periods_before + position AS period_no",
         "cluster_id",
         "valid_from",
         "following.valid_from AS valid_to",
-        "coalesce(following.first_update, past_last_update) - first_update AS n_updates",
+        "coalesce(following.first_position, past_last_position) - first_position AS n_updates",
+        "first_update_id",
     )

@@ -13,7 +13,7 @@ from hearthmap.operators.checks import feature_columns
 from hearthmap.operators.evaluation import agreement
 from hearthmap.operators.experiments import step_logger
 from hearthmap.operators.kmeans import KMeans, lloyd, member_means
-from hearthmap.operators.passes import train_alone
+from hearthmap.operators.passes import Fit, train_alone
 from hearthmap.operators.sampling import Draws
 from hearthmap.operators.seeding import feature_box, seeds_from_rows, seeds_in_box
 from hearthmap.operators.som import SelfOrganizingMap
@@ -105,11 +105,7 @@ def kmeans_seeding_comparison(
     """Train from random rows and from random points in their box, and compare the results."""
     with TrainingSet(read_table(spark, data_dir, "panel_features"), HOUSEHOLD_ID) as data:
         fits = data.fit_all([KMeans(k, max_iter, seed=seed, seeding=way) for way in SEEDINGS])
-    rows = [
-        (way, len(fit.history), np.count_nonzero(fit.sums.members == 0))
-        + (fit.sums.inertia.sum(), fit.sums.score, fit.centroids.weights.tolist())
-        for way, fit in zip(SEEDINGS, fits)
-    ]
+    rows = [_outcome(fit) | {"seeding": way} for way, fit in zip(SEEDINGS, fits)]
     schema = (
         "seeding string, updates int, empty_clusters int, inertia double, score double, "
         "weights array<array<double>>"
@@ -215,11 +211,7 @@ def kmeans_choose_k(
     with TrainingSet(read_table(spark, data_dir, "panel_features"), HOUSEHOLD_ID) as data:
         fits = data.fit_all([KMeans(k, max_iter, seed=seed) for k in range(2, largest_k + 1)])
     best = max(fits, key=lambda fit: fit.sums.score)
-    rows = [
-        (len(fit.centroids), fit.seed_ids, len(fit.history), fit.centroids.weights.tolist())
-        + (fit.sums.inertia.sum(), fit.sums.score, fit is best, data.n_rows)
-        for fit in fits
-    ]
+    rows = [_outcome(fit) | {"k": len(fit.centroids), "is_best": fit is best} for fit in fits]
     schema = (
         "k int, seed_ids array<long>, updates int, weights array<array<double>>, "
         "inertia double, score double, is_best boolean, n_rows long"
@@ -240,8 +232,8 @@ def kmeans_restart_stability(
     panel = read_table(spark, data_dir, "panel_features")
     with TrainingSet(panel, HOUSEHOLD_ID) as data:
         fits = dict(enumerate(data.fit_all([KMeans(k, max_iter, seed=seed)] * attempts), start=1))
-    cost = {attempt: math.fsum(fit.sums.inertia) for attempt, fit in fits.items()}
-    best = min(cost, key=cost.get)
+    outcomes = {attempt: _outcome(fit) for attempt, fit in fits.items()}
+    best = min(outcomes, key=lambda attempt: outcomes[attempt]["inertia"])
 
     models = {str(attempt): fit.centroids for attempt, fit in fits.items()}
     labels = assign_under_each(panel, models, []).selectExpr(
@@ -250,11 +242,24 @@ def kmeans_restart_stability(
     compared = agreement(labels, "attempt", "own", "best").collect()
     rand = {int(row.attempt): row.adjusted_rand for row in compared}
     rows = [
-        (n, fit.seed_ids, fit.centroids.weights.tolist(), cost[n], n == best, rand[n], data.n_rows)
-        for n, fit in fits.items()
+        outcome | {"attempt": attempt, "is_best": attempt == best, "adjusted_rand": rand[attempt]}
+        for attempt, outcome in outcomes.items()
     ]
     schema = (
         "attempt int, seed_ids array<long>, weights array<array<double>>, inertia double, "
         "is_best boolean, adjusted_rand double, n_rows long"
     )
     return local_table(spark, rows, schema)
+
+
+def _outcome(fit: Fit) -> dict:
+    """What the comparisons of several fits may report about each."""
+    return {
+        "seed_ids": fit.seed_ids,
+        "updates": len(fit.history),
+        "weights": fit.centroids.weights.tolist(),
+        "empty_clusters": np.count_nonzero(fit.sums.members == 0),
+        "inertia": math.fsum(fit.sums.inertia),
+        "score": fit.sums.score,
+        "n_rows": fit.sums.n_rows,
+    }

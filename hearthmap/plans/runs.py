@@ -21,18 +21,11 @@ from hearthmap.sources.schemas import HOUSEHOLD_ID
 from hearthmap.sources.scratch import output_folder
 from hearthmap.sources.tables import Source, local_table, read_source, read_table, replace_table
 
-# The columns of a trial table that show its parameters, by their key in the run record.
-_TRIAL_PARAMS = {
-    "w": "w int",
-    "h": "h int",
-    "maxIter": "max_iter int",
-    "sigma": "sigma double",
-    "lr": "lr double",
-    "topology": "topology string",
-    "activation_distance": "metric string",
-    "lr_func": "lr_func string",
-    "sigma_func": "sigma_func string",
-}
+_TRIAL_SCHEMA = (
+    "trial int, w int, h int, max_iter int, sigma double, lr double, topology string, "
+    "metric string, lr_func string, sigma_func string, seed_ids array<long>, "
+    "weights array<array<double>>, score double, score_rank int, n_rows long"
+)
 
 
 def training_run(
@@ -210,13 +203,17 @@ def _search(
     with TrainingSet(read_table(spark, data_dir, "panel_features"), HOUSEHOLD_ID) as data:
         runs = search.run(data, RunStore(output_folder(spark, output_dir)), experiment)
     rows = [
-        (run.details["trial"], *(run.params[key] for key in _TRIAL_PARAMS))
-        + (run.details.get("seed_ids"), run.centroids and run.centroids.weights.tolist())
-        + (run.score, rank, data.n_rows)
+        {
+            **run.params,
+            "trial": run.details["trial"],
+            "max_iter": run.params["maxIter"],
+            "metric": run.params["activation_distance"],
+            "seed_ids": run.details.get("seed_ids"),
+            "weights": None if run.error else run.centroids.weights.tolist(),
+            "score": run.score,
+            "score_rank": rank,
+            "n_rows": data.n_rows,
+        }
         for rank, run in enumerate(by_score(runs), start=1)
     ]
-    schema = (
-        f"trial int, {', '.join(_TRIAL_PARAMS.values())}, seed_ids array<long>, "
-        "weights array<array<double>>, score double, score_rank int, n_rows long"
-    )
-    return local_table(spark, rows, schema)
+    return local_table(spark, rows, _TRIAL_SCHEMA)

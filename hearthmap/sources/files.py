@@ -8,9 +8,7 @@ from contextlib import contextmanager
 from functools import cached_property
 from os import PathLike, fspath
 
-from pyspark.sql import DataFrame, SparkSession
-
-NOTES_FILE = "_notes.json"
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -84,22 +82,6 @@ class Location:
         finally:
             folder.discard()
 
-    def publish(self, name: str, rows: DataFrame, notes=None) -> "OwnFolder":
-        """Write `rows` as the new subfolder `name`, which appears complete or not at all.
-
-        `notes` is a JSON document to keep beside the rows.
-        """
-        folder = OwnFolder(self, "_draft")
-        try:
-            rows.write.parquet(folder.path)
-            if notes is not None:
-                (folder / NOTES_FILE).write_json(notes)
-            folder.rename(self / name)
-        except Exception:
-            folder.discard()
-            raise
-        return folder
-
     @property
     def _settings(self):
         return self.spark._jsparkSession.sessionState().newHadoopConf()
@@ -122,6 +104,14 @@ class OwnFolder(Location):
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, parent / f"{label}-{uuid.uuid4().hex}")
 
+    @contextmanager
+    def discarded_on_error(self) -> Iterator["OwnFolder"]:
+        try:
+            yield self
+        except Exception:
+            self.discard()
+            raise
+
     def rename(self, target: Location) -> None:
         """Move the folder to an unused location and follow it there."""
         self.move_to(target)

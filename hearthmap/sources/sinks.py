@@ -1,10 +1,9 @@
 """Parquet outputs that a job can be stopped in the middle of and run again.
 
-Every write goes to a hidden folder first and is then renamed into place, so readers never see
+Every write goes to a folder of its own and becomes visible in one last step, so readers never see
 half a result. Each table expects one writer at a time.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,19 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthmap.errors import InputError
-from hearthmap.sources.files import NOTES_FILE, Location, OwnFolder
+from hearthmap.sources.files import Location, OwnFolder
 
-_VERSION_NAME = re.compile(r"v(\d{8})(?:-(.+))?")
+_VERSION_NAMES = "v" + "[0-9]" * 8 + "-*"
+_ABOUT_FILE = "_about.json"
+_COMMIT_MARK = "_COMMITTED"
 
 # The current version, and the one before it for queries that are still reading.
 _VERSIONS_KEPT = 2
 
 
 class SnapshotTable:
-    """A table that is replaced as a whole; its content is the highest numbered subfolder.
+    """A table that is replaced as a whole; its content is the highest committed `v<number>` folder.
 
-    A replacement may read the table it replaces and may have other columns. Superseded versions
-    are removed only by the object that wrote them, so those of earlier jobs stay.
+    A replacement may read the table it replaces and may have other columns. It is committed by a
+    marker file, so no data is moved. Superseded versions are removed only by the object that wrote
+    them, so those of earlier jobs stay.
     """
 
     def __init__(self, folder: Location, schema: StructType | str | None = None):
@@ -35,17 +37,17 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self._current() is not None
 
-    def label(self) -> str | None:
-        """What the writer of the current version called it, to recognise finished work by."""
-        current = self._current()
-        return current and current[2]
-
     def location(self) -> Location:
         """The folder of the current version."""
         current = self._current()
         if current is None:
             raise InputError(f"no table is stored at {self.folder.path}")
-        return self.folder / current[0]
+        return current
+
+    def label(self) -> str | int | None:
+        """What the writer of the current version called it, to recognise finished work by."""
+        current = self._current()
+        return current and (current / _ABOUT_FILE).read_json()["label"]
 
     def read(self) -> DataFrame:
         reader = self.folder.spark.read
@@ -55,21 +57,24 @@ class SnapshotTable:
 
     def read_notes(self):
         """The JSON document that was stored with the current version."""
-        return (self.location() / NOTES_FILE).read_json()
+        return (self.location() / _ABOUT_FILE).read_json()["notes"]
 
-    def replace(self, rows: DataFrame, label: str | None = None, notes=None) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str | int | None = None, notes=None) -> DataFrame:
         """Make `rows` the table's content, and return them as stored."""
-        current = self._current()
-        number = int(current[1]) + 1 if current else 1
-        name = f"v{number:08}-{label}" if label else f"v{number:08}"
-        self._written.append(self.folder.publish(name, rows, notes))
+        numbers = [int(name[1:].partition("-")[0]) for name in self.folder.names(_VERSION_NAMES)]
+        version = OwnFolder(self.folder, f"v{max(numbers, default=0) + 1:08}")
+        with version.discarded_on_error():
+            rows.write.parquet(version.path)
+            (version / _ABOUT_FILE).write_json({"label": label, "notes": notes})
+            (version / _COMMIT_MARK).write_json(True)
+        self._written.append(version)
         while len(self._written) > _VERSIONS_KEPT:
             self._written.pop(0).discard()
-        return self.folder.spark.read.schema(rows.schema).parquet((self.folder / name).path)
+        return self.folder.spark.read.schema(rows.schema).parquet(version.path)
 
-    def _current(self) -> re.Match | None:
-        versions = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names("v[0-9]*")))
-        return max(versions, key=lambda version: version[1], default=None)
+    def _current(self) -> Location | None:
+        versions = (self.folder / name for name in reversed(self.folder.names(_VERSION_NAMES)))
+        return next((version for version in versions if (version / _COMMIT_MARK).exists()), None)
 
 
 class AppendTable:
@@ -124,7 +129,10 @@ class BatchLog:
         """Store a batch unless it is a replay; returns the folder if one was written."""
         if self.holds(batch_id):
             return None
-        return self.folder.publish(f"batch={batch_id}", rows.select(self.schema.names))
+        with OwnFolder(self.folder, "_draft").discarded_on_error() as folder:
+            rows.select(self.schema.names).write.parquet(folder.path)
+            folder.rename(self.partition(batch_id))
+        return folder
 
     def read(self, with_batch: bool = False) -> DataFrame:
         """All stored rows, if asked with the `batch` that brought each."""
@@ -133,12 +141,13 @@ class BatchLog:
         if self.folder.names():
             rows = spark.read.schema(schema).parquet(self.folder.path)
         else:
-            rows = spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+            no_row = F.lit(None).cast(schema).alias("row")
+            rows = spark.range(1).select(no_row).select("row.*").limit(0)
         return rows if with_batch else rows.drop("batch")
 
 
 class UpsertTable:
-    """A table in which each micro-batch replaces the rows of the keys that it touches.
+    """A table with one row per key, in which each micro-batch replaces or adds rows.
 
     A batch writes only its own changes. They are merged into the snapshot once they amount to
     `merge_share` of it or to `max_pending` batches, so a large table is not rewritten for every
@@ -170,15 +179,15 @@ class UpsertTable:
         return batch_id <= self._merged_through() or self._changes.holds(batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace all rows of the keys in `rows`; a replayed batch changes nothing."""
+        """Store `rows`, which hold each key once; a replayed batch changes nothing."""
         if self.holds(batch_id):
             return
         if not self._snapshot.exists():
-            self._snapshot.replace(rows.select(self._changes.schema.names), str(batch_id))
+            self._snapshot.replace(rows.select(self._changes.schema.names), batch_id)
             return
         self._pending_own.append(self._changes.append(rows, batch_id))
         if self._merge_is_due():
-            self._snapshot.replace(self.read(), str(batch_id))
+            self._snapshot.replace(self.read(), batch_id)
             for folder in self._merged_own:
                 folder.discard()
             self._merged_own, self._pending_own = self._pending_own, []
@@ -190,14 +199,14 @@ class UpsertTable:
         if not pending:
             return snapshot
         changes = self._changes.read(with_batch=True).where(F.col("batch") >= pending[0])
-        # Adaptive execution splits a skewed join only if neither side ends in an aggregate.
-        newest = changes.groupBy(self.keys).agg(F.max("batch").alias("batch")).hint("rebalance")
-        changed = changes.join(newest, [*self.keys, "batch"], "left_semi").drop("batch")
-        untouched = snapshot.join(newest, self.keys, "left_anti")
+        newest = changes.groupBy(self.keys).agg(F.expr("max_by(struct(*), batch) AS newest"))
+        untouched = snapshot.join(changes, self.keys, "left_anti")
+        changed = newest.select("newest.*").drop("batch")
         return untouched.unionByName(changed).select(snapshot.columns)
 
     def _merged_through(self) -> int:
-        return int(self._snapshot.label() or -1)
+        batch_id = self._snapshot.label()
+        return -1 if batch_id is None else batch_id
 
     def _pending(self) -> list[int]:
         merged = self._merged_through()

@@ -1,7 +1,7 @@
 """Opening and replacing tables, wherever they are kept."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from os import PathLike, fspath
 
 import pyarrow as pa
@@ -43,14 +43,17 @@ def replace_table(rows: DataFrame, target: str | PathLike) -> DataFrame:
     return spark.read.table(target)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str):
-    """A DataFrame of a few model-sized rows, handed to Spark through Arrow."""
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: StructType | str
+) -> DataFrame:
+    """A DataFrame of a few model-sized rows, each given in column order or by column name."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    fields = to_arrow_schema(schema)
-    columns = list(zip(*rows)) or [()] * len(fields)
-    arrays = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
-    return spark.createDataFrame(pa.table(arrays, schema=fields), schema)
+    named = [
+        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
+        for row in rows
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
 def _is_path(source: str | PathLike) -> bool:

@@ -28,7 +28,7 @@ class RunningMeans:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Fold in rows of the table's own layout; a key with a count of 0 keeps its means."""
-        if self._table.label() == str(batch_id):
+        if self._table.label() == batch_id:
             return
         columns, n = self._schema.names, self._count
         keys, means = columns[: columns.index(n)], columns[columns.index(n) + 1 :]
@@ -37,7 +37,7 @@ class RunningMeans:
             for mean in means
         ]
         combined = self.read().unionByName(rows.select(columns)).groupBy(keys)
-        self._table.replace(combined.agg(F.sum(n).alias(n), *merged), str(batch_id))
+        self._table.replace(combined.agg(F.sum(n).alias(n), *merged), batch_id)
 
     def read(self) -> DataFrame:
         if self._table.exists():

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from hearthmap.centroids import Centroids
 from hearthmap.operators.assignment import assign, assign_two
-from hearthmap.operators.periods import membership_periods
+from hearthmap.operators.periods import PERIOD_FIELDS, affected_assignments, membership_periods
 from hearthmap.operators.updates import EVENT_ORDER, VALID, valid_updates, verdict
 from hearthmap.plans.inputs import LIVE_MODEL, Folder
 from hearthmap.session import job
@@ -78,28 +78,26 @@ def stream_segment_history(
 ) -> DataFrame:
     """Keep each household's periods of segment membership, correcting them for late updates.
 
-    A late update can split any earlier period, so all assignments are logged, and a batch rebuilds
-    the periods of the households that it touches.
+    A late update can split any earlier period, so all assignments are logged. A batch rebuilds a
+    household's periods only from its earliest new update on.
     """
     folder = output_folder(spark, output_dir)
     scored = _valid_assignments(spark, data_dir, folder, pace)
     log = BatchLog(folder / "assignments", scored.schema)
-    schema = StructType.fromDDL(
-        f"{HOUSEHOLD_ID} long, period_no long, cluster_id int, valid_from timestamp_ntz, "
-        "valid_to timestamp_ntz, n_updates long"
-    )
-    history = UpsertTable(folder / "history", schema, [HOUSEHOLD_ID])
+    schema = StructType.fromDDL(f"{HOUSEHOLD_ID} long, {PERIOD_FIELDS}")
+    history = UpsertTable(folder / "history", schema, [HOUSEHOLD_ID, "period_no"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
+        if history.holds(batch_id):
+            return
         arrived = log.read(with_batch=True).where(F.col("batch") == batch_id)
-        # The rebalance lets adaptive execution split a very active household in the join.
-        touched = arrived.select(HOUSEHOLD_ID).distinct().hint("rebalance")
-        with cached(log.read().join(touched, HOUSEHOLD_ID, "left_semi")) as assignments:
-            history.upsert(membership_periods(assignments, HOUSEHOLD_ID), batch_id)
+        affected = affected_assignments(log.read(), arrived, history.read(), HOUSEHOLD_ID)
+        with cached(affected):
+            history.upsert(membership_periods(affected, HOUSEHOLD_ID), batch_id)
 
     run_batches(first_deliveries(scored), folder, store, pace)
-    return history.read()
+    return history.read().drop("first_update_id")
 
 
 @job

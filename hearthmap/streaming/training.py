@@ -74,7 +74,7 @@ def stream_som_training(
         return load_model(stored.read(), "model_name", map_name), notes["hits"], notes["steps"]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if stored.label() == str(batch_id):
+        if stored.label() == batch_id:
             return
         nodes, hits, steps = progress()
         sums = measure_once(_feature_columns(batch), nodes)
@@ -82,7 +82,7 @@ def stream_som_training(
         nodes = pulled(nodes, sums, lattice.influence(sigma * decay), lr * decay)
         notes = {"hits": (sums.members + hits).tolist(), "steps": steps + 1}
         table = centroid_table(spark, [([map_name], nodes)], ["model_name string"])
-        stored.replace(table, str(batch_id), notes)
+        stored.replace(table, batch_id, notes)
 
     run_batches(_new_vectors(spark, data_dir, pace), folder, store, pace)
     nodes, hits, steps = progress()

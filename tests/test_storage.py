@@ -39,13 +39,22 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, folder):
     assert rows_of(table) == [(0,), (1,)]
 
 
+def test_a_version_that_was_never_committed_is_ignored(spark, folder):
+    table = SnapshotTable(folder)
+    table.replace(spark.range(1))
+    spark.range(5).write.parquet(f"{folder.path}/v00000002-killed")
+    assert read_source(spark, folder).count() == 1
+    assert table.replace(spark.range(2)).count() == table.read().count() == 2
+
+
 def test_only_versions_written_by_the_same_job_are_removed(spark, folder):
     SnapshotTable(folder).replace(spark.range(1))
     Path(folder, "keep.txt").write_text("someone else's")
     table = SnapshotTable(folder)
     for size in (2, 3, 4):
         table.replace(spark.range(size))
-    assert folder.names() == ["keep.txt", "v00000001", "v00000003", "v00000004"]
+    left = [name.partition("-")[0] for name in folder.names()]
+    assert left == ["keep.txt", "v00000001", "v00000003", "v00000004"]
 
 
 def test_appends_skip_stored_keys_and_may_add_columns(spark, folder):
@@ -72,13 +81,13 @@ def test_upserts_read_the_same_before_and_after_merging(spark, folder, max_pendi
         return UpsertTable(folder, rows().schema, ["key"], merge_share=99, max_pending=max_pending)
 
     table = reopened()
-    table.start_from(rows((1, "a"), (1, "b"), (2, "a"), (3, "a")))
-    table.upsert(rows((1, "c"), (4, "a")), 0)
-    table.upsert(rows((4, "b"), (4, "c")), 1)
+    table.start_from(rows((1, "a"), (2, "a"), (3, "a")))
+    table.upsert(rows((1, "b"), (4, "a")), 0)
+    table.upsert(rows((4, "b"), (5, None)), 1)
     table.upsert(rows((2, "b")), 2)
     reopened().upsert(rows((1, "replayed")), 2)
     reopened().start_from(rows((9, "restarted")))
-    assert rows_of(reopened()) == [(1, "c"), (2, "b"), (3, "a"), (4, "b"), (4, "c")]
+    assert rows_of(reopened()) == [(1, "b"), (2, "b"), (3, "a"), (4, "b"), (5, None)]
 
 
 def test_staged_tables_live_in_the_shared_folder(spark):

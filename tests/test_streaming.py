@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
+from hearthmap.operators.periods import affected_assignments, membership_periods
 from hearthmap.plans.shared_sql import VALID_UPDATES
 from hearthmap.session import WIDE_TABLE_SETTINGS
+from hearthmap.sources.scratch import stage
 from hearthmap.streaming import attributes, feed, results_sql, segments, training
 from hearthmap.streaming.feed import Pace
 from tests import brute_force
@@ -125,3 +127,15 @@ def test_the_state_store_settings_do_not_outlive_the_query(spark, small_dir):
     before = session.conf.getAll
     segments.stream_daily_segment_fit(session, small_dir)
     assert session.conf.getAll == before | WIDE_TABLE_SETTINGS
+
+
+def test_a_late_update_revises_only_the_periods_from_its_own_on(spark):
+    at_minute = "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2025-01-01') AS updated_at"
+    cluster = "IF(id = 85, 9, int(id DIV 10 % 2)) AS cluster_id"
+    log = spark.range(100).selectExpr("7 AS entity", "id AS update_id", at_minute, cluster)
+    on_time = log.where("update_id != 85").selectExpr("*", "0 AS periods_before")
+    periods = membership_periods(on_time, "entity")
+    affected = affected_assignments(log, log.where("update_id = 85"), periods, "entity")
+    revised = membership_periods(stage(affected), "entity")
+    found = sorted(revised.select("period_no", "cluster_id", "n_updates").collect())
+    assert found == [(9, 0, 5), (10, 9, 1), (11, 0, 4), (12, 1, 10)]
