@@ -27,6 +27,7 @@ from hearthmap.operators.vocabulary import (
     learn_vocabularies,
 )
 from hearthmap.sources.files import Location
+from hearthmap.sources.scratch import stage
 from hearthmap.sources.sinks import SnapshotTable
 
 ENCODE_SUFFIX = "_encode"
@@ -216,7 +217,7 @@ class FeatureEncoder:
                 .agg(F.expr("sum(n_rows) AS n_rows"), F.expr(f"min(rank) AS {self._rank(column)}"))
             )
             keyed = rows.withColumn("_value", F.expr(self._value(column)))
-            rows = look_up(keyed, entries, "_value").drop("_value")
+            rows = look_up(keyed, stage(entries), "_value").drop("_value")
         return rows.selectExpr("*", *inline)
 
     def _inline_rank(self, column: str) -> str:

@@ -20,7 +20,7 @@ from hearthmap.functions import sql
 from hearthmap.functions.distance import distance_to, match, tiles
 from hearthmap.operators.blocks import FeatureBlocks
 from hearthmap.operators.checks import require_numeric
-from hearthmap.operators.joins import join_null_safe
+from hearthmap.operators.joins import join_null_safe, look_up
 from hearthmap.operators.kmeans import lloyd
 from hearthmap.operators.passes import ClusterSums, tile_sums, train_together
 from hearthmap.sources.scratch import stage
@@ -61,9 +61,10 @@ class GroupedKMeans:
             f"xxhash64({int(self.seed)}L, {sql.name(id_column)}) AS _draw",
             f"{sql.vector(features)} AS _vector",
         )
-        sizes = rows.groupBy("_group").count()
-        large = stage(sizes.where(F.col("count") * len(features) > self.max_task_values))
-        small_rows = join_null_safe(rows, large.select("_group"), ["_group"], "left_anti")
+        sizes = rows.groupBy("_group").agg(F.count("*").alias("n_rows"))
+        large = stage(sizes.where(F.col("n_rows") * len(features) > self.max_task_values))
+        flagged = look_up(rows, large.withColumn("_is_large", F.lit(True)), "_group")
+        small_rows = flagged.where("_is_large IS NULL").drop("_is_large")
         results = [self._within_tasks(small_rows, len(features), schema)]
 
         per_pass = max(1, min(_MAX_GROUPS_PER_PASS, MAX_WEIGHTS // (self.k * len(features))))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.functions import sql
-from hearthmap.sources.scratch import stage
 
 BROADCAST_BYTES = 16 << 20
 
@@ -31,8 +30,8 @@ def look_up(
     fit `broadcast_bytes` they are broadcast. Otherwise only the keys whose share of the rows is at
     least their share of that budget are, which fit by construction and include every hot key.
     The others are joined by a shuffle in which the rows already served are scattered.
+    `entries` is read more than once: stage or cache it.
     """
-    entries = stage(entries)
     entry_bytes = f"{_ENTRY_BYTES} + coalesce(octet_length(string({sql.name(key)})), 0)"
     (totals,) = entries.selectExpr(f"sum({entry_bytes})", "sum(n_rows)").collect()
     total_bytes, total_rows = totals

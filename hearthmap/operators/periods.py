@@ -5,12 +5,17 @@ update can split or extend a period but never removes one, so a revision only ha
 periods from the one it falls into onwards.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.functions import sql
 from hearthmap.operators import ordering
+from hearthmap.operators.joins import look_up
 from hearthmap.operators.updates import EVENT_ORDER
+from hearthmap.sources.scratch import cached
 
 # The columns of a period after the entity's id.
 PERIOD_FIELDS = (
@@ -22,27 +27,23 @@ _EVENT = f"struct({', '.join(EVENT_ORDER)})"
 _PERIOD_START = "struct(valid_from AS updated_at, first_update_id AS update_id)"
 
 
-def affected_assignments(
-    assignments: DataFrame, arrived: DataFrame, periods: DataFrame, id_column: str
-) -> DataFrame:
-    """The `assignments` from the start of the first of the `periods` that `arrived` can change.
+@contextmanager
+def revised_periods(
+    periods: DataFrame, assignments: DataFrame, arrived: DataFrame, id_column: str
+) -> Iterator[DataFrame]:
+    """The periods that change or are new now that `assignments` includes the rows `arrived`.
 
-    Adds `periods_before`, the number of the entity's periods that stay as they are.
+    Write the result inside the `with` block, which keeps its intermediate tables cached.
     """
-    # Adaptive execution splits a skewed join only if neither side ends in an aggregate.
-    earliest = arrived.groupBy(id_column).agg(F.expr(f"min({_EVENT}) AS since")).hint("rebalance")
-    earlier = periods.join(earliest, id_column).where(f"{_PERIOD_START} < since")
-    resume_points = (
-        earlier.selectExpr(sql.name(id_column), "period_no", f"{_PERIOD_START} AS start")
-        .unionByName(arrived.select(id_column), allowMissingColumns=True)
-        .groupBy(id_column)
-        .agg(
-            F.expr("max(start) AS start"),
-            F.expr("coalesce(max(period_no) - 1, 0) AS periods_before"),
-        )
+    arrivals = arrived.groupBy(id_column).agg(
+        F.expr("count(*) AS n_rows"), F.expr(f"min({_EVENT}) AS since")
     )
-    with_start = assignments.join(resume_points.hint("rebalance"), id_column)
-    return with_start.where(f"start IS NULL OR {_EVENT} >= start").drop("start")
+    with cached(arrivals), cached(_resume_points(periods, arrivals, id_column)) as resume_points:
+        affected = look_up(assignments, resume_points, id_column).where(
+            f"periods_before IS NOT NULL AND (start IS NULL OR {_EVENT} >= start)"
+        )
+        with cached(affected.drop("start")) as rows:
+            yield membership_periods(rows, id_column)
 
 
 def membership_periods(assignments: DataFrame, id_column: str) -> DataFrame:
@@ -73,3 +74,20 @@ def membership_periods(assignments: DataFrame, id_column: str) -> DataFrame:
         "coalesce(following.first_position, past_last_position) - first_position AS n_updates",
         "first_update_id",
     )
+
+
+def _resume_points(periods: DataFrame, arrivals: DataFrame, id_column: str) -> DataFrame:
+    """Per entity with arrivals: the `start` of its last period that begins before all of them."""
+    earlier = look_up(periods, arrivals, id_column).where(f"{_PERIOD_START} < since")
+    starts = earlier.selectExpr(
+        sql.name(id_column), "n_updates AS n_rows", "period_no", f"{_PERIOD_START} AS start"
+    )
+    return (
+        starts.unionByName(arrivals.drop("since"), allowMissingColumns=True)
+        .groupBy(id_column)
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("max(start) AS start"),
+            F.expr("coalesce(max(period_no) - 1, 0) AS periods_before"),
+        )
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hearthmap.functions import sql
 from hearthmap.operators.checks import require_numeric
 from hearthmap.operators.joins import look_up
+from hearthmap.sources.scratch import stage
 
 SCALE_SUFFIX = "_scale"
 
@@ -88,7 +89,7 @@ def fill_and_scale_by_group(
     filled = F.coalesce(value, F.least(F.greatest("_mean", low), high))
     scaled = F.when(high > low, (filled - low) / (high - low)).otherwise(0.0)
     return (
-        look_up(table, statistics, group)
+        look_up(table, stage(statistics), group)
         .withColumns({column + "_filled": filled, column + SCALE_SUFFIX: scaled})
         .drop("_mean", "_low", "_high")
     )

@@ -55,11 +55,13 @@ by_own AS (
 by_label AS (
     SELECT model_name, sum(n * (n - 1) / 2) AS label_pairs
     FROM (SELECT model_name, label, sum(n) AS n FROM counts GROUP BY 1, 2) GROUP BY 1)
-SELECT model_name, n_rows,
-       CASE WHEN most = expected THEN 1 ELSE (both_pairs - expected) / (most - expected) END
-           AS adjusted_rand,
-       in_mode / n_rows AS purity
-FROM (SELECT *, own_pairs * label_pairs / (n_rows * (n_rows - 1) / 2) AS expected,
-             (own_pairs + label_pairs) / 2 AS most
-      FROM overall JOIN by_own USING (model_name) JOIN by_label USING (model_name))
+SELECT model_name, coalesce(scores.n_rows, 0) AS n_rows,
+       CASE WHEN scores.n_rows < 2 THEN NULL WHEN most = expected THEN 1
+            ELSE (both_pairs - expected) / (most - expected) END AS adjusted_rand,
+       CASE WHEN scores.n_rows >= 2 THEN in_mode / scores.n_rows END AS purity
+FROM (SELECT DISTINCT model_name FROM saved_models)
+LEFT JOIN (SELECT *, own_pairs * label_pairs / (n_rows * (n_rows - 1) / 2) AS expected,
+                  (own_pairs + label_pairs) / 2 AS most
+           FROM overall JOIN by_own USING (model_name) JOIN by_label USING (model_name)
+          ) scores USING (model_name)
 """

@@ -170,9 +170,12 @@ class UpsertTable:
         self._pending_own: list[OwnFolder] = []
         self._merged_own: list[OwnFolder] = []
 
+    def exists(self) -> bool:
+        return self._snapshot.exists()
+
     def start_from(self, rows: DataFrame) -> None:
         """Give the table its first content, unless it has some."""
-        if not self._snapshot.exists():
+        if not self.exists():
             self._snapshot.replace(rows.select(self._changes.schema.names))
 
     def holds(self, batch_id: int) -> bool:
@@ -182,7 +185,7 @@ class UpsertTable:
         """Store `rows`, which hold each key once; a replayed batch changes nothing."""
         if self.holds(batch_id):
             return
-        if not self._snapshot.exists():
+        if not self.exists():
             self._snapshot.replace(rows.select(self._changes.schema.names), batch_id)
             return
         self._pending_own.append(self._changes.append(rows, batch_id))
@@ -193,7 +196,7 @@ class UpsertTable:
             self._merged_own, self._pending_own = self._pending_own, []
 
     def read(self) -> DataFrame:
-        if not self._snapshot.exists():
+        if not self.exists():
             return self._changes.read()
         snapshot, pending = self._snapshot.read(), self._pending()
         if not pending:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.operators.assignment import assign
-from hearthmap.operators.categories import attribute_values
+from hearthmap.operators.categories import attribute_values, value_counts
 from hearthmap.operators.encoding import FeatureEncoder
+from hearthmap.operators.joins import look_up
 from hearthmap.operators.layout import encode_into_layout
 from hearthmap.plans.inputs import LIVE_MODEL, Folder, layout_spec
 from hearthmap.session import job
@@ -52,14 +53,16 @@ def stream_new_categories(
     are dropped, both exact distinct counts are plain sums that each batch can add to.
     """
     folder = output_folder(spark, output_dir)
-    known = SnapshotTable(folder / "known_categories", "attribute_name string, raw_value string")
+    known, category = SnapshotTable(folder / "known_categories"), F.struct(_CATEGORY)
     if not known.exists():
-        households = read_table(spark, data_dir, "households")
-        known.replace(attribute_values(households, ONE_HOT_COLUMNS).distinct())
+        counts = value_counts(read_table(spark, data_dir, "households"), ONE_HOT_COLUMNS)
+        known.replace(counts.select(category.alias("category"), "n_rows"))
 
     feed = read_feed(spark, data_dir, "household_updates", HOUSEHOLD_UPDATES, pace)
     values = attribute_values(feed, ONE_HOT_COLUMNS, ["update_id", HOUSEHOLD_ID, "received_at"])
-    sightings = values.where("raw_value IS NOT NULL").join(known.read(), _CATEGORY, "left_anti")
+    keyed = values.where("raw_value IS NOT NULL").withColumn("category", category)
+    checked = look_up(keyed, known.read().withColumn("is_known", F.lit(True)), "category")
+    sightings = checked.where("is_known IS NULL")
     marks = sightings.selectExpr(
         *_CATEGORY,
         f"stack(2, update_id, 1L, 0L, {HOUSEHOLD_ID}, 0L, 1L) AS (mark, n_updates, n_households)",

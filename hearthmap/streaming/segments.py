@@ -6,14 +6,14 @@ from pyspark.sql.types import StructType
 
 from hearthmap.centroids import Centroids
 from hearthmap.operators.assignment import assign, assign_two
-from hearthmap.operators.periods import PERIOD_FIELDS, affected_assignments, membership_periods
+from hearthmap.operators.periods import PERIOD_FIELDS, membership_periods, revised_periods
 from hearthmap.operators.updates import EVENT_ORDER, VALID, valid_updates, verdict
 from hearthmap.plans.inputs import LIVE_MODEL, Folder
 from hearthmap.session import job
 from hearthmap.sources.files import Location
 from hearthmap.sources.models import saved_model
 from hearthmap.sources.schemas import FEATURE_UPDATES, FEED_FEATURES, HOUSEHOLD_ID
-from hearthmap.sources.scratch import cached, output_folder
+from hearthmap.sources.scratch import output_folder
 from hearthmap.sources.sinks import BatchLog, UpsertTable
 from hearthmap.sources.tables import read_table
 from hearthmap.streaming.feed import Pace, first_deliveries, pinned_model, read_feed, run_batches
@@ -92,9 +92,12 @@ def stream_segment_history(
         if history.holds(batch_id):
             return
         arrived = log.read(with_batch=True).where(F.col("batch") == batch_id)
-        affected = affected_assignments(log.read(), arrived, history.read(), HOUSEHOLD_ID)
-        with cached(affected):
-            history.upsert(membership_periods(affected, HOUSEHOLD_ID), batch_id)
+        if not history.exists():
+            from_scratch = arrived.withColumn("periods_before", F.lit(0))
+            history.upsert(membership_periods(from_scratch, HOUSEHOLD_ID), batch_id)
+            return
+        with revised_periods(history.read(), log.read(), arrived, HOUSEHOLD_ID) as revised:
+            history.upsert(revised, batch_id)
 
     run_batches(first_deliveries(scored), folder, store, pace)
     return history.read().drop("first_update_id")

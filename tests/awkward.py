@@ -1,4 +1,4 @@
-"""A deliberately awkward copy of the standard tables. Every value added here is made up."""
+"""Deliberately awkward copies of the standard tables. Every value added here is made up."""
 
 import math
 from datetime import datetime
@@ -75,6 +75,19 @@ def write_awkward_tables(source: Path, target: Path) -> None:
             pq.write_table(shuffled.take(own), target / f"{name}.parquet" / f"{index}.parquet")
 
 
+def write_blank_tables(source: Path, target: Path) -> None:
+    """Households with no attribute at all, identical feature rows, and no updates or labels."""
+    for path in source.glob("*.parquet"):
+        table = pq.read_table(path)
+        if path.stem in ("households", "panel_features"):
+            first = table.slice(0, 1).to_pylist()[0] if path.stem == "panel_features" else {}
+            rows = [first | {"universal_id": number} for number in range(40)]
+            table = pa.Table.from_pylist(rows, table.schema)
+        elif path.stem not in ("category_orders", "saved_models"):
+            table = table.slice(0, 0)
+        pq.write_table(table, target / path.name)
+
+
 def _scatter(rows: list[dict], rng, column: str, values: list) -> None:
     for index, value in zip(rng.choice(len(rows), len(values), replace=False), values):
         rows[index][column] = value

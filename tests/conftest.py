@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_blank_tables
 
 # Tests run thousands of tiny queries, whose time goes to planning and compiling.
 SHORT_QUERY_SETTINGS = {
@@ -53,6 +53,14 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def blank_dir(small_dir, tmp_path_factory) -> str:
+    """Tables that are empty, all null or all alike."""
+    folder = tmp_path_factory.mktemp("blank")
+    write_blank_tables(Path(small_dir), folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session", params=["small_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

@@ -94,3 +94,24 @@ def test_job_matches_its_sql(spark, data_dir, job, capsys):
     python_calls = re.findall(r"ArrowEvalPython \[.*?\)#(\d+)\]", plan)
     assert len(python_calls) == len(set(python_calls))
     assert_matches_sql(result, data_dir, STATEMENTS[job])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.feature_table_build,
+        features.scale_within_market,
+        quality.attribute_profile,
+        quality.feature_correlations,
+        refresh.household_upsert,
+        scores.segmentation_agreement,
+        scores.stored_runs_rescore,
+        segments.segment_outliers,
+        segments.segment_market_mix,
+        segments.segments_extend_to_unlabelled,
+        runs.centroid_csv_export,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_job_copes_with_blank_tables(spark, blank_dir, job):
+    assert_matches_sql(job(spark, blank_dir), blank_dir, STATEMENTS[job])

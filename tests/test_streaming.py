@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
-from hearthmap.operators.periods import affected_assignments, membership_periods
+from hearthmap.operators.periods import membership_periods, revised_periods
 from hearthmap.plans.shared_sql import VALID_UPDATES
 from hearthmap.session import WIDE_TABLE_SETTINGS
 from hearthmap.sources.scratch import stage
@@ -135,7 +135,6 @@ def test_a_late_update_revises_only_the_periods_from_its_own_on(spark):
     log = spark.range(100).selectExpr("7 AS entity", "id AS update_id", at_minute, cluster)
     on_time = log.where("update_id != 85").selectExpr("*", "0 AS periods_before")
     periods = membership_periods(on_time, "entity")
-    affected = affected_assignments(log, log.where("update_id = 85"), periods, "entity")
-    revised = membership_periods(stage(affected), "entity")
-    found = sorted(revised.select("period_no", "cluster_id", "n_updates").collect())
+    with revised_periods(stage(periods), log, log.where("update_id = 85"), "entity") as revised:
+        found = sorted(revised.select("period_no", "cluster_id", "n_updates").collect())
     assert found == [(9, 0, 5), (10, 9, 1), (11, 0, 4), (12, 1, 10)]
