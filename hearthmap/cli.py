@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmap.errors import InputError, SettingsError
@@ -66,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if arguments.save:
             result = replace_table(result, arguments.save)
         result.show(arguments.show, truncate=40)
-    except (InputError, SettingsError) as error:
+    except (InputError, SettingsError, AnalysisException) as error:
         parser.exit(1, f"error: {error}\n")
 
 

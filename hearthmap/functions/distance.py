@@ -29,6 +29,8 @@ _FEW_DISTANCES = 256
 # NumPy copies broadcast operands whose rows are shorter than its buffer, at twice the cost.
 _BUFFER_VALUES = 512
 
+Match = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def tiles(vectors: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Cut an Arrow column of `width`-long vectors into tiles; null features become NaN."""
@@ -43,12 +45,14 @@ def distance_matrix(tile: np.ndarray, weights: np.ndarray, metric: str) -> np.nd
     return _distance(tile[:, None, :], weights.T[:, :, None], metric)
 
 
-def distance_to(tile: np.ndarray, weights: np.ndarray, chosen: np.ndarray, metric: str):
+def distance_to(
+    tile: np.ndarray, weights: np.ndarray, chosen: np.ndarray, metric: str
+) -> np.ndarray:
     """Exact distance from each row to the centroid at its position in `chosen`."""
     return _distance(tile, weights.T.take(chosen, axis=1), metric)
 
 
-def match(tile: np.ndarray, weights: np.ndarray, metric: str):
+def match(tile: np.ndarray, weights: np.ndarray, metric: str) -> Match:
     """Each row's nearest centroid position, distance to it and distance to the second nearest.
 
     Euclidean and cosine distances are first estimated by one matrix product. Rows for which the
@@ -105,7 +109,9 @@ def _in_order(combine: np.ufunc, term: Callable, left: np.ndarray, right: np.nda
     return total
 
 
-def _estimate(tile: np.ndarray, weights: np.ndarray, metric: str):
+def _estimate(
+    tile: np.ndarray, weights: np.ndarray, metric: str
+) -> tuple[np.ndarray, np.ndarray | float]:
     """Cosine or squared distances by matrix product, and the gap below which they are unsafe."""
     row_squares = np.einsum("fr,fr->r", tile, tile)
     weight_squares = np.einsum("cf,cf->c", weights, weights)[:, None]
@@ -118,7 +124,7 @@ def _estimate(tile: np.ndarray, weights: np.ndarray, metric: str):
     return estimate, _ESTIMATE_SLACK * (row_squares + weight_squares.max())
 
 
-def _two_lowest(matrix: np.ndarray):
+def _two_lowest(matrix: np.ndarray) -> Match:
     """Position and value of each column's minimum, and its next value; overwrites `matrix`."""
     position, columns = matrix.argmin(axis=0), np.arange(matrix.shape[1])
     first = matrix[position, columns]

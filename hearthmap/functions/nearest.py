@@ -25,7 +25,7 @@ def nearest(model: Centroids) -> Column:
     """struct(cluster_id, distance) of the row's nearest centroid."""
     ids, weights, metric = model.ids, model.weights, model.metric
 
-    def compute(tile, unusable):
+    def compute(tile: np.ndarray, unusable: pa.Array) -> pa.Array:
         position = match(tile, weights, metric)[0]
         distance = distance_to(tile, weights, position, metric)
         return _struct(_MATCH_FIELDS, [ids[position], distance], unusable)
@@ -38,7 +38,7 @@ def nearest_two(model: Centroids) -> Column:
     ids, weights, metric = model.ids, model.weights, model.metric
     fields = _MATCH_FIELDS | _SECOND_FIELDS
 
-    def compute(tile, unusable):
+    def compute(tile: np.ndarray, unusable: pa.Array) -> pa.Array:
         order, distances = _ascending(distance_matrix(tile, weights, metric))
         if len(ids) > 1:
             rival = [ids[order[1]], distances[1], silhouette(distances[0], distances[1])]
@@ -53,7 +53,7 @@ def ranked(model: Centroids) -> Column:
     """An array of struct(cluster_id, distance) over all centroids, nearest first."""
     ids, weights, metric = model.ids, model.weights, model.metric
 
-    def compute(tile, unusable):
+    def compute(tile: np.ndarray, unusable: pa.Array) -> pa.Array:
         order, distances = _ascending(distance_matrix(tile, weights, metric))
         entries = _struct(_MATCH_FIELDS, [ids[order.T.ravel()], distances.T.ravel()])
         return _lists(entries, len(ids), unusable)
@@ -66,7 +66,7 @@ def nearest_in_each(models: Sequence[Centroids]) -> Column:
     features = models[0].features
     parts = [(m.ids, m.aligned_with(features).weights, m.metric) for m in models]
 
-    def compute(tile, unusable):
+    def compute(tile: np.ndarray, unusable: pa.Array) -> pa.Array:
         labels = [ids[match(tile, weights, metric)[0]] for ids, weights, metric in parts]
         return _lists(pa.array(np.column_stack(labels).ravel()), len(parts), unusable)
 
@@ -77,13 +77,15 @@ def norm(features: Sequence[str]) -> Column:
     """The Euclidean length of the row's vector; selected with a match, it shares its transfer."""
     origin = np.zeros((1, len(features)))
 
-    def compute(tile, unusable):
+    def compute(tile: np.ndarray, unusable: pa.Array) -> pa.Array:
         return pc.if_else(unusable, None, distance_matrix(tile, origin, "euclidean")[0])
 
     return _tile_column("norm", compute, features, "double")
 
 
-def _tile_column(label: str, compute: Callable, features: Sequence[str], result_type: str):
+def _tile_column(
+    label: str, compute: Callable, features: Sequence[str], result_type: str
+) -> Column:
     """Wrap `compute(tile, unusable rows)` as an Arrow UDF over the row's feature vector."""
 
     def evaluate(vectors: pa.Array) -> pa.Array:
@@ -101,7 +103,7 @@ def _tile_column(label: str, compute: Callable, features: Sequence[str], result_
     return once(F.expr(sql.vector(features)))
 
 
-def _ascending(matrix: np.ndarray):
+def _ascending(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = matrix.argsort(axis=0, kind="stable")
     return order, np.take_along_axis(matrix, order, axis=0)
 

@@ -44,7 +44,9 @@ def rank_centroids(rows: DataFrame, model: Centroids, keep: Sequence[str]) -> Da
     return entries.select(*kept, "_entry.*", F.expr("_place + 1 AS r"))
 
 
-def place_on_map(rows: DataFrame, model: Centroids, lattice: Lattice, keep: Sequence[str]):
+def place_on_map(
+    rows: DataFrame, model: Centroids, lattice: Lattice, keep: Sequence[str]
+) -> DataFrame:
     """`assign`, plus the map coordinates `x` and `y` of the row's node."""
     lattice.require_nodes(model)
     node = F.col("cluster_id")
@@ -97,6 +99,8 @@ def rank_within_models(centroids: DataFrame, key: str, features: Sequence[str])
     return vectors.dropDuplicates([key, "cluster_id"]).groupBy(key).applyInArrow(rank, schema)
 
 
-def _with_fields(rows: DataFrame, model: Centroids, keep: Sequence[str], struct: Column):
+def _with_fields(
+    rows: DataFrame, model: Centroids, keep: Sequence[str], struct: Column
+) -> DataFrame:
     require_numeric(rows, model.features)
     return rows.withColumn("_match", struct).selectExpr(*sql.names(keep), "_match.*")

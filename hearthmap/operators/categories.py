@@ -16,7 +16,9 @@ NULL_INDICATOR = "none"
 _NAME_LENGTH = 40
 
 
-def attribute_values(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()):
+def attribute_values(
+    table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One (keep..., attribute_name, raw_value) row per row and column, with values as text."""
     require_columns(table, columns)
     types = dict(table.dtypes)

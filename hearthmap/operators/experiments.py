@@ -1,6 +1,6 @@
 """Recorded training runs: train, score and store, or finish what an earlier job left undone."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -70,7 +70,7 @@ def train_run(
     started, params = datetime.now(), trainer.params()
     with TrainingSet(table, id_column) as data:
         experiment_id = store.open_experiment(experiment)
-        run_id = run_id or stable_id(experiment_id, params, data.fingerprint)
+        run_id = run_id or stable_id(experiment_id, trainer.identity(), data.fingerprint)
         if recorded := store.load([run_id]):
             return recorded[run_id]
         with store.history_log(params["model_name"]) as log:
@@ -80,6 +80,23 @@ def train_run(
     return run
 
 
+def train_runs(
+    data: TrainingSet, trainers: Sequence[Trainer], store: RunStore, experiment: str
+) -> list[Run]:
+    """Train full-batch models on shared passes and record them together under one parent run."""
+    experiment_id = store.open_experiment(experiment)
+    parent_id = stable_id(experiment_id, [each.identity() for each in trainers], data.fingerprint)
+    opened = [
+        Run(experiment_id, stable_id(parent_id, number), trainer.params(), parent_id)
+        for number, trainer in enumerate(trainers)
+    ]
+    if recorded := store.load([run.run_id for run in opened]):
+        return [recorded[run.run_id] for run in opened]
+    runs = list(map(ended_with, opened, data.fit_all(trainers)))
+    store.record(runs)
+    return runs
+
+
 def step_logger(log: Callable, run_id: str, first_t: int = 0) -> OnStep:
     """A training callback that gives `log` (run id, t, centroids), counting on from `first_t`."""
     return lambda step: log((run_id, first_t + step.t, step.centroids))

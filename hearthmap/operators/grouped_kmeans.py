@@ -120,7 +120,9 @@ def _numbered(vectors) -> Centroids:
     return Centroids(range(1, len(vectors) + 1), vectors, tuple(map(str, range(len(vectors[0])))))
 
 
-def _fit_in_memory(batch: pa.RecordBatch, width: int, k: int, max_iter: int | None):
+def _fit_in_memory(
+    batch: pa.RecordBatch, width: int, k: int, max_iter: int | None
+) -> tuple[np.ndarray, list[int]]:
     """Final weights and the seeds' draw keys for one small group that is sorted by draw key."""
     points = np.hstack(list(tiles(batch["_vector"], width)))
     if not np.isfinite(points).all():

@@ -11,7 +11,7 @@ range and they are safe to broadcast. The input is read more than once: stage it
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthmap.functions import sql
@@ -22,7 +22,7 @@ RANGE = "_range"
 _MAX_RANGES = 1 << 14
 _RANGES_PER_PARTITION = 4
 _SAMPLES_PER_RANGE = 24
-_JSON_OPTIONS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def cut_into_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,16 +41,15 @@ def cut_into_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     cuts = keyed.sample(fraction, seed=0).selectExpr(
         f"filter(sort_array(collect_list(_key)), {every_nth}) AS cuts"
     )
-    ((text, n_cuts),) = cuts.selectExpr(f"to_json(cuts, {_JSON_OPTIONS})", "size(cuts)").collect()
-    cuts_type = sql.text(cuts.schema["cuts"].dataType.simpleString())
-    constant = f"sort_array(from_json({sql.text(text)}, {cuts_type}, {_JSON_OPTIONS}))"
+    ((text, n_cuts),) = cuts.select(F.to_json("cuts", _JSON_OPTIONS), F.size("cuts")).collect()
+    constant = F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _JSON_OPTIONS))
 
     # A binary search, with one projection per halving so that it runs as generated code.
-    ranged = keyed.withColumn(RANGE, F.lit(0))
+    ranged = keyed.withColumns({"_cuts": constant, RANGE: F.lit(0)})
     for bit in reversed(range(n_cuts.bit_length())):
-        is_past = f"get({constant}, {RANGE} + {(1 << bit) - 1}) <= _key"
+        is_past = f"get(_cuts, {RANGE} + {(1 << bit) - 1}) <= _key"
         ranged = ranged.withColumn(RANGE, F.expr(f"{RANGE} + IF({is_past}, {1 << bit}, 0)"))
-    return ranged.drop("_key")
+    return ranged.drop("_key", "_cuts")
 
 
 def dense_rank(ranged: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -124,7 +123,7 @@ def number_rows(
     return numbered.drop("_previous", "_following")
 
 
-def _per_range(ranged: DataFrame, groups: Sequence[str]):
+def _per_range(ranged: DataFrame, groups: Sequence[str]) -> GroupedData:
     return ranged.groupBy(RANGE, *sql.names(groups))
 
 
@@ -134,7 +133,7 @@ def _within_range(groups: Sequence[str]) -> WindowSpec:
 
 def _along_ranges(groups: Sequence[str]) -> WindowSpec:
     """A window over one group's summaries, of which there are at most as many as ranges."""
-    return Window.partitionBy(*sql.names(groups), F.col(RANGE) >= 0).orderBy(RANGE)
+    return Window.partitionBy(*sql.names(groups)).orderBy(RANGE)
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
@@ -147,7 +146,14 @@ def _split_groups(summaries: DataFrame, groups: Sequence[str]) -> DataFrame:
     return summaries.withColumn("_n_ranges", n_ranges).where("_n_ranges > 1")
 
 
-def _add_carried(rows, carried, groups, place: str, total: str, **others: Column) -> DataFrame:
+def _add_carried(
+    rows: DataFrame,
+    carried: DataFrame,
+    groups: Sequence[str],
+    place: str,
+    total: str,
+    **others: Column,
+) -> DataFrame:
     """Turn a place and a total within the range into those within the whole group."""
     corrected = {
         place: F.expr(f"{place} + coalesce(_before, 0)"),

@@ -84,7 +84,7 @@ class Fit:
     """A finished training; `sums` describes the final centroids on all training rows."""
 
     centroids: Centroids
-    sums: ClusterSums | None
+    sums: ClusterSums
     history: Sequence[Step]
     converged: bool = False
     seed_ids: tuple = ()
@@ -94,8 +94,10 @@ Training = Generator[Probe, ClusterSums, Fit]
 Result = TypeVar("Result")
 
 
-def tile_sums(tile: np.ndarray, weights: np.ndarray, metric: str, previous=None) -> np.ndarray:
-    """The sums matrix of one tile of rows."""
+def tile_sums(
+    tile: np.ndarray, weights: np.ndarray, metric: str, previous: np.ndarray | None = None
+) -> np.ndarray:
+    """The sums matrix of one tile of rows; moves are counted against the `previous` weights."""
     size = len(weights)
     position, first, second = match(tile, weights, metric)
     before = position if previous is None else match(tile, previous, metric)[0]

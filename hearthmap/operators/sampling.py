@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ class Draws:
                     cutoffs[draw] = searching.pop(draw)[1]
         return {draw: f"{self._key(str(draw))} <= {cutoffs[draw]}L" for draw in draws}
 
-    def _histogram(self, bounds: dict[int, tuple[int, int]]):
+    def _histogram(self, bounds: dict[int, tuple[int, int]]) -> pd.DataFrame:
         """Count each draw's keys in fine bins within its bounds, and in one bin on either side."""
         entries = []
         for draw, (low, high) in bounds.items():

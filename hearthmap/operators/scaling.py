@@ -57,7 +57,9 @@ def fill_zero(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def min_max_scale(table: DataFrame, columns: Sequence[str], suffix: str = SCALE_SUFFIX):
+def min_max_scale(
+    table: DataFrame, columns: Sequence[str], suffix: str = SCALE_SUFFIX
+) -> DataFrame:
     """Add `<column><suffix>` within [0, 1].
 
     Missing values stay null, except in a column without spread, which is 0 on every row.

@@ -37,7 +37,9 @@ def feature_profiles(rows: DataFrame, model: Centroids) -> DataFrame:
     return moments.withColumn("lift", F.try_divide("segment_mean", "overall_mean"))
 
 
-def label_centroids(labelled: DataFrame, features: Sequence[str]):
+def label_centroids(
+    labelled: DataFrame, features: Sequence[str]
+) -> tuple[Centroids, Sequence[int]] | None:
     """The mean vector of each `cluster_id`, and the sizes in id order; None without rows."""
     means = ", ".join(f"sum(double({name})) / count(*)" for name in sql.names(features))
     summary = labelled.groupBy("cluster_id").agg(F.count("*"), F.expr(f"array({means})"))
@@ -62,7 +64,9 @@ def category_lift(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def mean_and_median(rows: DataFrame, groups: Sequence[str], column: str, id_column: str):
+def mean_and_median(
+    rows: DataFrame, groups: Sequence[str], column: str, id_column: str
+) -> DataFrame:
     """Per group: `members`, and the `mean` and exact `median` of the column's finite values."""
     value = f"double({sql.finite(sql.name(column))})"
     values = stage(

@@ -97,6 +97,12 @@ class SelfOrganizingMap(Trainer):
             "seeding": self.seeding,
         }
 
+    def identity(self) -> dict:
+        """Two of the caller's own schedules may share a name, so their factors count too."""
+        steps, both = range(self.max_iter), (self.lr_func, self.sigma_func)
+        factors = [[schedules.factor(each, t, self.max_iter) for t in steps] for each in both]
+        return self.params() | {"factors": factors}
+
     def _train(self, data: TrainingSet, start: Centroids, on_step: OnStep | None) -> Fit:
         if self.batch_size is None:
             return super()._train(data, start, on_step)

@@ -55,7 +55,8 @@ def feature_totals(rows: DataFrame, model: Centroids) -> DataFrame:
     weights, metric = model.weights, model.metric
 
     def summarize(tile: np.ndarray) -> np.ndarray:
-        position, membership = _membership(tile, weights, metric)
+        position = match(tile, weights, metric)[0]
+        membership = (position == np.arange(len(weights))[:, None]).astype(np.float64)
         squares = np.square(tile - weights.T.take(position, axis=1))
         members = membership.sum(axis=1).repeat(len(tile))
         return np.stack([members, (membership @ tile.T).ravel(), (membership @ squares.T).ravel()])
@@ -145,8 +146,3 @@ def _rows_of(model: Centroids, features: list[str]) -> slice | list[int]:
     if list(model.features) == features:
         return slice(None)
     return [features.index(feature) for feature in model.features]
-
-
-def _membership(tile: np.ndarray, weights: np.ndarray, metric: str):
-    position = match(tile, weights, metric)[0]
-    return position, (position == np.arange(len(weights))[:, None]).astype(np.float64)

@@ -46,6 +46,10 @@ class Trainer(ABC):
     def params(self) -> dict:
         """The settings as they are kept in a run record."""
 
+    def identity(self) -> dict:
+        """Everything that decides the result, to tell a retry from a different run."""
+        return self.params()
+
     def fit(
         self,
         table: DataFrame,

@@ -82,7 +82,9 @@ def learn_vocabularies(
     return vocabularies, dictionary if unlisted is None else dictionary.unionByName(unlisted)
 
 
-def _with_order(counts: DataFrame, types: Mapping[str, str], fills: Mapping[str, float | None]):
+def _with_order(
+    counts: DataFrame, types: Mapping[str, str], fills: Mapping[str, float | None]
+) -> DataFrame:
     """Add the filled `value` and a `sort_key` that orders each attribute by its own type."""
     value = "raw_value"
     for column, fill in fills.items():

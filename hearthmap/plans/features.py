@@ -13,7 +13,13 @@ from hearthmap.plans.inputs import Folder, category_orders, household_spec
 from hearthmap.session import job
 from hearthmap.sources.schemas import HOUSEHOLD_ID, INTEREST_MARK, MEAN_FILLED_COLUMNS
 from hearthmap.sources.scratch import output_folder, spread, stage
-from hearthmap.sources.tables import Source, read_source, read_table, replace_table
+from hearthmap.sources.tables import (
+    Source,
+    read_source,
+    read_table,
+    replace_table,
+    with_lower_case_names,
+)
 
 _AMOUNTS = ("annual_spend", "home_sq_ft", "layout_version")
 _SCALED_AMOUNTS = tuple(column + scaling.SCALE_SUFFIX for column in _AMOUNTS)
@@ -42,9 +48,9 @@ def feature_table_build(
     catalog table or a path instead of `<output_dir>/features`. The stored table has a column per
     indicator; the result names each household's active indicators instead.
     """
-    households = (
-        read_table(spark, data_dir, "households") if source is None else read_source(spark, source)
-    )
+    if source is None:
+        source = read_table(spark, data_dir, "households")
+    households = with_lower_case_names(read_source(spark, source))
     spec = household_spec(spark, data_dir, households)
     require_columns(households, spec.attributes)
     require_unique_ids(households, HOUSEHOLD_ID)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.functions import sql
+from hearthmap.functions.lattice import TOPOLOGIES
 from hearthmap.operators.assignment import assign
 from hearthmap.operators.checks import feature_columns
-from hearthmap.operators.experiments import resume_stopped_runs, train_run, trainer_for
+from hearthmap.operators.experiments import resume_stopped_runs, train_run, train_runs, trainer_for
+from hearthmap.operators.kmeans import KMeans
 from hearthmap.operators.leaderboard import best_model, leaderboard
 from hearthmap.operators.search import MapSearch, by_score
+from hearthmap.operators.som import SelfOrganizingMap
 from hearthmap.operators.training import TrainingSet
 from hearthmap.plans.inputs import Folder
 from hearthmap.session import job
@@ -79,6 +82,24 @@ def som_training_run(
     return training_run(spark, panel, "som", {"k": 4}, output_dir).drop("updates")
 
 
+@job
+def model_family_comparison(
+    spark: SparkSession,
+    data_dir: Folder,
+    output_dir: Folder | None = None,
+    experiment: str = "model_families",
+    side: int = 3,
+    max_iter: int = 15,
+) -> DataFrame:
+    """Record k-means and both kinds of map with equally many segments, and rank them as stored."""
+    maps = [SelfOrganizingMap(side, side, max_iter, 0.5, topology=each) for each in TOPOLOGIES]
+    store = RunStore(output_folder(spark, output_dir))
+    with TrainingSet(read_table(spark, data_dir, "panel_features"), HOUSEHOLD_ID) as data:
+        train_runs(data, [KMeans(side * side, max_iter), *maps], store, experiment)
+    records = store.records.read().where(F.col("experiment_id") == experiment)
+    return leaderboard(records, store.models.read())
+
+
 @job
 def som_parameter_search(
     spark: SparkSession,

@@ -79,7 +79,7 @@ def segment_and_store(
         features.replace(encoder.transform(spread(table, id_column)), features_id)
     stored = features.read()
 
-    store, run_id = RunStore(folder), stable_id(features_id, experiment, trainer.params())
+    store, run_id = RunStore(folder), stable_id(features_id, experiment, trainer.identity())
     run = store.load([run_id]).get(run_id)
     if run is None:
         _log.info("training run %s", run_id)

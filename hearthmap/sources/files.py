@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from os import PathLike, fspath
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -51,21 +52,21 @@ class Location:
         source, sink = self._system.open(self._handle), target._system.create(target._handle, True)
         self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, sink, self._settings, True)
 
-    def read_json(self):
+    def read_json(self) -> Any:
         stream = self._system.open(self._handle)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def write_json(self, document) -> None:
+    def write_json(self, document: Any) -> None:
         stream = self._system.create(self._handle, False)
         try:
             stream.write(json.dumps(document, indent=1).encode())
         finally:
             stream.close()
 
-    def keep_json(self, name: str, make: Callable[[], object]):
+    def keep_json(self, name: str, make: Callable[[], object]) -> Any:
         """The document `name` in this folder; only the first call ever stores `make()` as it."""
         if not (self / name).exists():
             with self.draft() as draft:

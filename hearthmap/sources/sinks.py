@@ -55,7 +55,7 @@ class SnapshotTable:
             reader = reader.schema(self._schema)
         return reader.parquet(self.location().path)
 
-    def read_notes(self):
+    def read_notes(self) -> dict | None:
         """The JSON document that was stored with the current version."""
         return (self.location() / _ABOUT_FILE).read_json()["notes"]
 

@@ -19,7 +19,13 @@ _SQL_TEXT = re.compile(r"\s*(\(|--|/\*|(select|with|from|table|values)[\s(*])",
 
 def read_table(spark: SparkSession, data_dir: str | PathLike, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`: one file, a folder of files or a replaced table."""
-    return read_source(spark, Location(spark, data_dir) / f"{name}.parquet")
+    return with_lower_case_names(read_source(spark, Location(spark, data_dir) / f"{name}.parquet"))
+
+
+def with_lower_case_names(table: DataFrame) -> DataFrame:
+    """The table under the jobs' spelling of its columns; warehouses often export upper case."""
+    names = [column.lower() for column in table.columns]
+    return table if names == table.columns else table.toDF(*names)
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:

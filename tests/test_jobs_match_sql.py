@@ -1,6 +1,7 @@
 """Every batch job with a fixed result against its SQL statement, and the shape of its plan."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -26,7 +27,7 @@ from hearthmap.plans import (
     segments,
     segments_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, duck
 
 STATEMENTS = {
     features.feature_table_build: features_sql.FEATURE_TABLE,
@@ -85,15 +86,32 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected jobs' futures. Small jobs mostly wait, so several run side by side."""
+
+    def run(job):
+        result = job(spark, data_dir)
+        return result, result.collect()
+
+    selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    jobs = [job for job in STATEMENTS if any(params.get("job") is job for params in selected)]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job, capsys):
-    result = job(spark, data_dir)
-    result.explain()
+def test_job_matches_its_sql(results, data_dir, job, capsys):
+    result, rows = results[job].result()
+    result.select("*").explain()
     plan = capsys.readouterr().out
     assert not [step for step in ("Cartesian", "NestedLoop", "BatchEvalPython") if step in plan]
     python_calls = re.findall(r"ArrowEvalPython \[.*?\)#(\d+)\]", plan)
     assert len(python_calls) == len(set(python_calls))
-    assert_matches_sql(result, data_dir, STATEMENTS[job])
+    expected = duck(data_dir).sql(STATEMENTS[job])
+    assert result.columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
 
 
 @pytest.mark.parametrize(

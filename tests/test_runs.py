@@ -16,6 +16,7 @@ from hearthmap import (
     MapSearch,
     RunStore,
     SearchSpace,
+    SelfOrganizingMap,
     TrainingSet,
     train_run,
 )
@@ -106,6 +107,26 @@ def test_runs_on_other_data_or_features_join_the_earlier_ones(six_points, store)
         assert (model.weights == run.centroids.weights).all()
 
 
+def test_schedules_with_the_same_name_make_different_runs(six_points, store):
+    schedules = (lambda t, budget: 1.0, lambda t, budget: 0.1)
+    trainers = [SelfOrganizingMap(2, 1, max_iter=2, lr_func=each) for each in schedules]
+    fast, slow = (train_run(six_points, "id", each, store, "points") for each in trainers)
+    assert fast.params == slow.params and fast.score != slow.score
+
+
+def test_model_family_comparison_and_its_retry(spark, small_dir, tmp_path):
+    board = sorted(runs.model_family_comparison(spark, small_dir, tmp_path, max_iter=3).collect())
+    assert {row.topology for row in board} == {None, "rectangular", "hexagonal"}
+    assert sorted(row.score_rank for row in board) == [1, 2, 3]
+    stored = read_frame(tmp_path, "run_centroids")
+    for row in board:
+        weights = vectors_of(stored[stored["run_id"] == row.run_id])
+        assert row.is_complete and len(weights) == 9
+        assert row.score == approx(brute_force.silhouette(read_panel(small_dir)[1], weights))
+    again = runs.model_family_comparison(spark, small_dir, tmp_path, max_iter=3)
+    assert sorted(again.collect()) == board
+
+
 def test_history_keeps_earlier_runs(spark, small_dir, tmp_path):
     for _ in range(2):
         kmeans.kmeans_fit_history(spark, small_dir, tmp_path, max_iter=2)

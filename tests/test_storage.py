@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from hearthmap import InputError, Location, SettingsError, read_source, replace_table
-from hearthmap.plans import features, quality, refresh, runs
+from hearthmap.plans import features, features_sql, quality, refresh, runs
 from hearthmap.sources.models import model_batches
 from hearthmap.sources.scratch import shared_folder, stage
 from hearthmap.sources.sinks import AppendTable, BatchLog, SnapshotTable, UpsertTable
 from hearthmap.sources.tables import read_table
-from tests.support import assert_same_rows, linked_tables
+from tests.support import assert_matches_sql, assert_same_rows, linked_tables
 
 
 @pytest.fixture
@@ -123,6 +123,13 @@ def test_the_feature_table_is_built_from_sql_or_a_name_into_a_catalog_table(spar
         assert ("home_ownership_onehot_renter" in stored.columns) == (source != owners)
 
 
+def test_upper_case_column_names_give_the_same_feature_table(spark, small_dir):
+    households = read_table(spark, small_dir, "households")
+    shouted = households.toDF(*map(str.upper, households.columns))
+    result = features.feature_table_build(spark, small_dir, source=shouted)
+    assert_matches_sql(result, small_dir, features_sql.FEATURE_TABLE)
+
+
 def test_the_feature_table_rejects_bad_input(spark, small_dir):
     households = read_table(spark, small_dir, "households")
     faults = {

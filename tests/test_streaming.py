@@ -1,7 +1,8 @@
 """The streaming jobs: the same result however the feed is cut, and exactly once across stops."""
 
 import math
-import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -45,12 +46,13 @@ def live_dir(awkward_dir, tmp_path) -> str:
 
 @pytest.fixture
 def deliver(awkward_dir, live_dir):
-    def copy_files(*numbers: int) -> None:
+    def add_files(*numbers: int) -> None:
         for name in FEEDS:
             for number in numbers:
-                shutil.copy(Path(awkward_dir, name, f"{number}.parquet"), Path(live_dir, name))
+                file = Path(name, f"{number}.parquet")
+                (live_dir / file).hardlink_to(awkward_dir / file)
 
-    return copy_files
+    return add_files
 
 
 def stop_before_the_commit(job, *arguments) -> None:
@@ -85,6 +87,22 @@ def test_a_feed_that_arrives_in_pieces_across_stops(spark, live_dir, deliver, tm
     assert_matches_sql(job(*arguments), live_dir, STATEMENTS[job])
 
 
+def test_a_polling_job_takes_files_that_arrive_while_it_runs(spark, live_dir, deliver, tmp_path):
+    job, pace = segments.stream_assign_segments, Pace(poll_interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(job, spark, live_dir, tmp_path / "out", pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            deliver(0)
+            while not ((tmp_path / "out/checkpoint/commits/0").exists() or running.done()):
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), live_dir, STATEMENTS[job])
+
+
 def test_invalid_updates_are_quarantined_once(spark, awkward_dir, tmp_path):
     segments.stream_assign_segments(spark, awkward_dir, tmp_path, Pace(max_files=2))
     invalid = f"SELECT update_id FROM feature_updates EXCEPT SELECT update_id FROM {VALID_UPDATES}"
