@@ -1,5 +1,6 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
+import itertools
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -51,6 +52,26 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+class Workspace:
+    """Stages the intermediate tables of one computation, and removes them when its block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = OwnFolder(shared_folder(spark), "work")
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._folder.discard()
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like `stage`, for a table that nothing reads after the block."""
+        path = (self._folder / f"table-{next(self._numbers)}").path
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the duration of a block that uses them more than once.
