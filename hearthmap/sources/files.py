@@ -25,6 +25,10 @@ class Location:
     def __fspath__(self) -> str:
         return self.path
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's file listings spell it."""
+        return self._system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
