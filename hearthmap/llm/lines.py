@@ -61,19 +61,28 @@ class LineDeduplicator:
         removed_column: str = "removed_lines",
     ) -> DataFrame:
         """`docs` without the repeated lines, whose numbers from 0 are put in `removed_column`."""
+        row = F.col("row").withField(sql.name(removed_column), F.expr("coalesce(removed, array())"))
+        return self._trimmed(docs, id_column, text_column).select(row.alias("row")).select("row.*")
+
+    def drop(
+        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
+        """`docs` without the repeated lines, and without the rows that this leaves blank."""
+        has_text = F.col(f"row.{sql.name(text_column)}").rlike(r"\S")
+        trimmed = self._trimmed(docs, id_column, text_column)
+        return trimmed.where(F.col("removed").isNull() | has_text).select("row.*")
+
+    def _trimmed(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+        """Each `row` with its text cut, and the numbers of its `removed` lines or null."""
         text = f"row.{sql.name(text_column)}"
         lines = f"split({text}, '\\n')"
         # The one-element array binds the split text, which would else be split anew for each line.
         kept_text = f"""transform(array({lines}), lines -> array_join(transform(
             array_except(sequence(0, size(lines) - 1), removed), number -> lines[number]), '\\n'))[0]"""
-        row = (
-            F.col("row")
-            .withField(sql.name(text_column), F.expr(f"if(removed IS NULL, {text}, {kept_text})"))
-            .withField(sql.name(removed_column), F.expr("coalesce(removed, array())"))
-        )
+        new_text = F.expr(f"if(removed IS NULL, {text}, {kept_text})")
         removals = self._removals(keyed(docs, id_column, text_column))
         joined = boxed(docs, id_column, text_column).join(removals, "row_key", "left")
-        return joined.select(row.alias("row")).select("row.*")
+        return joined.withColumn("row", F.col("row").withField(sql.name(text_column), new_text))
 
     def _removals(self, texts: DataFrame) -> DataFrame:
         """`row_key` and the sorted line numbers `removed`, for each document that loses lines."""

@@ -9,12 +9,28 @@ from pyspark.sql import functions as F
 
 from hearthmap.errors import SettingsError
 from hearthmap.llm import bpe
+from hearthmap.llm.decontamination import Decontaminator
+from hearthmap.llm.extraction import MainTextExtractor
 from hearthmap.llm.language import LanguageIdentifier
+from hearthmap.llm.licenses import LicenseScanner
 from hearthmap.llm.lines import LineDeduplicator
 from hearthmap.llm.near_duplicates import NearDuplicates
+from hearthmap.llm.toxicity import ToxicityTrainer
 from hearthmap.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+TOXIC_FROM = 0.7
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with the labels of a third held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _is_in_fold(1, n_folds=3)
+    model = ToxicityTrainer().fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +48,42 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    articles = MainTextExtractor().extract(read_table(spark, data_dir, "pages"))
+    return articles.selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "repeated_chars"
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the lines that an earlier place has too, exactly or nearly."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return LineDeduplicator().apply(docs).withColumn("n_removed", F.size("removed_lines"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's licenses, and count and place the plain names among them."""
+    scanned = LicenseScanner().scan(read_table(spark, data_dir, "documents"))
+    return scanned.withColumn("names", F.expr("filter(spans, span -> span.base)")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(names)) AS n_base",
+        "array_min(names.first_word) AS first_word",
+        "array_max(names.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(names.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(spans.label)), ',') AS labels",
+        "coalesce(array_max(spans.similarity), 0D) AS score",
+        "spans",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds half of a benchmark item or more, and where."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return Decontaminator().report(docs, items)
+
+
 def document_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | PathLike | None = None
 ) -> DataFrame:
