@@ -91,9 +91,10 @@ class MerkleTrees:
         replicas = sorted({*replicas, *roots})
         if len({roots.get(replica) for replica in replicas}) <= 1:
             return _findings(self.levels[-1].limit(0), replicas)
-        return _findings(self._differing_leaves(len(replicas)), replicas)
+        return _findings(self.differing_leaves(len(replicas)), replicas)
 
-    def _differing_leaves(self, n_replicas: int) -> DataFrame:
+    def differing_leaves(self, n_replicas: int) -> DataFrame:
+        """The segments reached by descending only into nodes that not all replicas have alike."""
         differs = F.expr(f"count(*) < {n_replicas} OR min(digest) != max(digest)").alias("differs")
         nodes = self.levels[1]
         for depth in range(1, len(PATH)):

@@ -46,7 +46,7 @@ def main_blocks(page: Outline, spread: Sequence[int]) -> list[Block]:
         blocks = [block for block in blocks if articles[block.element] is article]
     flows = {block.element.flow for block in blocks if is_original(block)}
     # Only a page with text of its own, and no markup for its article, can tell a template apart.
-    has_template = flows and not article
+    has_template = bool(flows) and not article
     flows |= {article, weightiest(lambda block: block.element.flow)}
 
     def belongs(block: Block) -> bool:
@@ -69,7 +69,8 @@ def _roles_and_articles(page: Outline) -> tuple[dict[Element, int], dict[Element
     for element in reversed(page.elements):
         if element.tag == "h1" or element in holds_title:
             holds_title.add(element.parent)
-        is_story = element in holds_title and (element.tag == "article" or 2 * chars[element] > total)
+        is_bulk = element.role != HEADER and 2 * chars[element] > total
+        is_story = element in holds_title and (element.tag == "article" or is_bulk)
         if is_story or element.tag == "main" or element in wrappers:
             wrappers |= {element, element.parent}
         chars[element.parent] += chars[element]
