@@ -4,6 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from hearthmap.budget import model_budget
 from hearthmap.centroids import Centroids
 from hearthmap.errors import InputError, SettingsError
 from hearthmap.functions.lattice import Lattice
@@ -38,6 +39,7 @@ __all__ = [
     "TrainingSet",
     "assign",
     "assign_two",
+    "model_budget",
     "place_on_map",
     "rank_centroids",
     "read_source",

@@ -5,12 +5,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+from hearthmap.budget import BUDGET
 from hearthmap.errors import InputError, require_one_of
 from hearthmap.functions.distance import METRICS
 
-# Models travel to every task, so the weights handled at one time are bounded (32 MB of doubles).
-MAX_WEIGHTS = 1 << 22
-
 
 @dataclass(frozen=True, eq=False)
 class Centroids:
@@ -31,8 +29,8 @@ class Centroids:
         weights = np.asarray(self.weights, dtype=np.float64)
         if not weights.size or weights.shape != (len(ids), len(self.features)):
             raise InputError("a model needs at least one centroid, with one weight per feature")
-        if weights.size > MAX_WEIGHTS:
-            raise InputError(f"a model may hold {MAX_WEIGHTS} weights, not {weights.size}")
+        if weights.size > BUDGET.weights:
+            raise InputError(f"the model budget is {BUDGET.weights} weights, not {weights.size}")
         if len(np.unique(ids)) < len(ids):
             raise InputError("a model holds two centroids with the same id")
         if not np.isfinite(weights).all():

@@ -10,9 +10,11 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmap.errors import InputError, SettingsError
+from hearthmap.budget import model_budget
+from hearthmap.errors import InputError, SettingsError, require_one_of
 from hearthmap.operators.encoding import FeatureSpec
 from hearthmap.operators.experiments import trainer_for
+from hearthmap.operators.search import MapSearch, SearchSpace
 from hearthmap.plans import (
     distances,
     features,
@@ -63,7 +65,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("hearthmap").getOrCreate()
     tune(spark)
     try:
-        result = arguments.command(spark, arguments)
+        with model_budget(arguments.max_weights, arguments.max_nodes):
+            result = arguments.command(spark, arguments)
         if arguments.save:
             result = replace_table(result, arguments.save)
         result.show(arguments.show, truncate=40)
@@ -93,9 +96,22 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         arguments.id,
         arguments.experiment,
         arguments.run_id,
+        arguments.database,
     )
 
 
+def _search(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    ranges = dict(arguments.set)
+    for name, options in ranges.items():
+        require_one_of("search range", name, vars(SearchSpace()))
+        if not (isinstance(options, list) and options):
+            raise SettingsError(f"{name} takes a JSON list: [low, high], or the choices")
+    space = SearchSpace(**{name: tuple(options) for name, options in ranges.items()})
+    search = MapSearch(space, arguments.trials, arguments.concurrency, arguments.guided)
+    destination = arguments.output, arguments.id, arguments.experiment, arguments.database
+    return runs.parameter_search(spark, arguments.source, search, *destination)
+
+
 def _segment(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     spec = FeatureSpec(**json.loads(Path(arguments.spec).read_text(encoding="utf-8")))
     trainer = trainer_for(arguments.model, dict(arguments.set))
@@ -124,6 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--set", nargs="+", type=_setting, default=[], metavar="NAME=VALUE")
     common.add_argument("--save", metavar="TARGET", help="table name or path for the result")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    common.add_argument("--max-weights", type=int, help="most weights that a model may have")
+    common.add_argument("--max-nodes", type=int, help="most nodes that a map may have")
 
     reading = argparse.ArgumentParser(add_help=False, parents=[common])
     reading.add_argument("--source", required=True, help="table name, Parquet path or SQL text")
@@ -132,6 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     fitting.add_argument("model", choices=["kmeans", "som"])
     fitting.add_argument("--output", required=True, help="folder for the stored tables")
 
+    recording = argparse.ArgumentParser(add_help=False)
+    recording.add_argument("--id", default=HOUSEHOLD_ID, help="the one column that is no feature")
+    recording.add_argument("--database", help="catalog database for the run tables")
+
     parser = argparse.ArgumentParser(prog="hearthmap", description="Segmentation on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=None)
@@ -144,12 +166,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--poll", metavar="INTERVAL", help='keep a stream running, e.g. "1 minute"')
     run.set_defaults(command=_run)
 
-    train = commands.add_parser("train", parents=[fitting], help="record a run on a feature table")
-    train.add_argument("--id", default=HOUSEHOLD_ID, help="the one column that is not a feature")
+    train = commands.add_parser("train", parents=[fitting, recording], help="record one run")
     train.add_argument("--experiment")
     train.add_argument("--run-id")
     train.set_defaults(command=_train)
 
+    search = commands.add_parser("search", parents=[reading, recording], help="search map settings")
+    search.add_argument("--output", required=True, help="folder for the stored tables")
+    search.add_argument("--experiment", default="som_search")
+    search.add_argument("--trials", type=int, default=MapSearch.n_trials)
+    search.add_argument("--concurrency", type=int, default=MapSearch.concurrency)
+    search.add_argument("--guided", action="store_true", help="propose from the scores so far")
+    search.set_defaults(command=_search)
+
     segment = commands.add_parser("segment", parents=[fitting], help="segment any raw table")
     segment.add_argument("--spec", required=True, help="JSON file with the column roles")
     segment.set_defaults(command=_segment)

@@ -6,14 +6,12 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearthmap.budget import BUDGET
 from hearthmap.centroids import Centroids
 from hearthmap.errors import InputError, SettingsError, require_count, require_one_of
 
 TOPOLOGIES = ("rectangular", "hexagonal")
 
-# Influence is a dense node-by-node matrix; a 64 by 64 map needs 128 MB for it.
-MAX_NODES = 4096
-
 # Squared distance to the diagonal neighbours of a hexagonal map; rectangular ones lie at 2.
 _ADJACENT_DISTANCE = 1.25
 
@@ -33,8 +31,8 @@ class Lattice:
         require_count("width", self.width, 1)
         require_count("height", self.height, 1)
         require_one_of("topology", self.topology, TOPOLOGIES)
-        if self.size > MAX_NODES:
-            raise SettingsError(f"a map may have {MAX_NODES} nodes, not {self.size}")
+        if self.size > BUDGET.nodes:
+            raise SettingsError(f"the model budget is {BUDGET.nodes} nodes, not {self.size}")
 
     @property
     def size(self) -> int:

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.centroids import MAX_WEIGHTS, Centroids
+from hearthmap.budget import BUDGET
+from hearthmap.centroids import Centroids
 from hearthmap.errors import InputError
 from hearthmap.functions import nearest, sql
 from hearthmap.functions.distance import distance_matrix, tiles
@@ -66,7 +67,7 @@ def rank_within_models(centroids: DataFrame, key: str, features: Sequence[str])
     Gives `key`, `cluster_id_l`, `cluster_id_r`, `distance` and `r`. A task takes one model at a
     time and stops reading as soon as the model exceeds the size that any model may have.
     """
-    width = len(features)
+    width, max_weights = len(features), BUDGET.weights
 
     def rank(
         name: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -74,8 +75,8 @@ def rank_within_models(centroids: DataFrame, key: str, features: Sequence[str])
         held = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) * width > MAX_WEIGHTS:
-                raise InputError(f"model {name[0]} holds more than {MAX_WEIGHTS} weights")
+            if sum(map(len, held)) * width > max_weights:
+                raise InputError(f"model {name[0]} holds more than {max_weights} weights")
         model = pa.concat_batches(held).sort_by("cluster_id")
         ids, own_tiles = model["cluster_id"].to_numpy(), list(tiles(model["weights"], width))
         weights, done = np.hstack(own_tiles).T, 0

@@ -5,9 +5,8 @@ features take few distinct values, so a block usually needs one byte per feature
 The cache keeps its lineage: blocks lost with an executor are rebuilt from the source table.
 """
 
-import gc
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 
 import numpy as np
@@ -22,8 +21,10 @@ from hearthmap.sources.scratch import cached, stage
 
 _BLOCK_SCHEMA = (
     "part long, opens_task boolean, checksum long, n_rows long, n_unusable long, "
-    "levels binary, codes binary"
+    "is_coded binary, levels binary, codes binary, plain binary, tags binary"
 )
+_TILE_COLUMNS = ("is_coded", "levels", "codes", "plain")
+_LEVELS = 256
 _SUM_SCHEMA = "total binary"
 
 # Task sums are fetched directly up to this size; beyond it tasks add them up first.
@@ -39,17 +40,24 @@ class FeatureBlocks:
 
     `parts` is SQL for the numbers of the one or more parts that a row belongs to, for passes that
     treat parts differently or need only some of them; null stands for no part. `checksum`
-    identifies the table's content, whatever its row order.
+    identifies the table's content, whatever its row order. `tag` is SQL for a number by which
+    `vectors` can find a row again.
     """
 
-    def __init__(self, table: DataFrame, features: Sequence[str], parts: Sequence[str] = ("0",)):
+    def __init__(
+        self,
+        table: DataFrame,
+        features: Sequence[str],
+        parts: Sequence[str] = ("0",),
+        tag: str = "NULL",
+    ):
         if not features:
             raise InputError("there are no features to train on")
         require_numeric(table, features)
         self.features = tuple(features)
         self._caches = ExitStack()
         try:
-            self._load(table, parts)
+            self._load(table, parts, tag)
         except BaseException:
             self.close()
             raise
@@ -71,18 +79,16 @@ class FeatureBlocks:
         max_fetch_bytes: int = MAX_FETCH_BYTES,
     ) -> np.ndarray:
         """One pass over the rows of `parts`: each task fills an array, and the arrays are added."""
-        width = len(self.features)
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _freeze_worker_imports()
             total = np.zeros(shape)
             for batch in batches:
-                for part, levels, codes in zip(*batch.columns):
-                    add(total, _unpack(levels, codes).reshape(width, -1), part.as_py())
+                for part, *stored in zip(*batch.columns):
+                    add(total, _unpack(*stored), part.as_py())
             if total.any():
                 yield _sum_batch(total)
 
-        blocks = self._blocks
+        blocks = self._blocks.drop("tags")
         if set(self.parts) - set(parts):
             blocks = blocks.where(f"part IN ({', '.join(map(str, parts))})")
         sums, n_sums = blocks.mapInArrow(sum_blocks, _SUM_SCHEMA), self._n_tasks
@@ -92,25 +98,42 @@ class FeatureBlocks:
         totals = (np.frombuffer(row.total).reshape(shape) for row in sums.collect())
         return sum(totals, np.zeros(shape))
 
-    def _load(self, table: DataFrame, parts: Sequence[str]) -> None:
+    def vectors(self, tags: Iterable[int]) -> dict[int, list[float]]:
+        """The vectors of the few rows with these tags, from the cache."""
+        wanted = np.fromiter(tags, np.int64)
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for own, *stored in zip(*batch.columns):
+                    own = np.frombuffer(own.as_buffer(), np.int64)
+                    if (is_wanted := np.isin(own, wanted)).any():
+                        vectors = _unpack(*stored).T[is_wanted].tolist()
+                        yield pa.record_batch({"tag": own[is_wanted], "vector": vectors})
+
+        found = self._blocks.drop("part").mapInArrow(find, "tag long, vector array<double>")
+        return dict(found.dropDuplicates(["tag"]).collect())
+
+    def _load(self, table: DataFrame, parts: Sequence[str], tag: str) -> None:
         width = len(self.features)
         own_parts = f"CAST(array({', '.join(parts)}) AS ARRAY<LONG>)"
-        vectors = table.selectExpr(own_parts, sql.vector(self.features), "xxhash64(*)")
+        vector = sql.vector(self.features)
+        vectors = table.selectExpr(own_parts, vector, "xxhash64(*)", f"bigint({tag})")
         blocks = self._cache(vectors.mapInArrow(lambda rows: _pack(rows, width), _BLOCK_SCHEMA))
         (summary,) = blocks.selectExpr(
             "coalesce(sum(n_rows), 0) AS n_rows",
             "sum(n_unusable) AS n_unusable",
-            "bit_xor(checksum) AS checksum",
+            "coalesce(sum(CAST(checksum AS DECIMAL(28))), 0) AS checksum",
             "sort_array(collect_set(part)) AS parts",
             "count(*) AS n_blocks",
             "count_if(opens_task) AS n_tasks",
         ).collect()
         if summary.n_unusable:
             raise InputError(f"{summary.n_unusable} rows have null, NaN or infinite features")
-        self.n_rows, self.checksum, self.parts = summary.n_rows, summary.checksum, summary.parts
+        self.n_rows, self.parts = summary.n_rows, summary.parts
+        self.checksum = int(summary.checksum) % (1 << 64)
         self._n_tasks = summary.n_tasks
 
-        self._blocks = blocks.select("part", "levels", "codes")
+        self._blocks = blocks.select("part", "tags", *_TILE_COLUMNS)
         useful_tasks = min(table.sparkSession.sparkContext.defaultParallelism, summary.n_blocks)
         if 0 < 2 * self._n_tasks <= useful_tasks:
             self._share_out(useful_tasks)
@@ -130,47 +153,56 @@ class FeatureBlocks:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(parts, vector, row hash) rows to one row per block."""
+    """(parts, vector, row hash, tag) rows to one row per block."""
     for index, batch in enumerate(filter(len, batches)):
-        parts, vectors, hashes = batch.columns
+        parts, vectors, hashes, tags = batch.columns
         pairs = pa.table({"part": parts.flatten(), "row": parts.value_parent_indices()}).drop_null()
         members = pairs.group_by("part", use_threads=False).aggregate([("row", "list")])
         blocks = []
         for part, rows in zip(members["part"].to_pylist(), members["row_list"]):
             own = vectors if len(rows) == len(vectors) else vectors.take(rows.values)
-            header = {"part": part, "opens_task": False, "checksum": 0}
-            blocks += [header | _block(tile) for tile in tiles(own, width)]
-        blocks[0] |= {"opens_task": index == 0, "checksum": np.bitwise_xor.reduce(hashes).item()}
+            own_tags = tags.take(rows.values).drop_null().to_numpy()
+            for tile in tiles(own, width):
+                tile_tags, own_tags = np.split(own_tags, [tile.shape[1]])
+                header = {"part": part, "opens_task": False, "checksum": 0}
+                blocks.append(header | _block(tile) | {"tags": tile_tags.tobytes()})
+        blocks[0] |= {"opens_task": index == 0, "checksum": hashes.to_numpy().sum().item()}
         yield pa.RecordBatch.from_pylist(blocks)
 
 
 def _block(tile: np.ndarray) -> dict:
-    coded = pa.array(tile.ravel()).dictionary_encode()
-    if len(coded.dictionary) <= 256:
-        levels, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.uint8)
-    else:
-        levels, codes = tile, np.empty(0, np.uint8)
+    """As many features as one byte can tell the values of are coded; the others stay as they are."""
+    is_coded, coded = np.ones(len(tile), bool), pa.array(tile.ravel()).dictionary_encode()
+    if len(coded.dictionary) > _LEVELS:
+        own_levels = [np.unique(row) for row in coded.indices.to_numpy().reshape(tile.shape)]
+        levels = np.empty(0, np.int32)
+        for feature in np.argsort(list(map(len, own_levels))):
+            joined = np.union1d(levels, own_levels[feature][: _LEVELS + 1])
+            is_coded[feature] = len(joined) <= _LEVELS
+            levels = joined if is_coded[feature] else levels
+        coded = pa.array(tile[is_coded].ravel()).dictionary_encode()
     return {
         "n_rows": tile.shape[1],
         "n_unusable": int(np.count_nonzero(~np.isfinite(tile).all(axis=0))),
-        "levels": levels.tobytes(),
-        "codes": codes.tobytes(),
+        "is_coded": is_coded.tobytes(),
+        "levels": coded.dictionary.to_numpy().tobytes(),
+        "codes": coded.indices.to_numpy().astype(np.uint8).tobytes(),
+        "plain": tile[~is_coded].tobytes(),
     }
 
 
-def _unpack(levels: pa.BinaryScalar, codes: pa.BinaryScalar) -> np.ndarray:
-    values = np.frombuffer(levels.as_buffer())
-    positions = np.frombuffer(codes.as_buffer(), np.uint8)
-    return values.take(positions) if len(positions) else np.require(values, requirements="A")
-
-
-def _freeze_worker_imports() -> None:
-    """Spare the garbage collection after every task a walk over all loaded modules.
-
-    That walk takes several times longer than a short pass does.
-    """
-    if not gc.get_freeze_count():
-        gc.freeze()
+def _unpack(*stored: pa.BinaryScalar) -> np.ndarray:
+    is_coded, levels, codes, plain = (
+        np.frombuffer(cell.as_buffer(), kind)
+        for cell, kind in zip(stored, (bool, np.float64, np.uint8, np.float64))
+    )
+    n_rows = (len(codes) + len(plain)) // len(is_coded)
+    decoded = levels.take(codes).reshape(-1, n_rows)
+    if is_coded.all():
+        return decoded
+    tile = np.empty((len(is_coded), n_rows))
+    tile[is_coded], tile[~is_coded] = decoded, plain.reshape(-1, n_rows)
+    return tile
 
 
 def _sum_batch(total: np.ndarray) -> pa.RecordBatch:

@@ -18,6 +18,16 @@ def require_columns(table: DataFrame, columns: Iterable[str]) -> None:
         raise InputError(f"missing columns: {', '.join(missing)}")
 
 
+def with_spelling(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The table with `columns` spelt as given, in whatever case it has them; none may be missing."""
+    present = set(table.columns)
+    wanted = {column.lower(): column for column in columns if column not in present}
+    if wanted:
+        table = table.toDF(*(wanted.get(column.lower(), column) for column in table.columns))
+    require_columns(table, columns)
+    return table
+
+
 def require_numeric(table: DataFrame, columns: Iterable[str]) -> None:
     """Reject a table in which any of `columns` is missing or not a number."""
     columns = list(columns)
@@ -51,10 +61,10 @@ def require_unique_ids(table: DataFrame, id_column: str) -> None:
         raise InputError(f"{id_column} {fault} in {bad['count']} rows")
 
 
-def content_checksum(table: DataFrame, columns: Sequence[str]) -> tuple[int, int | None]:
-    """A row count and a hash that tell whether `columns` changed, whatever the row order."""
+def content_checksum(columns: Sequence[str]) -> str:
+    """SQL for an aggregate that tells whether `columns` changed, whatever the row order."""
     cells = ", ".join(f"{name} IS NULL, {name}" for name in sql.names(columns))
-    return tuple(table.selectExpr("count(*)", f"bit_xor(xxhash64({cells}))").collect()[0])
+    return f"concat_ws(':', count(*), sum(CAST(xxhash64({cells}) AS DECIMAL(28))))"
 
 
 def feature_columns(table: DataFrame, id_column: str, containing: str = "") -> list[str]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hearthmap.errors import InputError, SettingsError
 from hearthmap.functions import sql
 from hearthmap.operators.categories import verbatim_name
-from hearthmap.operators.checks import require_columns, require_numeric
+from hearthmap.operators.checks import require_columns, require_numeric, with_spelling
 from hearthmap.operators.joins import look_up
 from hearthmap.operators.scaling import SCALE_SUFFIX, Range, column_means, value_ranges
 from hearthmap.operators.vocabulary import (
@@ -69,13 +69,23 @@ class FeatureSpec:
         """The columns that features are made from."""
         return list(dict.fromkeys([*self.scale, *self.encode, *self.one_hot]))
 
-    def fit(self, table: DataFrame, max_listed: int = MAX_LISTED_VALUES) -> "FeatureEncoder":
-        """Learn the means, ranges and vocabularies of `table`."""
-        require_columns(table, [self.id_column, *self.fill_mean, *self.attributes])
+    def fit(
+        self,
+        table: DataFrame,
+        max_listed: int = MAX_LISTED_VALUES,
+        means: Mapping[str, float | None] | None = None,
+    ) -> "FeatureEncoder":
+        """Learn the ranges and vocabularies of `table`, and its `means` unless they are known.
+
+        A ranked column with over `max_listed` values keeps them in a table instead of in memory.
+        """
+        table = with_spelling(table, [self.id_column, *self.fill_mean, *self.attributes])
         require_numeric(table, self.scale)
-        means = column_means(table, self.fill_mean)
+        means = column_means(table, self.fill_mean) if means is None else means
         counted = list(dict.fromkeys([*self.encode, *self.one_hot]))
-        vocabularies, dictionary = learn_vocabularies(table, counted, means, max_listed)
+        vocabularies, dictionary = learn_vocabularies(
+            table, counted, means, max_listed, always_listed=self.one_hot
+        )
         return FeatureEncoder(self, means, vocabularies, {}, dictionary)._with_ranges_of(table)
 
 
@@ -116,7 +126,7 @@ class FeatureEncoder:
         an unseen category sets no indicator.
         """
         keep = [self.spec.id_column] if keep is None else keep
-        require_columns(rows, [*keep, *self.spec.attributes])
+        rows = with_spelling(rows, [*keep, *self.spec.attributes])
         values = [
             sql.min_max(self._zero_filled(column), *self.ranges[column + SCALE_SUFFIX])
             for column in self.spec.scale
@@ -250,8 +260,6 @@ class FeatureEncoder:
 
     def _indicators_of(self, column: str) -> list[_Indicator]:
         vocabulary = self.vocabularies[column]
-        if vocabulary.indicators is None:
-            raise InputError(f"{column} has {vocabulary.size} values, too many for a column each")
         indicators = map(_Indicator, count(1), vocabulary.values, vocabulary.indicators)
         return [each for each in indicators if each.value is not None or self.spec.null_indicator]
 

@@ -1,20 +1,24 @@
 """Recorded training runs: train, score and store, or finish what an earlier job left undone."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthmap.centroids import Centroids
 from hearthmap.errors import SettingsError, require_one_of
 from hearthmap.operators.kmeans import KMeans, lloyd
-from hearthmap.operators.passes import Fit, train_together
+from hearthmap.operators.passes import Fit, Step, train_together
 from hearthmap.operators.som import SelfOrganizingMap
 from hearthmap.operators.training import OnStep, Trainer, TrainingSet
 from hearthmap.sources.models import model_batches
 from hearthmap.sources.runs import Run, RunStore, stable_id
 from hearthmap.sources.scratch import stage
+from hearthmap.sources.sinks import GrowingTable
 
 # The keys of a run record's parameters, and the trainer setting that each one stands for.
 _COMMON_PARAMS = {"maxIter": "max_iter", "seed": "seed", "seeding": "seeding"}
@@ -64,17 +68,27 @@ def train_run(
 ) -> Run:
     """Train on every column but the id, and store the history, model, export and record.
 
-    By default the run id follows from the experiment, the parameters and the table's content, so
-    a retry finds its own earlier attempt. A run that is already recorded is returned as stored.
+    Ids must be unique. By default the run id follows from the experiment, the parameters and the
+    table's content, so a retry finds its own earlier attempt: it continues from the stored history,
+    or returns the run as stored if that was finished.
     """
-    started, params = datetime.now(), trainer.params()
     with TrainingSet(table, id_column) as data:
-        experiment_id = store.open_experiment(experiment)
-        run_id = run_id or stable_id(experiment_id, trainer.identity(), data.fingerprint)
-        if recorded := store.load([run_id]):
-            return recorded[run_id]
-        with store.history_log(params["model_name"]) as log:
-            fit = trainer.fit_on(data, on_step=step_logger(log, run_id))
+        data.require_recordable()
+        return record_fit(data, trainer, store, experiment, run_id)
+
+
+def record_fit(
+    data: TrainingSet, trainer: Trainer, store: RunStore, experiment: str, run_id: str | None = None
+) -> Run:
+    """`train_run` on rows that are known to be recordable."""
+    started, params = datetime.now(), trainer.params()
+    experiment_id = store.open_experiment(experiment)
+    run_id = run_id or stable_id(experiment_id, trainer.identity(), data.fingerprint)
+    if recorded := store.load([run_id]):
+        return recorded[run_id]
+    resume = _resume_point(store.histories[params["model_name"]], run_id)
+    with store.history_log(params["model_name"]) as log:
+        fit = trainer.fit_on(data, on_step=step_logger(log, run_id), resume=resume)
     run = ended_with(Run(experiment_id, run_id, params, started=started), fit)
     store.record([run])
     return run
@@ -84,19 +98,44 @@ def train_runs(
     data: TrainingSet, trainers: Sequence[Trainer], store: RunStore, experiment: str
 ) -> list[Run]:
     """Train full-batch models on shared passes and record them together under one parent run."""
+    data.require_recordable()
     experiment_id = store.open_experiment(experiment)
     parent_id = stable_id(experiment_id, [each.identity() for each in trainers], data.fingerprint)
+    store.record_parent(experiment_id, parent_id, {"models": [each.params() for each in trainers]})
     opened = [
         Run(experiment_id, stable_id(parent_id, number), trainer.params(), parent_id)
         for number, trainer in enumerate(trainers)
     ]
     if recorded := store.load([run.run_id for run in opened]):
         return [recorded[run.run_id] for run in opened]
-    runs = list(map(ended_with, opened, data.fit_all(trainers)))
+    with ExitStack() as stack:
+        logs = {name: stack.enter_context(store.history_log(name)) for name in _MODELS}
+        on_steps = [step_logger(logs[run.params["model_name"]], run.run_id) for run in opened]
+        runs = list(map(ended_with, opened, data.fit_all(trainers, on_steps=on_steps)))
     store.record(runs)
     return runs
 
 
+def logged_steps(
+    table: DataFrame,
+    id_column: str,
+    trainer: Trainer,
+    start: Centroids,
+    store: RunStore,
+    run_id: str | None = None,
+) -> list[Step]:
+    """Train from `start` and give every step, which is also appended to the store's history."""
+    steps, run_id = [], run_id or uuid.uuid4().hex
+    with store.history_log(trainer.params()["model_name"]) as log:
+
+        def keep(step: Step) -> None:
+            steps.append(step)
+            log((run_id, step.t, step.centroids))
+
+        trainer.fit(table, id_column, start=start, on_step=keep)
+    return steps
+
+
 def step_logger(log: Callable, run_id: str, first_t: int = 0) -> OnStep:
     """A training callback that gives `log` (run id, t, centroids), counting on from `first_t`."""
     return lambda step: log((run_id, first_t + step.t, step.centroids))
@@ -111,7 +150,7 @@ def ended_with(run: Run, outcome: Fit | Exception) -> Run:
         "seed_ids": list(outcome.seed_ids),
         "members": outcome.sums.members.tolist(),
         "n_rows": outcome.sums.n_rows,
-        "updates": len(outcome.history),
+        "updates": outcome.n_steps,
         "converged": outcome.converged,
     }
     results = {"centroids": outcome.centroids, "score": outcome.sums.score, "details": details}
@@ -168,3 +207,13 @@ def resume_stopped_runs(
             store.record(finished)
         runs += [*recorded.values(), *finished]
     return runs
+
+
+def _resume_point(history: GrowingTable, run_id: str) -> tuple[int, Centroids] | None:
+    """The step before a run's last stored one, so that the last one's convergence test is redone."""
+    if not history.exists():
+        return None
+    steps = complete_steps(history.read().where(F.col("run_id") == run_id))
+    for models in model_batches(steps.where("t = last_t - 1").drop("last_t"), "t"):
+        return models.popitem()
+    return None

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmap.centroids import MAX_WEIGHTS, Centroids
+from hearthmap.budget import BUDGET
+from hearthmap.centroids import Centroids
 from hearthmap.errors import InputError, require_count
 from hearthmap.functions import sql
 from hearthmap.functions.distance import distance_to, match, tiles
@@ -67,7 +68,7 @@ class GroupedKMeans:
         small_rows = flagged.where("_is_large IS NULL").drop("_is_large")
         results = [self._within_tasks(small_rows, len(features), schema)]
 
-        per_pass = max(1, min(_MAX_GROUPS_PER_PASS, MAX_WEIGHTS // (self.k * len(features))))
+        per_pass = max(1, min(_MAX_GROUPS_PER_PASS, BUDGET.weights // (self.k * len(features))))
         names = (row[0] for row in large.toLocalIterator())
         part_schema = f"_part int, _group {types[group]}"
         while wave := list(islice(names, per_pass)):

@@ -17,10 +17,14 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class KMeans(Trainer):
-    """`k` centroids numbered from 1. `max_iter` limits the updates; None means no limit."""
+    """`k` centroids numbered from 1. `max_iter` limits the updates; None means no limit.
+
+    With `count_moves`, each step's sums say how many rows moved in, for twice the matching.
+    """
 
     k: int
     max_iter: int | None = None
+    count_moves: bool = False
 
     def __post_init__(self):
         super().__post_init__()
@@ -32,17 +36,22 @@ class KMeans(Trainer):
     def cluster_ids(self) -> range:
         return range(1, self.k + 1)
 
-    def training(self, start: Centroids, on_step: OnStep | None = None) -> Training:
+    def training(
+        self, start: Centroids, on_step: OnStep | None = None, steps_done: int = 0
+    ) -> Training:
         if len(start) != self.k:
             raise InputError(f"cannot continue {len(start)} centroids with k = {self.k}")
 
         def report(step: Step) -> None:
             sizes = dict(zip(step.centroids.ids.tolist(), step.sums.members.tolist()))
-            _log.info("update %d moved %d rows; sizes %s", step.t, step.sums.moved_in.sum(), sizes)
+            moves = f" moved {step.sums.moved_in.sum()} rows" if self.count_moves else ""
+            _log.info("update %d%s; sizes %s", step.t, moves, sizes)
             if on_step:
                 on_step(step)
 
-        return lloyd(start, self.max_iter, report)
+        return lloyd(
+            start, self.max_iter, report, steps_done=steps_done, count_moves=self.count_moves
+        )
 
     def params(self) -> dict:
         return {
@@ -55,23 +64,33 @@ class KMeans(Trainer):
 
 
 def lloyd(
-    start: Centroids, max_updates: int | None, on_step: OnStep | None = None, part: int = 0
+    start: Centroids,
+    max_updates: int | None,
+    on_step: OnStep | None = None,
+    part: int = 0,
+    steps_done: int = 0,
+    count_moves: bool = False,
 ) -> Training:
-    """Update until no row moves, or `max_updates` times.
+    """Update until no row moves, or until update number `max_updates`.
 
     One pass serves both the convergence test of an update and the means of the next, and no
-    assignment is ever stored: rows are simply matched against the previous centroids as well.
+    assignment is ever stored. Other cluster sizes show that rows moved, and the very same sums that
+    none did. Only in between, or with `count_moves`, are rows matched against the previous
+    centroids as well.
     """
-    centroids, history, converged = start.under("euclidean"), [], False
+    centroids, t, converged = start.under("euclidean"), steps_done, False
     sums = yield Probe(centroids, part=part)
-    while not converged and (max_updates is None or len(history) < max_updates):
-        previous, centroids = centroids, member_means(centroids, sums)
-        sums = yield Probe(centroids, previous, part)
-        converged = not sums.moved_in.any()
-        history.append(Step(len(history) + 1, centroids, sums))
+    while not converged and (max_updates is None or t < max_updates):
+        previous, before, t = centroids, sums, t + 1
+        centroids = member_means(previous, before)
+        sums = yield Probe(centroids, previous if count_moves else None, part)
+        if np.array_equal(sums.members, before.members):
+            if not (count_moves or np.array_equal(sums.feature_sums, before.feature_sums)):
+                sums = yield Probe(centroids, previous, part)
+            converged = not sums.moved_in.any()
         if on_step:
-            on_step(history[-1])
-    return Fit(centroids, sums, history, converged)
+            on_step(Step(t, centroids, sums))
+    return Fit(centroids, sums, t, converged)
 
 
 def member_means(centroids: Centroids, sums: ClusterSums) -> Centroids:

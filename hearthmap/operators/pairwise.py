@@ -1,37 +1,51 @@
 """The classic all-pairs silhouette, estimated without forming all pairs.
 
-A row's mean distance to a cluster is estimated from a fixed number of that cluster's members, its
-landmarks. The row's mean *squared* distance to the whole cluster is known exactly from the
-cluster's mean and variance, and regressing distance on squared distance over the landmarks
-removes most of the sampling error (a control variate). A cluster with no more members than
-landmarks is measured exactly.
+Every row is scored. Its mean distance to a cluster is a weighted sum over some of that cluster's
+members, the landmarks. A member can change that distance by no more than its own distance from the
+cluster's mean, so its chance of being a landmark grows with that distance: rare, far members are
+taken for certain. The weights are then calibrated to totals that are known exactly (Deville and
+Särndal, 1992). Random halves of the landmarks measure the error, and more are drawn until it is
+small enough. A cluster of at most half as many members as landmarks is measured exactly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.centroids import MAX_WEIGHTS, Centroids
-from hearthmap.errors import SettingsError
+from hearthmap.budget import BUDGET
+from hearthmap.centroids import Centroids
+from hearthmap.errors import SettingsError, require_count
 from hearthmap.functions import sql
-from hearthmap.functions.distance import match, tiles
-from hearthmap.operators.assignment import assign
-from hearthmap.operators.sampling import sample_size, uniform_share
-from hearthmap.operators.totals import measure_once
-from hearthmap.sources.scratch import spread
+from hearthmap.functions.distance import distance_to, match, tiles
+from hearthmap.operators.sampling import uniform_share
+from hearthmap.operators.totals import measure_once, sum_over_tiles
+from hearthmap.sources.tables import local_table
 
-_SUM_COLUMNS = ["cluster_id", "members", "n", "total"]
+_HALF_SAMPLES = 16
+_STANDARD_ERRORS = 4
+_CALIBRATED_DIRECTIONS = 8
 
 
-class _Cluster(NamedTuple):
-    size: int
-    mean: np.ndarray
-    variance: float
-    landmarks: np.ndarray
+class _Landmarks(NamedTuple):
+    """Members less their cluster's mean, and a row of weights for all and for each random half."""
+
+    offsets: np.ndarray
+    weights: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Clusters:
+    """The centroids that have members: their sizes, means and mean distances from those means."""
+
+    model: Centroids
+    sizes: np.ndarray
+    means: np.ndarray
+    radii: np.ndarray
 
 
 def pairwise_silhouette(
@@ -39,87 +53,126 @@ def pairwise_silhouette(
     model: Centroids,
     id_column: str,
     landmarks: int = 256,
-    tolerance: float = 0.01,
+    tolerance: float = 0.02,
     seed: int = 0,
 ) -> DataFrame:
     """`cluster_id`, exact `members` and their estimated mean `silhouette`, by Euclidean distance.
 
-    Sizes and moments come from all rows. Every member is scored, except in a cluster so large
-    that a uniform sample of it gives the mean within `tolerance`.
+    It starts with about `landmarks` per cluster, and quadruples them until four standard errors of
+    every estimate are within `tolerance`. It fails if they outgrow the model budget first.
     """
-    if landmarks * model.weights.size > MAX_WEIGHTS:
-        raise SettingsError(f"{landmarks} landmarks per cluster are too many for this model")
-    model = model.under("euclidean")
+    require_count("landmarks", landmarks, 1)
+    sums = measure_once(rows, model.under("euclidean"))
+    used = sums.members > 0
+    sizes, values = sums.members[used], np.zeros(used.sum())
+    if len(sizes) > 1:
+        occupied = Centroids(model.ids[used], model.weights[used], model.features)
+        clusters = _described(rows, occupied, sizes, sums.feature_sums[used] / sizes[:, None])
+        values = _estimate(rows, clusters, id_column, landmarks, tolerance, seed)
+    table = zip(model.ids[used], sizes, values)
+    return local_table(rows.sparkSession, table, "cluster_id int, members long, silhouette double")
+
+
+def _described(rows: DataFrame, model: Centroids, sizes: np.ndarray, means: np.ndarray) -> _Clusters:
+    def summarize(tile: np.ndarray) -> np.ndarray:
+        own = match(tile, model.weights, "euclidean")[0]
+        return np.bincount(own, distance_to(tile, means, own, "euclidean"), len(sizes))
+
+    distance_sums = sum_over_tiles(rows, model.features, summarize, sizes.shape)
+    return _Clusters(model, sizes, means, np.maximum(distance_sums / sizes, np.finfo(float).tiny))
+
+
+def _estimate(
+    rows: DataFrame, clusters: _Clusters, id_column: str, count: int, tolerance: float, seed: int
+) -> np.ndarray:
+    features = clusters.model.features
     drawn = rows.withColumn("_share", F.expr(uniform_share(id_column, seed)))
-    by_id = _describe_clusters(drawn, model, landmarks)
-    clusters, ids = list(by_id.values()), np.array(list(by_id), np.int32)
-    sizes = np.array([cluster.size for cluster in clusters], np.int64)
-    weights = model.weights[np.isin(model.ids, ids)]
-    scored_shares = sample_size(tolerance, value_range=2) / sizes
-
-    def sum_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while True:
+        if np.minimum(clusters.sizes, count).sum() * len(features) > BUDGET.weights:
+            raise SettingsError(f"{count} landmarks per cluster need a larger model budget")
+        landmarks = _draw_landmarks(drawn, clusters, count, np.random.default_rng(seed))
+        if all(len(own.offsets) for own in landmarks):
+            estimate, *halves = _mean_silhouettes(rows, clusters, landmarks)
+            error = np.sqrt(np.square(np.subtract(halves, estimate)).mean(axis=0)).max()
+            if _STANDARD_ERRORS * error <= tolerance:
+                return estimate
+        count *= 4
+
+
+def _draw_landmarks(
+    drawn: DataFrame, clusters: _Clusters, count: int, rng: np.random.Generator
+) -> list[_Landmarks]:
+    """Fetch each row with its own chance; the chances of a cluster add up to `count` at most."""
+    model, width = clusters.model, len(clusters.model.features)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for with_share in tiles(batch.column(0), 1 + weights.shape[1]):
+            for with_share in tiles(batch.column(0), 1 + width):
                 share, tile = with_share[0], with_share[1:]
-                own = match(tile, weights, "euclidean")[0]
-                scored = share < scored_shares[own]
-                values = _silhouettes(tile[:, scored], own[scored], clusters)
-                n, total = (np.bincount(own[scored], each, len(ids)) for each in (None, values))
-                yield pa.record_batch([ids, sizes, n, total.astype(float)], _SUM_COLUMNS)
-
-    candidates = spread(drawn, id_column).where(F.col("_share") < scored_shares.max(initial=0))
-    vectors = candidates.selectExpr(sql.vector(["_share", *model.features]))
-    sums = vectors.mapInArrow(sum_tiles, "cluster_id int, members long, n long, total double")
-    return sums.groupBy("cluster_id", "members").agg(F.expr("sum(total) / sum(n) AS silhouette"))
-
-
-def _describe_clusters(drawn: DataFrame, model: Centroids, landmarks: int) -> dict[int, _Cluster]:
-    """Exact moments and a uniform sample of members for every cluster that has any."""
-    sums = measure_once(drawn, model)
-    used = np.flatnonzero(sums.members)
-    smallest = min(sums.members[used], default=1)
-    likely = drawn.where(F.col("_share") <= (2 * landmarks + 64) / smallest)
-    vectors = likely.withColumn("_vector", F.expr(sql.vector(model.features)))
-    place = F.row_number().over(Window.partitionBy("cluster_id").orderBy("_share"))
-    placed = assign(vectors, model, ["_share", "_vector"]).withColumn("_place", place)
-    sample = placed.where(F.col("_place") <= landmarks).collect()
-
-    clusters = {}
-    for index in used:
-        cluster_id, size = int(model.ids[index]), int(sums.members[index])
-        mean = sums.feature_sums[index] / size
-        offset = mean - model.weights[index]
-        variance = max(0.0, sums.inertia[index] / size - offset @ offset)
-        own = np.array([row["_vector"] for row in sample if row.cluster_id == cluster_id])
-        clusters[cluster_id] = _Cluster(size, mean, variance, own)
-    return clusters
-
-
-def _silhouettes(tile: np.ndarray, own: np.ndarray, clusters: list[_Cluster]) -> np.ndarray:
-    if len(clusters) < 2:
-        return np.zeros(len(own))
-    means = np.stack([_mean_distance(tile, cluster) for cluster in clusters])
-    size, columns = np.array([cluster.size for cluster in clusters])[own], np.arange(len(own))
-    a = means[own, columns] * size / np.maximum(size - 1, 1)
-    means[own, columns] = np.inf
-    b = means.min(axis=0)
-    larger = np.maximum(a, b)
-    return np.divide(b - a, larger, out=np.zeros_like(a), where=(size > 1) & (larger > 0))
-
-
-def _mean_distance(tile: np.ndarray, cluster: _Cluster) -> np.ndarray:
-    """Each row's mean Euclidean distance to all members of `cluster`."""
-    points, landmarks = tile - cluster.mean[:, None], cluster.landmarks - cluster.mean
+                own = match(tile, model.weights, "euclidean")[0]
+                remoteness = distance_to(tile, clusters.means, own, "euclidean") / clusters.radii[own]
+                chance = np.minimum(1, count * (1 + remoteness) / (2 * clusters.sizes[own]))
+                chosen = np.vstack([share, own, chance, tile])[:, share < chance]
+                if chosen.size:
+                    yield pa.record_batch({"chosen": [chosen.T.tobytes()]})
+
+    vectors = drawn.selectExpr(sql.vector(["_share", *model.features]))
+    parts = vectors.mapInArrow(choose, "chosen binary").collect()
+    chosen = np.frombuffer(b"".join(part.chosen for part in parts)).reshape(-1, 3 + width)
+    chosen = chosen[np.argsort(chosen[:, 0])]
+    by_cluster = (chosen[chosen[:, 1] == index] for index in range(len(model)))
+    return [
+        _calibrated(own[:, 3:], own[:, 2], clusters, index, rng)
+        for index, own in enumerate(by_cluster)
+    ]
+
+
+def _calibrated(
+    members: np.ndarray, chances: np.ndarray, clusters: _Clusters, index: int, rng: np.random.Generator
+) -> _Landmarks:
+    """Weights that reproduce the cluster's size, its radius, and its mean towards its neighbours."""
+    offsets, directions = members - clusters.means[index], clusters.means - clusters.means[index]
+    gaps = np.linalg.norm(directions, axis=1)
+    nearest = np.argsort(gaps)[1 : 1 + _CALIBRATED_DIRECTIONS]
+    scaled = offsets / clusters.radii[index]
+    along = scaled @ directions[nearest].T / gaps[nearest]
+    controls = np.column_stack([np.ones(len(scaled)), np.linalg.norm(scaled, axis=1), along])
+    known_means = np.append([1, 1], np.zeros(len(nearest)))
+
+    signs = np.vstack([np.zeros(len(chances)), rng.choice([-1, 1], (_HALF_SAMPLES, len(chances)))])
+    weights = (1 + signs * np.sqrt(1 - chances)) / (chances * clusters.sizes[index])
+    for own in weights:
+        leeway = controls * (own * (1 - chances))[:, None]
+        own += leeway @ np.linalg.lstsq(controls.T @ leeway, known_means - own @ controls, 1e-9)[0]
+    return _Landmarks(offsets, weights)
+
+
+def _mean_silhouettes(
+    rows: DataFrame, clusters: _Clusters, landmarks: Sequence[_Landmarks]
+) -> np.ndarray:
+    """A column per cluster, and a row for all landmarks followed by one for each random half."""
+    model, sizes = clusters.model, clusters.sizes
+
+    def summarize(tile: np.ndarray) -> np.ndarray:
+        own = match(tile, model.weights, "euclidean")[0]
+        a, b = 0.0, np.inf
+        for index, mean in enumerate(clusters.means):
+            distances = _mean_distances(tile - mean[:, None], landmarks[index])
+            a = np.where(own == index, distances, a)
+            b = np.where(own == index, b, np.minimum(b, distances))
+        a *= sizes[own] / np.maximum(sizes[own] - 1, 1)
+        larger = np.maximum(a, b)
+        values = np.divide(b - a, larger, out=np.zeros_like(a), where=(sizes[own] > 1) & (larger > 0))
+        return values @ (own[:, None] == np.arange(len(sizes)))
+
+    return sum_over_tiles(rows, model.features, summarize, (1 + _HALF_SAMPLES, len(sizes))) / sizes
+
+
+def _mean_distances(points: np.ndarray, landmarks: _Landmarks) -> np.ndarray:
+    """Each point's mean distance to a cluster, which is at least its distance to the mean."""
     to_mean = np.einsum("fr,fr->r", points, points)
-    squares = (-2 * landmarks) @ points
-    squares += np.einsum("lf,lf->l", landmarks, landmarks)[:, None]
+    squares = (-2 * landmarks.offsets) @ points
+    squares += np.einsum("lf,lf->l", landmarks.offsets, landmarks.offsets)[:, None]
     squares += to_mean
-    distances = np.sqrt(np.maximum(squares, 0, out=squares))
-
-    sampled_square, true_square = squares.mean(axis=0), to_mean + cluster.variance
-    squares -= sampled_square
-    spread, together = (np.einsum("lr,lr->r", squares, other) for other in (squares, distances))
-    varies = spread > np.finfo(float).eps * len(landmarks) * sampled_square**2
-    slope = np.divide(together, spread, out=np.zeros_like(spread), where=varies)
-    estimate = distances.mean(axis=0) + slope * (true_square - sampled_square)
-    return np.clip(estimate, np.sqrt(to_mean), np.sqrt(true_square))
+    distances = np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
+    return np.maximum(landmarks.weights @ distances, np.sqrt(to_mean))

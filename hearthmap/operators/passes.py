@@ -10,8 +10,10 @@ from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
 import numpy as np
+from pyspark.errors import PythonException
 
-from hearthmap.centroids import MAX_WEIGHTS, Centroids
+from hearthmap.budget import BUDGET
+from hearthmap.centroids import Centroids
 from hearthmap.functions.distance import match, silhouette
 from hearthmap.operators.blocks import FeatureBlocks
 
@@ -39,7 +41,7 @@ class ClusterSums:
 
     @property
     def moved_in(self) -> np.ndarray:
-        """Members that were nearest to another of the previous centroids."""
+        """Members that were nearest to another of the previous centroids, if the probe had any."""
         return self.matrix[:, _MOVED_IN].astype(np.int64)
 
     @property
@@ -81,11 +83,14 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """A finished training; `sums` describes the final centroids on all training rows."""
+    """A finished training; `sums` describes the final centroids on all training rows.
+
+    The steps on the way are not kept: they go to the `on_step` function of whoever wants them.
+    """
 
     centroids: Centroids
     sums: ClusterSums
-    history: Sequence[Step]
+    n_steps: int
     converged: bool = False
     seed_ids: tuple = ()
 
@@ -109,7 +114,7 @@ def tile_sums(
 
 def measure(blocks: FeatureBlocks, probes: Sequence[Probe]) -> list[ClusterSums]:
     """Answer all probes in one pass, or in several if their weights are too many to ship."""
-    if len(probes) > 1 and sum(probe.centroids.weights.size for probe in probes) > MAX_WEIGHTS:
+    if len(probes) > 1 and sum(probe.centroids.weights.size for probe in probes) > BUDGET.weights:
         half = len(probes) // 2
         return measure(blocks, probes[:half]) + measure(blocks, probes[half:])
 
@@ -143,15 +148,32 @@ class SharedPasses:
         self._resume(key, training, None)
 
     def advance(self) -> dict[Hashable, Fit | Exception]:
-        """Make one pass and hand over the trainings that have ended, with their fit or error."""
+        """Make one pass and hand over the trainings that have ended, with their fit or error.
+
+        A training whose probe fails in a task ends with that error. If all of several fail, the
+        fault is not theirs and is raised.
+        """
         if self._waiting:
-            answers = measure(self._blocks, [probe for _, probe in self._waiting.values()])
+            answers = self._answers([probe for _, probe in self._waiting.values()])
+            if len(answers) > 1 and all(isinstance(answer, Exception) for answer in answers):
+                raise answers[0]
             waiting, self._waiting = self._waiting, {}
-            for (key, (training, _)), sums in zip(waiting.items(), answers):
-                self._resume(key, training, sums)
+            for (key, (training, _)), answer in zip(waiting.items(), answers):
+                if isinstance(answer, Exception):
+                    self._ended[key] = answer
+                else:
+                    self._resume(key, training, answer)
         ended, self._ended = self._ended, {}
         return ended
 
+    def _answers(self, probes: Sequence[Probe]) -> list[ClusterSums | Exception]:
+        """Measure the probes together, and after a failure in halves, to find those at fault."""
+        try:
+            return measure(self._blocks, probes)
+        except PythonException as error:
+            half = len(probes) // 2
+            return self._answers(probes[:half]) + self._answers(probes[half:]) if half else [error]
+
     def _resume(self, key: Hashable, training: Training, sums: ClusterSums | None) -> None:
         try:
             self._waiting[key] = training, training.send(sums)

@@ -11,7 +11,8 @@ from hearthmap.functions import sql
 from hearthmap.functions.distance import tiles
 from hearthmap.operators.categories import value_counts
 from hearthmap.operators.checks import require_numeric
-from hearthmap.operators.joins import join_null_safe
+from hearthmap.operators.joins import join_null_safe, look_up
+from hearthmap.sources.scratch import stage
 
 # 2^14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -76,11 +77,11 @@ def category_drift(
     """
     known = value_counts(baseline, columns).withColumnRenamed("n_rows", "baseline_rows")
     counts = value_counts(arrivals, columns, [period])
-    totals = arrivals.groupBy(period).agg(F.count("*").alias("n_updates"))
+    totals = stage(arrivals.groupBy(period).agg(F.count("*").alias("n_rows")))
     compared = join_null_safe(counts, known, ["attribute_name", "raw_value"], "left")
     excess = f"n_rows / n_updates - coalesce(baseline_rows, 0) / {max(1, baseline.count())}"
     return (
-        compared.join(totals, period)
+        look_up(compared, totals.withColumn("n_updates", F.col("n_rows")), period)
         .groupBy(period, "attribute_name", "n_updates")
         .agg(
             F.expr(f"least(sum(greatest({excess}, 0)), 1) AS drift"),

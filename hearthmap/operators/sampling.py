@@ -116,9 +116,9 @@ class Draws:
         return max(_LOWEST_KEY, min(_HIGHEST_KEY, _LOWEST_KEY + int(share * (1 << 64))))
 
 
-def sample_size(tolerance: float, value_range: float = 1.0) -> int:
-    """Rows that put a mean within `tolerance` on any data, by Hoeffding's inequality."""
-    return math.ceil(math.log(2 / _FAILURE_CHANCE) * value_range**2 / (2 * tolerance**2))
+def sample_size(tolerance: float) -> int:
+    """Rows that put a mean of values in [0, 1] within `tolerance`, by Hoeffding's inequality."""
+    return math.ceil(math.log(2 / _FAILURE_CHANCE) / (2 * tolerance**2))
 
 
 def uniform_share(id_column: str, seed: int) -> str:

@@ -30,8 +30,12 @@ def column_means(table: DataFrame, columns: Sequence[str]) -> dict[str, float |
     require_numeric(table, columns)
     if not columns:
         return {}
-    means = [f"avg({_value(column)})" for column in columns]
-    return dict(zip(columns, table.selectExpr(*means).collect()[0]))
+    return dict(zip(columns, table.selectExpr(*map(mean_of, columns)).collect()[0]))
+
+
+def mean_of(column: str) -> str:
+    """SQL for the mean of a column's values."""
+    return f"avg({_value(column)})"
 
 
 def value_ranges(table: DataFrame, values: Mapping[str, str]) -> dict[str, Range]:

@@ -13,10 +13,10 @@ from hearthmap.functions.distance import MAP_METRICS
 from hearthmap.functions.lattice import TOPOLOGIES
 from hearthmap.functions.schedules import SCHEDULES
 from hearthmap.operators.experiments import ended_with, trainer_for
-from hearthmap.operators.passes import SharedPasses, Training
-from hearthmap.operators.seeding import Seeds, seeds_from_rows
+from hearthmap.operators.passes import SharedPasses, Step, Training
+from hearthmap.operators.seeding import Seeds
 from hearthmap.operators.training import TrainingSet
-from hearthmap.sources.runs import FLUSH_SECONDS, Run, RunStore, buffered, stable_id
+from hearthmap.sources.runs import FLUSH_SECONDS, Progress, Run, RunStore, buffered, stable_id
 
 _log = logging.getLogger(__name__)
 
@@ -96,38 +96,53 @@ class MapSearch:
         require_count("concurrency", self.concurrency, 1)
 
     def run(self, data: TrainingSet, store: RunStore, experiment: str) -> list[Run]:
-        """All trials in order, under one parent run. Trials recorded earlier are not repeated.
+        """All trials in order, under one parent run.
 
-        A trial that fails is recorded with its error and the search goes on.
+        A trial that fails is recorded with its error and the search goes on. The running trials'
+        weights are saved every `flush_seconds` and on an error, so a search that is started again
+        repeats neither finished trials nor saved steps.
         """
+        data.require_recordable()
         experiment_id = store.open_experiment(experiment)
-        identity = (asdict(self.space), self.guided, self.seed, data.fingerprint)
-        parent_id = stable_id(experiment_id, *identity)
+        settings = {"space": asdict(self.space), "guided": self.guided, "seed": self.seed}
+        parent_id = stable_id(experiment_id, settings, data.fingerprint)
+        store.record_parent(experiment_id, parent_id, settings)
         run_ids = [stable_id(parent_id, trial) for trial in range(self.n_trials)]
         runs = {run.details["trial"]: run for run in store.load(run_ids).values()}
         waiting = [trial for trial in range(self.n_trials) if trial not in runs]
+        progress = store.load_progress([run_ids[trial] for trial in waiting])
         passes, running, seeds = SharedPasses(data.blocks), {}, {}
 
-        with buffered(store.record, self.flush_seconds) as record:
+        def start(n: int, own_seeds: Seeds) -> None:
+            saved = progress.get(run_ids[n])
+            others = [*runs.values(), *running.values()]
+            params = saved.params if saved else self._new_params(n, others)
+            running[n] = Run(experiment_id, run_ids[n], params, parent_id, {"trial": n})
+            passes.add(n, _trial(running[n], own_seeds, progress))
+
+        def save(ended_by_pass: Sequence[Sequence[Run]]) -> None:
+            if ended := [run for own in ended_by_pass for run in own]:
+                store.record(ended)
+            store.save_progress(progress)
+
+        with buffered(save, self.flush_seconds) as after_pass:
             while waiting or running:
                 while waiting and len(running) < self.concurrency:
                     seeds = seeds or self._seed_rows(data, waiting[:_DRAWS_PER_SCAN])
                     n = waiting.pop(0)
-                    params = self._new_params(n, [*runs.values(), *running.values()])
-                    running[n] = Run(experiment_id, run_ids[n], params, parent_id, {"trial": n})
-                    passes.add(n, _trial(params, seeds.pop(n)))
+                    start(n, seeds.pop(n))
                 outcomes = passes.advance()
                 for n, outcome in outcomes.items():
                     runs[n] = ended_with(running.pop(n), outcome)
+                    progress.pop(run_ids[n], None)
                     _log.info("trial %d %s: %s", n, runs[n].params, runs[n].error or runs[n].score)
-                record(*(runs[n] for n in outcomes))
+                after_pass([runs[n] for n in outcomes])
         return [runs[trial] for trial in range(self.n_trials)]
 
     def _seed_rows(self, data: TrainingSet, trials: Sequence[int]) -> dict[int, Seeds]:
         """Enough rows for the largest map, for each of `trials`, from one scan."""
         most = max(1, min(self.space.w[1] * self.space.h[1], data.n_rows))
-        wanted = dict.fromkeys(trials, range(most))
-        return seeds_from_rows(data.draws(self.seed), data.features, wanted)
+        return data.seed_rows(self.seed, dict.fromkeys(trials, range(most)))
 
     def _new_params(self, trial: int, others: Sequence[Run]) -> dict:
         """Parameters that no other trial has, unless the space has run out of them."""
@@ -145,13 +160,19 @@ def by_score(runs: Sequence[Run]) -> list[Run]:
     return sorted(runs, key=lambda run: math.inf if run.score is None else -run.score)
 
 
-def _trial(params: dict, seeds: Seeds) -> Training:
-    trainer = trainer_for("som", params)
+def _trial(run: Run, seeds: Seeds, progress: dict[str, Progress]) -> Training:
+    """Train from the run's entry in `progress`, or else from its seeds, and keep that entry new."""
+
+    def note(step: Step) -> None:
+        progress[run.run_id] = Progress(run.params, step.t, step.centroids.weights)
+
+    trainer = trainer_for("som", run.params)
     size, drawn = trainer.lattice.size, seeds.centroids
     if size > len(drawn):
         raise InputError(f"cannot seed {size} nodes from a table with {len(drawn)} rows")
     start = Centroids(trainer.cluster_ids, drawn.weights[:size], drawn.features)
-    fit = yield from trainer.training(start)
+    saved = progress.get(run.run_id, Progress(run.params, 0, start.weights))
+    fit = yield from trainer.training(start.moved_to(saved.weights), note, saved.t)
     return replace(fit, seed_ids=seeds.row_ids[:size])
 
 

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmap.centroids import MAX_WEIGHTS, Centroids
+from hearthmap.budget import BUDGET
+from hearthmap.centroids import Centroids
 from hearthmap.errors import require_count
 from hearthmap.functions import sql
 from hearthmap.operators import ordering
 from hearthmap.operators.categories import value_counts
+from hearthmap.operators.joins import look_up
 from hearthmap.operators.totals import feature_totals
 from hearthmap.sources.scratch import stage
 
@@ -43,7 +45,7 @@ def label_centroids(
     """The mean vector of each `cluster_id`, and the sizes in id order; None without rows."""
     means = ", ".join(f"sum(double({name})) / count(*)" for name in sql.names(features))
     summary = labelled.groupBy("cluster_id").agg(F.count("*"), F.expr(f"array({means})"))
-    rows = summary.orderBy("cluster_id").limit(MAX_WEIGHTS // len(features) + 1).collect()
+    rows = summary.orderBy("cluster_id").limit(BUDGET.weights // len(features) + 1).collect()
     if not rows:
         return None
     ids, sizes, weights = zip(*rows)
@@ -53,11 +55,11 @@ def label_centroids(
 def category_lift(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each category's share of a segment, and that share over its share of all rows."""
     counts = stage(value_counts(labelled, columns, ["cluster_id"]))
-    sizes = counts.groupBy("cluster_id", "attribute_name").agg(F.sum("n_rows").alias("members"))
-    everyone = F.sum("members").over(Window.partitionBy("attribute_name"))
-    sizes = sizes.withColumn("everyone", everyone)
-    overall_share = "sum(n_rows) OVER (PARTITION BY attribute_name, raw_value) / everyone"
-    return counts.join(sizes, ["cluster_id", "attribute_name"]).selectExpr(
+    any_attribute = counts.where(F.col("attribute_name") == columns[0])
+    sizes = any_attribute.groupBy("cluster_id").agg(F.sum("n_rows").alias("n_rows"))
+    ((everyone,),) = any_attribute.selectExpr("coalesce(sum(n_rows), 1)").collect()
+    overall_share = f"sum(n_rows) OVER (PARTITION BY attribute_name, raw_value) / {everyone}"
+    return look_up(counts, sizes.withColumn("members", F.col("n_rows")), "cluster_id").selectExpr(
         *counts.columns,
         "n_rows / members AS segment_share",
         f"n_rows / members / ({overall_share}) AS lift",

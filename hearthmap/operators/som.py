@@ -2,8 +2,9 @@
 
 import logging
 import math
-from collections.abc import Generator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,17 @@ from hearthmap.functions.distance import MAP_METRICS
 from hearthmap.functions.lattice import Lattice
 from hearthmap.functions.schedules import Schedule
 from hearthmap.operators.blocks import FeatureBlocks
-from hearthmap.operators.passes import ClusterSums, Fit, Probe, Step, Training, measure, train_alone
+from hearthmap.operators.minibatches import STEP, draw_batches
+from hearthmap.operators.passes import ClusterSums, Fit, Probe, Step, Training, train_alone
 from hearthmap.operators.sampling import Draws
+from hearthmap.operators.totals import measure_once
 from hearthmap.operators.training import OnStep, Trainer, TrainingSet
+from hearthmap.sources.scratch import Workspace
 
 _log = logging.getLogger(__name__)
 
-# Mini-batches are drawn this many at a time, so the table is not scanned once per step.
-_BATCHES_PER_SCAN = 32
+# The mini-batches of this many steps are cached together.
+_STEPS_PER_LOAD = 32
 
 
 @dataclass(frozen=True)
@@ -72,13 +76,14 @@ class SelfOrganizingMap(Trainer):
     def cluster_ids(self) -> range:
         return range(self.lattice.size)
 
-    def training(self, start: Centroids, on_step: OnStep | None = None) -> Training:
+    def training(
+        self, start: Centroids, on_step: OnStep | None = None, steps_done: int = 0
+    ) -> Training:
         if self.batch_size is not None:
             raise SettingsError("a mini-batch map cannot share passes; fit it on its own")
-        nodes = self._nodes(start)
-        history = yield from self._steps(nodes, range(self.max_iter), self.max_iter, on_step)
-        nodes = history[-1].centroids if history else nodes
-        return Fit(nodes, (yield Probe(nodes)), history)
+        steps = range(steps_done, self.max_iter)
+        nodes = yield from self._steps(self._nodes(start), steps, self.max_iter, on_step)
+        return Fit(nodes, (yield Probe(nodes)), self.max_iter)
 
     def params(self) -> dict:
         return {
@@ -103,46 +108,49 @@ class SelfOrganizingMap(Trainer):
         factors = [[schedules.factor(each, t, self.max_iter) for t in steps] for each in both]
         return self.params() | {"factors": factors}
 
-    def _train(self, data: TrainingSet, start: Centroids, on_step: OnStep | None) -> Fit:
+    def _train(
+        self, data: TrainingSet, start: Centroids, on_step: OnStep | None, steps_done: int
+    ) -> Fit:
         if self.batch_size is None:
-            return super()._train(data, start, on_step)
-        nodes, history = self._nodes(start), []
+            return super()._train(data, start, on_step, steps_done)
+        nodes = self._nodes(start)
         draws = Draws(data.table, data.id_column, data.table.count(), self.seed)
         budget = self.max_iter * draws.n_rows / self.batch_size
-        all_steps = range(math.ceil(budget))
-        while True:
-            steps = all_steps[len(history) : len(history) + _BATCHES_PER_SCAN]
-            with self._batches(draws, data.features, steps) as blocks:
-                history += train_alone(blocks, self._steps(nodes, steps, budget, on_step))
-                nodes = history[-1].centroids if history else nodes
-                if len(history) == len(all_steps):
-                    return Fit(nodes, measure(blocks, [Probe(nodes)])[0], history)
+        steps = range(steps_done, math.ceil(budget))
+        with Workspace(data.table.sparkSession) as work:
+            for own_steps, rows in self._batches(draws, steps, work):
+                with FeatureBlocks(rows, data.features, [STEP]) as blocks:
+                    nodes = train_alone(blocks, self._steps(nodes, own_steps, budget, on_step))
+        return Fit(nodes, measure_once(data.table, nodes), steps.stop)
 
     def _nodes(self, start: Centroids) -> Centroids:
         self.lattice.require_nodes(start)
         return start.under(self.metric)
 
     def _steps(
-        self, nodes: Centroids, steps: range, budget: float, on_step: OnStep | None
-    ) -> Generator[Probe, ClusterSums, list[Step]]:
-        history = []
+        self, nodes: Centroids, steps: Sequence[int], budget: float, on_step: OnStep | None
+    ) -> Generator[Probe, ClusterSums, Centroids]:
         for t in steps:
-            sums = yield Probe(nodes, part=0 if self.batch_size is None else t + 1)
+            sums = yield Probe(nodes, part=0 if self.batch_size is None else t)
             rate = self.lr * schedules.factor(self.lr_func, t, budget)
             sigma = self.sigma * schedules.factor(self.sigma_func, t, budget)
             nodes = pulled(nodes, sums, self.lattice.influence(sigma), rate)
             _log.info("step %d on %d rows: rate %.4f, sigma %.4f", t + 1, sums.n_rows, rate, sigma)
-            history.append(Step(t + 1, nodes, sums))
             if on_step:
-                on_step(history[-1])
-        return history
-
-    def _batches(self, draws: Draws, features: Sequence[str], steps: range) -> FeatureBlocks:
-        """All rows as part 0, and the batch of step t as part t + 1; draw 0 is the seeds'."""
-        size = min(self.batch_size, draws.n_rows)
-        conditions = draws.membership(size, [t + 1 for t in steps])
-        parts = [f"IF({is_drawn}, {part}, NULL)" for part, is_drawn in conditions.items()]
-        return FeatureBlocks(draws.table, features, ["0", *parts])
+                on_step(Step(t + 1, nodes, sums))
+        return nodes
+
+    def _batches(
+        self, draws: Draws, steps: range, work: Workspace
+    ) -> Iterator[tuple[list[int], DataFrame]]:
+        """Draw and store all batches at once, and hand out the rows of a few steps at a time."""
+        if not steps:
+            return
+        drawn = draw_batches(draws, min(self.batch_size, draws.n_rows), steps.stop, work)
+        dealt = drawn.withColumn("_load", F.expr(f"{STEP} DIV {_STEPS_PER_LOAD}"))
+        stored = work.stage(dealt.hint("rebalance", "_load"), partition_by=["_load"])
+        for load, own_steps in groupby(steps, lambda t: t // _STEPS_PER_LOAD):
+            yield list(own_steps), stored.where(F.col("_load") == load)
 
 
 def pulled(nodes: Centroids, sums: ClusterSums, influence: np.ndarray, rate: float) -> Centroids:

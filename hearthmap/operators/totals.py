@@ -88,13 +88,21 @@ def measure_once(rows: DataFrame, model: Centroids) -> ClusterSums:
     weights, metric = model.weights, model.metric
 
     def summarize(tile: np.ndarray) -> np.ndarray:
-        return tile_sums(tile, weights, metric).reshape(1, -1)
+        return tile_sums(tile, weights, metric)
 
-    matrix = tile_sums(np.empty((len(model.features), 0)), weights, metric)
-    task_sums = _task_sums(rows, model.features, summarize, ["total"])
+    shape = summarize(np.empty((len(model.features), 0))).shape
+    return ClusterSums(sum_over_tiles(rows, model.features, summarize, shape))
+
+
+def sum_over_tiles(
+    rows: DataFrame, features: Sequence[str], summarize: Summarize, shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum over all tiles of `summarize(tile)`, a model-sized array of the given shape."""
+    task_sums = _task_sums(rows, features, lambda tile: summarize(tile).reshape(1, -1), ["total"])
+    totals = np.zeros(shape)
     for slot, total in task_sums.groupBy("_slot").sum("total").collect():
-        matrix.flat[slot] = total
-    return ClusterSums(matrix)
+        totals.flat[slot] = total
+    return totals
 
 
 def _task_sums(

@@ -12,10 +12,11 @@ from hearthmap.centroids import Centroids
 from hearthmap.errors import require_count, require_one_of
 from hearthmap.functions import sql
 from hearthmap.operators.blocks import FeatureBlocks
-from hearthmap.operators.checks import feature_columns, require_columns
+from hearthmap.operators.checks import feature_columns, require_unique_ids, with_spelling
 from hearthmap.operators.passes import Fit, Step, Training, train_alone, train_together
 from hearthmap.operators.sampling import Draws
-from hearthmap.operators.seeding import Seeds, feature_box, seeds_from_rows, seeds_in_box
+from hearthmap.operators.seeding import Seeds, feature_box, seeds_in_box
+from hearthmap.sources.models import require_storable
 
 SEEDINGS = ("rows", "box")
 
@@ -39,8 +40,10 @@ class Trainer(ABC):
         """The ids of a freshly seeded model."""
 
     @abstractmethod
-    def training(self, start: Centroids, on_step: OnStep | None = None) -> Training:
-        """The passes that lead from `start` to a fit."""
+    def training(
+        self, start: Centroids, on_step: OnStep | None = None, steps_done: int = 0
+    ) -> Training:
+        """The passes that lead to a fit from `start`, the centroids after `steps_done` steps."""
 
     @abstractmethod
     def params(self) -> dict:
@@ -68,24 +71,33 @@ class Trainer(ABC):
             return self.fit_on(data, start, on_step)
 
     def fit_on(
-        self, data: "TrainingSet", start: Centroids | None = None, on_step: OnStep | None = None
+        self,
+        data: "TrainingSet",
+        start: Centroids | None = None,
+        on_step: OnStep | None = None,
+        resume: tuple[int, Centroids] | None = None,
     ) -> Fit:
-        """Like `fit`, on rows that are already prepared."""
+        """Like `fit`, on prepared rows. `resume` is a step that the same fit reached earlier."""
         seeds = data.seeds({0: self})[0] if start is None else Seeds(start.select(data.features))
-        return replace(self._train(data, seeds.centroids, on_step), seed_ids=seeds.row_ids)
+        steps_done, centroids = resume or (0, seeds.centroids)
+        fit = self._train(data, centroids.select(data.features), on_step, steps_done)
+        return replace(fit, seed_ids=seeds.row_ids)
 
-    def _train(self, data: "TrainingSet", start: Centroids, on_step: OnStep | None) -> Fit:
-        return train_alone(data.blocks, self.training(start, on_step))
+    def _train(
+        self, data: "TrainingSet", start: Centroids, on_step: OnStep | None, steps_done: int
+    ) -> Fit:
+        return train_alone(data.blocks, self.training(start, on_step, steps_done))
 
 
 class TrainingSet:
     """A feature table, checked and cached on first use for any number of fits; use it in `with`."""
 
     def __init__(self, table: DataFrame, id_column: str, features: Sequence[str] | None = None):
+        table = with_spelling(table, [id_column, *(features or ())])
         self.id_column = id_column
         self.features = tuple(feature_columns(table, id_column) if features is None else features)
-        require_columns(table, [id_column, *self.features])
         self.table = table.selectExpr(*sql.names([id_column, *self.features]))
+        self._tag = f"xxhash64({sql.name(id_column)})"
         self._opened = ExitStack()
 
     def __enter__(self) -> "TrainingSet":
@@ -96,7 +108,7 @@ class TrainingSet:
 
     @cached_property
     def blocks(self) -> FeatureBlocks:
-        return self._opened.enter_context(FeatureBlocks(self.table, self.features))
+        return self._opened.enter_context(FeatureBlocks(self.table, self.features, tag=self._tag))
 
     @property
     def n_rows(self) -> int:
@@ -107,9 +119,25 @@ class TrainingSet:
         """Equal for tables with the same features and rows, in whatever order."""
         return self.features, self.n_rows, self.blocks.checksum
 
+    def require_recordable(self) -> None:
+        """Reject, before any training, a table whose runs could not be stored or told apart."""
+        require_storable(self.features)
+        require_unique_ids(self.table, self.id_column)
+
     def draws(self, seed: int) -> Draws:
         return Draws(self.table, self.id_column, self.n_rows, seed)
 
+    def seed_rows(self, seed: int, cluster_ids: Mapping[int, range]) -> dict[int, Seeds]:
+        """For each draw number, a random row per cluster id. Only ids are read from the table."""
+        sizes = {draw: len(ids) for draw, ids in cluster_ids.items()}
+        drawn = self.draws(seed).first_rows(sizes, [sql.name(self.id_column), self._tag])
+        vectors = self.blocks.vectors(tag for rows in drawn.values() for _, tag in rows)
+        seeds = {}
+        for draw, rows in drawn.items():
+            row_ids, weights = zip(*((row_id, vectors[tag]) for row_id, tag in rows))
+            seeds[draw] = Seeds(Centroids(cluster_ids[draw], weights, self.features), row_ids)
+        return seeds
+
     def seeds(self, trainers: Mapping[int, Trainer]) -> dict[int, Seeds]:
         """Independent starts for numbered trainers; those with the same seed share one scan."""
         seeds, row_draws, box = {}, {}, None
@@ -120,16 +148,24 @@ class TrainingSet:
                 box = box or feature_box(self.table, self.features)
                 seeds[draw] = seeds_in_box(box, trainer.cluster_ids, (trainer.seed, draw))
         for seed, cluster_ids in row_draws.items():
-            seeds |= seeds_from_rows(self.draws(seed), self.features, cluster_ids)
+            seeds |= self.seed_rows(seed, cluster_ids)
         return seeds
 
-    def fit_all(self, trainers: Sequence[Trainer], start: Centroids | None = None) -> list[Fit]:
+    def fit_all(
+        self,
+        trainers: Sequence[Trainer],
+        start: Centroids | None = None,
+        on_steps: Sequence[OnStep] | None = None,
+    ) -> list[Fit]:
         """Fit several full-batch trainers at the cost in passes of the longest one."""
         numbered = dict(enumerate(trainers))
         if start is None:
             seeds = self.seeds(numbered)
         else:
             seeds = dict.fromkeys(numbered, Seeds(start.select(self.features)))
-        trainings = {n: trainer.training(seeds[n].centroids) for n, trainer in numbered.items()}
+        trainings = {
+            n: trainer.training(seeds[n].centroids, on_steps and on_steps[n])
+            for n, trainer in numbered.items()
+        }
         fits = train_together(self.blocks, trainings)
         return [replace(fits[n], seed_ids=seeds[n].row_ids) for n in numbered]

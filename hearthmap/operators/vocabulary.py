@@ -50,22 +50,26 @@ def learn_vocabularies(
     columns: Sequence[str],
     fills: Mapping[str, float | None],
     max_listed: int = MAX_LISTED_VALUES,
+    always_listed: Sequence[str] = (),
 ) -> tuple[dict[str, Vocabulary], DataFrame]:
     """Each column's vocabulary after `fills` are applied, and the dictionary table behind them.
 
     Usually all columns together have few values and one job settles everything. Otherwise the
-    counts are staged, and the columns with many values are ranked across the cluster.
+    counts are staged, and the columns with many values are ranked across the cluster. Those in
+    `always_listed` are listed however many values they have, as when each becomes a column.
     """
     types = dict(table.dtypes) | dict.fromkeys(fills, "double")
     counts = _with_order(value_counts(table, columns), {c: types[c] for c in columns}, fills)
 
     entries = _ranked_entries(counts.orderBy("attribute_name").limit(max_listed + 1))
-    sizes, unlisted = {}, None
+    large, sizes, unlisted = [], {}, None
     if len(entries) > max_listed:
         counts = stage(counts)
         per_column = counts.groupBy("attribute_name").count().where(F.col("count") > max_listed)
-        is_large = F.col("attribute_name").isin([row[0] for row in per_column.collect()])
-        entries = _ranked_entries(counts.where(~is_large))
+        large = [row[0] for row in per_column.collect() if row[0] not in always_listed]
+        entries = _ranked_entries(counts.where(~F.col("attribute_name").isin(large)))
+    if large:
+        is_large = F.col("attribute_name").isin(large)
         ranged = ordering.cut_into_ranges(counts.where(is_large), ["attribute_name", "sort_key"])
         ranked = ordering.dense_rank(ranged, "sort_key", ["attribute_name"])
         unlisted = stage(ranked.select(*_DICTIONARY_COLUMNS))

@@ -1,7 +1,6 @@
 """Jobs that seed, train and apply k-means on the household features."""
 
 import math
-import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from hearthmap.operators.assignment import assign, assign_under_each, mark_seeds
 from hearthmap.operators.blocks import FeatureBlocks
 from hearthmap.operators.checks import feature_columns
 from hearthmap.operators.evaluation import agreement
-from hearthmap.operators.experiments import step_logger
+from hearthmap.operators.experiments import logged_steps
 from hearthmap.operators.kmeans import KMeans, lloyd, member_means
 from hearthmap.operators.passes import Fit, train_alone
 from hearthmap.operators.sampling import Draws
@@ -134,12 +133,12 @@ def kmeans_fit_history(
 ) -> DataFrame:
     """Train from the starting centroids, keeping every update's weights, sizes, moves and cost."""
     panel, start = panel_and_model(spark, data_dir, START_MODEL)
-    with RunStore(output_folder(spark, output_dir)).history_log("kmeans") as log:
-        on_step = step_logger(log, run_id or uuid.uuid4().hex)
-        fit = KMeans(len(start), max_iter).fit(panel, HOUSEHOLD_ID, start=start, on_step=on_step)
+    trainer = KMeans(len(start), max_iter, count_moves=True)
+    store = RunStore(output_folder(spark, output_dir))
+    steps = logged_steps(panel, HOUSEHOLD_ID, trainer, start, store, run_id)
     rows = [
         (t, *row)
-        for t, centroids, sums in fit.history
+        for t, centroids, sums in steps
         for row in zip(centroids.ids, centroids.weights, sums.members, sums.moved_in, sums.inertia)
     ]
     schema = (
@@ -154,7 +153,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: Folder, max_iter: int = 10)
     live = saved_model(spark, data_dir, LIVE_MODEL)
     newest = newest_vectors(spark, data_dir, live)
     fit = KMeans(len(live), max_iter).fit(newest, HOUSEHOLD_ID, start=live)
-    rows = [(*cell, len(fit.history)) for cell in fit.centroids.cells(fit.sums.members)]
+    rows = [(*cell, fit.n_steps) for cell in fit.centroids.cells(fit.sums.members)]
     schema = "cluster_id int, feature string, weight double, members long, updates int"
     return local_table(spark, rows, schema)
 
@@ -256,7 +255,7 @@ def _outcome(fit: Fit) -> dict:
     """What the comparisons of several fits may report about each."""
     return {
         "seed_ids": fit.seed_ids,
-        "updates": len(fit.history),
+        "updates": fit.n_steps,
         "weights": fit.centroids.weights.tolist(),
         "empty_clusters": np.count_nonzero(fit.sums.members == 0),
         "inertia": math.fsum(fit.sums.inertia),

@@ -1,7 +1,6 @@
 """Jobs that train, apply and inspect self-organizing maps."""
 
 import math
-import uuid
 from collections.abc import Sequence
 from itertools import product
 
@@ -12,7 +11,7 @@ from hearthmap.functions.distance import MAP_METRICS
 from hearthmap.functions.lattice import TOPOLOGIES
 from hearthmap.operators.assignment import assign, mark_seeds, place_on_map
 from hearthmap.operators.evaluation import map_quality
-from hearthmap.operators.experiments import step_logger
+from hearthmap.operators.experiments import logged_steps
 from hearthmap.operators.kmeans import group_centroids
 from hearthmap.operators.som import SelfOrganizingMap, influence_table, pulled
 from hearthmap.operators.totals import measure_once, model_totals
@@ -138,10 +137,9 @@ def som_fit_history(
     """Train the rectangular map with default settings, keeping the weights after every step."""
     panel, start = panel_and_model(spark, data_dir, RECTANGULAR_MAP)
     trainer = SelfOrganizingMap.on(LATTICES[RECTANGULAR_MAP])
-    with RunStore(output_folder(spark, output_dir)).history_log("som") as log:
-        on_step = step_logger(log, run_id or uuid.uuid4().hex)
-        fit = trainer.fit(panel, HOUSEHOLD_ID, start=start, on_step=on_step)
-    rows = [(t, *cell) for t, nodes, sums in fit.history for cell in nodes.cells(sums.members)]
+    store = RunStore(output_folder(spark, output_dir))
+    steps = logged_steps(panel, HOUSEHOLD_ID, trainer, start, store, run_id)
+    rows = [(t, *cell) for t, nodes, sums in steps for cell in nodes.cells(sums.members)]
     return local_table(spark, rows, f"t int, {_CELL_FIELDS}, hits long")
 
 
@@ -181,7 +179,7 @@ def som_fit_minibatch(
     settings = {"max_iter": epochs, "batch_size": size, "seed": seed}
     trainer = SelfOrganizingMap.on(LATTICES[RECTANGULAR_MAP], **settings)
     fit = trainer.fit(panel, HOUSEHOLD_ID, start=start)
-    rows = [(*cell, size, len(fit.history)) for cell in fit.centroids.cells()]
+    rows = [(*cell, size, fit.n_steps) for cell in fit.centroids.cells()]
     return local_table(spark, rows, f"{_CELL_FIELDS}, batch_size long, n_steps int")
 
 

@@ -13,7 +13,7 @@ from hearthmap.plans.inputs import LIVE_MODEL, Folder, household_spec, panel_and
 from hearthmap.session import job
 from hearthmap.sources.files import Location
 from hearthmap.sources.schemas import HOUSEHOLD_ID
-from hearthmap.sources.scratch import output_folder, spread, stage
+from hearthmap.sources.scratch import output_folder, stage
 from hearthmap.sources.tables import read_table, replace_table
 
 # A feature that moves by no more than this has not changed.
@@ -50,7 +50,7 @@ def feature_table_refresh(
     households = read_table(spark, data_dir, "households")
     merged = _store_merged(households, read_table(spark, data_dir, "household_updates"), folder)
     spec = household_spec(spark, data_dir, households)
-    refreshed = spec.fit(merged).transform(spread(merged, HOUSEHOLD_ID))
+    refreshed = spec.fit(merged).transform(merged)
     features = replace_table(refreshed, folder / "features")
 
     encoded = [column + ENCODE_SUFFIX for column in spec.encode]

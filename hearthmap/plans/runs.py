@@ -4,11 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hearthmap.functions import sql
 from hearthmap.functions.lattice import TOPOLOGIES
 from hearthmap.operators.assignment import assign
-from hearthmap.operators.checks import feature_columns
+from hearthmap.operators.checks import feature_columns, with_spelling
 from hearthmap.operators.experiments import resume_stopped_runs, train_run, train_runs, trainer_for
 from hearthmap.operators.kmeans import KMeans
 from hearthmap.operators.leaderboard import best_model, leaderboard
@@ -17,7 +18,7 @@ from hearthmap.operators.som import SelfOrganizingMap
 from hearthmap.operators.training import TrainingSet
 from hearthmap.plans.inputs import Folder
 from hearthmap.session import job
-from hearthmap.sources.exports import export_centroids, read_exports
+from hearthmap.sources.exports import read_exports, replace_export
 from hearthmap.sources.models import weight_columns
 from hearthmap.sources.runs import RUN_VERSION, RunStore
 from hearthmap.sources.schemas import HOUSEHOLD_ID
@@ -26,7 +27,7 @@ from hearthmap.sources.tables import Source, local_table, read_source, read_tabl
 
 _TRIAL_SCHEMA = (
     "trial int, w int, h int, max_iter int, sigma double, lr double, topology string, "
-    "metric string, lr_func string, sigma_func string, seed_ids array<long>, "
+    "metric string, lr_func string, sigma_func string, seed_ids array<string>, "
     "weights array<array<double>>, score double, score_rank int, n_rows long"
 )
 
@@ -40,14 +41,17 @@ def training_run(
     id_column: str = HOUSEHOLD_ID,
     experiment: str | None = None,
     run_id: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Train, score and record one model on any feature table; one row per centroid.
 
     `params` uses the keys of a run record: `k` or `w` and `h`, `maxIter`, `sigma`, `lr`,
     `topology`, `activation_distance`, `lr_func`, `sigma_func`, `batchSize`, `seed`, `seeding`.
+    With `database`, the run tables are kept in the catalog instead of in `output_dir`.
     """
-    trainer, table = trainer_for(model_name, params), read_source(spark, source)
-    store = RunStore(output_folder(spark, output_dir))
+    trainer = trainer_for(model_name, params)
+    table = with_spelling(read_source(spark, source), [id_column])
+    store = RunStore(output_folder(spark, output_dir), database)
     run = train_run(table, id_column, trainer, store, experiment or model_name, run_id)
 
     details, model = run.details, run.centroids
@@ -64,6 +68,37 @@ def training_run(
     return local_table(spark, rows, schema).withColumn("seed_id", seed_id)
 
 
+def parameter_search(
+    spark: SparkSession,
+    source: Source,
+    search: MapSearch = MapSearch(),
+    output_dir: Folder | None = None,
+    id_column: str = HOUSEHOLD_ID,
+    experiment: str = "som_search",
+    database: str | None = None,
+) -> DataFrame:
+    """Run and record a search of map settings on any feature table; one ranked row per trial."""
+    store = RunStore(output_folder(spark, output_dir), database)
+    with TrainingSet(read_source(spark, source), id_column) as data:
+        runs = search.run(data, store, experiment)
+    rows = [
+        {
+            **run.params,
+            "trial": run.details["trial"],
+            "max_iter": run.params["maxIter"],
+            "metric": run.params["activation_distance"],
+            "seed_ids": None if run.error else list(map(str, run.details["seed_ids"])),
+            "weights": None if run.error else run.centroids.weights.tolist(),
+            "score": run.score,
+            "score_rank": rank,
+            "n_rows": data.n_rows,
+        }
+        for rank, run in enumerate(by_score(runs), start=1)
+    ]
+    seed_ids = F.col("seed_ids").cast(ArrayType(data.table.schema[id_column].dataType))
+    return local_table(spark, rows, _TRIAL_SCHEMA).withColumn("seed_ids", seed_ids)
+
+
 @job
 def kmeans_training_run(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
@@ -114,7 +149,8 @@ def som_parameter_search(
     `best_run_assign` with `runs_dir=output_dir` then applies the best one.
     """
     search = MapSearch(n_trials=n_trials, seed=seed)
-    return _search(spark, data_dir, output_dir, experiment, search)
+    panel = read_table(spark, data_dir, "panel_features")
+    return parameter_search(spark, panel, search, output_dir, experiment=experiment)
 
 
 @job
@@ -129,7 +165,8 @@ def som_guided_search(
 ) -> DataFrame:
     """Search map settings adaptively, proposing each trial from the scores of the finished ones."""
     search = MapSearch(n_trials=n_trials, concurrency=concurrency, guided=True, seed=seed)
-    return _search(spark, data_dir, output_dir, experiment, search)
+    panel = read_table(spark, data_dir, "panel_features")
+    return parameter_search(spark, panel, search, output_dir, experiment=experiment)
 
 
 @job
@@ -204,37 +241,11 @@ def centroid_csv_export(
     """Export each stored run as `<run_id>_cluster.csv`, and return the weights as read back."""
     centroids = read_table(spark, data_dir, "run_centroids")
     features, folder = weight_columns(centroids), output_folder(spark, output_dir)
-    export_centroids(centroids, folder)
-    exported = read_exports(folder, features).join(centroids, "run_id", "left_semi")
+    replace_export(centroids, folder)
+    exported = read_exports(folder, features)
     weights = f"map_from_arrays({sql.array_of(features, 'string')}, {sql.vector(features)})"
     return exported.selectExpr("run_id", "cluster_id", f"explode({weights}) AS (feature, weight)")
 
 
 def _run_tables(spark: SparkSession, folder: Folder) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "run_meta"), read_table(spark, folder, "run_centroids")
-
-
-def _search(
-    spark: SparkSession,
-    data_dir: Folder,
-    output_dir: Folder | None,
-    experiment: str,
-    search: MapSearch,
-) -> DataFrame:
-    with TrainingSet(read_table(spark, data_dir, "panel_features"), HOUSEHOLD_ID) as data:
-        runs = search.run(data, RunStore(output_folder(spark, output_dir)), experiment)
-    rows = [
-        {
-            **run.params,
-            "trial": run.details["trial"],
-            "max_iter": run.params["maxIter"],
-            "metric": run.params["activation_distance"],
-            "seed_ids": run.details.get("seed_ids"),
-            "weights": None if run.error else run.centroids.weights.tolist(),
-            "score": run.score,
-            "score_rank": rank,
-            "n_rows": data.n_rows,
-        }
-        for rank, run in enumerate(by_score(runs), start=1)
-    ]
-    return local_table(spark, rows, _TRIAL_SCHEMA)

@@ -16,7 +16,6 @@ from hearthmap.plans.inputs import LIVE_MODEL, Folder, panel_and_model
 from hearthmap.session import job
 from hearthmap.sources.models import model_batches
 from hearthmap.sources.schemas import HOUSEHOLD_ID
-from hearthmap.sources.scratch import spread
 from hearthmap.sources.tables import read_table
 
 
@@ -45,17 +44,17 @@ def silhouette_by_cluster(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 @job
 def pairwise_silhouette_estimate(
-    spark: SparkSession, data_dir: Folder, landmarks: int = 256
+    spark: SparkSession, data_dir: Folder, landmarks: int = 256, tolerance: float = 0.02
 ) -> DataFrame:
     """Estimate each live segment's classic silhouette, to check the centroid-based score."""
     panel, model = panel_and_model(spark, data_dir, LIVE_MODEL)
-    return pairwise_silhouette(panel, model, HOUSEHOLD_ID, landmarks)
+    return pairwise_silhouette(panel, model, HOUSEHOLD_ID, landmarks, tolerance)
 
 
 @job
 def stored_runs_rescore(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Score every stored run on today's features by Euclidean distance, so that all compare."""
-    panel = spread(read_table(spark, data_dir, "panel_features"), HOUSEHOLD_ID)
+    panel = read_table(spark, data_dir, "panel_features")
     scores = evaluation.score_models(panel, _stored_runs(spark, data_dir))
     records = read_table(spark, data_dir, "run_meta")
     recorded = records.selectExpr("run_id", "score AS recorded_score").distinct()
@@ -66,13 +65,17 @@ def stored_runs_rescore(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 @job
 def silhouette_estimate(
-    spark: SparkSession, data_dir: Folder, tolerance: float = 0.005
+    spark: SparkSession, data_dir: Folder, tolerance: float | None = None
 ) -> DataFrame:
-    """Estimate every stored run's silhouette within `tolerance`, to shortlist models cheaply."""
+    """Estimate every stored run's silhouette in one shared scan, to shortlist models cheaply.
+
+    All households count, unless the caller allows a `tolerance`; then a repeatable sample does.
+    """
     panel = read_table(spark, data_dir, "panel_features")
     n_rows = panel.count()
-    sample = spread(rows_for_estimate(panel, HOUSEHOLD_ID, n_rows, tolerance), HOUSEHOLD_ID)
-    return evaluation.score_models(sample, _stored_runs(spark, data_dir)).selectExpr(
+    if tolerance is not None:
+        panel = rows_for_estimate(panel, HOUSEHOLD_ID, n_rows, tolerance)
+    return evaluation.score_models(panel, _stored_runs(spark, data_dir)).selectExpr(
         "model_name AS run_id", "n_centroids", "score", f"{n_rows}L AS n_rows"
     )
 

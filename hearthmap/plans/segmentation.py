@@ -11,22 +11,28 @@ from pyspark.sql import functions as F
 from hearthmap.errors import InputError
 from hearthmap.functions import nearest, sql
 from hearthmap.operators.assignment import assign, mark_seeds
-from hearthmap.operators.checks import content_checksum, require_columns, require_unique_ids
+from hearthmap.operators.checks import (
+    content_checksum,
+    require_numeric,
+    require_unique_ids,
+    with_spelling,
+)
 from hearthmap.operators.encoding import FeatureEncoder, FeatureSpec
-from hearthmap.operators.experiments import train_run, trainer_for
+from hearthmap.operators.experiments import record_fit, trainer_for
 from hearthmap.operators.grouped_kmeans import GroupedKMeans
 from hearthmap.operators.kmeans import KMeans
 from hearthmap.operators.layout import encode_into_layout
 from hearthmap.operators.passes import Fit
-from hearthmap.operators.training import Trainer
+from hearthmap.operators.scaling import mean_of
+from hearthmap.operators.training import Trainer, TrainingSet
 from hearthmap.plans.inputs import LIVE_MODEL, Folder, category_orders, household_spec, layout_spec
 from hearthmap.session import job
 from hearthmap.sources.files import Location
 from hearthmap.sources.models import saved_model
 from hearthmap.sources.runs import Run, RunStore, stable_id
 from hearthmap.sources.schemas import HOUSEHOLD_ID, ORDERED_COLUMNS
-from hearthmap.sources.scratch import output_folder, spread
-from hearthmap.sources.sinks import SnapshotTable
+from hearthmap.sources.scratch import output_folder
+from hearthmap.sources.sinks import PlainTable, SnapshotTable
 from hearthmap.sources.tables import local_table, read_table, replace_table
 
 _log = logging.getLogger(__name__)
@@ -66,24 +72,25 @@ def segment_and_store(
     that are already stored for the same input and settings, and redoes the others.
     """
     id_column = spec.id_column
-    require_columns(table, [id_column, *spec.attributes])
+    table = with_spelling(table, [id_column, *spec.fill_mean, *spec.attributes])
+    require_numeric(table, spec.fill_mean)
     folder = output_folder(table.sparkSession, output_dir)
-    features, segments = SnapshotTable(folder / "features"), SnapshotTable(folder / "segments")
+    features, segments = PlainTable(folder / "features"), PlainTable(folder / "segments")
 
-    features_id = stable_id(asdict(spec), content_checksum(table, [id_column, *spec.attributes]))
+    summary = content_checksum([id_column, *spec.attributes]), *map(mean_of, spec.fill_mean)
+    ((checksum, *means),) = table.selectExpr(*summary).collect()
+    features_id = stable_id(asdict(spec), checksum)
     if {features.label(), SnapshotTable(folder / "encoder").label()} != {features_id}:
         _log.info("building the feature table in %s", features.folder.path)
         require_unique_ids(table, id_column)
-        encoder = spec.fit(table)
+        encoder = spec.fit(table, means=dict(zip(spec.fill_mean, means)))
         encoder.save(folder / "encoder", features_id)
-        features.replace(encoder.transform(spread(table, id_column)), features_id)
+        features.replace(encoder.transform(table), features_id)
     stored = features.read()
 
-    store, run_id = RunStore(folder), stable_id(features_id, experiment, trainer.identity())
-    run = store.load([run_id]).get(run_id)
-    if run is None:
-        _log.info("training run %s", run_id)
-        run = train_run(stored, id_column, trainer, store, experiment, run_id)
+    run_id = stable_id(features_id, experiment, trainer.identity())
+    with TrainingSet(stored, id_column) as data:
+        run = record_fit(data, trainer, RunStore(folder), experiment, run_id)
 
     if segments.label() != run_id:
         _log.info("writing the segments to %s", segments.folder.path)
@@ -102,9 +109,9 @@ def segment_and_store(
 def segment_new_rows(rows: DataFrame, stored_dir: Folder) -> DataFrame:
     """Assign raw rows with the encoder and the run behind the segments of `segment_and_store`."""
     folder = Location(rows.sparkSession, stored_dir)
-    segments = SnapshotTable(folder / "segments")
-    if segments.read_notes()["features_id"] != SnapshotTable(folder / "encoder").label():
-        raise InputError(f"the segmentation in {folder.path} was stopped halfway; run it again")
+    segments = PlainTable(folder / "segments")
+    if segments.read_notes() != {"features_id": SnapshotTable(folder / "encoder").label()}:
+        raise InputError(f"{folder.path} holds no finished segmentation; run it again")
     run_id, encoder = segments.label(), FeatureEncoder.load(folder / "encoder")
     model = RunStore(folder).load([run_id])[run_id].centroids
     return assign(encoder.transform(rows, unseen=0.0), model, [encoder.spec.id_column])
@@ -140,8 +147,7 @@ def raw_households_assign(
     households = read_table(spark, data_dir, "households")
     model = saved_model(spark, data_dir, LIVE_MODEL)
     encoder = layout_spec(spark, data_dir, households, model).fit(households)
-    rows = spread(households, HOUSEHOLD_ID)
-    features = encode_into_layout(rows, encoder, model.features, [HOUSEHOLD_ID])
+    features = encode_into_layout(households, encoder, model.features, [HOUSEHOLD_ID])
     segments = assign(features, model, [HOUSEHOLD_ID])
     return replace_table(segments, output_folder(spark, output_dir) / "segments")
 

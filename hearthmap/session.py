@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,15 +41,6 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
 
 
 def job(function: Job) -> Job:
-    """Mark a function of (session, data folder) as a job, which tunes the session when called.
-
-    The settings stay in place because the returned DataFrame runs later.
-    """
-
-    @wraps(function)
-    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
-        tune(spark)
-        return function(spark, *arguments, **options)
-
-    run.is_job = True
-    return run
+    """Mark a function of (session, data folder) as a job that the command line offers."""
+    function.is_job = True
+    return function

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from hearthmap.functions import sql
 from hearthmap.sources.files import Location
-from hearthmap.sources.models import weight_columns
+from hearthmap.sources.models import EXPORT_FILE, weight_columns
 from hearthmap.sources.schemas import schema_of
 
 FILE_SUFFIX = "_cluster.csv"
+MANIFEST = "_manifest.json"
 
 # Run ids are URL-encoded. A name that would start like a hidden file gets a leading tilde.
 _FILE_NAME = f"regexp_replace(concat(url_encode(run_id), '{FILE_SUFFIX}'), '^(?=[_.])', '~')"
@@ -22,28 +23,45 @@ _RUN_ID = (
 )
 
 
-def export_centroids(centroids: DataFrame, folder: Location) -> None:
-    """Write `<run_id>_cluster.csv` for each run of a centroid table, replacing an earlier export.
+def export_centroids(centroids: DataFrame, folder: Location) -> list[str]:
+    """Write or rewrite `<run_id>_cluster.csv` for each run of a centroid table; gives the names.
 
     The tasks write the files; a run's rows are one model and so are few.
     """
     weights = sql.names(weight_columns(centroids))
     rows = (
-        centroids.selectExpr(f"{_FILE_NAME} AS export_file", "cluster_id", *weights)
-        .repartition("export_file")
-        .dropDuplicates(["export_file", "cluster_id"])
-        .sortWithinPartitions("export_file", "cluster_id")
+        centroids.selectExpr(f"{_FILE_NAME} AS {EXPORT_FILE}", "cluster_id", *weights)
+        .repartition(EXPORT_FILE)
+        .dropDuplicates([EXPORT_FILE, "cluster_id"])
+        .sortWithinPartitions(EXPORT_FILE, "cluster_id")
     )
+    names = []
     with folder.draft() as draft:
-        rows.write.partitionBy("export_file").csv(draft.path, header=True)
+        rows.write.partitionBy(EXPORT_FILE).csv(draft.path, header=True)
         for partition in draft.names():
             (part_name,) = (draft / partition).names()
-            part = draft / partition / part_name
-            target = folder / unquote(partition.removeprefix("export_file="))
-            if target.exists():
-                part.copy_over(target)
-            else:
-                part.move_to(target)
+            names.append(unquote(partition.removeprefix(f"{EXPORT_FILE}=")))
+            (draft / partition / part_name).move_over(folder / names[-1])
+    return names
+
+
+def replace_export(centroids: DataFrame, folder: Location) -> None:
+    """Make the runs of a centroid table the only ones that the folder's export holds.
+
+    A manifest names the export's files. Those of runs that are gone keep just their header and are
+    listed as retired, since no file is ever removed. Files that it does not name are left alone.
+    """
+    manifest = folder / MANIFEST
+    earlier = set().union(*manifest.read_json().values()) if manifest.exists() else set()
+    current = export_centroids(centroids, folder)
+    retired = sorted(earlier.intersection(folder.names("*" + FILE_SUFFIX)).difference(current))
+    if retired:
+        with folder.draft() as draft:
+            no_rows = centroids.select("cluster_id", *sql.names(weight_columns(centroids))).limit(0)
+            no_rows.write.csv(draft.path, header=True)
+            for name in retired:
+                (draft / draft.names()[0]).copy_over(folder / name)
+    folder.put_json(MANIFEST, {"current": current, "retired": retired})
 
 
 def read_exports(folder: Location, features: Sequence[str]) -> DataFrame:

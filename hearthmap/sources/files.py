@@ -51,6 +51,17 @@ class Location:
         if target.exists() or not self._system.rename(self._handle, target._handle):
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
+    def move_over(self, target: "Location") -> None:
+        """Rename this file, in one step taking the place of the file at `target` if there is one."""
+        if not target.exists():
+            self.move_to(target)
+            return
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+        context.rename(self._handle, target._handle, options)
+
     def copy_over(self, target: "Location") -> None:
         """Give an existing file this file's content."""
         source, sink = self._system.open(self._handle), target._system.create(target._handle, True)
@@ -70,6 +81,12 @@ class Location:
         finally:
             stream.close()
 
+    def put_json(self, name: str, document: Any) -> None:
+        """Make `document` the content of the file `name` in this folder, all at once."""
+        with self.draft() as draft:
+            (draft / name).write_json(document)
+            (draft / name).move_over(self / name)
+
     def keep_json(self, name: str, make: Callable[[], object]) -> Any:
         """The document `name` in this folder; only the first call ever stores `make()` as it."""
         if not (self / name).exists():

@@ -11,13 +11,24 @@ from os import PathLike
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.centroids import MAX_WEIGHTS, Centroids
+from hearthmap.budget import BUDGET
+from hearthmap.centroids import Centroids
 from hearthmap.errors import InputError
 from hearthmap.functions import sql
 from hearthmap.sources.tables import local_table, read_table
 
 _LABEL_COLUMNS = ("model_name", "experiment_id", "run_id", "t", "cluster_id")
 
+# The column by which an export deals a centroid table into files.
+EXPORT_FILE = "export_file"
+
+
+def require_storable(features: Sequence[str]) -> None:
+    """Reject features whose names a centroid table needs for its own columns."""
+    taken = [feature for feature in features if feature.lower() in (*_LABEL_COLUMNS, EXPORT_FILE)]
+    if taken:
+        raise InputError(f"rename the features that run tables reserve: {', '.join(taken)}")
+
 
 def weight_columns(table: DataFrame) -> list[str]:
     """The feature columns of a centroid table."""
@@ -25,15 +36,15 @@ def weight_columns(table: DataFrame) -> list[str]:
 
 
 def model_batches(
-    table: DataFrame, key: str, max_weights: int = MAX_WEIGHTS
+    table: DataFrame, key: str, max_weights: int | None = None
 ) -> Iterator[dict[str, Centroids]]:
-    """Load the models of a centroid table by `key`, at most `max_weights` weights at a time.
+    """Load the models of a centroid table by `key`, `max_weights` or one model budget at a time.
 
     Repeated rows count once. A table that fits the bound is fetched in one job; a larger one is
     streamed in key order, and a model is never split between batches.
     """
     features = weight_columns(table)
-    max_rows = max(1, max_weights // len(features))
+    max_rows = max(1, (max_weights or BUDGET.weights) // len(features))
     rows = table.selectExpr(sql.name(key), "cluster_id", f"{sql.vector(features)} AS weights")
     ordered = rows.orderBy(key).limit(max_rows + 1).collect()
     if len(ordered) > max_rows:

@@ -3,12 +3,14 @@
 import hashlib
 import json
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import NamedTuple
 from urllib.parse import quote
 
+import numpy as np
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from hearthmap.centroids import Centroids
 from hearthmap.sources.exports import export_centroids
 from hearthmap.sources.files import Location
 from hearthmap.sources.models import centroid_table, model_batches
-from hearthmap.sources.sinks import AppendTable
+from hearthmap.sources.sinks import AppendTable, CatalogAppendTable, GrowingTable
 from hearthmap.sources.tables import local_table
 
 # The layout version written into every run record.
@@ -30,6 +32,16 @@ _RECORD_SCHEMA = (
     "start_timestamp timestamp_ntz, end_timestamp timestamp_ntz, runtime_timestamp string, "
     "run_version int, parent_run_id string, details string, error string"
 )
+_PARENT_SCHEMA = "experiment_id string, run_id string, param string, start_timestamp timestamp_ntz"
+_PROGRESS_SCHEMA = "run_id string, t int, param string, weights array<array<double>>"
+
+
+class Progress(NamedTuple):
+    """An unfinished run's parameters, and its weights after step `t`."""
+
+    params: dict
+    t: int
+    weights: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -83,19 +95,27 @@ def buffered(write: Callable[[list], None], seconds: float = FLUSH_SECONDS) -> I
 
 
 class RunStore:
-    """A folder with `run_meta`, `run_centroids`, a history table per kind of model, and exports.
+    """The tables `run_meta`, `run_centroids`, `parent_runs`, `run_progress` and two histories.
 
-    All writes skip what is already stored, and a run's record is written last: a run with a
-    record is complete, and any other can simply be repeated.
+    They lie in `folder` beside the exports, or with `database` in that database of the catalog. All
+    writes skip what is already stored, and a run's record is written last: a run with a record is
+    complete, and any other can simply be started again.
     """
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, database: str | None = None):
+        def table(name: str, *keys: str) -> GrowingTable:
+            if database is None:
+                return AppendTable(folder / f"{name}.parquet", keys)
+            return CatalogAppendTable(folder.spark, f"{database}.{name}", keys)
+
         self.folder = folder
-        self.records = AppendTable(folder / "run_meta.parquet", ["run_id"])
-        self.models = AppendTable(folder / "run_centroids.parquet", ["run_id", "cluster_id"])
+        self.records = table("run_meta", "run_id")
+        self.parents = table("parent_runs", "run_id")
+        self.progress = table("run_progress", "run_id", "t")
+        self.models = table("run_centroids", "run_id", "cluster_id")
         self.histories = {
-            model_name: AppendTable(folder / f"{table}.parquet", ["run_id", "t", "cluster_id"])
-            for model_name, table in (("kmeans", "centroid_history"), ("som", "map_history"))
+            model_name: table(name, "run_id", "t", "cluster_id")
+            for model_name, name in (("kmeans", "centroid_history"), ("som", "map_history"))
         }
         self.exports = folder / "exports"
 
@@ -117,6 +137,31 @@ class RunStore:
             export_centroids(centroids, self.exports)
         self.records.append(local_table(spark, map(_as_row, runs), _RECORD_SCHEMA).coalesce(1))
 
+    def record_parent(self, experiment_id: str, run_id: str, settings: dict) -> None:
+        """Store the search or comparison that some runs name as their parent."""
+        row = (experiment_id, run_id, json.dumps(settings), datetime.now())
+        self.parents.append(local_table(self.folder.spark, [row], _PARENT_SCHEMA).coalesce(1))
+
+    def save_progress(self, progress: Mapping[str, Progress]) -> None:
+        """Store how far some unfinished runs have come, by run id."""
+        rows = [
+            (run_id, t, json.dumps(params), weights.tolist())
+            for run_id, (params, t, weights) in progress.items()
+        ]
+        if rows:
+            self.progress.append(local_table(self.folder.spark, rows, _PROGRESS_SCHEMA).coalesce(1))
+
+    def load_progress(self, run_ids: Sequence[str]) -> dict[str, Progress]:
+        """The furthest saved step of those of `run_ids` that have one."""
+        if not (run_ids and self.progress.exists()):
+            return {}
+        saved = self.progress.read(_PROGRESS_SCHEMA).where(F.col("run_id").isin(list(run_ids)))
+        furthest = saved.groupBy("run_id").agg(F.expr("max_by(struct(param, t, weights), t)"))
+        return {
+            run_id: Progress(json.loads(param), t, np.array(weights))
+            for run_id, (param, t, weights) in furthest.collect()
+        }
+
     def history_log(self, model_name: str) -> AbstractContextManager[Callable]:
         """A `buffered` function that appends (run id, t, centroids) to the model's history."""
 
@@ -132,8 +177,7 @@ class RunStore:
         if not (run_ids and self.records.exists()):
             return {}
         wanted = F.col("run_id").isin(list(run_ids))
-        reader = self.folder.spark.read.schema(_RECORD_SCHEMA)
-        records = reader.parquet(self.records.folder.path).where(wanted).collect()
+        records = self.records.read(_RECORD_SCHEMA).where(wanted).collect()
         models = {}
         if records and self.models.exists():
             for batch in model_batches(self.models.read().where(wanted), "run_id"):

@@ -2,23 +2,21 @@
 
 import itertools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmap.errors import SettingsError
-from hearthmap.functions import sql
 from hearthmap.session import is_local, tuned
 from hearthmap.sources.files import Location, OwnFolder
 
-# Tables between these sizes are worth spreading: Spark's own splits are at least 4 MB.
-_TINY_BYTES = 256 << 10
-_BYTES_PER_CORE = 1 << 20
-
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Stores a table and reads it back.
+Stager = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`; only a one-machine session may leave it unset."""
@@ -65,10 +63,10 @@ class Workspace:
     def __exit__(self, *error) -> None:
         self._folder.discard()
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Like `stage`, for a table that nothing reads after the block."""
         path = (self._folder / f"table-{next(self._numbers)}").path
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by or None)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -84,15 +82,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def spread(rows: DataFrame, id_column: str) -> DataFrame:
-    """Before costly per-row work, repartition a table so small that most cores would get no split.
-
-    Encoded features compress so well that a file of a few megabytes can hold seconds of work.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if _TINY_BYTES < size < cores * _BYTES_PER_CORE:
-        return rows.repartition(cores, sql.name(id_column))
-    return rows

@@ -1,12 +1,14 @@
 """Parquet outputs that a job can be stopped in the middle of and run again.
 
-Every write goes to a folder of its own and becomes visible in one last step, so readers never see
-half a result. Each table expects one writer at a time.
+Every write goes to a folder of its own and becomes visible only when all of it is computed. Each
+table expects one writer at a time.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,38 +79,133 @@ class SnapshotTable:
         return next((version for version in versions if (version / _COMMIT_MARK).exists()), None)
 
 
-class AppendTable:
-    """A plain Parquet folder that only grows, and holds each value of `keys` once.
+class PlainTable:
+    """A flat Parquet folder that any reader can open, and that is replaced as a whole.
 
-    Appends may bring new columns, which read as null in the older rows.
+    The new rows are first written in full beside the old ones, so they may be computed from them
+    and a failed query changes nothing. Then each new file takes the place of an old one, and old
+    files left over become files without rows; no path is removed. A stop during that swap leaves
+    the table marked as incomplete until it is replaced again.
     """
 
-    def __init__(self, folder: Location, keys: Sequence[str]):
+    def __init__(self, folder: Location):
         self.folder = folder
-        self.keys = list(keys)
 
-    def exists(self) -> bool:
-        return bool(self.folder.names())
+    def label(self) -> str | None:
+        """What the last writer called the content, to recognise finished work by."""
+        return self._about().get("label")
+
+    def read_notes(self) -> dict | None:
+        """The JSON document that was stored with the content."""
+        return self._about().get("notes")
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            raise InputError(f"no table is stored at {self.folder.path}")
-        return self.folder.spark.read.option("mergeSchema", True).parquet(self.folder.path)
+        if self._about().get("is_incomplete"):
+            raise InputError(f"replacing {self.folder.path} was stopped halfway; run the job again")
+        return self.folder.spark.read.parquet(self.folder.path)
+
+    def replace(self, rows: DataFrame, label: str | None = None, notes=None) -> DataFrame:
+        """Make `rows` the table's content, and return them as stored."""
+        spark, old_names = self.folder.spark, self.folder.names()
+        is_flat_table = old_names == self.folder.names("*.parquet") and not self.folder.names("[!_.]*/*")
+        if self.folder.is_file() or not is_flat_table:
+            raise InputError(f"{self.folder.path} holds something else than a folder of Parquet files")
+        with self.folder.draft() as draft:
+            new, blank = draft / "rows", draft / "blank"
+            rows.write.parquet(new.path)
+            new_names = new.names()
+            if len(old_names) > len(new_names):
+                spark.read.schema(rows.schema).parquet(new.path).limit(0).write.parquet(blank.path)
+            self.folder.put_json(_ABOUT_FILE, {"is_incomplete": True})
+            for name, old_name in zip_longest(new_names, old_names):
+                if name:
+                    (new / name).move_over(self.folder / (old_name or name))
+                else:
+                    (blank / blank.names()[0]).copy_over(self.folder / old_name)
+            self.folder.put_json(_ABOUT_FILE, {"label": label, "notes": notes})
+        spark.catalog.refreshByPath(self.folder.path)
+        return spark.read.schema(rows.schema).parquet(self.folder.path)
+
+    def _about(self) -> dict:
+        about = self.folder / _ABOUT_FILE
+        return about.read_json() if about.exists() else {}
+
+
+class GrowingTable(ABC):
+    """A table that only grows, and holds each value of `keys` once.
+
+    Appends may bring new columns, which read as null in the older rows.
+    """
+
+    keys: list[str]
+
+    @abstractmethod
+    def exists(self) -> bool:
+        """Whether anything was ever appended."""
+
+    @abstractmethod
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """All rows; a `schema` spares looking it up, and names the columns that are needed."""
+
+    @abstractmethod
+    def _add(self, rows: DataFrame) -> None:
+        """Store rows that are known to be new."""
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that a retry stores nothing twice."""
         if self.exists():
-            reader = self.folder.spark.read.schema(rows.select(self.keys).schema)
-            new = rows.join(reader.parquet(self.folder.path), self.keys, "left_anti")
+            new = rows.join(self.read(rows.select(self.keys).schema), self.keys, "left_anti")
             if new.isEmpty():
                 return
             rows = new.to(rows.schema)
+        self._add(rows)
+
+
+class AppendTable(GrowingTable):
+    """A `GrowingTable` in a plain Parquet folder."""
+
+    def __init__(self, folder: Location, keys: Sequence[str]):
+        self.folder = folder
+        self.keys = list(keys)
+
+    def exists(self) -> bool:
+        return bool(self.folder.names())
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        if not self.exists():
+            raise InputError(f"no table is stored at {self.folder.path}")
+        return self.folder.spark.read.load(self.folder.path, "parquet", schema, mergeSchema=True)
+
+    def _add(self, rows: DataFrame) -> None:
         with self.folder.draft() as draft:
             rows.write.parquet(draft.path)
             for name in draft.names():
                 (draft / name).move_to(self.folder / name)
 
 
+class CatalogAppendTable(GrowingTable):
+    """A `GrowingTable` in the session's catalog."""
+
+    def __init__(self, spark: SparkSession, name: str, keys: Sequence[str]):
+        self.spark = spark
+        self.name = name
+        self.keys = list(keys)
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        return self.spark.read.table(self.name)
+
+    def _add(self, rows: DataFrame) -> None:
+        if self.exists():
+            stored = self.read()
+            rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+            if added := rows.schema[len(stored.columns) :].toDDL():
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added})")
+        rows.write.mode("append").saveAsTable(self.name)
+
+
 class BatchLog:
     """The output of a stream: one `batch=<id>` partition per micro-batch, written once."""
 
@@ -152,6 +249,9 @@ class UpsertTable:
     A batch writes only its own changes. They are merged into the snapshot once they amount to
     `merge_share` of it or to `max_pending` batches, so a large table is not rewritten for every
     small batch. `read` always shows the table with all changes applied. Keys are never null.
+
+    Of a key's rows the last one stored counts, or with `order` the greatest in those columns. That
+    is settled on reading and merging, so storing a batch never reads the table.
     """
 
     def __init__(
@@ -160,9 +260,11 @@ class UpsertTable:
         schema: StructType,
         keys: Sequence[str],
         merge_share: float = 0.1,
-        max_pending: int = 64,
+        max_pending: int = 1024,
+        order: Sequence[str] = (),
     ):
         self.keys = list(keys)
+        self._order = list(order)
         self._snapshot = SnapshotTable(folder / "snapshot", schema)
         self._changes = BatchLog(folder / "changes", schema)
         self._merge_share = merge_share
@@ -202,8 +304,12 @@ class UpsertTable:
         if not pending:
             return snapshot
         changes = self._changes.read(with_batch=True).where(F.col("batch") >= pending[0])
-        newest = changes.groupBy(self.keys).agg(F.expr("max_by(struct(*), batch) AS newest"))
         untouched = snapshot.join(changes, self.keys, "left_anti")
+        if self._order:
+            rivals = snapshot.join(changes, self.keys, "left_semi")
+            changes = changes.unionByName(rivals, allowMissingColumns=True)
+        winner = F.max_by(F.struct("*"), F.struct(*self._order, "batch"))
+        newest = changes.groupBy(self.keys).agg(winner.alias("newest"))
         changed = newest.select("newest.*").drop("batch")
         return untouched.unionByName(changed).select(snapshot.columns)
 

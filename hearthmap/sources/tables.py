@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from os import PathLike, fspath
+from os import PathLike
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthmap.sources.files import Location
-from hearthmap.sources.sinks import SnapshotTable
+from hearthmap.sources.sinks import PlainTable, SnapshotTable
 
 Source = DataFrame | str | PathLike
 
@@ -36,15 +36,20 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
         return spark.sql(source)
     if not _is_path(source):
         return spark.read.table(source)
-    snapshots = SnapshotTable(Location(spark, source))
-    return snapshots.read() if snapshots.exists() else spark.read.parquet(fspath(source))
+    folder = Location(spark, source)
+    snapshots = SnapshotTable(folder)
+    return snapshots.read() if snapshots.exists() else PlainTable(folder).read()
 
 
 def replace_table(rows: DataFrame, target: str | PathLike) -> DataFrame:
-    """Replace a catalog table or the table at a path, columns included, and read it back."""
+    """Replace a catalog table or the table at a path, columns included, and read it back.
+
+    A path must be free or hold nothing but Parquet files. DataFrames that read the old table are
+    no longer valid afterwards.
+    """
     spark = rows.sparkSession
     if _is_path(target):
-        return SnapshotTable(Location(spark, target)).replace(rows)
+        return PlainTable(Location(spark, target)).replace(rows)
     rows.write.mode("overwrite").saveAsTable(target)
     return spark.read.table(target)
 

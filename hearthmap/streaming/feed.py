@@ -1,12 +1,13 @@
 """What every streaming job does: read a feed, drop repeats, and store each batch exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from os import PathLike
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthmap.centroids import Centroids
@@ -59,15 +60,28 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str] = ("update_id",)) ->
     Streaming deduplication has no map-side step of its own, so each task first drops the repeats
     among its rows. Otherwise a flood of copies of one message would all go to a single task.
     """
-    keys = list(keys)
+    flagged = stream.withColumn("_is_first", _is_first_in_task(keys))
+    return flagged.where("_is_first").drop("_is_first").dropDuplicates(list(keys))
 
-    def drop_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
 
-    return stream.mapInArrow(drop_local_repeats, stream.schema).dropDuplicates(keys)
+def first_matches(stream: DataFrame, match: Column, keep: Sequence[str]) -> DataFrame:
+    """`keep` and the fields of a model's `match`, for the first delivery of each update.
+
+    Selected together, the match and the test for local repeats share one transfer to Python.
+    """
+    keys = ["update_id"]
+    both = stream.select(*keep, match.alias("_match"), _is_first_in_task(keys).alias("_is_first"))
+    return both.where("_is_first").select(*keep, "_match.*").dropDuplicates(keys)
+
+
+def _is_first_in_task(keys: Sequence[str]) -> Column:
+    def is_first(key: pa.Array) -> pa.Array:
+        rows = np.arange(len(key))
+        numbered = pa.Table.from_struct_array(key).append_column("_row", [rows])
+        firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.isin(rows, firsts["_row_min"].to_numpy()))
+
+    return F.arrow_udf(is_first, "boolean").asNondeterministic()(F.struct(*keys))
 
 
 def run_batches(

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hearthmap.centroids import Centroids
-from hearthmap.operators.assignment import assign, assign_two
-from hearthmap.operators.periods import PERIOD_FIELDS, membership_periods, revised_periods
-from hearthmap.operators.updates import EVENT_ORDER, VALID, valid_updates, verdict
+from hearthmap.functions.nearest import nearest, nearest_two
+from hearthmap.operators.assignment import assign
+from hearthmap.operators.updates import EVENT_ORDER, VALID, latest, valid_updates, verdict
 from hearthmap.plans.inputs import LIVE_MODEL, Folder
 from hearthmap.session import job
 from hearthmap.sources.files import Location
@@ -16,7 +15,8 @@ from hearthmap.sources.schemas import FEATURE_UPDATES, FEED_FEATURES, HOUSEHOLD_
 from hearthmap.sources.scratch import output_folder
 from hearthmap.sources.sinks import BatchLog, UpsertTable
 from hearthmap.sources.tables import read_table
-from hearthmap.streaming.feed import Pace, first_deliveries, pinned_model, read_feed, run_batches
+from hearthmap.streaming.feed import Pace, first_matches, pinned_model, read_feed, run_batches
+from hearthmap.streaming.history import PeriodHistory
 from hearthmap.streaming.means import RunningMeans
 
 _UPDATE_KEYS = ("update_id", HOUSEHOLD_ID, "updated_at")
@@ -31,7 +31,7 @@ def stream_assign_segments(
     feed, model = _feed_and_model(spark, data_dir, folder, pace)
     checked = feed.withColumn("verdict", verdict(HOUSEHOLD_ID, FEED_FEATURES))
     marked = checked.withColumn("rejected", F.when(F.col("verdict") != VALID, F.struct("*")))
-    scored = assign(marked, model, [*_UPDATE_KEYS, "rejected"])
+    scored = first_matches(marked, nearest(model), [*_UPDATE_KEYS, "rejected"])
     assignments = BatchLog(folder / "assignments", scored.drop("rejected").schema)
     quarantine = BatchLog(folder / "quarantine", checked.schema)
 
@@ -39,7 +39,7 @@ def stream_assign_segments(
         assignments.append(batch.where("rejected IS NULL"), batch_id)
         quarantine.append(batch.where("rejected IS NOT NULL").select("rejected.*"), batch_id)
 
-    run_batches(first_deliveries(scored), folder, store, pace)
+    run_batches(scored, folder, store, pace)
     return assignments.read()
 
 
@@ -49,24 +49,20 @@ def stream_current_segments(
 ) -> DataFrame:
     """Keep one row per household with the segment of its latest update, or its published label.
 
-    Taking the latest is the same with or without repeats, so this stream needs no state.
+    Taking the latest is the same with or without repeats, so this stream needs no state. A batch
+    stores its own latest rows without reading the table.
     """
     folder = output_folder(spark, output_dir)
     columns = [HOUSEHOLD_ID, "cluster_id", "update_id", "updated_at"]
-    scored = _valid_assignments(spark, data_dir, folder, pace).select(columns)
-    current = UpsertTable(folder / "segments", scored.schema, [HOUSEHOLD_ID])
+    valid, model = _valid_feed_and_model(spark, data_dir, folder, pace)
+    scored = assign(valid, model, _UPDATE_KEYS).select(columns)
+    current = UpsertTable(folder / "segments", scored.schema, [HOUSEHOLD_ID], order=EVENT_ORDER)
     published = read_table(spark, data_dir, "published_segments")
     no_update = "bigint(NULL) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at"
     current.start_from(published.selectExpr("*", *no_update))
-    version = f"struct({', '.join(EVENT_ORDER)}, cluster_id)"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored = current.read().where("updated_at IS NOT NULL")
-        rivals = stored.selectExpr(HOUSEHOLD_ID, f"{version} AS stored")
-        arrivals = batch.groupBy(HOUSEHOLD_ID).agg(F.expr(f"max({version}) AS arrived"))
-        both = rivals.join(arrivals, HOUSEHOLD_ID, "right")
-        winners = both.withColumn("winner", F.greatest("stored", "arrived"))
-        current.upsert(winners.select(HOUSEHOLD_ID, "winner.*"), batch_id)
+        current.upsert(latest(batch, [HOUSEHOLD_ID]), batch_id)
 
     run_batches(scored, folder, store, pace)
     return current.read()
@@ -76,30 +72,12 @@ def stream_current_segments(
 def stream_segment_history(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each household's periods of segment membership, correcting them for late updates.
-
-    A late update can split any earlier period, so all assignments are logged. A batch rebuilds a
-    household's periods only from its earliest new update on.
-    """
+    """Keep each household's periods of segment membership, correcting them for late updates."""
     folder = output_folder(spark, output_dir)
-    scored = _valid_assignments(spark, data_dir, folder, pace)
-    log = BatchLog(folder / "assignments", scored.schema)
-    schema = StructType.fromDDL(f"{HOUSEHOLD_ID} long, {PERIOD_FIELDS}")
-    history = UpsertTable(folder / "history", schema, [HOUSEHOLD_ID, "period_no"])
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        if history.holds(batch_id):
-            return
-        arrived = log.read(with_batch=True).where(F.col("batch") == batch_id)
-        if not history.exists():
-            from_scratch = arrived.withColumn("periods_before", F.lit(0))
-            history.upsert(membership_periods(from_scratch, HOUSEHOLD_ID), batch_id)
-            return
-        with revised_periods(history.read(), log.read(), arrived, HOUSEHOLD_ID) as revised:
-            history.upsert(revised, batch_id)
-
-    run_batches(first_deliveries(scored), folder, store, pace)
+    valid, model = _valid_feed_and_model(spark, data_dir, folder, pace)
+    scored = first_matches(valid, nearest(model), _UPDATE_KEYS).drop("distance")
+    history = PeriodHistory(folder, scored.schema, HOUSEHOLD_ID)
+    run_batches(scored, folder, history.add, pace)
     return history.read().drop("first_update_id")
 
 
@@ -109,18 +87,16 @@ def stream_daily_segment_fit(
 ) -> DataFrame:
     """Keep each day's volume, distance and silhouette per segment, to see the model go stale."""
     folder = output_folder(spark, output_dir)
-    feed, model = _feed_and_model(spark, data_dir, folder, pace)
-    scored = assign_two(valid_updates(feed, HOUSEHOLD_ID, FEED_FEATURES), model, _UPDATE_KEYS)
-    fits = scored.selectExpr(
-        "update_id",
+    valid, model = _valid_feed_and_model(spark, data_dir, folder, pace)
+    fits = first_matches(valid, nearest_two(model), ["update_id", "updated_at"]).selectExpr(
         "date(updated_at) AS event_day",
         "cluster_id",
         "1L AS n_updates",
         "distance AS mean_distance",
         "silhouette",
     )
-    daily = RunningMeans(folder / "daily_fit", fits.drop("update_id").schema, "n_updates")
-    run_batches(first_deliveries(fits), folder, daily.add, pace)
+    daily = RunningMeans(folder / "daily_fit", fits.schema, "n_updates")
+    run_batches(fits, folder, daily.add, pace)
     return daily.read()
 
 
@@ -131,9 +107,8 @@ def _feed_and_model(
     return feed, pinned_model(folder, lambda: saved_model(spark, data_dir, LIVE_MODEL))
 
 
-def _valid_assignments(
+def _valid_feed_and_model(
     spark: SparkSession, data_dir: Folder, folder: Location, pace: Pace
-) -> DataFrame:
+) -> tuple[DataFrame, Centroids]:
     feed, model = _feed_and_model(spark, data_dir, folder, pace)
-    valid = valid_updates(feed, HOUSEHOLD_ID, FEED_FEATURES)
-    return assign(valid, model, _UPDATE_KEYS).drop("distance")
+    return valid_updates(feed, HOUSEHOLD_ID, FEED_FEATURES), model

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from hearthmap import tune
 from tests.awkward import write_awkward_tables, write_blank_tables
 
 # Tests run thousands of tiny queries, whose time goes to planning and compiling.
@@ -31,19 +32,26 @@ def spark(tmp_path_factory) -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    tune(session)
     return session
 
 
+def tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest copy of the standard tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A copy with enough rows for sampling to matter."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -32,6 +32,17 @@ def stopping_at(owner: type, method: str, call: int):
         yield
 
 
+@contextmanager
+def unreadable(folder: Path):
+    """Spoil the Parquet files below a folder for a while, so that any read of them fails."""
+    contents = {path: path.read_bytes() for path in folder.rglob("*.parquet") if path.is_file()}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def linked_tables(data_dir: str, folder: Path, *names: str) -> str:
     """A new data folder that holds only the named tables of `data_dir`."""
     folder.mkdir()

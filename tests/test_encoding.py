@@ -5,14 +5,16 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from hearthmap import FeatureEncoder, FeatureSpec, InputError, Location
 from hearthmap.operators import scaling
 from hearthmap.operators.encoding import encode_ordinal
 from hearthmap.operators.layout import encode_into_layout, spec_for_layout
+from hearthmap.plans import features
 from tests.awkward import ODD_TEXT
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, linked_tables
 
 CHILD_ORDER = {"child": ["NO", "UNKNOWN", "YES"]}
 SPEC = FeatureSpec(
@@ -148,10 +150,23 @@ def test_a_large_attribute_whose_mean_is_one_of_its_values_keeps_every_row_once(
     assert column(spec.fit(rows, max_listed=20).codes(rows), "age_code") == [*range(1, 42), 21]
 
 
-def test_too_many_indicators_are_an_error_rather_than_a_cut(spark):
-    rows = spark.range(50).selectExpr("id", "id AS code")
-    with pytest.raises(InputError, match="code has 50 values"):
-        FeatureSpec("id", one_hot=["code"]).fit(rows, max_listed=20).transform(rows)
+def test_five_thousand_occupations_each_get_an_indicator(spark, small_dir, tmp_path):
+    data = linked_tables(small_dir, tmp_path / "data", "category_orders")
+    households = spark.read.parquet(f"{small_dir}/households.parquet").limit(1)
+    households = households.withColumn("universal_id", F.expr("explode(sequence(0L, 4999L))"))
+    households = households.withColumn("occupation", F.expr("printf('JOB %04d', universal_id)"))
+    households.write.parquet(f"{data}/households.parquet")
+
+    places = "size(indicators)", "array_position(indicators, 1) - universal_id", "array_remove(indicators, 0)"
+    assert features.encode_onehot(spark, data).selectExpr(*places).distinct().collect() == [(5000, 1, [1])]
+    for row in features.feature_table_build(spark, data, tmp_path).collect():
+        assert f"occupation_onehot_JOB {row.universal_id:04}" in row.active_indicators
+    assert "occupation_onehot_job_4999" in spark.read.parquet(f"{tmp_path}/features").columns
+
+
+def test_columns_are_found_in_any_case(people):
+    shouted = people.toDF(*map(str.upper, people.columns))
+    assert SPEC.fit(shouted).transform(shouted).collect() == SPEC.fit(people).transform(people).collect()
 
 
 @pytest.mark.parametrize("spec", [SPEC, FeatureSpec("id", scale=["age"])])

@@ -49,12 +49,14 @@ def test_segmenting_any_table_and_training_again_on_its_features(spark, small_di
     cli.main(["segment", "kmeans", "--source", source, "--spec", str(spec), *shared])
     features = ["--source", f"{out}/features", "--id", "c_name"]
     cli.main(["train", "som", *features, *shared, "sigma=0.5"])
+    space = ["--set", "w=[2,2]", "h=[3,3]", "maxIter=[1,2]", "--max-nodes", "6"]
+    cli.main(["search", *features, "--output", out, "--trials", "2", *space])
     cli.main(["assign", "--source", source, "--stored", out, "--save", f"{out}/again"])
     again = read_source(spark, f"{out}/again")
     stored = read_source(spark, f"{out}/segments").select(again.columns)
     assert sorted(again.collect()) == sorted(stored.collect())
     sizes = read_frame(out, "run_centroids").groupby("experiment_id").size()
-    assert dict(sizes) == {"segmentation": 2, "som": 4}
+    assert dict(sizes) == {"segmentation": 2, "som": 4, "som_search": 12}
 
 
 def test_tuning_on_held_out_rows_finds_the_number_of_groups(spark):

@@ -2,10 +2,12 @@
 
 import json
 import re
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pytest import approx
 
 from hearthmap import (
@@ -20,11 +22,12 @@ from hearthmap import (
     TrainingSet,
     train_run,
 )
+from hearthmap.operators import passes
 from hearthmap.operators.passes import SharedPasses
 from hearthmap.plans import kmeans, runs
 from hearthmap.plans.segmentation import segment_and_store
 from hearthmap.sources.runs import Run
-from hearthmap.sources.sinks import AppendTable, SnapshotTable
+from hearthmap.sources.sinks import AppendTable, PlainTable
 from tests import brute_force
 from tests.support import (
     Stopped,
@@ -107,6 +110,42 @@ def test_runs_on_other_data_or_features_join_the_earlier_ones(six_points, store)
         assert (model.weights == run.centroids.weights).all()
 
 
+def test_tables_that_could_be_confused_or_not_stored_are_refused(six_points, store):
+    doubled, other = six_points.union(six_points), six_points.replace(12.0, 13.0)
+    with pytest.raises(InputError, match="id repeats 1"):
+        train_run(doubled, "id", KMeans(2), store, "points")
+    for name in ("t", "Run_Id"):
+        with pytest.raises(InputError, match=f"reserve: {name}"):
+            train_run(six_points.withColumnRenamed("a", name), "id", KMeans(2), store, "points")
+    tables = doubled, other.union(other), doubled.repartition(3)
+    with TrainingSet(tables[0], "id") as a, TrainingSet(tables[1], "id") as b, TrainingSet(tables[2], "id") as c:
+        assert b.fingerprint != a.fingerprint == c.fingerprint
+
+
+@pytest.mark.parametrize(
+    "trainer", [KMeans(5), SelfOrganizingMap(2, 2, 6), SelfOrganizingMap(2, 2, 3, batch_size=100)]
+)
+def test_a_stopped_run_continues_from_its_history(spark, store, trainer, caplog):
+    rows = spark.range(0, 200, 1, 1).selectExpr("id", "sqrt(id) AS a", "id % 9 AS b")
+    with stopping_at(SharedPasses, "advance", 5), pytest.raises(Stopped):
+        train_run(rows, "id", trainer, store, "points")
+    with caplog.at_level("INFO", "hearthmap"):
+        run = train_run(rows, "id", trainer, store, "points")
+    assert int(re.search(r"\d+", caplog.messages[0])[0]) >= 3
+    unbroken = trainer.fit(rows, "id")
+    assert run.centroids.weights == approx(unbroken.centroids.weights)
+    assert (run.details["updates"], *run.details["seed_ids"]) == (unbroken.n_steps, *unbroken.seed_ids)
+
+
+def test_runs_on_upper_case_tables_are_kept_in_the_catalog(spark, six_points, tmp_path):
+    spark.sql("CREATE DATABASE recorded")
+    for table in (six_points.toDF("ID", "A", "B"), *[six_points.toDF("ID", "A", "C")] * 2):
+        result = runs.training_run(spark, table, "kmeans", {"k": 2}, tmp_path, "id", database="recorded")
+        assert sorted(row.members for row in result.collect()) == [3, 3]
+    assert spark.table("recorded.run_meta").count() == 2 and not list(tmp_path.glob("*.parquet"))
+    assert spark.sql("SELECT count(a), count(b), count(c) FROM recorded.run_centroids").first() == (4, 2, 2)
+
+
 def test_schedules_with_the_same_name_make_different_runs(six_points, store):
     schedules = (lambda t, budget: 1.0, lambda t, budget: 0.1)
     trainers = [SelfOrganizingMap(2, 1, max_iter=2, lr_func=each) for each in schedules]
@@ -123,6 +162,9 @@ def test_model_family_comparison_and_its_retry(spark, small_dir, tmp_path):
         weights = vectors_of(stored[stored["run_id"] == row.run_id])
         assert row.is_complete and len(weights) == 9
         assert row.score == approx(brute_force.silhouette(read_panel(small_dir)[1], weights))
+    (parent,) = read_frame(tmp_path, "parent_runs")["run_id"]
+    assert set(read_frame(tmp_path, "run_meta")["parent_run_id"]) == {parent}
+    assert [len(read_frame(tmp_path, f"{kind}_history")) for kind in ("centroid", "map")] == [27, 54]
     again = runs.model_family_comparison(spark, small_dir, tmp_path, max_iter=3)
     assert sorted(again.collect()) == board
 
@@ -206,6 +248,38 @@ def test_a_stopped_search_does_not_repeat_finished_trials(six_points, store, gui
     assert finished.items() <= {run.run_id: run.ended for run in trials}.items()
 
 
+def test_the_default_search_continues_from_the_pass_at_which_it_stopped(spark, tmp_path):
+    rows = spark.range(0, 80, 1, 1).selectExpr("concat('p', id) AS Name", "sqrt(id) AS a", "id % 9 AS b")
+
+    def search(folder: str) -> list:
+        return runs.parameter_search(spark, rows, output_dir=tmp_path / folder, id_column="name").collect()
+
+    with stopping_at(SharedPasses, "advance", 11), pytest.raises(Stopped):
+        search("stopped")
+    assert set(read_frame(tmp_path / "stopped", "run_progress")["t"]) == {10}
+    with stopping_at(SharedPasses, "advance", 22):
+        resumed = search("stopped")
+    assert resumed == search("unbroken")
+
+
+def test_a_trial_that_fails_in_a_task_ends_alone(six_points, store, monkeypatch):
+    tile_sums = passes.tile_sums
+
+    def failing(tile, weights, metric, previous):
+        if metric == "cosine":
+            raise MemoryError("made up for the test")
+        return tile_sums(tile, weights, metric, previous)
+
+    monkeypatch.setattr(passes, "tile_sums", failing)
+    space = SearchSpace((1, 2), (2, 2), (1, 2), activation_distance=("cosine", "manhattan"))
+    with TrainingSet(six_points.coalesce(1), "id") as data:
+        trials = MapSearch(space, n_trials=4).run(data, store, "points")
+        with pytest.raises(PythonException, match="made up"):
+            MapSearch(replace(space, activation_distance=("cosine",)), 2).run(data, store, "points")
+    outcomes = {(run.params["activation_distance"], "made up" in (run.error or "")) for run in trials}
+    assert outcomes == {("cosine", True), ("manhattan", False)} and store.records.read().count() == 4
+
+
 def test_guided_proposals_beat_random_ones():
     def mean_late_score(guided: bool, seed: int) -> float:
         rng, trials = np.random.default_rng(seed), []
@@ -252,7 +326,7 @@ def test_segmentation_redoes_only_unfinished_or_outdated_stages(six_points, tmp_
     def segment(table, k):
         return segment_and_store(table, FeatureSpec("id", scale=["a", "b"]), KMeans(k), tmp_path)
 
-    with stopping_at(SnapshotTable, "replace", 3), pytest.raises(Stopped):
+    with stopping_at(PlainTable, "replace", 2), pytest.raises(Stopped):
         segment(six_points, 2)
     before = files_in(tmp_path)
     assert segment(six_points, 2).segments.count() == 6

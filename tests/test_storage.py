@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -12,7 +13,7 @@ from hearthmap.sources.models import model_batches
 from hearthmap.sources.scratch import shared_folder, stage
 from hearthmap.sources.sinks import AppendTable, BatchLog, SnapshotTable, UpsertTable
 from hearthmap.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, linked_tables
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, linked_tables, stopping_at
 
 
 @pytest.fixture
@@ -57,6 +58,38 @@ def test_only_versions_written_by_the_same_job_are_removed(spark, folder):
     assert left == ["keep.txt", "v00000001", "v00000003", "v00000004"]
 
 
+def test_any_reader_sees_only_the_table_that_replaced_a_path(spark, folder):
+    spark.range(0, 100, 1, 4).write.parquet(folder.path)
+    for size, files in ((7, 2), (30, 6), (3, 1)):
+        replace_table(spark.range(0, size, 1, files).toDF(f"column{size}"), folder)
+        assert spark.read.parquet(folder.path).columns == [f"column{size}"]
+        assert sorted(pq.read_table(folder.path)[0].to_pylist()) == list(range(size))
+    replace_table(spark.read.parquet(folder.path).selectExpr("column3 + 1 AS next"), folder)
+    assert sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")) == 3
+    assert sorted(spark.read.parquet(folder.path).collect()) == [(1,), (2,), (3,)]
+
+
+def test_a_path_survives_a_failed_query_and_shows_a_broken_swap(spark, folder):
+    replace_table(spark.range(2), folder)
+    with pytest.raises(SparkRuntimeException):
+        replace_table(spark.range(9).selectExpr("IF(id = 8, raise_error('stop'), id) AS id"), folder)
+    assert spark.read.parquet(folder.path).count() == 2
+    with stopping_at(Location, "move_over", 3), pytest.raises(Stopped):
+        replace_table(spark.range(50), folder)
+    with pytest.raises(InputError, match="stopped halfway"):
+        read_source(spark, folder)
+    replace_table(spark.range(50), folder)
+    assert read_source(spark, folder).count() == 50
+
+
+@pytest.mark.parametrize("foreign", ["notes.txt", "other.parquet/part.parquet"])
+def test_a_path_with_other_content_is_not_replaced(spark, folder, foreign):
+    Path(folder, foreign).parent.mkdir(parents=True)
+    Path(folder, foreign).write_text("someone else's")
+    with pytest.raises(InputError, match="something else"):
+        replace_table(spark.range(1), folder)
+
+
 def test_appends_skip_stored_keys_and_may_add_columns(spark, folder):
     table = AppendTable(folder, ["id"])
     table.append(spark.range(2))
@@ -170,6 +203,7 @@ def test_applying_updates_twice_gives_the_same_households(spark, awkward_dir, tm
     merged.write.parquet(f"{again}/households.parquet")
     refresh.household_upsert(spark, again, tmp_path / "out")
     remerged = read_source(spark, tmp_path / "out/households")
+    merged = read_table(spark, again, "households")
     assert_same_rows(remerged.select(attributes).collect(), merged.select(attributes).collect())
 
 
@@ -185,7 +219,7 @@ def test_a_refreshed_feature_table_equals_a_full_build(spark, awkward_dir, tmp_p
 def test_a_stored_table_can_be_the_input_of_the_next_job(spark, small_dir, tmp_path):
     data = linked_tables(small_dir, tmp_path / "data", "panel_features", "saved_models")
     first = refresh.published_segments_refresh(spark, small_dir, tmp_path)
-    replace_table(first, f"{data}/published_segments.parquet")
+    first = replace_table(first, f"{data}/published_segments.parquet")
     second = refresh.published_segments_refresh(spark, data, tmp_path)
     assert {row.outcome for row in second.collect()} == {"kept", "confirmed"}
     labels = ["universal_id", "cluster_id"]
@@ -199,7 +233,18 @@ def test_a_second_export_replaces_the_first(spark, small_dir, tmp_path):
         own = centroids.where(f"run_id = '{run_id}' AND cluster_id BETWEEN 1 AND {limit}")
         own.write.parquet(str(tmp_path / name / "run_centroids.parquet"))
         runs.centroid_csv_export(spark, tmp_path / name, out)
-    assert [path.name for path in out.glob("[!.]*")] == [f"{run_id}_cluster.csv"]
+    assert [path.name for path in out.glob("[!._]*")] == [f"{run_id}_cluster.csv"]
     header, *lines = (out / f"{run_id}_cluster.csv").read_text().splitlines()
     assert header.split(",") == centroids.columns[2:]
     assert [line.split(",")[0] for line in lines] == ["1", "2"]
+
+
+def test_a_smaller_export_leaves_no_other_runs_and_no_foreign_file_changed(spark, small_dir, tmp_path):
+    centroids, out = read_table(spark, small_dir, "run_centroids"), tmp_path / "out"
+    run_id = centroids.first().run_id
+    centroids.where(f"run_id = '{run_id}'").write.parquet(f"{tmp_path}/run_centroids.parquet")
+    runs.centroid_csv_export(spark, small_dir, out)
+    (out / "notes.csv").write_text("someone\nelse's")
+    assert {row.run_id for row in runs.centroid_csv_export(spark, tmp_path, out).collect()} == {run_id}
+    with_rows = {path.name for path in out.glob("*.csv") if len(path.read_text().splitlines()) > 1}
+    assert with_rows == {f"{run_id}_cluster.csv", "notes.csv"}

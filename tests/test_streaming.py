@@ -10,15 +10,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
+from hearthmap import Location
 from hearthmap.operators.periods import membership_periods, revised_periods
 from hearthmap.plans.shared_sql import VALID_UPDATES
-from hearthmap.session import WIDE_TABLE_SETTINGS
 from hearthmap.sources.scratch import stage
+from hearthmap.sources.sinks import UpsertTable
 from hearthmap.streaming import attributes, feed, results_sql, segments, training
 from hearthmap.streaming.feed import Pace
+from hearthmap.streaming.history import PeriodHistory
 from tests import brute_force
 from tests.awkward import FILES_PER_TABLE
-from tests.support import Stopped, assert_matches_sql, duck, linked_tables, read_weights, weights_of
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    duck,
+    linked_tables,
+    read_weights,
+    unreadable,
+    weights_of,
+)
 
 STATEMENTS = {
     segments.stream_assign_segments: results_sql.UPDATE_SEGMENTS,
@@ -144,7 +154,7 @@ def test_the_state_store_settings_do_not_outlive_the_query(spark, small_dir):
     session = spark.newSession()
     before = session.conf.getAll
     segments.stream_daily_segment_fit(session, small_dir)
-    assert session.conf.getAll == before | WIDE_TABLE_SETTINGS
+    assert session.conf.getAll == before
 
 
 def test_a_late_update_revises_only_the_periods_from_its_own_on(spark):
@@ -156,3 +166,42 @@ def test_a_late_update_revises_only_the_periods_from_its_own_on(spark):
     with revised_periods(stage(periods), log, log.where("update_id = 85"), "entity") as revised:
         found = sorted(revised.select("period_no", "cluster_id", "n_updates").collect())
     assert found == [(9, 0, 5), (10, 9, 1), (11, 0, 4), (12, 1, 10)]
+
+
+def assignments(spark, first: int, end: int):
+    """Updates of 500 entities, one a minute."""
+    return spark.range(first, end, 1, 1).selectExpr(
+        "id % 500 AS entity",
+        "id AS update_id",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2025-01-01') AS updated_at",
+        "pmod(hash(id), 3) AS cluster_id",
+    )
+
+
+def test_a_small_batch_reads_none_of_the_stored_history(spark, tmp_path):
+    everything = assignments(spark, 0, 20_000)
+    history = PeriodHistory(Location(spark, tmp_path), everything.schema, "entity")
+    history.add(everything.where("update_id NOT IN (700, 9000) AND update_id < 16000"), 0)
+    with unreadable(tmp_path):
+        for batch_id, late in ((1, 9000), (1, 9000), (2, 700)):
+            history.add(assignments(spark, late, late + 1), batch_id)
+
+    def assert_periods_of(updates) -> None:
+        expected = membership_periods(updates.selectExpr("*", "0 AS periods_before"), "entity")
+        assert sorted(history.read().collect()) == sorted(expected.collect())
+
+    assert_periods_of(everything.where("update_id < 16000"))
+    history.add(assignments(spark, 16_000, 20_000), 3)
+    with unreadable(tmp_path / "assignments"):
+        assert_periods_of(everything)
+
+
+def test_a_small_batch_reads_none_of_the_current_table(spark, tmp_path):
+    stored = assignments(spark, 500, 1000)
+    current = UpsertTable(Location(spark, tmp_path), stored.schema, ["entity"], 0.9, order=["updated_at"])
+    current.start_from(stored)
+    with unreadable(tmp_path):
+        for batch_id, update_id in enumerate((7, 1508, 1008)):
+            current.upsert(assignments(spark, update_id, update_id + 1), batch_id)
+    latest = dict(current.read().select("entity", "update_id").collect())
+    assert latest == {entity: 500 + entity for entity in range(500)} | {8: 1508}

@@ -16,6 +16,7 @@ from hearthmap import (
     SettingsError,
     TrainingSet,
     assign_two,
+    model_budget,
     silhouette_by_cluster,
     silhouette_score,
     trainer_for,
@@ -23,9 +24,12 @@ from hearthmap import (
 from hearthmap.functions import schedules
 from hearthmap.operators.blocks import FeatureBlocks
 from hearthmap.operators.evaluation import agreement
+from hearthmap.operators.minibatches import STEP, draw_batches
 from hearthmap.operators.pairwise import pairwise_silhouette
+from hearthmap.operators.sampling import Draws
+from hearthmap.sources.scratch import Workspace
 from tests import brute_force
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, read_panel, read_weights
 
 TWO_SEEDS = Centroids([1, 2], [[0, 0], [0, 2]], ("a", "b"))
 TWO_MEANS = TWO_SEEDS.moved_to([[1 / 3, 2 / 3], [29 / 3, 29 / 3]])
@@ -39,9 +43,10 @@ def drop_cached_blocks(spark) -> None:
 
 
 def test_kmeans_stops_after_the_first_update_that_moves_nothing(six_points):
-    fit = KMeans(2).fit(six_points, "id", start=TWO_SEEDS)
-    assert [step.sums.moved_in.sum() for step in fit.history] == [1, 0]
-    assert fit.history[0].centroids.weights.tolist() == [[0.5, 0], [7.25, 7.75]]
+    steps = []
+    fit = KMeans(2, count_moves=True).fit(six_points, "id", start=TWO_SEEDS, on_step=steps.append)
+    assert [step.sums.moved_in.sum() for step in steps] == [1, 0]
+    assert steps[0].centroids.weights.tolist() == [[0.5, 0], [7.25, 7.75]]
     assert fit.centroids.weights == approx(TWO_MEANS.weights)
     assert fit.converged and fit.sums.score == approx(0.897456, abs=1e-6)
 
@@ -49,7 +54,7 @@ def test_kmeans_stops_after_the_first_update_that_moves_nothing(six_points):
 @pytest.mark.parametrize("max_iter", [0, 1])
 def test_kmeans_respects_its_limit(six_points, max_iter):
     fit = KMeans(2, max_iter).fit(six_points, "id", start=TWO_SEEDS)
-    assert len(fit.history) == max_iter and not fit.converged
+    assert fit.n_steps == max_iter and not fit.converged
 
 
 def test_a_centroid_without_members_stays(six_points):
@@ -61,13 +66,13 @@ def test_a_centroid_without_members_stays(six_points):
 
 def test_identical_rows_converge_at_once(spark):
     fit = KMeans(3).fit(spark.range(999).selectExpr("id", "0.1D AS x"), "id")
-    assert len(fit.history) == 1 and fit.sums.members.tolist() == [999, 0, 0]
+    assert fit.n_steps == 1 and fit.sums.members.tolist() == [999, 0, 0]
     assert fit.sums.score == 0
 
 
 def test_sizes_are_logged_at_every_update(six_points, caplog):
     with caplog.at_level("INFO", "hearthmap"):
-        KMeans(2).fit(six_points, "id", start=TWO_SEEDS)
+        KMeans(2, count_moves=True).fit(six_points, "id", start=TWO_SEEDS)
     assert caplog.messages == [
         "update 1 moved 1 rows; sizes {1: 3, 2: 3}",
         "update 2 moved 0 rows; sizes {1: 3, 2: 3}",
@@ -185,13 +190,69 @@ def test_a_map_does_not_move_without_rows(six_points):
 @pytest.mark.parametrize("epochs, batch_size, n_steps", [(1, 4, 2), (6, 1, 36)])
 def test_mini_batches_have_their_exact_size(six_points, epochs, batch_size, n_steps):
     trainer = SelfOrganizingMap(2, 2, max_iter=epochs, batch_size=batch_size)
-    history = trainer.fit(six_points, "id", start=FOUR_NODES).history
+    history = []
+    trainer.fit(six_points, "id", start=FOUR_NODES, on_step=history.append)
     assert [(step.t, step.sums.n_rows) for step in history] == [
         (t, batch_size) for t in range(1, n_steps + 1)
     ]
     assert len({step.sums.feature_sums.sum() for step in history}) > 1
 
 
+def test_mini_batch_training_scans_the_table_equally_often_for_any_number_of_steps(spark):
+    def scans_and_steps(batch_size: int) -> tuple[float, int]:
+        rows_read = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                rows_read.add(len(batch))
+                yield batch
+
+        rows = spark.range(0, 1010, 1, 1).selectExpr("id", "id % 7 AS a", "id % 11 AS b")
+        trainer = SelfOrganizingMap(2, 2, max_iter=1, batch_size=batch_size)
+        fit = trainer.fit(rows.mapInArrow(counted, rows.schema), "id", start=FOUR_NODES)
+        return rows_read.value / 1010, fit.n_steps
+
+    assert [scans_and_steps(size) for size in (505, 10)] == [(4, 2), (4, 101)]
+
+
+def test_mini_batches_are_uniform_independent_and_free_of_the_partitioning(spark):
+    def membership(partitions: int) -> np.ndarray:
+        draws, counts = Draws(spark.range(0, 1000, 1, partitions), "id", 1000, 5), np.zeros((200, 1000))
+        with Workspace(spark) as work:
+            drawn = draw_batches(draws, 250, 200, work).toArrow()
+        np.add.at(counts, (drawn[STEP].to_numpy(), drawn["id"].to_numpy()), 1)
+        return counts
+
+    counts = membership(1)
+    assert counts.max() == 1 and set(counts.sum(axis=1)) == {250} and (membership(5) == counts).all()
+    assert counts.sum(axis=0).var() == approx(200 * 0.25 * 0.75, rel=0.2)
+    assert (counts[1:] * counts[:-1]).sum(axis=1).mean() == approx(62.5, abs=2)
+
+
+def test_rows_that_swap_clusters_count_as_moved(spark):
+    points = np.array([[-9.0, -1], [3, -1], [9, 1], [-3, 1]])
+    rows = spark.createDataFrame([(n, *point) for n, point in enumerate(points.tolist())], ["id", "a", "b"])
+    fit = KMeans(2).fit(rows, "id", start=TWO_SEEDS.moved_to([[0, -1], [0, 1]]))
+    assert fit.n_steps == 2 and fit.centroids.weights.tolist() == [[-6, 0], [6, 0]]
+
+
+def test_one_continuous_feature_does_not_widen_the_others_in_the_cache(spark):
+    flags = [f"(id + {n}) % 3 AS flag{n}" for n in range(60)]
+    rows = spark.range(0, 8000, 1, 8).selectExpr("rand(1) AS x", *flags)
+    with FeatureBlocks(rows, rows.columns):
+        newest = max(spark.sparkContext._jsc.sc().getRDDStorageInfo(), key=lambda rdd: rdd.id())
+        assert newest.memSize() < 1.2 * 8000 * (8 + len(flags))
+
+
+def test_the_caller_sets_the_model_budget():
+    with model_budget(weights=3, nodes=10_000):
+        assert Lattice(100, 100).size == 10_000
+        with pytest.raises(InputError, match="budget is 3 weights"):
+            TWO_SEEDS.under("cosine")
+    with pytest.raises(SettingsError, match="budget is 4096 nodes"):
+        Lattice(100, 100)
+
+
 def test_trainings_that_share_passes_do_not_affect_each_other(six_points):
     trainers = [KMeans(4), SelfOrganizingMap(2, 2, 3, metric="cosine"), SelfOrganizingMap(4, 1, 1)]
     with TrainingSet(six_points, "id") as data:
@@ -251,6 +312,30 @@ def test_pairwise_silhouette_is_exact_for_small_clusters(six_points):
     assert found == approx([values[labels == node].mean() for node in range(4)], abs=1e-6)
 
 
+def test_pairwise_silhouette_sees_rare_far_members_among_many_copies(spark, medium_dir):
+    panel, weights = read_panel(medium_dir)[1], read_weights(medium_dir, "kmeans_live")
+    older = np.minimum(panel + 0.1 * np.eye(68)[0], 1)
+    before, after = brute_force.nearest(panel, weights), brute_force.nearest(older, weights)
+    edge = np.flatnonzero(before != after)[0]
+    points = np.vstack([panel[edge], older[edge], panel[np.isin(before, [before[edge], after[edge]])][:80]])
+    copies = np.array([10_000, 10_000] + [1] * 80)
+
+    labels = brute_force.nearest(points, weights)
+    same = labels[:, None] == labels
+    summed = brute_force.distances(points, points) * copies
+    a, b = (summed * same).sum(axis=1) / (same @ copies - 1), (summed * ~same).sum(axis=1) / (~same @ copies)
+    values = (b - a) / np.maximum(a, b)
+    exact = [np.average(values, weights=copies * (labels == label)) for label in np.unique(labels)]
+
+    names = [f"x{index}" for index in range(68)]
+    table = [(n, int(copies[n]), *point) for n, point in enumerate(points.tolist())]
+    rows = spark.createDataFrame(table, ["n", "copies", *names]).coalesce(1)
+    rows = rows.selectExpr("explode(sequence(n * 10000, n * 10000 + copies - 1)) AS id", *names)
+    for seed in range(4):
+        found = pairwise_silhouette(rows, Centroids(range(8), weights, names), "id", seed=seed)
+        assert column(found, "silhouette", "cluster_id") == approx(exact, abs=0.005)
+
+
 def test_agreement_ignores_numbering_and_handles_trivial_groupings(spark):
     cases = {
         "renumbered": ([1, 1, 2, 3], [7, 7, 5, 6]),
