@@ -72,15 +72,6 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[bounds[:-1]], np.diff(bounds)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble integers one to one into evenly spread 64-bit hashes (SplitMix64)."""
-    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= np.uint64(factor)
-    return mixed ^ (mixed >> np.uint64(31))
-
-
 def list_array(offsets: np.ndarray, values) -> pa.ListArray:
     """Consecutive runs of `values` as one list each."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from hearthmap.errors import SettingsError, require_count
 from hearthmap.functions import sql
+from hearthmap.functions.hashing import mix
 from hearthmap.llm import linking
-from hearthmap.llm.arrays import mix, owners, pieces, ranges, row_lists, run_bounds, tally
+from hearthmap.llm.arrays import owners, pieces, ranges, row_lists, run_bounds, tally
 from hearthmap.llm.corpus import Sieve, boxed, keyed
 from hearthmap.llm.edit_distance import within_edits
 from hearthmap.llm.words import Words

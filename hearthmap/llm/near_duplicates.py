@@ -7,7 +7,6 @@ can only match if both of its collections do, so keys are formed just from the c
 another text has too. Texts that share a key are then compared on their full shingle sets.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
@@ -19,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.errors import SettingsError, require_count
+from hearthmap.functions.hashing import mix
 from hearthmap.llm import linking
-from hearthmap.llm.arrays import mix, owners, pieces, ranges, row_lists, run_bounds, tally
+from hearthmap.llm.arrays import owners, pieces, ranges, row_lists, run_bounds, tally
 from hearthmap.llm.components import smallest_reachable
 from hearthmap.llm.corpus import boxed, fetch, keyed
 from hearthmap.llm.suffix_array import suffix_array

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from hearthmap.errors import require_count
 from hearthmap.functions import sql
-from hearthmap.llm.arrays import list_array, mix, owners, pieces, row_lists, slices, tally
+from hearthmap.functions.hashing import mix
+from hearthmap.llm.arrays import list_array, owners, pieces, row_lists, slices, tally
 from hearthmap.llm.corpus import keyed, share, whole_text
 from hearthmap.llm.deobfuscation import DECODE_BYTES, CharacterModel
 from hearthmap.llm.near_duplicates import minhash_collections

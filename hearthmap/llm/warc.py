@@ -19,7 +19,6 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthmap.functions import sql

@@ -7,7 +7,8 @@ from functools import cached_property
 
 import numpy as np
 
-from hearthmap.llm.arrays import mix, offsets_of, ranges
+from hearthmap.functions.hashing import mix
+from hearthmap.llm.arrays import offsets_of, ranges
 
 _CODE_POINTS = 0x110000
 _BASE = 0x9FB21C651E98DF25
