@@ -71,7 +71,8 @@ class Vocabulary:
         ids = model["vocab"] | special_ids
         spare = iter(range(0x100, 0x200))
         chars = [chr(byte if byte in _PRINTABLE_BYTES else next(spare)) for byte in range(256)]
-        byte_ids = [[ids[char + end] for char in chars] for end in ("", model["end_of_word_suffix"])]
+        endings = "", model["end_of_word_suffix"]
+        byte_ids = [[ids[char + ending] for char in chars] for ending in endings]
         merges = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
         rules = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int32)
         pairs = _pair_keys(rules[:, 0], rules[:, 1])

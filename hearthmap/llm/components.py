@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """`node` and `root`, the smallest node that it can reach, for every node that is no root.
 
     `edges` has two long columns. Each round turns the edges that meet in a task into stars, and
-    then moves every edge from its parent up to that parent's own parent, so that chains halve. Edges
+    then moves every edge from its parent up to that parent's own parent, so chains halve. Edges
     are dealt by their child; a root with very many children meets them only in a partial aggregate
     and in a join that adaptive execution splits.
     """

@@ -69,7 +69,8 @@ class Decontaminator:
                 .withColumn("tiles", tile("text", "item_text"))
                 .withColumn("covered", F.expr("aggregate(tiles.n_words, 0L, (sum, n) -> sum + n)"))
                 .where("covered >= needed")
-                .selectExpr("doc_id", "row_key", "item_id", "covered / n_words AS coverage", "tiles")
+                .withColumn("coverage", F.expr("covered / n_words"))
+                .select("doc_id", "row_key", "item_id", "coverage", "tiles")
             )
 
     def report(
@@ -117,7 +118,8 @@ class Decontaminator:
     def _with_seeds(self, items: DataFrame) -> DataFrame:
         @F.arrow_udf("array<long>")
         def seeds(texts: pa.Array) -> pa.Array:
-            parts = (Words.of(texts[rows].to_pylist()).grams(self.min_match) for rows in slices(texts))
+            words = (Words.of(texts[rows].to_pylist()) for rows in slices(texts))
+            parts = (own.grams(self.min_match) for own in words)
             return pa.concat_arrays(list_array(at, grams.view(np.int64)) for grams, at in parts)
 
         return (
@@ -179,5 +181,6 @@ class Decontaminator:
             docs, items = Words.of(texts[rows].to_pylist()), Words.of(item_texts[rows].to_pylist())
             for row in range(rows.stop - rows.start):
                 found = greedy_tiles(items.of_text(row), docs.of_text(row), self.min_match)
-                tiles.append([(*docs.char_span(row, at, at + n), first, n) for first, at, n in found])
+                placed = [(*docs.char_span(row, at, at + n), first, n) for first, at, n in found]
+                tiles.append(placed)
         return pa.array(tiles, pa.list_(pa.struct(dict.fromkeys(_TILE_FIELDS, pa.int64()))))

@@ -146,7 +146,7 @@ def viterbi(
 ) -> np.ndarray:
     """The arc taken at each node on the cheapest path through each of many lattices.
 
-    The lattices' nodes are consecutive rows of `symbols` and `channel`, which have a column per arc.
+    The lattices' nodes are consecutive rows of `symbols` and `channel`, with a column per arc.
     A negative channel cost means no arc, and the last arc emits nothing.
     """
     by_length = np.argsort(-lengths, kind="stable")
@@ -188,9 +188,10 @@ def _drop_costs(chars: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     edges = np.flatnonzero(np.diff(kinds >= _SIGN, prepend=False))
     is_single = edges[1::2] - edges[0::2] == 1
     gaps, widths = edges[1:-1:2], edges[2::2] - edges[1:-1:2]
-    hardest = np.minimum(kinds[gaps], np.minimum(kinds[gaps + widths // 2], kinds[gaps + widths - 1]))
+    hardest = np.minimum.reduce([kinds[gaps + inside] for inside in (0, widths // 2, widths - 1)])
     is_spelt_out = is_single[:-1] & is_single[1:] & (hardest != _LINE_END)
-    soft = np.flatnonzero((widths <= _LONGEST_SOFT_GAP) & (is_spelt_out | (hardest == _PUNCTUATION)))
+    may_be_filler = is_spelt_out | (hardest == _PUNCTUATION)
+    soft = np.flatnonzero(may_be_filler & (widths <= _LONGEST_SOFT_GAP))
     joining = np.where(is_spelt_out[soft], _JOIN_SINGLE_LETTERS, _JOIN_ACROSS_PUNCTUATION)
     costs[ranges(gaps[soft], widths[soft])] = np.repeat(joining, widths[soft])
     return costs
@@ -199,7 +200,7 @@ def _drop_costs(chars: np.ndarray, kinds: np.ndarray) -> np.ndarray:
 def _uncertain_spans(kinds: np.ndarray, drop_costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of the stretches between certain word ends that have several readings.
 
-    The model forgets all at a word's end, so these can be decoded apart. A stretch without a letter,
+    The model forgets all at a word's end, so these are decoded apart. A stretch without a letter,
     such as a number, stays as it is. One far longer than any word is decoded in parts.
     """
     ends = np.flatnonzero((kinds < _SIGN) & (drop_costs == _NO_ARC)) + 1

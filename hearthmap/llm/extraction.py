@@ -91,7 +91,8 @@ class MainTextExtractor:
         )
 
     def _sharded(self, pages: DataFrame) -> DataFrame:
-        hosted = pages.withColumn("host", F.xxhash64(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))))
+        host_name = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
+        hosted = pages.withColumn("host", F.xxhash64(host_name))
         n_shards = f"ceil(sum(octet_length(html) + {_PAGE_BYTES}) / {self.shard_bytes})"
         large_hosts = stage(
             hosted.groupBy("host")

@@ -74,7 +74,8 @@ class BottomK:
             firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - self.shingle_words, F.lit(0)))
             return F.when(F.size(words) > 0, F.transform(firsts, shingle_at)).otherwise(F.array())
 
-        return self._bottom(_bind(F.array_remove(F.split(F.lower(text), r"\s+"), ""), shingle_hashes))
+        words = F.array_remove(F.split(F.lower(text), r"\s+"), "")
+        return self._bottom(_bind(words, shingle_hashes))
 
     def merge(self, *sketches: Column) -> Column:
         """The sketch of all the parts' shingles; a null sketch adds none.
@@ -113,7 +114,8 @@ class BottomK:
 
 def to_hex(sketch: Column) -> Column:
     """A sketch as text, with sixteen hexadecimal digits per hash."""
-    return F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0")), "")
+    digits = F.transform(sketch, lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0"))
+    return F.array_join(digits, "")
 
 
 def from_hex(text: Column) -> Column:

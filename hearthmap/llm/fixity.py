@@ -53,7 +53,8 @@ class MerkleTrees:
         )
         levels = [store(leaves, len(PATH))]
         for depth in reversed(range(len(PATH))):
-            children = F.to_json(F.sort_array(F.collect_set(F.struct(PATH[depth], F.hex("digest")))))
+            child = F.struct(PATH[depth], F.hex("digest").alias("digest"))
+            children = F.to_json(F.sort_array(F.collect_set(child)))
             digest = F.unhex(F.sha2(children, 256)).alias("digest")
             levels.insert(0, store(levels[0].groupBy("replica", *PATH[:depth]).agg(digest), depth))
         return cls(levels)
@@ -106,7 +107,8 @@ class MerkleTrees:
 
 def _findings(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
     """Judge the versions of each place in the ranges that differ."""
-    same_bytes, same_place = Window.partitionBy("file", "digest"), Window.partitionBy("file", "offset")
+    same_bytes = Window.partitionBy("file", "digest")
+    same_place = Window.partitionBy("file", "offset")
     versions = (
         leaves.groupBy("file", "offset", "digest", "length", "is_sound", "record_id", "uri")
         .agg(F.sort_array(F.collect_set("replica")).alias("holders"))

@@ -198,7 +198,7 @@ class LanguageIdentifier:
         return chosen.dropDuplicates(["language", "draw"])
 
     def _cluster(self, batches: list[pa.RecordBatch], idf: np.ndarray) -> np.ndarray:
-        """Spherical k-means over one language's examples, from a split by their numbers of grams."""
+        """Spherical k-means over one language's examples, starting from a split by their size."""
         parts = [_vectors(piece).weighted(idf) for piece in pieces(batches)]
         sizes = [np.diff(part.offsets) for part in parts]
         by_size = np.argsort(np.argsort(np.concatenate(sizes), kind="stable"))
@@ -261,5 +261,5 @@ def _least_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
 
 def _fence(cosines: np.ndarray, texts: np.ndarray) -> float:
     """Tukey's far fence below the cosines, kept between a fifth and a half of their median."""
-    low, median, high = np.quantile(cosines, [0.25, 0.5, 0.75], weights=texts, method="inverted_cdf")
+    low, median, high = np.percentile(cosines, [25, 50, 75], weights=texts, method="inverted_cdf")
     return float(np.clip(low - 3 * (high - low), median / 5, median / 2))

@@ -41,9 +41,9 @@ STATEMENTS = (
 )
 
 _GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "GNU {} Public License as published by the Free Software Foundation, either version 3 of the "
-    "License, or (at your option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {} Public License as published by the Free Software Foundation, either version 3 of "
+    "the License, or (at your option) any later version."
 )
 
 # The opening sentences of the licenses' standard notices, as their stewards publish them.

@@ -47,7 +47,9 @@ class _Span(NamedTuple):
     similarity: float
 
 
-_SPAN_TYPE = pa.struct(zip(_Span._fields, [*[pa.int64()] * 4, pa.string(), pa.bool_(), pa.float64()]))
+_SPAN_TYPE = pa.struct(
+    zip(_Span._fields, [*[pa.int64()] * 4, pa.string(), pa.bool_(), pa.float64()])
+)
 _VERIFIED = pa.schema({"row_key": pa.int64(), "spans": pa.list_(_SPAN_TYPE)})
 
 
@@ -76,7 +78,7 @@ class LicenseScanner:
     ) -> DataFrame:
         """Per row: `doc_id`, `n_words` and the `spans` found, in order; a null text has none.
 
-        A span has its `first_word` and `end_word`, its `start` and `end` in code points, all from 0,
+        A span has its `first_word` and `end_word` and its `start` and `end` in code points, from 0,
         the template's `label` and `base` flag, and its `similarity`.
         """
         texts = keyed(docs, id_column, text_column)
@@ -164,7 +166,7 @@ class LicenseScanner:
     def _best_span(
         self, words: Words, row: int, wording: list[str], template: int, diagonals: list[int]
     ) -> _Span | None:
-        """The span that starts and ends on the band's diagonals with the fewest edits, if few enough."""
+        """The span between the band's diagonals with the fewest edits, if they are few enough."""
         offset, n_words = int(words.offsets[row]), int(words.counts[row])
 
         def edits(first: int, end: int) -> int:

@@ -28,6 +28,7 @@ from hearthmap.sources.scratch import Workspace, stage
 
 _LOWEST_BIT_OF_BYTES = np.uint64(0x0101010101010101)
 _BYTE_LIMIT = 255
+_MEMBER_SCHEMA = "hood long, node long, text string, fingerprint array<int>"
 _WORD_BITS = np.uint64(36)
 
 
@@ -79,7 +80,7 @@ class LineDeduplicator:
         lines = f"split({text}, '\\n')"
         # The one-element array binds the split text, which would else be split anew for each line.
         kept_text = f"""transform(array({lines}), lines -> array_join(transform(
-            array_except(sequence(0, size(lines) - 1), removed), number -> lines[number]), '\\n'))[0]"""
+            array_except(sequence(0, size(lines) - 1), removed), at -> lines[at]), '\\n'))[0]"""
         new_text = F.expr(f"if(removed IS NULL, {text}, {kept_text})")
         removals = self._removals(keyed(docs, id_column, text_column))
         joined = boxed(docs, id_column, text_column).join(removals, "row_key", "left")
@@ -130,7 +131,7 @@ class LineDeduplicator:
         members = (
             raw_lines.join(wanted, ["row_key", "number"])
             .select("hood", "node", "text")
-            .mapInArrow(self._normalize, "hood long, node long, text string, fingerprint array<int>")
+            .mapInArrow(self._normalize, _MEMBER_SCHEMA)
         )
         return linking.verified_components(members, self._verify, work, self.block_bytes)
 

@@ -41,7 +41,8 @@ def main_blocks(page: Outline, spread: Sequence[int]) -> list[Block]:
 
     titled = {articles[block.element] for block in blocks if block.element.tag == "h1"} - {None}
     declared = titled or {articles[block.element] for block in blocks}
-    article = weightiest(lambda block: articles[block.element] in declared and articles[block.element])
+    candidates = {element: outer for element, outer in articles.items() if outer in declared}
+    article = weightiest(lambda block: candidates.get(block.element))
     if article:
         blocks = [block for block in blocks if articles[block.element] is article]
     flows = {block.element.flow for block in blocks if is_original(block)}

@@ -34,7 +34,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 85% of their five-word shingles, and keep one of each group."""
+    """Group the documents that share 85% of their five-word shingles, and keep one per group."""
     return NearDuplicates(threshold=0.85).groups(read_table(spark, data_dir, "documents"))
 
 

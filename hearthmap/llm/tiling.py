@@ -38,7 +38,7 @@ class _Side:
 def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[Tile]:
     """Mark the longest common stretch of unmarked tokens until none has `min_match` tokens.
 
-    Of equally long ones, the first in the pattern and then in the text wins. Each length is found by
+    Of equally long ones, the first in the pattern and then in the text wins. Lengths are found by
     bisection over window hashes, so repetitive input never has its pairs of positions listed.
     """
     sides = _Side(pattern), _Side(text)

@@ -201,7 +201,8 @@ def _fit_noisy_or(
     def cue_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             text, cue = _cues_in(piece["text"].to_pylist(), cues)
-            lists = list_array(np.searchsorted(text, np.arange(len(piece) + 1)), cue.astype(np.int32))
+            offsets = np.searchsorted(text, np.arange(len(piece) + 1))
+            lists = list_array(offsets, cue.astype(np.int32))
             yield pa.record_batch({"toxic": piece["toxic"], "cues": lists})
 
     table = examples.mapInArrow(cue_lists, "toxic boolean, cues array<int>").toArrow()

@@ -54,7 +54,7 @@ Reader = Callable[[int, int], bytes]
 
 
 class Segment(NamedTuple):
-    """Some bytes of a file and their SHA-256. They are sound if their own checksum, if any, holds."""
+    """Some bytes of a file and their SHA-256. A record is sound unless its own checksum fails."""
 
     offset: int
     length: int
@@ -131,7 +131,8 @@ def index_folders(spark: SparkSession, folders: Mapping[str, str | PathLike]) ->
         system, path = pyarrow.fs.FileSystem.from_uri(row["uri"])
         return _ReadAhead(system.open_input_file(path)), row["length"]
 
-    return _index(reduce(lambda a, b: a.union(b), map(listing, folders, folders.values())), open_file)
+    listings = map(listing, folders, folders.values())
+    return _index(reduce(DataFrame.union, listings), open_file)
 
 
 def segments(read: Reader, size: int) -> Iterator[Segment]:
@@ -157,9 +158,10 @@ class _ReadAhead:
         self.file, self.start, self.held = file, 0, b""
 
     def __call__(self, offset: int, length: int) -> bytes:
-        if offset < self.start or min(offset + length, self.file.size()) > self.start + len(self.held):
+        end = min(offset + length, self.file.size())
+        if offset < self.start or end > self.start + len(self.held):
             self.start, self.held = offset, self.file.read_at(_READ_AHEAD_BYTES, offset)
-        return self.held[offset - self.start :offset - self.start + length]
+        return self.held[offset - self.start : end - self.start]
 
 
 def _index(files: DataFrame, open_file: Callable[[dict], tuple[Reader, int]]) -> DataFrame:

@@ -144,7 +144,8 @@ class Words:
     def char_span(self, text: int, first_word: int, end_word: int) -> tuple[int, int]:
         """Where, in code points, the words from `first_word` up to `end_word` stand in a text."""
         word, char = self.offsets[text], self.char_offsets[text]
-        return int(self.starts[word + first_word] - char), int(self.ends[word + end_word - 1] - char)
+        start, end = self.starts[word + first_word], self.ends[word + end_word - 1]
+        return int(start - char), int(end - char)
 
     def normalized(self) -> list[str]:
         """Each text as its words, joined by single spaces."""

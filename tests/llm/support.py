@@ -27,7 +27,8 @@ def prose(count: int, seed: int, syllables: Sequence[str] = _SYLLABLES) -> str:
 def with_edits(text: str, count: int, seed: int) -> str:
     """The text with `count` of its words replaced."""
     words, rng = text.split(" "), random.Random(seed)
-    for place, word in zip(rng.sample(range(len(words)), count), invented_words(count, -seed - 999)):
+    places = rng.sample(range(len(words)), count)
+    for place, word in zip(places, invented_words(count, -seed - 999)):
         words[place] = word
     return " ".join(words)
 

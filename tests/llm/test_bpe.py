@@ -47,12 +47,13 @@ def test_the_stored_documents(spark, small_dir, library):
     for row in stored_rows(small_dir, "documents"):
         ids = library.encode(row["text"], add_special_tokens=False).ids
         results = np.array(ids, "<u4"), library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(x).hexdigest() for x in results)))
+        digests = (hashlib.sha256(result).hexdigest() for result in results)
+        expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(document_tokens(spark, small_dir).collect()) == sorted(expected)
 
 
 def test_odd_rows(spark, vocabulary, library):
-    texts = [None, "", " \n", "Hi<|startoftext|>", "Hi<|startoftext|>", "a" * 30_001, prose(60_000, 1)]
+    texts = [None, "", " \n", *["Hi<|startoftext|>"] * 2, "a" * 30_001, prose(60_000, 1)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     rows = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
     for row, text in zip(rows, texts, strict=True):

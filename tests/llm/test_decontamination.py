@@ -59,8 +59,10 @@ def test_copied_reordered_and_partial_items(spark):
         "": 0.0,
         None: 0.0,
     }
-    items = documents(spark, [(9, item), (4, item), (4, item), (5, None), (6, "too short")], "item_id")
-    docs = with_clashing_columns(documents(spark, [*enumerate(coverages), (2, " ".join(words[:20]))]))
+    items = [(9, item), (4, item), (4, item), (5, None), (6, "too short")]
+    items = documents(spark, items, "item_id")
+    texts = [*enumerate(coverages), (2, " ".join(words[:20]))]
+    docs = with_clashing_columns(documents(spark, texts))
     rows = sorted(Decontaminator().report(docs, items).collect())
     assert rows.pop(2) == rows[2] and [row.coverage for row in rows] == list(coverages.values())
     assert {row[1:4] for row in rows} == {(True, 2, 4), (False, 0, None)}
@@ -88,7 +90,8 @@ def test_stock_phrases_change_no_result(spark, stock_items):
 
 def test_the_stored_documents(spark, medium_dir):
     items = [" ".join(row["text"].split()) for row in stored_rows(medium_dir, "benchmark")]
-    texts = {row["doc_id"]: " ".join(row["text"].split()) for row in stored_rows(medium_dir, "documents")}
+    stored = stored_rows(medium_dir, "documents")
+    texts = {row["doc_id"]: " ".join(row["text"].split()) for row in stored}
     verbatim = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     found = {row.doc_id for row in benchmark_leaks(spark, medium_dir).collect() if row.contaminated}
     assert verbatim and found == verbatim

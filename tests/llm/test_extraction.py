@@ -28,7 +28,7 @@ PAGES = "page_id long, url string, html string"
         ("<article><p>story</p><div id=userComments><p>mine</div><article>reply", "story"),
         ("<form><div class=has-sidebar><main><p>kept</main><aside>no</aside></div></form>", "kept"),
         ("<article><p>a much longer teaser</article><article><h1>T</h1><p>b</article>", "T\nb"),
-        ("<div><a href=/>home</a> | <a href=/b>more</a></div><div><p>see <a href=/>it</a>", "see it"),
+        ("<div><a href=/>home</a> | <a href=/b>more</a></div><p>see <a href=/>it</a>", "see it"),
         ("</div></p>" + "<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu", ""),
     ],
@@ -40,12 +40,13 @@ def test_markup_alone(markup, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.text("ab", min_size=1, max_size=5).map(" ".join), max_size=4), max_size=4))
+@given(st.lists(st.lists(st.text("ab", min_size=1, max_size=5).map(" ".join)), max_size=4))
 def test_covered_blocks_equal_those_from_comparing_all_windows(pages):
     streams, expected = ["".join(page).replace(" ", "") for page in pages], []
     for page, stream in zip(pages, streams):
         others = [text for other, text in zip(pages, streams) if other != page]
-        starts = [at for at in range(len(stream) - 2) if any(stream[at : at + 3] in o for o in others)]
+        windows = (stream[at : at + 3] for at in range(len(stream) - 2))
+        starts = [at for at, window in enumerate(windows) if window in "|".join(others)]
         covered = iter([any(0 <= at - start < 3 for start in starts) for at in range(len(stream))])
         for tokens in map(str.split, page):
             expected.append(sum(next(covered) for _ in tokens) >= 0.7 * len(tokens))
@@ -59,7 +60,7 @@ def test_repeats_on_a_host_go_without_any_help_from_markup(spark, shard_bytes):
         (seed, f"https://News.test/{seed}", f"<div>{banner}</div><div><p>{prose(30, seed)}</div>")
         for seed in range(12)
     ]
-    rows[:2] = [(page_id, url.lower(), f"{markup}<div>{rare}</div>") for page_id, url, markup in rows[:2]]
+    rows[:2] = [(n, url.lower(), f"{markup}<div>{rare}</div>") for n, url, markup in rows[:2]]
     rows.append((12, "http://other.test", rows[2][2]))
     found = MainTextExtractor(shard_bytes=shard_bytes).extract(spark.createDataFrame(rows, PAGES))
     expected = [*(prose(30, seed) for seed in range(12)), f"{banner}\n{prose(30, 2)}"]
@@ -70,8 +71,14 @@ def test_templates_go_but_quotations_reprints_and_odd_rows_stay(spark):
     quote, plea, book = prose(20, 100), prose(20, 101), prose(80_000, 102)
     cases = [
         *((n, "//a.test", f"<p>{prose(30, n)}<p>{plea}", prose(30, n)) for n in range(4)),
-        *((n, "//a.test", f"<p>{prose(9, n)}<p>{quote}<p>{plea}", f"{prose(9, n)}\n{quote}") for n in (4, 5)),
-        *((n, "//b.test", f"{n}<article><p>{quote}<div>{plea}</div><p>.", f"{quote}\n.") for n in (6, 7)),
+        *(
+            (n, "//a.test", f"<p>{prose(9, n)}<p>{quote}<p>{plea}", f"{prose(9, n)}\n{quote}")
+            for n in (4, 5)
+        ),
+        *(
+            (n, "//b.test", f"{n}<article><p>{quote}<div>{plea}</div><p>.", f"{quote}\n.")
+            for n in (6, 7)
+        ),
         *[(None, None, f"<p>{book}", book)] * 2,
         (8, "no url", None, ""),
         (8, "//c.test", "", ""),

@@ -24,7 +24,8 @@ def estimates(spark, pairs: list[tuple], bottom: BottomK) -> list[tuple]:
 
 def test_estimates_are_exact_for_short_texts_and_close_for_long_ones(spark):
     short, long = prose(60, 1), prose(50_000, 2)
-    pairs = [(short, with_edits(short, 3, 1)), (long, with_edits(long, 4000, 1)), (long[:99_000], long)]
+    pairs = [(short, with_edits(short, 3, 1)), (long, with_edits(long, 4000, 1))]
+    pairs.append((long[:99_000], long))
     for pair, found, error in zip(pairs, estimates(spark, pairs, BottomK(512)), (1e-12, 0.1, 0.1)):
         a, b = map(shingles, pair)
         assert found[:2] == approx((len(a & b) / len(a | b), len(a & b) / len(a)), abs=error)

@@ -31,7 +31,8 @@ def flipped(content: bytes, at: int) -> bytes:
 @pytest.fixture(scope="module")
 def archives(spark) -> dict[bool, bytes]:
     """One file with all pages, plain and compressed."""
-    pages = with_clashing_columns(spark.createDataFrame(PAGES, "url string, html string").coalesce(1))
+    pages = spark.createDataFrame(PAGES, "url string, html string")
+    pages = with_clashing_columns(pages.coalesce(1))
     packed = {z: warc.pack_pages(pages, DATE, compress=z).collect() for z in (False, True)}
     return {compress: bytes(file.content) for compress, (file,) in packed.items()}
 
@@ -41,7 +42,8 @@ def test_pages_come_back_from_their_records(archives):
     for segment, (_, html) in zip(segments_of(archives[False]), PAGES, strict=True):
         record = archives[False][segment.offset :][: segment.length]
         assert segment.is_sound and record.partition(b"\r\n\r\n")[2][:-4].decode() == (html or "")
-    assert [s[3:] for s in segments_of(archives[True])] == [s[3:] for s in segments_of(archives[False])]
+    plain, zipped = ([segment[3:] for segment in segments_of(file)] for file in archives.values())
+    assert plain == zipped
 
 
 @settings(deadline=None, max_examples=60)
@@ -91,13 +93,13 @@ def test_each_kind_of_damage_is_located(spark, archives):
 
 def test_sites_hash_their_own_folders_and_only_trees_are_compared(spark, archives, tmp_path):
     redated = archives[False].replace(b"2025", b"2026", 1)
-    for replica, plain in (("here", archives[False]), ("far away", flipped(redated, len(redated) - 9))):
+    for replica, plain in (("here", archives[False]), ("far away", flipped(redated, -9))):
         (tmp_path / replica / "crawl").mkdir(parents=True)
         (tmp_path / replica / "crawl/one.warc").write_bytes(plain)
         (tmp_path / replica / "two.warc.gz").write_bytes(archives[True])
         segments = warc.index_folders(spark, {replica: tmp_path / replica})
         MerkleTrees.build(segments, tmp_path / "trees" / replica)
-    here, far = (MerkleTrees.load(spark, tmp_path / "trees" / name) for name in ("here", "far away"))
+    here, far = (MerkleTrees.load(spark, f"{tmp_path}/trees/{n}") for n in ("here", "far away"))
     found = here.union(far).audit().select("file", "replica", "finding", "uri").collect()
     assert sorted(found) == [
         ("crawl/one.warc", "far away", "corrupt", PAGES[-1][0]),

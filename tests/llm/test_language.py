@@ -54,7 +54,8 @@ def test_predictions_for_known_foreign_and_odd_texts(spark, model):
 
 def test_each_script_of_a_language_gets_its_own_centroids(spark, model):
     texts = [prose(200, 504, syllables) for syllables in SYLLABLES[1:]]
-    assert all(row.score > 0.9 for row in model.predict(documents(spark, enumerate(texts))).collect())
+    rows = model.predict(documents(spark, enumerate(texts))).collect()
+    assert all(row.score > 0.9 for row in rows)
 
 
 def test_without_examples_every_text_is_undetermined(labelled):

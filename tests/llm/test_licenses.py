@@ -27,7 +27,8 @@ def plain_search(text: str | None) -> tuple:
         if words[place : place + len(phrase)] == phrase
     ]
     places, labels = [place for place, _ in hits], sorted({label for _, label in hits})
-    return len(words), len(hits), min(places, default=None), max(places, default=None), ",".join(labels)
+    first, last = min(places, default=None), max(places, default=None)
+    return len(words), len(hits), first, last, ",".join(labels)
 
 
 def test_names_are_counted_like_by_a_plain_search(spark, small_dir, tmp_path):
@@ -40,7 +41,8 @@ def test_names_are_counted_like_by_a_plain_search(spark, small_dir, tmp_path):
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
     docs.union(docs).write.parquet(str(tmp_path / "documents.parquet"))
     rows = sorted(document_licenses(spark, tmp_path).collect())
-    assert [row[1:6] for row in rows[::2]] == list(map(plain_search, texts)) and rows[::2] == rows[1::2]
+    assert [row[1:6] for row in rows[::2]] == list(map(plain_search, texts))
+    assert rows[::2] == rows[1::2]
     for row in rows:
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
         assert (row.score > 0) == bool(row.labels)
@@ -66,7 +68,8 @@ def test_edited_notices_are_found_and_placed(spark):
 
 def test_own_templates_and_an_empty_table(spark):
     scanner = LicenseScanner([Template("house", "Confidential")])
-    assert scanner.scan(documents(spark, [(None, "so CONFIDENTIAL")])).first().spans[0].first_word == 1
+    (span,) = scanner.scan(documents(spark, [(None, "so CONFIDENTIAL")])).first().spans
+    assert (span.label, span.first_word) == ("house", 1)
     assert scanner.scan(documents(spark, [])).count() == 0
     with pytest.raises(SettingsError):
         LicenseScanner([Template("none", "...")])

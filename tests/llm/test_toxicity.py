@@ -79,7 +79,8 @@ def test_held_out_accuracy(spark, medium_dir):
     truth = {row["doc_id"]: row["toxic"] for row in stored_rows(medium_dir, "labels")}
     rows = document_toxicity(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
-    hits = [row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
+    held_out = [row for row in rows if row.held_out and row.doc_id in truth]
+    hits = [row.predicted == truth[row.doc_id] for row in held_out]
     assert len(rows) == 1000 and np.mean(hits) > 0.95
 
 
