@@ -171,7 +171,7 @@ def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def _block(tile: np.ndarray) -> dict:
-    """As many features as one byte can tell the values of are coded; the others stay as they are."""
+    """Code the features whose values one byte can tell apart, and keep the others as they are."""
     is_coded, coded = np.ones(len(tile), bool), pa.array(tile.ravel()).dictionary_encode()
     if len(coded.dictionary) > _LEVELS:
         own_levels = [np.unique(row) for row in coded.indices.to_numpy().reshape(tile.shape)]

@@ -19,7 +19,7 @@ def require_columns(table: DataFrame, columns: Iterable[str]) -> None:
 
 
 def with_spelling(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The table with `columns` spelt as given, in whatever case it has them; none may be missing."""
+    """The table with `columns` spelt as given, in whatever case it has them; all must be there."""
     present = set(table.columns)
     wanted = {column.lower(): column for column in columns if column not in present}
     if wanted:

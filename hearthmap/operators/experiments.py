@@ -210,7 +210,7 @@ def resume_stopped_runs(
 
 
 def _resume_point(history: GrowingTable, run_id: str) -> tuple[int, Centroids] | None:
-    """The step before a run's last stored one, so that the last one's convergence test is redone."""
+    """The step before a run's last stored one, whose convergence test is thus done again."""
     if not history.exists():
         return None
     steps = complete_steps(history.read().where(F.col("run_id") == run_id))

@@ -73,7 +73,9 @@ def pairwise_silhouette(
     return local_table(rows.sparkSession, table, "cluster_id int, members long, silhouette double")
 
 
-def _described(rows: DataFrame, model: Centroids, sizes: np.ndarray, means: np.ndarray) -> _Clusters:
+def _described(
+    rows: DataFrame, model: Centroids, sizes: np.ndarray, means: np.ndarray
+) -> _Clusters:
     def summarize(tile: np.ndarray) -> np.ndarray:
         own = match(tile, model.weights, "euclidean")[0]
         return np.bincount(own, distance_to(tile, means, own, "euclidean"), len(sizes))
@@ -110,7 +112,8 @@ def _draw_landmarks(
             for with_share in tiles(batch.column(0), 1 + width):
                 share, tile = with_share[0], with_share[1:]
                 own = match(tile, model.weights, "euclidean")[0]
-                remoteness = distance_to(tile, clusters.means, own, "euclidean") / clusters.radii[own]
+                to_mean = distance_to(tile, clusters.means, own, "euclidean")
+                remoteness = to_mean / clusters.radii[own]
                 chance = np.minimum(1, count * (1 + remoteness) / (2 * clusters.sizes[own]))
                 chosen = np.vstack([share, own, chance, tile])[:, share < chance]
                 if chosen.size:
@@ -128,9 +131,13 @@ def _draw_landmarks(
 
 
 def _calibrated(
-    members: np.ndarray, chances: np.ndarray, clusters: _Clusters, index: int, rng: np.random.Generator
+    members: np.ndarray,
+    chances: np.ndarray,
+    clusters: _Clusters,
+    index: int,
+    rng: np.random.Generator,
 ) -> _Landmarks:
-    """Weights that reproduce the cluster's size, its radius, and its mean towards its neighbours."""
+    """Weights that reproduce the cluster's size, its radius and its mean towards its neighbours."""
     offsets, directions = members - clusters.means[index], clusters.means - clusters.means[index]
     gaps = np.linalg.norm(directions, axis=1)
     nearest = np.argsort(gaps)[1 : 1 + _CALIBRATED_DIRECTIONS]
@@ -162,7 +169,8 @@ def _mean_silhouettes(
             b = np.where(own == index, b, np.minimum(b, distances))
         a *= sizes[own] / np.maximum(sizes[own] - 1, 1)
         larger = np.maximum(a, b)
-        values = np.divide(b - a, larger, out=np.zeros_like(a), where=(sizes[own] > 1) & (larger > 0))
+        is_defined = (sizes[own] > 1) & (larger > 0)
+        values = np.divide(b - a, larger, out=np.zeros_like(a), where=is_defined)
         return values @ (own[:, None] == np.arange(len(sizes)))
 
     return sum_over_tiles(rows, model.features, summarize, (1 + _HALF_SAMPLES, len(sizes))) / sizes

@@ -52,7 +52,7 @@ class Location:
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
     def move_over(self, target: "Location") -> None:
-        """Rename this file, in one step taking the place of the file at `target` if there is one."""
+        """Rename this file, in one step taking the place of any file at `target`."""
         if not target.exists():
             self.move_to(target)
             return

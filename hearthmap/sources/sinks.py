@@ -107,9 +107,10 @@ class PlainTable:
     def replace(self, rows: DataFrame, label: str | None = None, notes=None) -> DataFrame:
         """Make `rows` the table's content, and return them as stored."""
         spark, old_names = self.folder.spark, self.folder.names()
-        is_flat_table = old_names == self.folder.names("*.parquet") and not self.folder.names("[!_.]*/*")
+        has_subfolders = bool(self.folder.names("[!_.]*/*"))
+        is_flat_table = old_names == self.folder.names("*.parquet") and not has_subfolders
         if self.folder.is_file() or not is_flat_table:
-            raise InputError(f"{self.folder.path} holds something else than a folder of Parquet files")
+            raise InputError(f"{self.folder.path} is something else than a folder of Parquet files")
         with self.folder.draft() as draft:
             new, blank = draft / "rows", draft / "blank"
             rows.write.parquet(new.path)

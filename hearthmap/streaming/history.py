@@ -16,7 +16,7 @@ from hearthmap.sources.tables import local_table
 class PeriodHistory:
     """Periods of unchanged segment, as a snapshot and the log of all assignments behind it.
 
-    A late update can split any earlier period, so revising the snapshot reads the whole log. A batch
+    A late update can split any earlier period, so revising the snapshot reads all the log. A batch
     therefore only appends to the log, and the snapshot is revised once the unmerged batches amount
     to `merge_share` of the rest. Each row then pays for a fixed number of reads however long the
     feed runs. `read` always shows the periods with all batches applied.
@@ -56,7 +56,8 @@ class PeriodHistory:
     def _applying(self, pending: Sequence[int], keep: Stager) -> DataFrame:
         arrived = self._log.read(with_batch=True).where(F.col("batch") >= pending[0])
         if not self._snapshot.exists():
-            return membership_periods(arrived.withColumn("periods_before", F.lit(0)), self._id_column)
+            from_scratch = arrived.withColumn("periods_before", F.lit(0))
+            return membership_periods(from_scratch, self._id_column)
         stored = self._snapshot.read()
         with revised_periods(stored, self._log.read(), arrived, self._id_column) as revised:
             revised = keep(revised)

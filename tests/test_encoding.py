@@ -157,8 +157,10 @@ def test_five_thousand_occupations_each_get_an_indicator(spark, small_dir, tmp_p
     households = households.withColumn("occupation", F.expr("printf('JOB %04d', universal_id)"))
     households.write.parquet(f"{data}/households.parquet")
 
-    places = "size(indicators)", "array_position(indicators, 1) - universal_id", "array_remove(indicators, 0)"
-    assert features.encode_onehot(spark, data).selectExpr(*places).distinct().collect() == [(5000, 1, [1])]
+    shapes = features.encode_onehot(spark, data).selectExpr(
+        "size(indicators)", "indicators[universal_id]", "array_remove(indicators, 0)"
+    )
+    assert shapes.distinct().collect() == [(5000, 1, [1])]
     for row in features.feature_table_build(spark, data, tmp_path).collect():
         assert f"occupation_onehot_JOB {row.universal_id:04}" in row.active_indicators
     assert "occupation_onehot_job_4999" in spark.read.parquet(f"{tmp_path}/features").columns
@@ -166,7 +168,8 @@ def test_five_thousand_occupations_each_get_an_indicator(spark, small_dir, tmp_p
 
 def test_columns_are_found_in_any_case(people):
     shouted = people.toDF(*map(str.upper, people.columns))
-    assert SPEC.fit(shouted).transform(shouted).collect() == SPEC.fit(people).transform(people).collect()
+    expected = SPEC.fit(people).transform(people).collect()
+    assert SPEC.fit(shouted).transform(shouted).collect() == expected
 
 
 @pytest.mark.parametrize("spec", [SPEC, FeatureSpec("id", scale=["age"])])

@@ -86,7 +86,10 @@ CASES = {
     ),
     quality.attribute_drift: (
         "attribute_name = 'occupation'",
-        [(date(2025, 1, 1), "occupation", 2, 2 / 3, 1), (date(2025, 2, 1), "occupation", 1, 5 / 6, 0)],
+        [
+            (date(2025, 1, 1), "occupation", 2, 2 / 3, 1),
+            (date(2025, 2, 1), "occupation", 1, 5 / 6, 0),
+        ],
     ),
     quality.unlisted_category_audit: (
         "true",

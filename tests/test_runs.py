@@ -118,7 +118,8 @@ def test_tables_that_could_be_confused_or_not_stored_are_refused(six_points, sto
         with pytest.raises(InputError, match=f"reserve: {name}"):
             train_run(six_points.withColumnRenamed("a", name), "id", KMeans(2), store, "points")
     tables = doubled, other.union(other), doubled.repartition(3)
-    with TrainingSet(tables[0], "id") as a, TrainingSet(tables[1], "id") as b, TrainingSet(tables[2], "id") as c:
+    a, b, c = (TrainingSet(table, "id") for table in tables)
+    with a, b, c:
         assert b.fingerprint != a.fingerprint == c.fingerprint
 
 
@@ -134,16 +135,19 @@ def test_a_stopped_run_continues_from_its_history(spark, store, trainer, caplog)
     assert int(re.search(r"\d+", caplog.messages[0])[0]) >= 3
     unbroken = trainer.fit(rows, "id")
     assert run.centroids.weights == approx(unbroken.centroids.weights)
-    assert (run.details["updates"], *run.details["seed_ids"]) == (unbroken.n_steps, *unbroken.seed_ids)
+    assert run.details["updates"] == unbroken.n_steps
+    assert run.details["seed_ids"] == list(unbroken.seed_ids)
 
 
 def test_runs_on_upper_case_tables_are_kept_in_the_catalog(spark, six_points, tmp_path):
     spark.sql("CREATE DATABASE recorded")
     for table in (six_points.toDF("ID", "A", "B"), *[six_points.toDF("ID", "A", "C")] * 2):
-        result = runs.training_run(spark, table, "kmeans", {"k": 2}, tmp_path, "id", database="recorded")
+        settings = {"id_column": "id", "database": "recorded"}
+        result = runs.training_run(spark, table, "kmeans", {"k": 2}, tmp_path, **settings)
         assert sorted(row.members for row in result.collect()) == [3, 3]
     assert spark.table("recorded.run_meta").count() == 2 and not list(tmp_path.glob("*.parquet"))
-    assert spark.sql("SELECT count(a), count(b), count(c) FROM recorded.run_centroids").first() == (4, 2, 2)
+    weights = spark.sql("SELECT count(a), count(b), count(c) FROM recorded.run_centroids")
+    assert weights.first() == (4, 2, 2)
 
 
 def test_schedules_with_the_same_name_make_different_runs(six_points, store):
@@ -164,7 +168,8 @@ def test_model_family_comparison_and_its_retry(spark, small_dir, tmp_path):
         assert row.score == approx(brute_force.silhouette(read_panel(small_dir)[1], weights))
     (parent,) = read_frame(tmp_path, "parent_runs")["run_id"]
     assert set(read_frame(tmp_path, "run_meta")["parent_run_id"]) == {parent}
-    assert [len(read_frame(tmp_path, f"{kind}_history")) for kind in ("centroid", "map")] == [27, 54]
+    histories = (read_frame(tmp_path, f"{kind}_history") for kind in ("centroid", "map"))
+    assert list(map(len, histories)) == [27, 54]
     again = runs.model_family_comparison(spark, small_dir, tmp_path, max_iter=3)
     assert sorted(again.collect()) == board
 
@@ -249,10 +254,10 @@ def test_a_stopped_search_does_not_repeat_finished_trials(six_points, store, gui
 
 
 def test_the_default_search_continues_from_the_pass_at_which_it_stopped(spark, tmp_path):
-    rows = spark.range(0, 80, 1, 1).selectExpr("concat('p', id) AS Name", "sqrt(id) AS a", "id % 9 AS b")
+    rows = spark.range(0, 80, 1, 1).selectExpr("'p' || id AS Name", "sqrt(id) AS a", "id % 9 AS b")
 
     def search(folder: str) -> list:
-        return runs.parameter_search(spark, rows, output_dir=tmp_path / folder, id_column="name").collect()
+        return runs.parameter_search(spark, rows, MapSearch(), tmp_path / folder, "name").collect()
 
     with stopping_at(SharedPasses, "advance", 11), pytest.raises(Stopped):
         search("stopped")
@@ -276,8 +281,9 @@ def test_a_trial_that_fails_in_a_task_ends_alone(six_points, store, monkeypatch)
         trials = MapSearch(space, n_trials=4).run(data, store, "points")
         with pytest.raises(PythonException, match="made up"):
             MapSearch(replace(space, activation_distance=("cosine",)), 2).run(data, store, "points")
-    outcomes = {(run.params["activation_distance"], "made up" in (run.error or "")) for run in trials}
-    assert outcomes == {("cosine", True), ("manhattan", False)} and store.records.read().count() == 4
+    outcomes = {(run.params["activation_distance"], "made up" in str(run.error)) for run in trials}
+    assert outcomes == {("cosine", True), ("manhattan", False)}
+    assert store.records.read().count() == 4
 
 
 def test_guided_proposals_beat_random_ones():

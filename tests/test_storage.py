@@ -72,7 +72,7 @@ def test_any_reader_sees_only_the_table_that_replaced_a_path(spark, folder):
 def test_a_path_survives_a_failed_query_and_shows_a_broken_swap(spark, folder):
     replace_table(spark.range(2), folder)
     with pytest.raises(SparkRuntimeException):
-        replace_table(spark.range(9).selectExpr("IF(id = 8, raise_error('stop'), id) AS id"), folder)
+        replace_table(spark.range(9).selectExpr("IF(id = 8, raise_error('stop'), id) id"), folder)
     assert spark.read.parquet(folder.path).count() == 2
     with stopping_at(Location, "move_over", 3), pytest.raises(Stopped):
         replace_table(spark.range(50), folder)
@@ -239,12 +239,13 @@ def test_a_second_export_replaces_the_first(spark, small_dir, tmp_path):
     assert [line.split(",")[0] for line in lines] == ["1", "2"]
 
 
-def test_a_smaller_export_leaves_no_other_runs_and_no_foreign_file_changed(spark, small_dir, tmp_path):
+def test_a_smaller_export_leaves_no_other_runs_and_spares_other_files(spark, small_dir, tmp_path):
     centroids, out = read_table(spark, small_dir, "run_centroids"), tmp_path / "out"
     run_id = centroids.first().run_id
     centroids.where(f"run_id = '{run_id}'").write.parquet(f"{tmp_path}/run_centroids.parquet")
     runs.centroid_csv_export(spark, small_dir, out)
     (out / "notes.csv").write_text("someone\nelse's")
-    assert {row.run_id for row in runs.centroid_csv_export(spark, tmp_path, out).collect()} == {run_id}
+    exported = runs.centroid_csv_export(spark, tmp_path, out)
+    assert {row.run_id for row in exported.collect()} == {run_id}
     with_rows = {path.name for path in out.glob("*.csv") if len(path.read_text().splitlines()) > 1}
     assert with_rows == {f"{run_id}_cluster.csv", "notes.csv"}

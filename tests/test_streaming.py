@@ -198,7 +198,8 @@ def test_a_small_batch_reads_none_of_the_stored_history(spark, tmp_path):
 
 def test_a_small_batch_reads_none_of_the_current_table(spark, tmp_path):
     stored = assignments(spark, 500, 1000)
-    current = UpsertTable(Location(spark, tmp_path), stored.schema, ["entity"], 0.9, order=["updated_at"])
+    folder = Location(spark, tmp_path)
+    current = UpsertTable(folder, stored.schema, ["entity"], merge_share=0.9, order=["updated_at"])
     current.start_from(stored)
     with unreadable(tmp_path):
         for batch_id, update_id in enumerate((7, 1508, 1008)):

@@ -217,21 +217,24 @@ def test_mini_batch_training_scans_the_table_equally_often_for_any_number_of_ste
 
 def test_mini_batches_are_uniform_independent_and_free_of_the_partitioning(spark):
     def membership(partitions: int) -> np.ndarray:
-        draws, counts = Draws(spark.range(0, 1000, 1, partitions), "id", 1000, 5), np.zeros((200, 1000))
+        draws = Draws(spark.range(0, 1000, 1, partitions), "id", 1000, seed=5)
+        counts = np.zeros((200, 1000))
         with Workspace(spark) as work:
             drawn = draw_batches(draws, 250, 200, work).toArrow()
         np.add.at(counts, (drawn[STEP].to_numpy(), drawn["id"].to_numpy()), 1)
         return counts
 
     counts = membership(1)
-    assert counts.max() == 1 and set(counts.sum(axis=1)) == {250} and (membership(5) == counts).all()
+    assert counts.max() == 1 and set(counts.sum(axis=1)) == {250}
+    assert (membership(5) == counts).all()
     assert counts.sum(axis=0).var() == approx(200 * 0.25 * 0.75, rel=0.2)
     assert (counts[1:] * counts[:-1]).sum(axis=1).mean() == approx(62.5, abs=2)
 
 
 def test_rows_that_swap_clusters_count_as_moved(spark):
     points = np.array([[-9.0, -1], [3, -1], [9, 1], [-3, 1]])
-    rows = spark.createDataFrame([(n, *point) for n, point in enumerate(points.tolist())], ["id", "a", "b"])
+    numbered = [(n, *point) for n, point in enumerate(points.tolist())]
+    rows = spark.createDataFrame(numbered, ["id", "a", "b"])
     fit = KMeans(2).fit(rows, "id", start=TWO_SEEDS.moved_to([[0, -1], [0, 1]]))
     assert fit.n_steps == 2 and fit.centroids.weights.tolist() == [[-6, 0], [6, 0]]
 
@@ -317,13 +320,15 @@ def test_pairwise_silhouette_sees_rare_far_members_among_many_copies(spark, medi
     older = np.minimum(panel + 0.1 * np.eye(68)[0], 1)
     before, after = brute_force.nearest(panel, weights), brute_force.nearest(older, weights)
     edge = np.flatnonzero(before != after)[0]
-    points = np.vstack([panel[edge], older[edge], panel[np.isin(before, [before[edge], after[edge]])][:80]])
+    others = panel[np.isin(before, [before[edge], after[edge]])][:80]
+    points = np.vstack([panel[edge], older[edge], others])
     copies = np.array([10_000, 10_000] + [1] * 80)
 
     labels = brute_force.nearest(points, weights)
     same = labels[:, None] == labels
     summed = brute_force.distances(points, points) * copies
-    a, b = (summed * same).sum(axis=1) / (same @ copies - 1), (summed * ~same).sum(axis=1) / (~same @ copies)
+    a = (summed * same).sum(axis=1) / (same @ copies - 1)
+    b = (summed * ~same).sum(axis=1) / (~same @ copies)
     values = (b - a) / np.maximum(a, b)
     exact = [np.average(values, weights=copies * (labels == label)) for label in np.unique(labels)]
 
