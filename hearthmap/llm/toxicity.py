@@ -1,13 +1,16 @@
 """Toxicity scores that see through disguised spelling.
 
 Every text is first restored by the noisy-channel decoder, and then searched for learned cues: words
-and beginnings of words. Cues combine as a noisy OR, in which each makes a text toxic with its own
-chance. So one insult weighs as much in a book as in a line, and harmless text does not dilute it.
+and beginnings of words. A word with a cue is evidence by how much more often a toxic text has that
+cue than a harmless text of the same length. So a word that harmless texts never use weighs as much
+in a book as in a line, while an ambiguous one counts only if it comes thick. A logistic curve turns
+a text's evidence into a chance, which one plain insult is enough to make high.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,16 @@ from pyspark.sql import functions as F
 from hearthmap.errors import require_count
 from hearthmap.functions import sql
 from hearthmap.functions.hashing import mix
-from hearthmap.llm.arrays import list_array, owners, pieces, row_lists, slices, tally
+from hearthmap.llm.arrays import (
+    list_array,
+    owners,
+    pieces,
+    ranges,
+    row_lists,
+    run_bounds,
+    slices,
+    tally,
+)
 from hearthmap.llm.corpus import keyed, share, whole_text
 from hearthmap.llm.deobfuscation import DECODE_BYTES, CharacterModel
 from hearthmap.llm.near_duplicates import minhash_collections
@@ -25,23 +37,65 @@ from hearthmap.llm.words import Words
 from hearthmap.sources.scratch import Workspace
 
 _PREFIX_LENGTHS = range(3, 9)
-_FITTING_STEPS = 40
+_FITTING_STEPS = 200
+_SIGHTINGS_FOR_EVEN_ODDS = 10
 _SLOTS = 1 << 16
 
 
+class _Hits(NamedTuple):
+    """The words with a cue in some texts, as a `text` and a `cue` number, and all lengths."""
+
+    text: np.ndarray
+    cue: np.ndarray
+    n_words: np.ndarray
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The hashes of the `cues`, most telling first, and how often to expect each.
+
+    A harmless text has it `rates` times per word plus `doubt`, and a toxic one `extras` times more.
+    A cue that was often seen, and only in toxic texts, alone gives a text its entry of `floors`.
+    """
+
+    cues: np.ndarray
+    rates: np.ndarray
+    extras: np.ndarray
+    floors: np.ndarray
+    doubt: float
+
+    @classmethod
+    def counted(cls, cues: np.ndarray, hits: _Hits, is_toxic: np.ndarray) -> "Lexicon":
+        """The frequencies of `cues` in labelled texts."""
+        harmless, toxic = (
+            np.bincount(hits.cue[is_toxic[hits.text] == label], minlength=len(cues))
+            for label in (False, True)
+        )
+        rates = harmless / max(hits.n_words[~is_toxic].sum(), 1)
+        surplus = np.maximum(toxic - rates * hits.n_words[is_toxic].sum(), 0)
+        floors = (harmless == 0) * toxic / (toxic + _SIGHTINGS_FOR_EVEN_ODDS)
+        doubt = 0.5 / (1 + np.count_nonzero(~is_toxic))
+        return cls(cues, rates, surplus / max(is_toxic.sum(), 1), floors, doubt)
+
+    def evidence(self, hits: _Hits) -> np.ndarray:
+        """Per text, the sum of its words' log likelihood ratios."""
+        expected = self.rates[hits.cue] * hits.n_words[hits.text] + self.doubt
+        return np.bincount(hits.text, np.log1p(self.extras[hits.cue] / expected), len(hits.n_words))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted hashes of `cues`, the chance that each makes a text toxic, and the chance without."""
+    """A decoder of disguises, a lexicon, and the logistic curve over the lexicon's evidence."""
 
     spelling: CharacterModel
-    cues: np.ndarray
-    chances: np.ndarray
-    leak: float
+    lexicon: Lexicon
+    intercept: float
+    slope: float
 
     def score(
         self, docs: DataFrame, text_column: str = "text", score_column: str = "score"
     ) -> DataFrame:
-        """Put the chance of being toxic in `score_column`. A null or empty text gets the leak."""
+        """Put the chance of being toxic in `score_column`. Null and empty texts have no cues."""
         shared = share(docs.sparkSession, self)
 
         @F.arrow_udf("double")
@@ -52,8 +106,10 @@ class ToxicityModel:
         return docs.withColumn(score_column, toxicity(whole_text(text_column)))
 
     def _scores(self, texts: Sequence[str]) -> np.ndarray:
-        text, cue = _cues_in(self.spelling.decode(texts), self.cues)
-        return _noisy_or(len(texts), text, self.chances[cue], self.leak)
+        hits = _find(self.lexicon.cues, self.spelling.decode(texts))
+        chances = _logistic(self.intercept + self.slope * self.lexicon.evidence(hits))
+        np.maximum.at(chances, hits.text, self.lexicon.floors[hits.cue])
+        return chances.round(12)
 
 
 @dataclass(frozen=True)
@@ -82,7 +138,7 @@ class ToxicityTrainer:
         """Learn from `labels`, which marks some ids 0 or 1.
 
         Null labels and ids are ignored, and an id marked both ways counts as toxic. Of several
-        texts with one id, one is used. Without toxic examples every text scores 0.
+        texts with one id, one is used. Without any example every text scores 0.5.
         """
         texts = keyed(docs, id_column, text_column)
         spelling = CharacterModel.fit(texts)
@@ -99,14 +155,17 @@ class ToxicityTrainer:
         with Workspace(docs.sparkSession) as work:
             restored = spelling.restore(labelled.agg(F.min("text").alias("text")), "text", "text")
             examples = _without_near_copies(work.stage(restored), work)
-            cues, priors = self._choose_cues(examples, work)
-            return ToxicityModel(spelling, cues, *_fit_noisy_or(examples, cues, priors))
-
-    def _choose_cues(self, examples: DataFrame, work: Workspace) -> tuple[np.ndarray, np.ndarray]:
-        """The features too often toxic for chance, and the toxic share of the texts with each."""
+            cues = self._choose_cues(examples, work)
+            hits, is_toxic = _labelled_hits(examples, cues)
+        lexicon = Lexicon.counted(cues, hits, is_toxic)
+        return ToxicityModel(spelling, lexicon, *_fit_logistic(lexicon.evidence(hits), is_toxic))
+
+    def _choose_cues(self, examples: DataFrame, work: Workspace) -> np.ndarray:
+        """The features whose texts are too often toxic for chance, the most surely so first."""
+        schema = "feature long, vagueness long, toxic long, texts long"
         counts = work.stage(
-            examples.mapInArrow(_count_features, "feature long, toxic long, texts long")
-            .groupBy("feature")
+            examples.mapInArrow(_count_features, schema)
+            .groupBy("feature", "vagueness")
             .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
         )
         share_of_features, n_tested = counts.selectExpr(
@@ -116,52 +175,60 @@ class ToxicityTrainer:
         # A rare word turns up in long texts, a common one in any, so chance is the greater share.
         base = max(share_of_features or 0, share_of_texts or 0)
         if not (n_tested and base < 1):
-            return np.zeros(0, np.int64), np.zeros(0)
+            return np.zeros(0, np.int64)
         base = sql.number(base)
         evidence = f"toxic * ln(share / {base}) + (texts - toxic) * ln((1 - share) / (1 - {base}))"
         chosen = (
             counts.withColumn("share", F.expr(f"(toxic + {base}) / (texts + 1)"))
             .withColumn("evidence", F.expr(evidence))
             .where(f"share > (1 + 3 * {base}) / 4 AND evidence > {math.log(1 + n_tested)}")
-            .orderBy(F.desc("evidence"), "feature")
+            .orderBy(F.desc("evidence"), "vagueness", "feature")
             .limit(self.max_cues)
-            .toArrow()
-            .sort_by("feature")
         )
-        return chosen["feature"].to_numpy(), chosen["share"].to_numpy()
+        return chosen.toArrow()["feature"].to_numpy()
 
 
-def _features(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text numbers and signed hashes: first of whole words, then of their beginnings by length."""
-    words = Words.of(texts)
-    text, starts, lengths = owners(words.offsets), words.starts, words.ends - words.starts
-    yield text, mix(words.hashes).view(np.int64)
+def _features(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For whole words and each length of beginning: how vague it is, which words, their hashes."""
+    word = np.arange(len(words.starts))
+    yield 0, word, mix(words.hashes).view(np.int64)
     for length in _PREFIX_LENGTHS:
-        long_enough = np.flatnonzero(lengths >= length)
-        text, starts, lengths = text[long_enough], starts[long_enough], lengths[long_enough]
-        yield text, words.hash_letters(starts, starts + length).view(np.int64)
+        word = word[words.ends[word] - words.starts[word] >= length]
+        hashes = words.hash_letters(words.starts[word], words.starts[word] + length)
+        yield _PREFIX_LENGTHS.stop - length, word, hashes.view(np.int64)
 
 
-def _cues_in(texts: Sequence[str], cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the number of a cue in it, in order."""
+def _find(cues: np.ndarray, texts: Sequence[str]) -> _Hits:
+    """Each word counts for its most telling cue only, and at most twice in a text."""
+    words, by_hash = Words.of(texts), np.argsort(cues)
     may_be_cue = np.bincount(cues & (_SLOTS - 1), minlength=_SLOTS) > 0
-    found = []
-    for text, features in _features(texts):
-        likely = np.flatnonzero(may_be_cue[features & (_SLOTS - 1)])
-        cue = np.searchsorted(cues, features[likely], "right") - 1
-        found.append((text[likely] * len(cues) + cue)[cues[cue] == features[likely]])
-    return np.divmod(tally(np.concatenate(found))[0], max(len(cues), 1))
+    best = np.full(len(words.starts), len(cues))
+    for _, word, hashes in _features(words):
+        likely = np.flatnonzero(may_be_cue[hashes & (_SLOTS - 1)])
+        cue = by_hash[np.searchsorted(cues, hashes[likely], "right", by_hash) - 1]
+        np.minimum.at(best, word[likely], np.where(cues[cue] == hashes[likely], cue, len(cues)))
+    word = np.flatnonzero(best < len(cues))
+    text = np.searchsorted(words.offsets, word, "right") - 1
+    uses = mix(text) ^ words.hashes[word]
+    order = np.argsort(uses)
+    counted = np.sort(order[ranges(0, np.diff(run_bounds(uses[order]))) < 2])
+    return _Hits(text[counted], best[word[counted]], words.counts)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, max_bytes=DECODE_BYTES):
-        text, features = map(np.concatenate, zip(*_features(piece["text"].to_pylist())))
-        distinct, numbers = np.unique(features, return_inverse=True)
+        words = Words.of(piece["text"].to_pylist())
+        kinds, holders, features = zip(*_features(words))
+        distinct, numbers = np.unique(np.concatenate(features), return_inverse=True)
+        vagueness = np.zeros(len(distinct), np.int64)
+        vagueness[numbers] = np.repeat(kinds, list(map(len, holders)))
+        text = owners(words.offsets)[np.concatenate(holders)]
         feature, text = np.divmod(tally(numbers * len(piece) + text)[0], len(piece))
         is_toxic = piece["toxic"].to_numpy(zero_copy_only=False)[text]
         yield pa.record_batch(
             {
                 "feature": distinct,
+                "vagueness": vagueness,
                 "toxic": np.bincount(feature[is_toxic], minlength=len(distinct)),
                 "texts": np.bincount(feature, minlength=len(distinct)),
             }
@@ -189,29 +256,33 @@ def _without_near_copies(examples: DataFrame, work: Workspace) -> DataFrame:
     return examples.join(F.broadcast(copies), "doc_id", "left_anti").select("toxic", "text")
 
 
-def _noisy_or(n_texts: int, text: np.ndarray, chances: np.ndarray, leak: float) -> np.ndarray:
-    return 1 - (1 - leak) * np.exp(np.bincount(text, np.log1p(-chances), n_texts))
+def _labelled_hits(examples: DataFrame, cues: np.ndarray) -> tuple[_Hits, np.ndarray]:
+    """The cues that the examples hold, and which examples are toxic."""
 
+    def list_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            text, cue, n_words = _find(cues, piece["text"].to_pylist())
+            lists = list_array(np.searchsorted(text, np.arange(len(piece) + 1)), cue)
+            yield pa.record_batch({"toxic": piece["toxic"], "n_words": n_words, "cues": lists})
 
-def _fit_noisy_or(
-    examples: DataFrame, cues: np.ndarray, priors: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation, which takes the blame off cues that only accompany better ones."""
+    schema = "toxic boolean, n_words long, cues array<long>"
+    table = examples.mapInArrow(list_cues, schema).toArrow()
+    lists = table["cues"].combine_chunks()
+    columns = lists.value_parent_indices(), lists.flatten(), table["n_words"]
+    return _Hits(*(column.to_numpy() for column in columns)), table["toxic"].to_numpy()
 
-    def cue_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            text, cue = _cues_in(piece["text"].to_pylist(), cues)
-            offsets = np.searchsorted(text, np.arange(len(piece) + 1))
-            lists = list_array(offsets, cue.astype(np.int32))
-            yield pa.record_batch({"toxic": piece["toxic"], "cues": lists})
-
-    table = examples.mapInArrow(cue_lists, "toxic boolean, cues array<int>").toArrow()
-    is_toxic, lists = table["toxic"].to_numpy(), table["cues"].combine_chunks()
-    text, cue = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    chances, leak = priors, 0.5
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
+def _fit_logistic(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Intercept and slope of a ridge logistic regression, by Newton steps of bounded length."""
+    inputs, ridge = np.column_stack([np.ones(len(evidence)), evidence]), np.diag([1e-3, 1])
+    weights = np.zeros(2)
     for _ in range(_FITTING_STEPS):
-        blame = is_toxic / np.maximum(_noisy_or(len(table), text, chances[cue], leak), 1e-12)
-        blamed = chances * np.bincount(cue, blame[text], len(cues))
-        chances = np.minimum(blamed / np.bincount(cue, minlength=len(cues)), priors)
-        leak *= blame.sum() / (len(table) + 1)
-    return chances, float(leak)
+        chances = _logistic(inputs @ weights)
+        curvature = inputs.T * (chances * (1 - chances)) @ inputs + ridge
+        step = np.linalg.solve(curvature, inputs.T @ (is_toxic - chances) - ridge @ weights)
+        weights += step / max(1, 4 * abs(step).max())
+    return weights

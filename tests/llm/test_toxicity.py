@@ -87,5 +87,5 @@ def test_held_out_accuracy(spark, medium_dir):
 def test_empty_tables_give_a_model_that_flags_nothing(spark):
     nothing = documents(spark, [])
     untrained = ToxicityTrainer().fit(nothing, nothing.selectExpr("doc_id", "1 AS toxic"))
-    assert untrained.score(documents(spark, [(1, "1d10t")])).first().score == 0
+    assert untrained.score(documents(spark, [(1, "1d10t")])).first().score == 0.5
     assert untrained.score(nothing).count() == 0
