@@ -4,6 +4,9 @@ Each distinct normalised line gets a SimHash of its words (Charikar, 2002), cut
 bits. By the pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks
 agree on a whole block; more distant ones still may. Lines that agree on a block are linked if their
 edit similarity is high enough, and each connected group keeps only its first occurrence.
+
+The random projections are sparse: a word has a say in only half of the blocks. One changed word
+would turn many bits of a short line, but this way it leaves some blocks untouched.
 """
 
 from collections.abc import Iterator
@@ -29,7 +32,11 @@ from hearthmap.sources.scratch import Workspace, stage
 _LOWEST_BIT_OF_BYTES = np.uint64(0x0101010101010101)
 _BYTE_LIMIT = 255
 _MEMBER_SCHEMA = "hood long, node long, text string, fingerprint array<int>"
-_WORD_BITS = np.uint64(36)
+_HALVES = np.array([0x00000000FFFFFFFF, 0xFFFFFFFF00000000], np.uint64)
+_LEAST_LETTERS = 20
+
+# A word is known by 31 bits of its hash and, below them, 5 bits of its length.
+_FEATURE_MASK, _LENGTH_MASK = (1 << 36) - 1, 31
 
 
 @dataclass(frozen=True)
@@ -182,24 +189,42 @@ class LineDeduplicator:
 
 
 def simhash(words: Words, blocks: int) -> np.ndarray:
-    """For each text that has words, `blocks` times 32 bits: its distinct words' majority votes."""
-    text = owners(words.offsets).astype(np.uint64)
-    distinct, _ = tally(text << _WORD_BITS | words.hashes >> (np.uint64(64) - _WORD_BITS))
-    bounds = run_bounds(distinct >> _WORD_BITS)
-    voters = np.diff(bounds)
-    features = distinct << (np.uint64(64) - _WORD_BITS)
-    # One addition counts eight bits, each in a byte of its own, for as many voters as a byte holds.
-    n_rounds = -(-voters // _BYTE_LIMIT)
-    rounds = np.repeat(bounds[:-1], n_rounds) + ranges(0, n_rounds) * _BYTE_LIMIT
-    ayes = np.empty((len(rounds), -(-blocks // 2), 8), np.uint64)
-    for part in range(ayes.shape[1]):
-        ballots = mix(features + np.uint64(part))
-        for bit in range(8):
-            ayes[:, part, bit] = np.add.reduceat(ballots & _LOWEST_BIT_OF_BYTES, rounds)
-            ballots >>= np.uint64(1)
-    votes = ayes.view(np.uint8).reshape(len(rounds), ayes.shape[1] * 64)[:, : blocks * 32]
-    first_rounds = np.cumsum(n_rounds) - n_rounds
-    totals = votes[first_rounds].astype(np.int32)
-    for long_text in np.flatnonzero(n_rounds > 1):
-        totals[long_text] = votes[first_rounds[long_text] :][: n_rounds[long_text]].sum(axis=0)
-    return np.packbits(totals > (voters // 2).astype(np.int32)[:, None], axis=1).view(np.int32)
+    """For each text that has words, `blocks` times 32 bits: its distinct words' majority votes.
+
+    Of every two blocks a word votes in one, by its hash. All words vote in a block whose own would
+    have too few letters to say much about the text.
+    """
+    lengths = np.minimum(words.ends - words.starts, _LENGTH_MASK)
+    features = words.hashes.view(np.int64) & (_FEATURE_MASK ^ _LENGTH_MASK) | lengths
+    distinct, _ = tally(owners(words.offsets) * (_FEATURE_MASK + 1) + features)
+    bounds, features = run_bounds(distinct & ~_FEATURE_MASK), distinct & _FEATURE_MASK
+    starts, n_words, lengths = bounds[:-1], np.diff(bounds), features & _LENGTH_MASK
+    n_letters, choices = np.add.reduceat(lengths, starts), mix(features).view(np.int64)
+
+    fingerprints = np.empty((len(starts), -(-blocks // 2), 8), np.uint8)
+    for pair in range(fingerprints.shape[1]):
+        side = choices >> pair & 1
+        voters, letters = np.add.reduceat(side, starts), np.add.reduceat(side * lengths, starts)
+        is_thin = np.column_stack([n_letters - letters, letters]) < _LEAST_LETTERS
+        voters = np.where(is_thin, n_words[:, None], np.column_stack([n_words - voters, voters]))
+        seats = _HALVES.take(side) | np.repeat(is_thin @ _HALVES, n_words)
+        ayes = _count_bits(mix(choices + pair) & seats, bounds)
+        is_set = ayes.reshape(len(starts), 2, 32) > (voters // 2).astype(np.int32)[:, :, None]
+        fingerprints[:, pair] = np.packbits(is_set.reshape(len(starts), 64), axis=1)
+    return fingerprints.view(np.int32).reshape(len(starts), 2 * fingerprints.shape[1])[:, :blocks]
+
+
+def _count_bits(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each run of 64-bit values, how many have each bit set, from the lowest bit up.
+
+    One addition counts eight bits, each in a byte of its own, for as many values as a byte holds.
+    """
+    n_parts = -(-np.diff(bounds) // _BYTE_LIMIT)
+    parts = np.repeat(bounds[:-1], n_parts) + ranges(0, n_parts) * _BYTE_LIMIT
+    sums = [np.add.reduceat(values >> bit & _LOWEST_BIT_OF_BYTES, parts) for bit in range(8)]
+    counts = np.stack([own.view(np.uint8) for own in sums], axis=1).reshape(len(parts), 64)
+    first_parts = np.cumsum(n_parts) - n_parts
+    totals = counts[first_parts].astype(np.int32)
+    for run in np.flatnonzero(n_parts > 1):
+        totals[run] = counts[first_parts[run] :][: n_parts[run]].sum(axis=0)
+    return totals

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from hearthmap.llm.edit_distance import edit_distance
 from hearthmap.llm.lines import LineDeduplicator, simhash
@@ -20,17 +21,27 @@ def fingerprints(lines: list[str]) -> np.ndarray:
     return simhash(Words.of(lines), LineDeduplicator.blocks)
 
 
-def test_a_fingerprint_is_the_majority_of_its_distinct_words():
-    for line in (prose(5, 0), prose(700, 1)):
-        ballots = np.unpackbits(fingerprints(sorted(set(line.split()))).view(np.uint8), axis=1)
-        majority = 2 * ballots.sum(axis=0) > len(ballots)
-        assert (np.unpackbits(fingerprints([line]).view(np.uint8)) == majority).all()
+def test_a_short_lines_fingerprint_is_the_majority_of_its_distinct_words():
+    line = "to be or not to be, that is it"
+    ballots = np.unpackbits(fingerprints("to be or not that is it".split()).view(np.uint8), axis=1)
+    assert (np.unpackbits(fingerprints([line]).view(np.uint8)) == (ballots.sum(axis=0) > 3)).all()
 
 
-def test_most_paragraphs_with_one_changed_word_share_a_block():
-    lines = [prose(80, seed) for seed in range(300)]
-    edited = [with_edits(line, 1, seed) for seed, line in enumerate(lines)]
-    assert (fingerprints(lines) == fingerprints(edited)).any(axis=1).mean() > 0.7
+@pytest.mark.parametrize("n_words", [100, 1500])
+def test_the_share_of_differing_bits_follows_the_angle_between_word_sets(n_words):
+    words = [[f"w{line}x{word}" for word in range(n_words * 3 // 2)] for line in range(40)]
+    left = fingerprints([" ".join(own[:n_words]) for own in words])
+    right = fingerprints([" ".join(own[-n_words:]) for own in words])
+    differing = np.unpackbits((left ^ right).view(np.uint8)).mean()
+    assert differing == pytest.approx(np.arccos(0.5) / np.pi, abs=0.02)
+
+
+@pytest.mark.parametrize("n_words", [12, 80])
+def test_lines_with_one_changed_word_mostly_share_a_block_and_others_do_not(n_words):
+    lines = [prose(n_words, seed) for seed in range(300)]
+    edited = fingerprints([with_edits(line, 1, seed) for seed, line in enumerate(lines)])
+    assert (fingerprints(lines) == edited).any(axis=1).mean() > 0.9
+    assert not (fingerprints(lines)[1:] == edited[:-1]).any()
 
 
 def test_the_first_occurrence_stays_and_all_else_is_untouched(spark):
