@@ -169,7 +169,7 @@ def block_spread(streams: Sequence[Sequence[str]], min_repeat: int) -> np.ndarra
     n_pages = np.bincount(holders // max(len(versions), 1))[interval]
 
     spread = np.full(len(lines), UNIQUE)
-    for grade, least_pages in ((REPEATED, 2), (TEMPLATE, max(2, _TEMPLATE_SHARE * len(versions)))):
+    for grade, least_pages in ((REPEATED, 2), (TEMPLATE, max(3, _TEMPLATE_SHARE * len(versions)))):
         begun = np.cumsum(np.bincount(order[n_pages >= least_pages], minlength=len(tokens)))
         is_covered = begun > np.append(np.zeros(min_repeat), begun)[: len(tokens)]
         covered = np.diff(offsets_of(is_covered)[block_offsets])

@@ -159,7 +159,8 @@ def _role(tag: str, attributes: str) -> int:
         name = name.lower()
         if name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             return FURNITURE
-        if name in ("class", "id", "role"):
+        # The id of a heading is made from its words, whatever they are.
+        if name in ("class", "role") or (name == "id" and tag not in HEADINGS):
             marks.update(part.lower() for part in _NAME_PART.findall(value))
     if marks & _FURNITURE_MARKS:
         return FURNITURE

@@ -6,7 +6,7 @@ or reprint another.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from hearthmap.llm.html_blocks import CONTENT, FURNITURE, HEADER, HEADINGS, Block, Element, Outline
 
@@ -16,43 +16,25 @@ UNIQUE, REPEATED, TEMPLATE = range(3)
 
 def main_blocks(page: Outline, spread: Sequence[int]) -> list[Block]:
     """The blocks of the article, in page order. `spread` has one of the three grades per block."""
-    grade = dict(zip(page.blocks, spread, strict=True))
-    roles, articles = _roles_and_articles(page)
+    grade, roles = dict(zip(page.blocks, spread, strict=True)), _roles(page)
     blocks = [
         block
         for block in page.blocks
         if roles[block.element] == CONTENT
         or (roles[block.element] == HEADER and block.element.tag in HEADINGS)
     ]
-    if not blocks:
-        return []
-
-    def is_original(block: Block) -> bool:
-        return grade[block] == UNIQUE and not block.is_mostly_links
-
-    def weightiest(element_of) -> Element | None:
-        """The element with the most original text, or failing that with the most prose."""
-        original, prose = Counter(), Counter()
-        for block in blocks:
-            if element := element_of(block):
-                original[element] += len(block.text) * is_original(block)
-                prose[element] += len(block.text) * (not block.is_mostly_links)
-        return max(prose, key=lambda element: (original[element], prose[element]), default=None)
-
-    titled = {articles[block.element] for block in blocks if block.element.tag == "h1"} - {None}
-    declared = titled or {articles[block.element] for block in blocks}
-    candidates = {element: outer for element, outer in articles.items() if outer in declared}
-    article = weightiest(lambda block: candidates.get(block.element))
-    if article:
-        blocks = [block for block in blocks if articles[block.element] is article]
-    flows = {block.element.flow for block in blocks if is_original(block)}
-    # Only a page with text of its own, and no markup for its article, can tell a template apart.
-    has_template = bool(flows) and not article
-    flows |= {article, weightiest(lambda block: block.element.flow)}
+    original = {block for block in blocks if grade[block] == UNIQUE and not block.is_mostly_links}
+    article = _declared_article(page, blocks, original)
+    if original and not article:
+        blocks = [block for block in blocks if grade[block] != TEMPLATE]
+    if root := article or _titled_part(blocks, original):
+        inside = _outermost(page, lambda element: element is root)
+        blocks = [block for block in blocks if inside[block.element]]
+
+    flows = {block.element.flow for block in original}
+    flows |= {article, _weightiest(blocks, original, lambda element: element.flow)}
 
     def belongs(block: Block) -> bool:
-        if has_template and grade[block] == TEMPLATE:
-            return False
         if block.element.tag == "h1" or (article and block.element.tag in ("td", "th")):
             return True
         return block.element.flow in flows and bool(article or not block.is_mostly_links)
@@ -60,8 +42,60 @@ def main_blocks(page: Outline, spread: Sequence[int]) -> list[Block]:
     return list(filter(belongs, blocks))
 
 
-def _roles_and_articles(page: Outline) -> tuple[dict[Element, int], dict[Element, Element | None]]:
-    """Each element's role, inherited from those around it, and the article element it is in."""
+def _weightiest(
+    blocks: Sequence[Block], original: set[Block], holder: Callable[[Element], Element | None]
+) -> Element | None:
+    """The holder of the most original text, or failing that of the most prose."""
+    own, prose = Counter(), Counter()
+    for block in blocks:
+        if element := holder(block.element):
+            own[element] += len(block.text) * (block in original)
+            prose[element] += len(block.text) * (not block.is_mostly_links)
+    return max(prose, key=lambda element: (own[element], prose[element]), default=None)
+
+
+def _declared_article(
+    page: Outline, blocks: Sequence[Block], original: set[Block]
+) -> Element | None:
+    """The `article` element, or else the `main` one, that the page is about."""
+    for tag in ("article", "main"):
+        holder = _outermost(page, lambda element: element.tag == tag)
+        titled = {holder[block.element] for block in blocks if block.element.tag == "h1"} - {None}
+        rivals = [block for block in blocks if holder[block.element] in titled] or blocks
+        if article := _weightiest(rivals, original, holder.get):
+            return article
+    return None
+
+
+def _titled_part(blocks: Sequence[Block], original: set[Block]) -> Element | None:
+    """The smallest container of both the bulk of the original text and the title before it."""
+    prose = [block for block in blocks if block.element.tag != "h1"]
+    bulk, title = _weightiest(prose, original, lambda element: element.flow), None
+    for block in blocks:
+        if block.element.tag == "h1":
+            title = block.element
+        elif block.element.flow is bulk:
+            break
+    around_title = set(_lineage(title))
+    return next((element for element in _lineage(bulk) if element in around_title), None)
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _outermost(page: Outline, wanted: Callable[[Element], bool]) -> dict[Element, Element | None]:
+    """For each element, the outermost wanted one that it is or lies in."""
+    found = {None: None}
+    for element in page.elements:
+        found[element] = found[element.parent] or (element if wanted(element) else None)
+    return found
+
+
+def _roles(page: Outline) -> dict[Element, int]:
+    """Each element's role, inherited from those around it. An article in an article is a reply."""
     chars, holds_title, wrappers = Counter(), set(), set()
     for block in page.blocks:
         chars[block.element] += len(block.text)
@@ -76,10 +110,9 @@ def _roles_and_articles(page: Outline) -> tuple[dict[Element, int], dict[Element
             wrappers |= {element, element.parent}
         chars[element.parent] += chars[element]
 
-    roles, articles = {None: CONTENT}, {None: None}
+    roles, articles = {None: CONTENT}, _outermost(page, lambda element: element.tag == "article")
     for element in page.elements:
-        outer = articles[element.parent]
-        own_role = FURNITURE if outer and element.tag == "article" else element.role
+        is_reply = element.tag == "article" and articles[element] is not element
+        own_role = FURNITURE if is_reply else element.role
         roles[element] = max(roles[element.parent], CONTENT if element in wrappers else own_role)
-        articles[element] = outer or (element if element.tag == "article" else None)
-    return roles, articles
+    return roles

@@ -31,8 +31,10 @@ PAGES = "page_id long, url string, html string"
         ("<div><a href=/>home</a> | <a href=/b>more</a></div><p>see <a href=/>it</a>", "see it"),
         ("</div></p>" + "<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu", ""),
+        ("<div>teaser</div><main><h2 id=related-work>W</h2><p>b</main>", "W\nb"),
+        ("<div><div><h1>T</h1></div><div><p>the story</div></div><div><p>mine", "T\nthe story"),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_markup_alone(markup, text):
     page = Outline(markup)
