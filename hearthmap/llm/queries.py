@@ -16,12 +16,14 @@ from hearthmap.llm.licenses import LicenseScanner
 from hearthmap.llm.lines import LineDeduplicator
 from hearthmap.llm.near_duplicates import NearDuplicates
 from hearthmap.llm.toxicity import ToxicityTrainer
+from hearthmap.session import job
 from hearthmap.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 TOXIC_FROM = 0.7
 
 
+@job
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with the labels of a third held out from learning."""
     docs = read_table(spark, data_dir, "documents")
@@ -33,11 +35,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85% of their five-word shingles, and keep one per group."""
     return NearDuplicates(threshold=0.85).groups(read_table(spark, data_dir, "documents"))
 
 
+@job
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a quarter of them held out from learning."""
     docs = read_table(spark, data_dir, "documents")
@@ -48,6 +52,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     articles = MainTextExtractor().extract(read_table(spark, data_dir, "pages"))
@@ -56,12 +61,14 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the lines that an earlier place has too, exactly or nearly."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return LineDeduplicator().apply(docs).withColumn("n_removed", F.size("removed_lines"))
 
 
+@job
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's licenses, and count and place the plain names among them."""
     scanned = LicenseScanner().scan(read_table(spark, data_dir, "documents"))
@@ -78,12 +85,14 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds half of a benchmark item or more, and where."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return Decontaminator().report(docs, items)
 
 
+@job
 def document_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | PathLike | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from hearthmap import SettingsError
+from hearthmap.llm.__main__ import main
 from hearthmap.llm.license_templates import NAMES, NOTICES, Template
 from hearthmap.llm.licenses import LicenseScanner
 from hearthmap.llm.queries import document_licenses
@@ -73,3 +74,8 @@ def test_own_templates_and_an_empty_table(spark):
     assert scanner.scan(documents(spark, [])).count() == 0
     with pytest.raises(SettingsError):
         LicenseScanner([Template("none", "...")])
+
+
+def test_the_command_line_stores_a_row_per_document(spark, small_dir, tmp_path):
+    main(["document_licenses", "--data", small_dir, "--save", f"{tmp_path}/found.parquet"])
+    assert len(stored_rows(tmp_path, "found")) == len(stored_rows(small_dir, "documents"))
