@@ -245,9 +245,9 @@ def _least_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
     prediction = model.prediction(labelled.sparkSession, F.col("text")).alias("prediction")
     histogram = (
         labelled.select("language", prediction)
-        .where("language = prediction.lang_pred")
         .groupBy("language", "prediction.length_band", F.round("prediction.score", 2))
-        .count()
+        .agg(F.expr("count_if(language = prediction.lang_pred)").alias("recognised"))
+        .where("recognised > 0")
         .collect()
     )
     cells = defaultdict(list)
