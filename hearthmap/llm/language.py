@@ -28,6 +28,7 @@ _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 4
 _LENGTH_BANDS = 32
+_LEVELS_PER_DOUBLING = 4
 _SPACE = ord(" ")
 _SPELLING = CharMap(lambda char: lower_case(char) if char.isalpha() or is_mark(char) else _SPACE)
 _IS_LETTER = CharMap(str.isalpha)
@@ -163,7 +164,8 @@ class LanguageIdentifier:
         idf = _inverse_document_frequencies(labelled)
 
         def cluster(table: pa.Table) -> pa.Table:
-            centroids = self._cluster(table.sort_by("draw").to_batches(), idf)
+            first = table.sort_by([("level", "ascending"), ("draw", "ascending")])
+            centroids = self._cluster(first[: self.examples_per_language].to_batches(), idf)
             language = table["language"].take([0] * len(centroids))
             return pa.table({"language": language, "centroid": row_lists(centroids)})
 
@@ -179,22 +181,26 @@ class LanguageIdentifier:
         return replace(model, least_cosines=_least_cosines(labelled, model))
 
     def _examples(self, labelled: DataFrame) -> DataFrame:
-        """Each language's texts with the smallest hashes. Only those texts are shuffled."""
-        drawn = labelled.withColumn("draw", F.xxhash64("text"))
-        turn = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-        last_draws = (
-            drawn.select("language", "draw")
-            .distinct()
-            .withColumn("turn", turn)
-            .where(F.col("turn") <= self.examples_per_language)
+        """Each language's texts with the smallest hashes, and a few more. Only they are shuffled.
+
+        A logarithmic histogram of the hashes shows where to cut, so no language is ever sorted.
+        """
+        level = f"int({_LEVELS_PER_DOUBLING} * log2(shiftrightunsigned(draw, 1) + 1D))"
+        drawn = labelled.withColumn("draw", F.xxhash64("text")).withColumn("level", F.expr(level))
+        so_far = F.sum("count").over(Window.partitionBy("language").orderBy("level"))
+        last_levels = (
+            drawn.groupBy("language", "level")
+            .agg(F.count_distinct("draw").alias("count"))
+            .withColumn("before", so_far - F.col("count"))
+            .where(F.col("before") < self.examples_per_language)
             .groupBy("language")
-            .agg(F.max("draw"))
+            .agg(F.max("level"))
             .head(self.max_languages + 1)
         )
-        if len(last_draws) > self.max_languages:
+        if len(last_levels) > self.max_languages:
             raise InputError(f"there are more than max_languages={self.max_languages} languages")
-        limits = local_table(labelled.sparkSession, last_draws, "language string, last_draw long")
-        chosen = drawn.join(F.broadcast(limits), "language").where("draw <= last_draw")
+        limits = local_table(labelled.sparkSession, last_levels, "language string, last_level int")
+        chosen = drawn.join(F.broadcast(limits), "language").where("level <= last_level")
         return chosen.dropDuplicates(["language", "draw"])
 
     def _cluster(self, batches: list[pa.RecordBatch], idf: np.ndarray) -> np.ndarray:
