@@ -59,7 +59,8 @@ class Decontaminator:
         """
         texts = keyed(docs, id_column, text_column)
         tile_type = ", ".join(f"{field}: long" for field in _TILE_FIELDS)
-        tile = F.arrow_udf(self._tile, f"array<struct<{tile_type}>>")
+        # The mark only keeps Catalyst from copying the call into the filter on its result.
+        tile = F.arrow_udf(self._tile, f"array<struct<{tile_type}>>").asNondeterministic()
         with Workspace(docs.sparkSession) as work:
             items = work.stage(self._with_seeds(items))
             pairs = work.stage(self._candidates(texts, self._seed_index(items, work)))
