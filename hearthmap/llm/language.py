@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthmap.errors import InputError, require_count
@@ -32,6 +32,7 @@ _LEVELS_PER_DOUBLING = 4
 _SPACE = ord(" ")
 _SPELLING = CharMap(lambda char: lower_case(char) if char.isalpha() or is_mark(char) else _SPACE)
 _IS_LETTER = CharMap(str.isalpha)
+_CENSUS = "language string, n_texts long, last_level int"
 _PREDICTION = "struct<lang_pred: string, score: double, rejected: boolean, length_band: int>"
 
 
@@ -160,8 +161,12 @@ class LanguageIdentifier:
             F.col(sql.name(language_column)).cast("string").alias("language"),
             whole_text(text_column).alias("text"),
         ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        examples = self._examples(labelled)
-        idf = _inverse_document_frequencies(labelled)
+        level = f"int({_LEVELS_PER_DOUBLING} * log2(shiftrightunsigned(draw, 1) + 1D))"
+        drawn = labelled.withColumn("draw", F.xxhash64("text")).withColumn("level", F.expr(level))
+        census = self._census(drawn)
+        drawn = drawn.join(F.broadcast(local_table(docs.sparkSession, census, _CENSUS)), "language")
+        idf = _inverse_document_frequencies(drawn, sum(row.n_texts for row in census))
+        examples = drawn.where("level <= last_level").dropDuplicates(["language", "draw"])
 
         def cluster(table: pa.Table) -> pa.Table:
             first = table.sort_by([("level", "ascending"), ("draw", "ascending")])
@@ -180,28 +185,23 @@ class LanguageIdentifier:
         model = LanguageModel(idf, fitted["language"].to_pylist(), centroids, no_limits)
         return replace(model, least_cosines=_least_cosines(labelled, model))
 
-    def _examples(self, labelled: DataFrame) -> DataFrame:
-        """Each language's texts with the smallest hashes, and a few more. Only they are shuffled.
+    def _census(self, drawn: DataFrame) -> list[Row]:
+        """Per language: its number of texts, and the hash level at which it has enough examples.
 
-        A logarithmic histogram of the hashes shows where to cut, so no language is ever sorted.
+        The levels are a logarithmic histogram of the hashes, so no language is ever sorted.
         """
-        level = f"int({_LEVELS_PER_DOUBLING} * log2(shiftrightunsigned(draw, 1) + 1D))"
-        drawn = labelled.withColumn("draw", F.xxhash64("text")).withColumn("level", F.expr(level))
-        so_far = F.sum("count").over(Window.partitionBy("language").orderBy("level"))
-        last_levels = (
+        so_far = F.sum("n_distinct").over(Window.partitionBy("language").orderBy("level"))
+        census = (
             drawn.groupBy("language", "level")
-            .agg(F.count_distinct("draw").alias("count"))
-            .withColumn("before", so_far - F.col("count"))
-            .where(F.col("before") < self.examples_per_language)
+            .agg(F.count("*").alias("n_texts"), F.count_distinct("draw").alias("n_distinct"))
+            .withColumn("is_needed", so_far - F.col("n_distinct") < self.examples_per_language)
             .groupBy("language")
-            .agg(F.max("level"))
+            .agg(F.sum("n_texts").alias("n_texts"), F.expr("max(if(is_needed, level, NULL))"))
             .head(self.max_languages + 1)
         )
-        if len(last_levels) > self.max_languages:
+        if len(census) > self.max_languages:
             raise InputError(f"there are more than max_languages={self.max_languages} languages")
-        limits = local_table(labelled.sparkSession, last_levels, "language string, last_level int")
-        chosen = drawn.join(F.broadcast(limits), "language").where("level <= last_level")
-        return chosen.dropDuplicates(["language", "draw"])
+        return census
 
     def _cluster(self, batches: list[pa.RecordBatch], idf: np.ndarray) -> np.ndarray:
         """Spherical k-means over one language's examples, starting from a split by their size."""
@@ -226,20 +226,26 @@ def _vectors(piece: pa.RecordBatch) -> _Vectors:
     return _Vectors.of(*code_points(piece["text"].to_pylist()))
 
 
-def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
+def _inverse_document_frequencies(labelled: DataFrame, n_texts: int) -> np.ndarray:
+    """Every language weighs the same, or the commonest would have its own grams count least."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last cell counts the texts themselves.
         texts = np.zeros(_FEATURES + 1, np.int64)
         for piece in pieces(batches):
-            texts[:-1] += np.bincount(_vectors(piece).features, minlength=_FEATURES)
-            texts[-1] += len(piece)
+            vectors, weights = _vectors(piece), piece["weight"].to_numpy()
+            np.add.at(texts, vectors.features.astype(np.intp), weights[owners(vectors.offsets)])
+            texts[-1] += weights.sum()
         yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
-    partial = labelled.select("text").mapInArrow(count, "feature long, texts long")
+    # Whole numbers add up the same in any order.
+    weighted = labelled.selectExpr("text", f"{1 << 48} DIV n_texts AS weight")
+    partial = weighted.mapInArrow(count, "feature long, texts long")
     totals = partial.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
     texts = np.zeros(_FEATURES + 1)
     texts[totals["feature"].to_numpy()] = totals["texts"].to_numpy()
-    return (1 + np.log((1 + texts[-1]) / (1 + texts[:-1]))).astype(np.float32)
+    frequencies = n_texts * texts[:-1] / max(texts[-1], 1)
+    return (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)
 
 
 def _least_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
