@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthmap.errors import SettingsError
-from hearthmap.llm.arrays import list_array, pieces
+from hearthmap.llm.arrays import list_array, pieces, slices
 from hearthmap.llm.corpus import fetch, keyed
 from hearthmap.llm.edit_distance import edit_distance
 from hearthmap.llm.license_templates import TEMPLATES, Template
@@ -86,7 +86,7 @@ class LicenseScanner:
             candidates = work.stage(self._candidates(texts.drop("doc_id")))
             suspects = fetch(texts.drop("doc_id"), candidates, "row_key")
             found = stage(suspects.mapInArrow(self._verify, from_arrow_schema(_VERIFIED)))
-        n_words = F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words")
+        n_words = F.arrow_udf(_count_words, "long")("text").alias("n_words")
         return (
             texts.select("doc_id", "row_key", n_words)
             .join(found, "row_key", "left")
@@ -186,6 +186,11 @@ class LicenseScanner:
         return _Span(first, end, *words.char_span(row, first, end), label, base, similarity)
 
 
+def _count_words(texts: pa.Array) -> pa.Array:
+    parts = (Words.of(texts[rows].to_pylist(), _SPELLING) for rows in slices(texts))
+    return pa.concat_arrays(pa.array(words.counts) for words in parts)
+
+
 def _best_of_overlapping(spans: list[_Span]) -> list[_Span]:
     chosen, taken = [], set()
     for span in sorted(spans, key=lambda span: (-span.similarity, span)):
