@@ -177,12 +177,13 @@ def resume_stopped_runs(
     store: RunStore,
     experiment: str,
     max_iter: int,
-) -> list[Run]:
+) -> DataFrame:
     """Finish the k-means runs that have a history but no record, all on shared passes.
 
     Each continues from its last complete step until it converges or reaches step `max_iter`.
     `store` receives the old and new steps and the finished runs, whose details include
-    `resumed_from`. Runs that `store` already has a record of are not trained again.
+    `resumed_from`. Runs that `store` already has a record of are not trained again. Returns the
+    `run_id` of all stopped runs; only one model budget of them is in memory at a time.
     """
     experiment_id = store.open_experiment(experiment)
     steps = stage(complete_steps(history))
@@ -190,7 +191,6 @@ def resume_stopped_runs(
     stopped = steps.where("t = last_t").drop("last_t").join(records, "run_id", "left_anti")
     by_resume_point = stopped.withColumn("run_id", F.struct("run_id", "t"))
 
-    runs = []
     for starts in model_batches(by_resume_point, "run_id"):
         recorded, resumed, trainings = store.load([run_id for run_id, _ in starts]), {}, {}
         with store.history_log("kmeans") as log:
@@ -205,8 +205,7 @@ def resume_stopped_runs(
         finished = [ended_with(resumed[run_id], fit) for run_id, fit in fits.items()]
         if finished:
             store.record(finished)
-        runs += [*recorded.values(), *finished]
-    return runs
+    return stopped.select("run_id").distinct()
 
 
 def _resume_point(history: GrowingTable, run_id: str) -> tuple[int, Centroids] | None:

@@ -1,8 +1,8 @@
 """Jobs that train recorded runs, search their parameters and use the stored models."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -182,17 +182,16 @@ def kmeans_resume_stopped_runs(
     records = read_table(spark, data_dir, "run_meta")
     store = RunStore(output_folder(spark, output_dir))
     with TrainingSet(read_table(spark, data_dir, "panel_features"), HOUSEHOLD_ID) as data:
-        runs = resume_stopped_runs(history, records, data, store, experiment, max_iter)
-    rows = []
-    for run in runs:
-        first_t = run.details["resumed_from"]
-        steps = (first_t, first_t + run.details["updates"])
-        rows += [(run.run_id, *cell, *steps) for cell in run.centroids.cells()]
-    schema = (
-        "run_id string, cluster_id int, feature string, weight double, resumed_from int, "
-        "final_t int"
+        stopped = resume_stopped_runs(history, records, data, store, experiment, max_iter)
+    if stopped.isEmpty():
+        cell = "run_id string, cluster_id int, feature string, weight double"
+        return local_table(spark, [], f"{cell}, resumed_from int, final_t int")
+    details = F.from_json("details", "resumed_from int, updates int").alias("details")
+    finished = store.records.read().join(stopped, "run_id").select("run_id", details)
+    models = store.models.read().select("run_id", "cluster_id", _weight_cells(data.features))
+    return models.join(finished, "run_id").selectExpr(
+        *models.columns, "details.resumed_from", "details.resumed_from + details.updates AS final_t"
     )
-    return local_table(spark, rows, schema)
 
 
 @job
@@ -242,9 +241,12 @@ def centroid_csv_export(
     centroids = read_table(spark, data_dir, "run_centroids")
     features, folder = weight_columns(centroids), output_folder(spark, output_dir)
     replace_export(centroids, folder)
-    exported = read_exports(folder, features)
+    return read_exports(folder, features).select("run_id", "cluster_id", _weight_cells(features))
+
+
+def _weight_cells(features: Sequence[str]) -> Column:
     weights = f"map_from_arrays({sql.array_of(features, 'string')}, {sql.vector(features)})"
-    return exported.selectExpr("run_id", "cluster_id", f"explode({weights}) AS (feature, weight)")
+    return F.explode(F.expr(weights)).alias("feature", "weight")
 
 
 def _run_tables(spark: SparkSession, folder: Folder) -> tuple[DataFrame, DataFrame]:
