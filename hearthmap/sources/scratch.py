@@ -19,13 +19,18 @@ Stager = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by `spark.checkpoint.dir`; only a one-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`; only a one-machine session may leave it unset.
+
+    It then gets a temporary folder, which is removed when the application ends.
+    """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path is None:
         if not is_local(spark):
             raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthmap-"))
+        own = OwnFolder(Location(spark, tempfile.gettempdir()), "hearthmap")
+        context.setCheckpointDir(own.path)
+        own.discard_on_exit()
         path = context.getCheckpointDir()
     return Location(spark, path) / "hearthmap"
 
