@@ -11,7 +11,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
-from itertools import batched
+from itertools import batched, groupby
 from os import PathLike
 from typing import NamedTuple
 from urllib.parse import quote
@@ -19,6 +19,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthmap.functions import sql
@@ -33,6 +34,7 @@ _FIELD = re.compile(
     re.IGNORECASE,
 )
 _START_BYTES = 10
+_USUAL_HEADER_BYTES = 512
 _HEADER_BYTES = 64 << 10
 _CHUNK_BYTES = 16 << 10
 _READ_AHEAD_BYTES = 8 << 20
@@ -72,25 +74,32 @@ def pack_pages(
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """`file` and `content` of WARC files with a resource record for each row, without a shuffle.
+    """`file` and `content` of WARC files of about `file_bytes`, with a resource record per page.
 
     `date` is the capture time, as in `2025-01-31T00:00:00Z`. A null URL or page is stored as an
-    empty one. Record ids and file names follow from the content, so a rerun task repeats them.
+    empty one, and repeated rows once. The same pages always give the same bytes.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "html", file_bytes):
-            records = [_record(**row, date=date) for row in piece.to_pylist()]
+        rows = (row for piece in pieces(batches, "html") for row in piece.to_pylist())
+        for number, own in groupby(rows, lambda row: row["file"]):
+            records = (_record(row["url"], row["html"], date) for row in own)
             if compress:
-                records = [zlib.compress(record, wbits=31) for record in records]
-            content = b"".join(records)
-            name = hashlib.sha256(content).hexdigest()[:32] + (".warc.gz" if compress else ".warc")
-            yield pa.record_batch({"file": [name], "content": [content]})
+                records = (zlib.compress(record, wbits=31) for record in records)
+            name = f"pages-{number:05}.warc" + ".gz" * compress
+            yield pa.record_batch({"file": [name], "content": [b"".join(records)]})
 
     bodies = pages.select(
         whole_text(url_column).alias("url"), whole_text(html_column).cast("binary").alias("html")
     )
-    return bodies.mapInArrow(pack, "file string, content binary")
+    ((total_bytes,),) = bodies.selectExpr(f"sum(length(html) + {_USUAL_HEADER_BYTES})").collect()
+    return (
+        bodies.withColumn("file", F.pmod(F.xxhash64("*"), (total_bytes or 0) // file_bytes + 1))
+        .repartition("file")
+        .distinct()
+        .sortWithinPartitions("file", "url", "html")
+        .mapInArrow(pack, "file string, content binary")
+    )
 
 
 def index_contents(files: DataFrame) -> DataFrame:
@@ -195,7 +204,7 @@ def _record(url: str, html: bytes, date: str) -> bytes:
 
 
 def _plain_record(read: Reader, at: int, size: int) -> Segment | None:
-    head = read(at, 1024)
+    head = read(at, 2 * _USUAL_HEADER_BYTES)
     fields, header_length = _header(head if _BLANK_LINE in head else read(at, _HEADER_BYTES))
     length = fields.get("content-length", "")
     if not (length.isdecimal() and len(length) < 20):

@@ -13,9 +13,10 @@ from tests.llm.support import prose, with_clashing_columns
 
 DATE = "2025-01-01T00:00:00Z"
 FILES = "replica string, file string, content binary"
-PAGES = [(f"http://site.test/{n}", f"<p>{prose(900, n)}") for n in range(40)] + [
+PAGES = [
     (None, None),
-    ("http://site.test/é\r\nContent-Length: 0", "WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"),
+    *((f"http://site.test/{n:02}", f"<p>{prose(900, n)}") for n in range(40)),
+    ("http://site.test/aé\r\nContent-Length: 0", "WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"),
     ("http://site.test/long", prose(50_000, 41)),
 ]
 
@@ -31,8 +32,7 @@ def flipped(content: bytes, at: int) -> bytes:
 @pytest.fixture(scope="module")
 def archives(spark) -> dict[bool, bytes]:
     """One file with all pages, plain and compressed."""
-    pages = spark.createDataFrame(PAGES, "url string, html string")
-    pages = with_clashing_columns(pages.coalesce(1))
+    pages = with_clashing_columns(spark.createDataFrame(PAGES[::-1] * 2, "url string, html string"))
     packed = {z: warc.pack_pages(pages, DATE, compress=z).collect() for z in (False, True)}
     return {compress: bytes(file.content) for compress, (file,) in packed.items()}
 
@@ -103,8 +103,8 @@ def test_sites_hash_their_own_folders_and_only_trees_are_compared(spark, archive
     found = here.union(far).audit().select("file", "replica", "finding", "uri").collect()
     assert sorted(found) == [
         ("crawl/one.warc", "far away", "corrupt", PAGES[-1][0]),
-        ("crawl/one.warc", "far away", "disputed", PAGES[0][0]),
-        ("crawl/one.warc", "here", "disputed", PAGES[0][0]),
+        ("crawl/one.warc", "far away", "disputed", ""),
+        ("crawl/one.warc", "here", "disputed", ""),
     ]
     assert here.audit().count() == 0
     assert here.audit(["here", "gone"]).where("finding = 'missing'").count() == 2 * len(PAGES)
