@@ -97,7 +97,8 @@ class LanguageModel:
         """`docs` with `lang_pred`, `score` (the cosine) and `rejected`, replacing such columns.
 
         A rejected text still names its nearest language. A text that is null or has no letter is
-        `und`, scores 0 and is rejected, as is every text if nothing could be learned.
+        `und`, scores 0 and is rejected. If nothing could be learned, the others are `und` too, but
+        have no distance to be rejected by.
         """
         names = ["lang_pred", "score", "rejected"]
         prediction = self.prediction(docs.sparkSession, whole_text(text_column))
@@ -123,7 +124,7 @@ class LanguageModel:
         letters = np.add.reduceat(_IS_LETTER(points), offsets[:-1])
         bands = np.log2(np.maximum(letters, 1)).astype(np.int32)
         names = np.full(len(texts), UNDETERMINED, object)
-        scores, rejected = np.zeros(len(texts)), np.ones(len(texts), bool)
+        scores, rejected = np.zeros(len(texts)), letters == 0
         if self.languages:
             known = letters > 0
             cosines = _Vectors.of(points, offsets).weighted(self.idf).cosines(self.centroids)

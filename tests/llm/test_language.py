@@ -60,7 +60,8 @@ def test_each_script_of_a_language_gets_its_own_centroids(spark, model):
 
 def test_without_examples_every_text_is_undetermined(labelled):
     untrained = LanguageIdentifier().fit(labelled.limit(0))
-    assert {row[-3:] for row in untrained.predict(labelled).collect()} == {("und", 0.0, True)}
+    for row in untrained.predict(labelled).collect():
+        assert row[-3:] == ("und", 0.0, row.text in (None, "123"))
     assert untrained.predict(labelled.limit(0)).count() == 0
 
 
