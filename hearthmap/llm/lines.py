@@ -126,20 +126,9 @@ class LineDeduplicator:
         blocks = distinct.select("node", F.posexplode("fingerprint").alias("block", "bits"))
         seats = blocks.select("node", F.xxhash64("block", "bits").alias("key"))
         hoods = linking.neighbourhoods(work.stage(linking.shared_seats(seats, work)), work)
-        wanted = work.stage(
-            hoods.join(distinct, "node").select("hood", "node", "first.row_key", "first.number")
-        )
-        raw_lines = (
-            Sieve.of(wanted, "row_key")
-            .filter(texts.select("row_key", "text"), "row_key")
-            .dropDuplicates(["row_key"])
-            .select("row_key", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-        )
-        members = (
-            raw_lines.join(wanted, ["row_key", "number"])
-            .select("hood", "node", "text")
-            .mapInArrow(self._normalize, _MEMBER_SCHEMA)
-        )
+        line_key = F.expr("first.row_key ^ first.number").alias("line_key")
+        wanted = work.stage(hoods.join(distinct, "node").select("hood", "node", line_key))
+        members = _with_text(wanted, texts).mapInArrow(self._normalize, _MEMBER_SCHEMA)
         return linking.verified_components(members, self._verify, work, self.block_bytes)
 
     def _fingerprint_lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,6 +177,22 @@ class LineDeduplicator:
         return within_edits(left, right, int(allowed + 1e-9))
 
 
+def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Put the line's `text` in place of `line_key`. Hardly any other lines are shuffled."""
+    sieve = Sieve.of(wanted, "line_key")
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = pc.split_pattern(batch["text"], "\n")
+            counts = np.diff(lines.offsets.to_numpy())
+            keys = np.repeat(batch["row_key"].to_numpy(), counts) ^ ranges(0, counts)
+            picked = pa.record_batch({"line_key": keys, "text": lines.flatten()})
+            yield picked.filter(sieve.passes(keys))
+
+    found = texts.select("row_key", "text").mapInArrow(pick, "line_key long, text string")
+    return found.dropDuplicates(["line_key"]).join(wanted, "line_key").drop("line_key")
+
+
 def simhash(words: Words, blocks: int) -> np.ndarray:
     """For each text that has words, `blocks` times 32 bits: its distinct words' majority votes.
 
