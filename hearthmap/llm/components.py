@@ -15,29 +15,30 @@ _EDGES_AT_ONCE = 1 << 20
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """`node` and `root`, the smallest node that it can reach, for every node that is no root.
 
-    `edges` has two long columns. Each round turns the edges that meet in a task into stars, and
-    then moves every edge from its parent up to that parent's own parent, so chains halve. Edges
-    are dealt by their child; a root with very many children meets them only in a partial aggregate
-    and in a join that adaptive execution splits.
+    `edges` has two long columns. Each round turns the edges that meet in a task into stars, hooks
+    a node's other parents under its smallest one, and moves every edge up to its parent's parent,
+    so chains halve. A node with very many edges meets them only in a partial aggregate and in joins
+    that adaptive execution splits.
     """
-    edges = edges.toDF("node", "parent")
     while True:
-        stars = work.stage(edges.repartition("node").mapInArrow(_stars, "node long, parent long"))
-        as_child = stars.selectExpr("node AS middle", "parent AS above", "false AS is_parent")
+        stars = work.stage(edges.mapInArrow(_stars, "node long, parent long"))
+        as_child = stars.selectExpr("node", "parent", "false AS is_parent")
         as_parent = stars.selectExpr("parent", "bigint(NULL)", "true")
+        is_unsettled = "count(parent) > 0 AND (any(is_parent) OR min(parent) < max(parent))"
         unsettled = work.stage(
             as_child.union(as_parent)
-            .groupBy("middle")
-            .agg(
-                F.min("above").alias("above"),
-                F.expr("count(above) + int(any(is_parent))").alias("roles"),
-            )
-            .where("roles > 1")
+            .groupBy("node")
+            .agg(F.min("parent").alias("smallest"), F.expr(is_unsettled).alias("is_unsettled"))
+            .where("is_unsettled")
+            .drop("is_unsettled")
         )
         if unsettled.isEmpty():
-            return stars.withColumnRenamed("parent", "root")
-        edges = stars.join(unsettled, F.col("parent") == F.col("middle"), "left").select(
-            "node", F.coalesce("above", "parent").alias("parent")
+            return stars.toDF("node", "root").distinct()
+        edges = (
+            stars.join(unsettled, "node", "left")
+            .join(unsettled.toDF("parent", "above"), "parent", "left")
+            .selectExpr("if(smallest < parent, smallest, node)", "coalesce(above, parent)")
+            .toDF("node", "parent")
         )
 
 
