@@ -4,9 +4,10 @@ Buckets that overlap are gathered into neighbourhoods, so a text travels once or
 once per bucket. A task verifies one bounded block of a neighbourhood at a time, and reports only
 which of its members hang together.
 
-A neighbourhood too large for one block is split. A few pivots visit all of its blocks, which
-settles a large group of near copies in linear work. Whatever is not then linked with the largest
-group meets every other block, so no link is lost. Only that remainder costs quadratic time.
+A neighbourhood too large for one block first sheds the members that provably have no link, and is
+then split. A few pivots visit all of its blocks, which settles a large group of near copies in
+linear work. Whatever is not then linked with the largest group meets every other block, so no link
+is lost. Only that remainder costs quadratic time.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,6 +32,10 @@ _BLOCK_TO_PIVOTS = 32
 # Takes the rows of a block and gives, for each, the position of the first row connected with it.
 Verifier = Callable[[pa.RecordBatch], np.ndarray]
 
+# Takes the members of large hoods and gives `hood`, `node` and `oddness` of those that may have a
+# link at all. The least odd member of a hood is the one most like the others.
+Screen = Callable[[DataFrame, Workspace], DataFrame]
+
 
 def shared_seats(seats: DataFrame, work: Workspace) -> DataFrame:
     """Those rows of `seats` whose hash `key` occurs more than once."""
@@ -52,33 +57,46 @@ def neighbourhoods(seats: DataFrame, work: Workspace) -> DataFrame:
 
 
 def verified_components(
-    members: DataFrame, verify: Verifier, work: Workspace, block_bytes: int = BLOCK_BYTES
+    members: DataFrame,
+    verify: Verifier,
+    work: Workspace,
+    block_bytes: int = BLOCK_BYTES,
+    screen: Screen | None = None,
 ) -> DataFrame:
     """`node` and `root` of the groups that `verify` finds within neighbourhoods; roots have no row.
 
     `members` has `hood`, `node`, `text` and whatever else `verify` reads.
     """
-    members = work.stage(members)
-    large = work.stage(
-        members.groupBy("hood")
-        .agg(
-            F.min("node").alias("first_node"),
-            F.expr(f"ceil(sum({_WEIGHT}) / {block_bytes})").alias("n_blocks"),
-        )
-        .where("n_blocks > 1")
-    )
+    members = work.stage(members).withColumn("oddness", F.lit(0.0))
+    large = work.stage(_large_hoods(members, block_bytes))
+    if screen and not large.isEmpty():
+        crowded = members.join(large, "hood", "left_semi").drop("oddness")
+        screened = work.stage(crowded.join(screen(crowded, work), ["hood", "node"]))
+        members = members.join(large, "hood", "left_anti").unionByName(screened)
+        large = work.stage(_large_hoods(screened, block_bytes))
     links = work.stage(_verify_cells(_blocks_with_pivots(members, large), verify))
     if not large.isEmpty():
         labels = links.join(large, "hood", "left_semi").groupBy("hood", "node")
         labelled = members.join(labels.agg(F.min("label").alias("label")), ["hood", "node"])
         cells = _remaining_cells(work.stage(labelled), work, block_bytes)
-        links = links.union(_verify_cells(cells, verify))
+        links = links.union(work.stage(_verify_cells(cells, verify).where("node != label")))
     return connected_components(links.where("node != label").select("node", "label"), work)
 
 
+def _large_hoods(members: DataFrame, block_bytes: int) -> DataFrame:
+    return (
+        members.groupBy("hood")
+        .agg(
+            F.expr("min(struct(oddness, node)).node").alias("centre"),
+            F.expr(f"ceil(sum({_WEIGHT}) / {block_bytes})").alias("n_blocks"),
+        )
+        .where("n_blocks > 1")
+    )
+
+
 def _blocks_with_pivots(members: DataFrame, large: DataFrame) -> DataFrame:
-    """Each member in one block of its hood, and each pivot in all of them."""
-    is_pivot = f"node <=> first_node OR pmod(xxhash64(node), n_blocks * {_BLOCK_TO_PIVOTS}) = 0"
+    """Each member in one block of its hood, and the centre and a few others in all of them."""
+    is_pivot = f"node <=> centre OR pmod(xxhash64(node), n_blocks * {_BLOCK_TO_PIVOTS}) = 0"
     blocks = "if(goes_first, sequence(0, n_blocks - 1), array(pmod(node, n_blocks)))"
     return (
         members.join(large, "hood", "left")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hearthmap.errors import SettingsError, require_count
 from hearthmap.functions.hashing import mix
 from hearthmap.llm import linking
-from hearthmap.llm.arrays import owners, pieces, ranges, row_lists, run_bounds, tally
+from hearthmap.llm.arrays import list_array, owners, ranges, row_lists, run_bounds, slices, tally
 from hearthmap.llm.components import smallest_reachable
 from hearthmap.llm.corpus import boxed, fetch, keyed
 from hearthmap.llm.suffix_array import suffix_array
@@ -29,6 +29,7 @@ from hearthmap.sources.scratch import Workspace, stage
 
 _SPACES = " \t\n\v\f\r"
 _COLUMNS_AT_ONCE = 1024
+_ROUNDING = 1e-6
 
 # Only A-Z change case and only ASCII white space parts words. One is added so that NUL is a letter.
 _SPELLING = CharMap(
@@ -103,7 +104,9 @@ class NearDuplicates:
             )
             hoods = linking.neighbourhoods(_table_keys(signed, work), work)
             candidates = fetch(texts.select("node", "text"), hoods, "node")
-            roots = linking.verified_components(candidates, self._verify, work, self.block_bytes)
+            roots = linking.verified_components(
+                candidates, self._verify, work, self.block_bytes, self._screen
+            )
             members = work.stage(
                 signed.join(roots, "node", "left").selectExpr(
                     "n_shingles",
@@ -120,8 +123,8 @@ class NearDuplicates:
 
     def _sign(self, texts: pa.Array) -> pa.Array:
         signatures = []
-        for piece in pieces([pa.record_batch({"text": texts})]):
-            words = Words.of(piece["text"].to_pylist(), _SPELLING)
+        for rows in slices(texts):
+            words = Words.of(texts[rows].to_pylist(), _SPELLING)
             shingles, offsets = words.shingles(self.shingle_words)
             sizes = [len(tally(own)[0]) for own in np.split(shingles, offsets[1:-1])]
             keys = minhash_collections(shingles, offsets, self.n_collections, self.collection_size)
@@ -129,6 +132,40 @@ class NearDuplicates:
             signatures.append(pa.record_batch(columns).to_struct_array())
         return pa.concat_arrays(signatures)
 
+    def _screen(self, members: DataFrame, work: Workspace) -> DataFrame:
+        """Leave out the texts with so many shingles of their own that no neighbour is like them.
+
+        This disposes, in linear work, of a crowd of texts that merely quote the same passage.
+        """
+
+        @F.arrow_udf("array<long>")
+        def shingles(texts: pa.Array) -> pa.Array:
+            words = (Words.of(texts[rows].to_pylist(), _SPELLING) for rows in slices(texts))
+            parts = (own.shingles(self.shingle_words) for own in words)
+            return pa.concat_arrays(list_array(at, hashes.view(np.int64)) for hashes, at in parts)
+
+        sets = members.select("hood", "node", F.array_distinct(shingles("text")).alias("shingles"))
+        unshared = (
+            sets.selectExpr("hood", "node", "explode_outer(shingles) AS shingle")
+            .groupBy("hood", "shingle")
+            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .selectExpr("hood", "node", "0 AS size", "1 AS own")
+        )
+        counts = work.stage(
+            unshared.union(sets.selectExpr("hood", "node", "size(shingles)", "0"))
+            .groupBy("hood", "node")
+            .agg(F.sum("size").alias("size"), F.expr("sum(size - own)").alias("shared"))
+            .where(F.col("shared") >= F.col("size") * self.threshold - _ROUNDING)
+        )
+        smallest = work.stage(counts.groupBy("hood").agg(F.min("size").alias("smallest")))
+        least_union = F.col("size") + F.col("smallest") - F.col("shared")
+        return (
+            counts.join(smallest, "hood")
+            .where(F.col("shared") >= least_union * self.threshold - _ROUNDING)
+            .selectExpr("hood", "node", "1 - shared / size AS oddness")
+        )
+
     def _verify(self, block: pa.RecordBatch) -> np.ndarray:
         sizes, common = _overlaps(block["text"], self.shingle_words)
         least = Fraction(self.threshold).limit_denominator(1_000_000)

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from hearthmap import SettingsError
+from hearthmap.llm import linking
 from hearthmap.llm.near_duplicates import NearDuplicates
 from hearthmap.llm.queries import near_duplicate_groups
 from tests.llm.support import (
@@ -58,6 +59,14 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
     assert sorted(found.collect()) == expected and len({row[2] for row in expected}) > 20
 
 
+def test_a_crowd_that_only_shares_a_passage_needs_no_pairs_of_blocks(spark, monkeypatch):
+    texts = [f"{prose(200, 0)} {prose(60, seed)}" for seed in range(1, 300)]
+    texts.append(with_edits(texts[7], 1, 0))
+    monkeypatch.delattr(linking, "_remaining_cells")
+    found = NearDuplicates(0.85, block_bytes=60_000).groups(documents(spark, enumerate(texts)))
+    assert sorted(found.collect()) == expected_groups(texts)
+
+
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     one, two, three = (prose(40, seed) for seed in range(3))
     rows = [(None, one), (7, one), (5, two), (5, two), (5, three), (9, three), (1, None), (2, None)]
