@@ -1,42 +1,61 @@
-"""Levenshtein distance between two sequences."""
+"""Levenshtein distances by bit vectors (Myers, 1999), and a quick upper bound on them."""
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
+from os.path import commonprefix
 
+import numpy as np
+
+from hearthmap.llm.words import code_points
 
-def edit_distance(left: Sequence[Hashable], right: Sequence[Hashable]) -> int:
-    """The fewest insertions, deletions and substitutions between two sequences.
 
-    A column of the usual table is held as bit vectors of its rises and falls (Myers, 1999).
-    """
-    if len(left) < len(right):
-        left, right = right, left
+def edit_distance(left: Sequence[Hashable], right: Sequence[Hashable]) -> int:
+    """The fewest insertions, deletions and substitutions between two sequences."""
     places: dict[Hashable, int] = {}
     for place, item in enumerate(left):
         places[item] = places.get(item, 0) | 1 << place
-    everywhere = (1 << len(left)) - 1
-    rises, falls = everywhere, 0
-    for item in right:
-        matches = places.get(item, 0) | falls
-        level = (((matches & rises) + rises) ^ rises) | matches
-        gains = (falls | (everywhere ^ (level | rises))) << 1 | 1
-        rises = ((level & rises) << 1 | (everywhere ^ (level | gains))) & everywhere
-        falls = level & gains & everywhere
+    rises, falls = _last_column(right, places, (1 << len(left)) - 1)
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
-def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether at most `limit` edits of characters turn one text into the other."""
-    if abs(len(left) - len(right)) > limit:
-        return False
-    if _word_script_cost(left.split(" "), right.split(" "), limit) <= limit:
-        return True
-    return edit_distance(left, right) <= limit
+def edit_distances(line: str, others: Sequence[str]) -> np.ndarray:
+    """The distance from a line to each of many lines, which share one long bit vector."""
+    start = len(commonprefix([line, *others]))
+    rests = [each[start:][::-1] for each in (line, *others)]
+    start = len(commonprefix(rests))
+    line, (points, offsets) = rests[0][start:], code_points([each[start:] for each in rests[1:]])
+
+    def as_number(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little"), "little")
+
+    def ones_per_line(number: int) -> np.ndarray:
+        packed = np.frombuffer(number.to_bytes(len(points) // 8 + 1, "little"), np.uint8)
+        return np.add.reduceat(np.unpackbits(packed, bitorder="little"), offsets[:-1], dtype=int)
+
+    places = {char: as_number(points == ord(char)) for char in set(line)}
+    rises, falls = _last_column(line, places, as_number(points != ord("\n")))
+    return len(line) + ones_per_line(rises) - ones_per_line(falls)
+
+
+def _last_column(
+    items: Sequence[Hashable], places: Mapping[Hashable, int], rows: int
+) -> tuple[int, int]:
+    """Where the last column of the usual table rises and falls. Gaps in `rows` part tables."""
+    first_rows = rows & ~(rows << 1)
+    rises, falls = rows, 0
+    for item in items:
+        matches = places.get(item, 0) | falls
+        level = (((matches & rises) + rises) ^ rises) | matches
+        gains = (falls | (rows ^ (level | rises))) << 1 | first_rows
+        rises = ((level & rises) << 1 | (rows ^ (level | gains))) & rows
+        falls = level & gains & rows
+    return rises, falls
 
 
-def _word_script_cost(left: list[str], right: list[str], limit: int) -> int:
+def edit_bound(line: str, other: str) -> int:
     """An upper bound on the distance, in linear time: that of replacing the words that differ."""
+    left, right = line.split(" "), other.split(" ")
     cost = here = there = 0
-    while here < len(left) and there < len(right) and cost <= limit:
+    while here < len(left) and there < len(right):
         if left[here] == right[there]:
             here, there = here + 1, there + 1
             continue

@@ -25,7 +25,7 @@ from hearthmap.functions.hashing import mix
 from hearthmap.llm import linking
 from hearthmap.llm.arrays import owners, pieces, ranges, row_lists, run_bounds, tally
 from hearthmap.llm.corpus import Sieve, boxed, keyed
-from hearthmap.llm.edit_distance import within_edits
+from hearthmap.llm.edit_distance import edit_bound, edit_distances
 from hearthmap.llm.words import Words
 from hearthmap.sources.scratch import Workspace, stage
 
@@ -34,6 +34,8 @@ _BYTE_LIMIT = 255
 _MEMBER_SCHEMA = "hood long, node long, text string, fingerprint array<int>"
 _HALVES = np.array([0x00000000FFFFFFFF, 0xFFFFFFFF00000000], np.uint64)
 _LEAST_LETTERS = 20
+_LONG_WORD = 16
+_QUICK_TRIES = 3
 
 # A word is known by 31 bits of its hash and, below them, 5 bits of its length.
 _FEATURE_MASK, _LENGTH_MASK = (1 << 36) - 1, 31
@@ -160,22 +162,23 @@ class LineDeduplicator:
 
     def _verify(self, block: pa.RecordBatch) -> np.ndarray:
         lines = block["text"].to_pylist()
+        lengths, first = np.array(list(map(len, lines))), np.arange(len(lines))
         fingerprints = block["fingerprint"].flatten().to_numpy().reshape(len(lines), -1)
-        first = np.arange(len(lines))
         for line in range(1, len(lines)):
-            others = np.flatnonzero((fingerprints[:line] == fingerprints[line]).any(axis=1))
-            while len(others):
-                other, others = others[0], others[1:]
-                if self._are_similar(lines[line], lines[other]):
-                    low, high = sorted((first[line], first[other]))
-                    first[first == high] = low
-                    others = others[first[others] != low]
+            allowed = (1 - self.similarity) * np.maximum(lengths[:line], lengths[line]) + 1e-9
+            agrees = (fingerprints[:line] == fingerprints[line]).any(axis=1)
+            others = np.flatnonzero(agrees & (abs(lengths[:line] - lengths[line]) <= allowed))
+            # The quick bound mostly shows one link, and then that group needs no further look.
+            for other in others[:_QUICK_TRIES]:
+                if edit_bound(lines[line], lines[other]) <= allowed[other]:
+                    first[line], others = first[other], others[first[others] != first[other]]
+                    break
+            if len(others):
+                distances = edit_distances(lines[line], [lines[other] for other in others.tolist()])
+                joined = first[np.append(others[distances <= allowed[others]], line)]
+                first[np.isin(first, joined)] = joined.min()
         return first
 
-    def _are_similar(self, left: str, right: str) -> bool:
-        allowed = (1 - self.similarity) * max(len(left), len(right))
-        return within_edits(left, right, int(allowed + 1e-9))
-
 
 def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Put the line's `text` in place of `line_key`. Hardly any other lines are shuffled."""
@@ -197,24 +200,25 @@ def simhash(words: Words, blocks: int) -> np.ndarray:
     """For each text that has words, `blocks` times 32 bits: its distinct words' majority votes.
 
     Of every two blocks a word votes in one, by its hash. All words vote in a block whose own would
-    have too few letters to say much about the text.
+    have too few letters to say much about the text, and a very long word, such as an id, in both.
     """
     lengths = np.minimum(words.ends - words.starts, _LENGTH_MASK)
     features = words.hashes.view(np.int64) & (_FEATURE_MASK ^ _LENGTH_MASK) | lengths
     distinct, _ = tally(owners(words.offsets) * (_FEATURE_MASK + 1) + features)
     bounds, features = run_bounds(distinct & ~_FEATURE_MASK), distinct & _FEATURE_MASK
     starts, n_words, lengths = bounds[:-1], np.diff(bounds), features & _LENGTH_MASK
-    n_letters, choices = np.add.reduceat(lengths, starts), mix(features).view(np.int64)
+    choices, is_long = mix(features).view(np.int64), lengths >= _LONG_WORD
 
     fingerprints = np.empty((len(starts), -(-blocks // 2), 8), np.uint8)
     for pair in range(fingerprints.shape[1]):
-        side = choices >> pair & 1
-        voters, letters = np.add.reduceat(side, starts), np.add.reduceat(side * lengths, starts)
-        is_thin = np.column_stack([n_letters - letters, letters]) < _LEAST_LETTERS
-        voters = np.where(is_thin, n_words[:, None], np.column_stack([n_words - voters, voters]))
-        seats = _HALVES.take(side) | np.repeat(is_thin @ _HALVES, n_words)
+        seats, voters = np.zeros(len(features), np.uint64), np.empty((len(starts), 2, 1), np.int32)
+        for side, half in enumerate(_HALVES):
+            votes = is_long | (choices >> pair & 1 == side)
+            votes |= np.repeat(np.add.reduceat(votes * lengths, starts) < _LEAST_LETTERS, n_words)
+            voters[:, side, 0] = np.add.reduceat(votes, starts)
+            seats |= votes * half
         ayes = _count_bits(mix(choices + pair) & seats, bounds)
-        is_set = ayes.reshape(len(starts), 2, 32) > (voters // 2).astype(np.int32)[:, :, None]
+        is_set = ayes.reshape(len(starts), 2, 32) > voters // 2
         fingerprints[:, pair] = np.packbits(is_set.reshape(len(starts), 64), axis=1)
     return fingerprints.view(np.int32).reshape(len(starts), 2 * fingerprints.shape[1])[:, :blocks]
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hearthmap.llm.arrays import owners, sorted_groups
 from hearthmap.llm.components import connected_components
 from hearthmap.llm.corpus import Sieve, keyed
-from hearthmap.llm.edit_distance import edit_distance, within_edits
+from hearthmap.llm.edit_distance import edit_bound, edit_distance, edit_distances
 from hearthmap.llm.suffix_array import suffix_array
 from hearthmap.llm.words import Words
 from hearthmap.sources.scratch import Workspace
@@ -19,10 +19,13 @@ from tests.llm.support import groups_by_all_pairs, levenshtein
 few_letters = st.text("ab c", max_size=40)
 
 
-@given(few_letters, few_letters, st.integers(0, 12))
-def test_edit_distance_equals_the_textbook_table(left, right, limit):
-    assert edit_distance(left, right) == levenshtein(left, right)
-    assert within_edits(left, right, limit) == (levenshtein(left, right) <= limit)
+@given(few_letters, st.lists(few_letters, min_size=1), few_letters)
+def test_edit_distances_equal_the_textbook_table(line, others, frame):
+    expected = [levenshtein(line, other) for other in others]
+    assert [edit_distance(line, other) for other in others] == expected
+    framed = [frame + other + frame for other in others]
+    assert edit_distances(frame + line + frame, framed).tolist() == expected
+    assert all(edit_bound(line, other) >= least for other, least in zip(others, expected))
 
 
 @given(st.lists(st.integers(0, 2), max_size=40), st.integers(1, 9))
