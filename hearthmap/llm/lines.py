@@ -35,6 +35,7 @@ _MEMBER_SCHEMA = "hood long, node long, text string, fingerprint array<int>"
 _HALVES = np.array([0x00000000FFFFFFFF, 0xFFFFFFFF00000000], np.uint64)
 _LEAST_LETTERS = 20
 _LONG_WORD = 16
+_PHRASE_WORDS, _WORDS_PER_PHRASE = 8, 128
 _QUICK_TRIES = 3
 
 # A word is known by 31 bits of its hash and, below them, 5 bits of its length.
@@ -202,10 +203,7 @@ def simhash(words: Words, blocks: int) -> np.ndarray:
     Of every two blocks a word votes in one, by its hash. All words vote in a block whose own would
     have too few letters to say much about the text, and a very long word, such as an id, in both.
     """
-    lengths = np.minimum(words.ends - words.starts, _LENGTH_MASK)
-    features = words.hashes.view(np.int64) & (_FEATURE_MASK ^ _LENGTH_MASK) | lengths
-    distinct, _ = tally(owners(words.offsets) * (_FEATURE_MASK + 1) + features)
-    bounds, features = run_bounds(distinct & ~_FEATURE_MASK), distinct & _FEATURE_MASK
+    features, bounds = _features(words)
     starts, n_words, lengths = bounds[:-1], np.diff(bounds), features & _LENGTH_MASK
     choices, is_long = mix(features).view(np.int64), lengths >= _LONG_WORD
 
@@ -223,6 +221,22 @@ def simhash(words: Words, blocks: int) -> np.ndarray:
     return fingerprints.view(np.int32).reshape(len(starts), 2 * fingerprints.shape[1])[:, :blocks]
 
 
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of the texts that have any, and those texts' offsets in them.
+
+    A few phrases, picked by hash, count as words too. They hardly matter in a short text, but tell
+    apart long ones that use the same vocabulary.
+    """
+    phrases, offsets = words.grams(_PHRASE_WORDS)
+    picked = np.flatnonzero(phrases < (1 << 64) // _WORDS_PER_PHRASE)
+    text = np.append(owners(words.offsets), np.searchsorted(offsets, picked, "right") - 1)
+    features = np.append(words.hashes, phrases[picked]).view(np.int64)
+    features &= _FEATURE_MASK ^ _LENGTH_MASK
+    features[: len(words.starts)] |= np.minimum(words.ends - words.starts, _LENGTH_MASK)
+    distinct, _ = tally(text * (_FEATURE_MASK + 1) + features)
+    return distinct & _FEATURE_MASK, run_bounds(distinct & ~_FEATURE_MASK)
+
+
 def _count_bits(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each run of 64-bit values, how many have each bit set, from the lowest bit up.
 

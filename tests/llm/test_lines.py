@@ -44,6 +44,13 @@ def test_lines_with_one_changed_word_mostly_share_a_block_and_others_do_not(n_wo
     assert not (fingerprints(lines)[1:] == edited[:-1]).any()
 
 
+def test_lines_with_the_same_vocabulary_or_other_long_ids_seldom_share_a_block():
+    long_lines = fingerprints([prose(5000, seed, ["la", "lo"]) for seed in range(30)])
+    assert not (long_lines[1:] == long_lines[:-1]).any()
+    notices = fingerprints([f"{prose(10, 0)} {seed:032}" for seed in range(300)])
+    assert (notices[1:] == notices[:-1]).any(axis=1).mean() < 0.1
+
+
 def test_the_first_occurrence_stays_and_all_else_is_untouched(spark):
     long_line = prose(20_000, 1)
     reordered = " ".join(reversed(prose(30, 2).split()))
