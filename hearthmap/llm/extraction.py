@@ -130,7 +130,8 @@ class MainTextExtractor:
                 .agg(F.expr("min(page) != max(page)").alias("is_repeated"))
                 .where("is_repeated")
             )
-            return stage(blocks.join(repeated, ["host", "digest"]).select("shard", "digest"))
+            places = blocks.join(repeated, ["host", "digest"]).select("shard", "digest")
+            return stage(places.distinct())
 
     def _extract_shard(self, shard: pa.Table, repeats: pa.Table) -> pa.Table:
         pages = [Outline(zlib.decompress(packed).decode()) for packed in shard["html"].to_pylist()]

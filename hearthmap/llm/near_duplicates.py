@@ -89,8 +89,8 @@ class NearDuplicates:
         """`docs` with just one row of each group, the one with the smallest id."""
         members = self._with_first_member(docs, id_column, text_column)
         copies = members.where("row_key != first.row_key").select("row_key")
-        rows = boxed(docs, id_column, text_column).join(copies, "row_key", "left_anti")
-        return rows.dropDuplicates(["row_key"]).select("row.*")
+        rows = boxed(docs, id_column, text_column).dropDuplicates(["row_key"])
+        return rows.join(copies, "row_key", "left_anti").select("row.*")
 
     def _with_first_member(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         texts = keyed(docs, id_column, text_column).withColumn("node", F.xxhash64("text"))
