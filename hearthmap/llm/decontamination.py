@@ -29,7 +29,8 @@ class Decontaminator:
 
     Words are runs of letters and digits in any case, so punctuation and spacing do not matter. An
     item that is null or shorter than `min_match` words matches nothing, and neither does a null or
-    empty document. Repeated items count once.
+    empty document. Repeated items count once. With a low threshold, `min_words` keeps chance
+    matches out: the tiles must also cover that many words, or all of a shorter item.
 
     Seeds that more than `stock_items` items have, such as a question template, are not joined on as
     long as they cannot reach the threshold alone. That changes no result, and keeps a stock phrase
@@ -38,6 +39,7 @@ class Decontaminator:
 
     threshold: float = 0.5
     min_match: int = 4
+    min_words: int = 0
     stock_items: int = 8
 
     def __post_init__(self):
@@ -123,13 +125,14 @@ class Decontaminator:
             parts = (own.grams(self.min_match) for own in words)
             return pa.concat_arrays(list_array(at, grams.view(np.int64)) for grams, at in parts)
 
+        share = F.ceil(F.col("n_words") * self.threshold - 1e-9)
         return (
             keyed(items, "item_id", "text")
             .toDF("item_id", "item_key", "item_text")
             .dropDuplicates(["item_key"])
             .withColumn("seeds", seeds("item_text"))
             .withColumn("n_words", F.size("seeds") + self.min_match - 1)
-            .withColumn("needed", F.ceil(F.col("n_words") * self.threshold - 1e-9))
+            .withColumn("needed", F.greatest(share, F.least("n_words", F.lit(self.min_words))))
         )
 
     def _seed_index(self, items: DataFrame, work: Workspace) -> DataFrame:

@@ -72,6 +72,14 @@ def test_copied_reordered_and_partial_items(spark):
     assert kept.columns == docs.columns and kept.count() == 6
 
 
+def test_a_low_threshold_with_a_floor_of_words(spark):
+    words = invented_words(30, 1)
+    items = documents(spark, [(1, " ".join(words)), (2, prose(5, 2))], "item_id")
+    docs = documents(spark, enumerate([" ".join(words[:8]), " ".join(words[:9]), prose(5, 2)]))
+    kept = Decontaminator(threshold=0.2, min_words=9).drop(docs, items)
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
 @pytest.mark.parametrize("stock_items", [2, 1000])
 def test_stock_phrases_change_no_result(spark, stock_items):
     items = [f"{prose(8, 0)} {prose(2 + 3 * seed, seed + 1)}" for seed in range(8)]
