@@ -51,7 +51,9 @@ def neighbourhoods(seats: DataFrame, work: Workspace) -> DataFrame:
         .where("size > 1")
         .drop("size")
     )
-    followers = work.stage(seats.join(leaders, "key").select("leader", "node").distinct())
+    # Catalyst takes exploded seats to be as small as their source, and might broadcast them.
+    led = seats.hint("merge").join(leaders, "key")
+    followers = work.stage(led.select("leader", "node").distinct())
     hoods = work.stage(followers.groupBy("node").agg(F.min("leader")).toDF("leader", "hood"))
     return work.stage(followers.join(hoods, "leader").select("hood", "node").distinct())
 
