@@ -29,7 +29,7 @@ from hearthmap.llm.arrays import list_array, offsets_of, pieces, ranges, run_bou
 from hearthmap.llm.corpus import keyed, share
 
 # A partition with more text than this is indexed in several parts, which bounds a task's memory.
-INDEX_BYTES = 12 << 20
+INDEX_BYTES = 4 << 20
 
 # The bytes that byte-level vocabularies write as themselves; the others follow from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
