@@ -121,7 +121,7 @@ def _segment(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _assign(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return segmentation.segment_new_rows(read_source(spark, arguments.source), arguments.stored)
+    return segmentation.assign_new_rows(read_source(spark, arguments.source), arguments.stored)
 
 
 def _setting(text: str) -> tuple[str, object]:

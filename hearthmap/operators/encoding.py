@@ -118,12 +118,16 @@ class FeatureEncoder:
         return [each.name for column in self.spec.one_hot for each in self._indicators_of(column)]
 
     def transform(
-        self, rows: DataFrame, keep: Sequence[str] | None = None, unseen: float | None = None
+        self,
+        rows: DataFrame,
+        keep: Sequence[str] | None = None,
+        unseen: float | None = None,
+        count_unseen: bool = False,
     ) -> DataFrame:
         """The `keep` columns (by default the id) followed by the features.
 
         Features are not clipped. A ranked value that the encoder has not seen gives `unseen`, and
-        an unseen category sets no indicator.
+        an unseen category sets no indicator. `count_unseen` adds `unseen_count`, for both kinds.
         """
         keep = [self.spec.id_column] if keep is None else keep
         rows = with_spelling(rows, [*keep, *self.spec.attributes])
@@ -137,6 +141,8 @@ class FeatureEncoder:
             for rank, value, _ in self._indicators_of(column):
                 values.append("0" if value is None else f"int({self._rank(column)} <=> {rank})")
         outputs = [f"{value} AS {name}" for value, name in zip(values, sql.names(self.features))]
+        if count_unseen:
+            outputs.append(f"{self._unseen_count()} AS unseen_count")
         return self._with_ranks(rows).selectExpr(*sql.names(keep), *outputs)
 
     def codes(self, rows: DataFrame) -> DataFrame:
@@ -230,6 +236,13 @@ class FeatureEncoder:
             rows = look_up(keyed, stage(entries), "_value").drop("_value")
         return rows.selectExpr("*", *inline)
 
+    def _unseen_count(self) -> str:
+        """Null is a value like any other in a ranked column, but no category in a one-hot one."""
+        tests = [f"{self._rank(c)} IS NULL" for c in self.spec.encode if c not in self.spec.orders]
+        for column in self.spec.one_hot:
+            tests.append(f"{self._rank(column)} IS NULL AND {self._value(column)} IS NOT NULL")
+        return " + ".join(f"int({test})" for test in tests) or "0"
+
     def _inline_rank(self, column: str) -> str:
         vocabulary, value = self.vocabularies[column], self._value(column)
         known = sql.array_of(vocabulary.values, vocabulary.data_type)

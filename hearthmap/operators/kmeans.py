@@ -67,7 +67,7 @@ def lloyd(
     start: Centroids,
     max_updates: int | None,
     on_step: OnStep | None = None,
-    part: int = 0,
+    part: int | tuple[int, ...] = 0,
     steps_done: int = 0,
     count_moves: bool = False,
 ) -> Training:

@@ -17,6 +17,18 @@ from hearthmap.operators.encoding import ENCODE_SUFFIX, FeatureEncoder, FeatureS
 from hearthmap.operators.scaling import SCALE_SUFFIX
 
 
+def features_by_attribute(features: Sequence[str]) -> dict[str, list[str]]:
+    """The features that each source column has, going by their names."""
+    grouped = {}
+    for feature in features:
+        attribute, is_indicator, _ = feature.partition(INDICATOR_INFIX)
+        if not is_indicator:
+            suffix = ENCODE_SUFFIX if feature.endswith(ENCODE_SUFFIX) else SCALE_SUFFIX
+            attribute = feature.removesuffix(suffix)
+        grouped.setdefault(attribute, []).append(feature)
+    return grouped
+
+
 def spec_for_layout(
     features: Sequence[str],
     columns: Sequence[str],

@@ -5,6 +5,7 @@ either update rule needs. A training is a generator that yields the centroids it
 and is sent the sums, so any number of trainings can share each pass.
 """
 
+import math
 from collections.abc import Generator, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
@@ -22,11 +23,11 @@ _MEMBERS, _MOVED_IN, _DISTANCE, _SQUARED_DISTANCE, _SILHOUETTE, _FEATURES = rang
 
 
 class Probe(NamedTuple):
-    """Centroids to measure on one part of the rows, and those to count reassignments against."""
+    """Centroids to measure on one or several parts of the rows, and those to count moves from."""
 
     centroids: Centroids
     previous: Centroids | None = None
-    part: int = 0
+    part: int | tuple[int, ...] = 0
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,13 +62,17 @@ class ClusterSums:
     def mean_distance(self) -> float | None:
         return self._row_mean(_DISTANCE)
 
+    @property
+    def mean_squared_distance(self) -> float | None:
+        return self._row_mean(_SQUARED_DISTANCE)
+
     @property
     def score(self) -> float | None:
         """The simplified silhouette; None without rows or without a second centroid."""
         return self._row_mean(_SILHOUETTE) if len(self.matrix) > 1 else None
 
     def _row_mean(self, column: int) -> float | None:
-        return float(self.matrix[:, column].sum() / self.n_rows) if self.n_rows else None
+        return math.fsum(self.matrix[:, column]) / self.n_rows if self.n_rows else None
 
 
 class Step(NamedTuple):
@@ -123,7 +128,8 @@ def measure(blocks: FeatureBlocks, probes: Sequence[Probe]) -> list[ClusterSums]
         slots.append(slice(n_centroids, n_centroids + len(centroids)))
         n_centroids += len(centroids)
         arguments = (centroids.weights, centroids.metric, previous and previous.weights)
-        by_part.setdefault(part, []).append((slots[-1], arguments))
+        for own_part in np.ravel(part).tolist():
+            by_part.setdefault(own_part, []).append((slots[-1], arguments))
 
     def add(total: np.ndarray, tile: np.ndarray, part: int) -> None:
         for slot, arguments in by_part[part]:

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -15,7 +15,7 @@ from hearthmap.functions.schedules import SCHEDULES
 from hearthmap.operators.experiments import ended_with, trainer_for
 from hearthmap.operators.passes import SharedPasses, Step, Training
 from hearthmap.operators.seeding import Seeds
-from hearthmap.operators.training import TrainingSet
+from hearthmap.operators.training import OnStep, Trainer, TrainingSet
 from hearthmap.sources.runs import FLUSH_SECONDS, Progress, Run, RunStore, buffered, stable_id
 
 _log = logging.getLogger(__name__)
@@ -82,6 +82,8 @@ class MapSearch:
 
     A trial starts as soon as another ends. If `guided`, its parameters come from the scores so
     far, so a low concurrency learns more; otherwise they are random and a high one is cheaper.
+    `fixed_trials` are further trials to compare the maps with, such as k-means models, given by
+    their parameters in run-record form.
     """
 
     space: SearchSpace = SearchSpace()
@@ -90,6 +92,7 @@ class MapSearch:
     guided: bool = False
     seed: int = 0
     flush_seconds: float = FLUSH_SECONDS
+    fixed_trials: Sequence[Mapping] = ()
 
     def __post_init__(self):
         require_count("n_trials", self.n_trials, 1)
@@ -100,27 +103,39 @@ class MapSearch:
 
         A trial that fails is recorded with its error and the search goes on. The running trials'
         weights are saved every `flush_seconds` and on an error, so a search that is started again
-        repeats neither finished trials nor saved steps.
+        repeats neither finished trials nor saved steps. Every k-means update goes to the history.
         """
         data.require_recordable()
         experiment_id = store.open_experiment(experiment)
         settings = {"space": asdict(self.space), "guided": self.guided, "seed": self.seed}
+        fixed = dict(enumerate(map(dict, self.fixed_trials), self.n_trials))
+        if fixed:
+            settings["fixed_trials"] = fixed
+        trials = range(self.n_trials + len(fixed))
         parent_id = stable_id(experiment_id, settings, data.fingerprint)
         store.record_parent(experiment_id, parent_id, settings)
-        run_ids = [stable_id(parent_id, trial) for trial in range(self.n_trials)]
+        run_ids = [stable_id(parent_id, trial) for trial in trials]
         runs = {run.details["trial"]: run for run in store.load(run_ids).values()}
-        waiting = [trial for trial in range(self.n_trials) if trial not in runs]
+        waiting = [trial for trial in trials if trial not in runs]
         progress = store.load_progress([run_ids[trial] for trial in waiting])
-        passes, running, seeds = SharedPasses(data.blocks), {}, {}
+        passes, running, seeds, kmeans_steps = SharedPasses(data.blocks), {}, {}, []
 
         def start(n: int, own_seeds: Seeds) -> None:
             saved = progress.get(run_ids[n])
-            others = [*runs.values(), *running.values()]
-            params = saved.params if saved else self._new_params(n, others)
+            others = [run for trial, run in (runs | running).items() if trial not in fixed]
+            params = saved.params if saved else fixed.get(n) or self._new_params(n, others)
+
+            def note(step: Step) -> None:
+                progress[run_ids[n]] = Progress(params, step.t, step.centroids.weights)
+                if params["model_name"] == "kmeans":
+                    kmeans_steps.append((run_ids[n], step.t, step.centroids))
+
             running[n] = Run(experiment_id, run_ids[n], params, parent_id, {"trial": n})
-            passes.add(n, _trial(running[n], own_seeds, progress))
+            passes.add(n, _trial(params, own_seeds, saved, note))
 
         def save(ended_by_pass: Sequence[Sequence[Run]]) -> None:
+            store.append_history("kmeans", kmeans_steps)
+            kmeans_steps.clear()
             if ended := [run for own in ended_by_pass for run in own]:
                 store.record(ended)
             store.save_progress(progress)
@@ -137,11 +152,12 @@ class MapSearch:
                     progress.pop(run_ids[n], None)
                     _log.info("trial %d %s: %s", n, runs[n].params, runs[n].error or runs[n].score)
                 after_pass([runs[n] for n in outcomes])
-        return [runs[trial] for trial in range(self.n_trials)]
+        return [runs[trial] for trial in trials]
 
     def _seed_rows(self, data: TrainingSet, trials: Sequence[int]) -> dict[int, Seeds]:
-        """Enough rows for the largest map, for each of `trials`, from one scan."""
-        most = max(1, min(self.space.w[1] * self.space.h[1], data.n_rows))
+        """Enough rows for the largest model, for each of `trials`, from one scan."""
+        sizes = [len(_trainer(params).cluster_ids) for params in self.fixed_trials]
+        most = max(1, min(max([self.space.w[1] * self.space.h[1], *sizes]), data.n_rows))
         return data.seed_rows(self.seed, dict.fromkeys(trials, range(most)))
 
     def _new_params(self, trial: int, others: Sequence[Run]) -> dict:
@@ -160,19 +176,19 @@ def by_score(runs: Sequence[Run]) -> list[Run]:
     return sorted(runs, key=lambda run: math.inf if run.score is None else -run.score)
 
 
-def _trial(run: Run, seeds: Seeds, progress: dict[str, Progress]) -> Training:
-    """Train from the run's entry in `progress`, or else from its seeds, and keep that entry new."""
+def _trainer(params: Mapping) -> Trainer:
+    return trainer_for(params.get("model_name"), params)
 
-    def note(step: Step) -> None:
-        progress[run.run_id] = Progress(run.params, step.t, step.centroids.weights)
 
-    trainer = trainer_for("som", run.params)
-    size, drawn = trainer.lattice.size, seeds.centroids
+def _trial(params: Mapping, seeds: Seeds, saved: Progress | None, on_step: OnStep) -> Training:
+    """Train on from the `saved` step, or else from the first of the seeds."""
+    trainer = _trainer(params)
+    size, drawn = len(trainer.cluster_ids), seeds.centroids
     if size > len(drawn):
         raise InputError(f"cannot seed {size} nodes from a table with {len(drawn)} rows")
-    start = Centroids(trainer.cluster_ids, drawn.weights[:size], drawn.features)
-    saved = progress.get(run.run_id, Progress(run.params, 0, start.weights))
-    fit = yield from trainer.training(start.moved_to(saved.weights), note, saved.t)
+    weights, steps_done = (saved.weights, saved.t) if saved else (drawn.weights[:size], 0)
+    start = Centroids(trainer.cluster_ids, weights, drawn.features)
+    fit = yield from trainer.training(start, on_step, steps_done)
     return replace(fit, seed_ids=seeds.row_ids[:size])
 
 

@@ -4,7 +4,7 @@ Each task adds up its own rows and emits one row per centroid, so a cluster that
 table costs no more to shuffle than an empty one. Rows with unusable features are an error.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +83,34 @@ def cross_totals(rows: DataFrame, model: Centroids) -> DataFrame:
     ).agg(F.expr("bigint(sum(members)) AS members"), F.expr("sum(distance_sum) AS distance_sum"))
 
 
+def omission_totals(
+    rows: DataFrame, model: Centroids, attributes: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Per `attribute_name` and `cluster_id`, what leaving the attribute's features out would do.
+
+    Columns: `members`, how many of them are `moved` to another centroid, and the sums of their
+    silhouettes with and without those features, `silhouette_sum` and `reduced_silhouette_sum`.
+    """
+    weights, metric = model.weights, model.metric
+    remaining = [~np.isin(model.features, own) for own in attributes.values()]
+    if not all(map(np.any, remaining)):
+        raise InputError("an attribute that has all of the model's features cannot be left out")
+
+    def summarize(tile: np.ndarray) -> np.ndarray:
+        position, *distances = match(tile, weights, metric)
+        score, totals = silhouette(*distances), []
+        for kept in remaining:
+            reduced_position, *distances = match(tile[kept], weights[:, kept], metric)
+            per_row = (None, reduced_position != position, score, silhouette(*distances))
+            totals.append([np.bincount(position, values, len(weights)) for values in per_row])
+        return np.hstack(totals)
+
+    labels = [(attribute, i) for attribute in attributes for i in model.ids.tolist()]
+    slots = _slots(rows, labels, "attribute_name string, cluster_id int")
+    measures = ["moved", "silhouette_sum", "reduced_silhouette_sum"]
+    return _sum_slots(rows, model.features, summarize, slots, measures)
+
+
 def measure_once(rows: DataFrame, model: Centroids) -> ClusterSums:
     """The sums for a single update of `model`, without caching the rows."""
     weights, metric = model.weights, model.metric

@@ -90,14 +90,24 @@ class Trainer(ABC):
 
 
 class TrainingSet:
-    """A feature table, checked and cached on first use for any number of fits; use it in `with`."""
+    """A feature table, checked and cached on first use for any number of fits; use it in `with`.
 
-    def __init__(self, table: DataFrame, id_column: str, features: Sequence[str] | None = None):
+    `part` is SQL for the number of a row's part, for trainings that use only some of the rows.
+    """
+
+    def __init__(
+        self,
+        table: DataFrame,
+        id_column: str,
+        features: Sequence[str] | None = None,
+        part: str = "0",
+    ):
         table = with_spelling(table, [id_column, *(features or ())])
         self.id_column = id_column
         self.features = tuple(feature_columns(table, id_column) if features is None else features)
         self.table = table.selectExpr(*sql.names([id_column, *self.features]))
         self._tag = f"xxhash64({sql.name(id_column)})"
+        self._part = part
         self._opened = ExitStack()
 
     def __enter__(self) -> "TrainingSet":
@@ -108,7 +118,8 @@ class TrainingSet:
 
     @cached_property
     def blocks(self) -> FeatureBlocks:
-        return self._opened.enter_context(FeatureBlocks(self.table, self.features, tag=self._tag))
+        blocks = FeatureBlocks(self.table, self.features, [self._part], self._tag)
+        return self._opened.enter_context(blocks)
 
     @property
     def n_rows(self) -> int:
@@ -129,8 +140,12 @@ class TrainingSet:
 
     def seed_rows(self, seed: int, cluster_ids: Mapping[int, range]) -> dict[int, Seeds]:
         """For each draw number, a random row per cluster id. Only ids are read from the table."""
+        return self.drawn_rows(self.draws(seed), cluster_ids)
+
+    def drawn_rows(self, draws: Draws, cluster_ids: Mapping[int, range]) -> dict[int, Seeds]:
+        """`seed_rows` for draws from any subset of the rows."""
         sizes = {draw: len(ids) for draw, ids in cluster_ids.items()}
-        drawn = self.draws(seed).first_rows(sizes, [sql.name(self.id_column), self._tag])
+        drawn = draws.first_rows(sizes, [sql.name(self.id_column), self._tag])
         vectors = self.blocks.vectors(tag for rows in drawn.values() for _, tag in rows)
         seeds = {}
         for draw, rows in drawn.items():

@@ -19,6 +19,7 @@ from hearthmap.operators.som import SelfOrganizingMap
 from hearthmap.operators.totals import measure_once, model_totals
 from hearthmap.operators.training import SEEDINGS, TrainingSet
 from hearthmap.operators.updates import event_month, latest, valid_updates
+from hearthmap.operators.validation import cross_validate
 from hearthmap.plans.inputs import LIVE_MODEL, START_MODEL, Folder, newest_vectors, panel_and_model
 from hearthmap.session import job
 from hearthmap.sources.models import saved_model
@@ -218,6 +219,38 @@ def kmeans_choose_k(
     return local_table(spark, rows, schema)
 
 
+@job
+def kmeans_holdout_score(
+    spark: SparkSession,
+    data_dir: Folder,
+    largest_k: int = 10,
+    n_folds: int = 5,
+    max_iter: int = 15,
+    seed: int = 0,
+) -> DataFrame:
+    """Train every k without each fold of households in turn, and score it on that fold.
+
+    `is_best` marks each fold's highest held-out score, and of equal ones the smallest k. An empty
+    fold has no scores and no best k.
+    """
+    panel, sizes = read_table(spark, data_dir, "panel_features"), range(2, largest_k + 1)
+    validations = cross_validate(panel, HOUSEHOLD_ID, sizes, n_folds, max_iter, seed)
+    rows = [
+        (k, fold, fit.seed_ids, fit.n_steps, fit.centroids.weights.tolist())
+        + (fit.sums.n_rows, fit.sums.score, fit.sums.mean_squared_distance)
+        + (holdout.n_rows, holdout.score, holdout.mean_squared_distance)
+        for (k, fold), (fit, holdout) in validations.items()
+    ]
+    schema = (
+        "k int, fold int, seed_ids array<long>, updates int, weights array<array<double>>, "
+        "train_rows long, train_score double, train_cost double, "
+        "holdout_rows long, holdout_score double, holdout_cost double"
+    )
+    place = "row_number() OVER (PARTITION BY fold ORDER BY holdout_score DESC, k)"
+    is_best = F.expr(f"holdout_score IS NOT NULL AND {place} = 1")
+    return local_table(spark, rows, schema).withColumn("is_best", is_best)
+
+
 @job
 def kmeans_restart_stability(
     spark: SparkSession,

@@ -6,12 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.functions import sql
-from hearthmap.operators.assignment import assign
+from hearthmap.operators.assignment import assign, assign_under_each, mark_seeds
 from hearthmap.operators.encoding import ENCODE_SUFFIX
+from hearthmap.operators.experiments import record_fit
+from hearthmap.operators.kmeans import KMeans
+from hearthmap.operators.passes import Probe, measure
+from hearthmap.operators.renumbering import closest_numbering
+from hearthmap.operators.training import TrainingSet
 from hearthmap.operators.updates import VALID, latest, upsert, valid_updates, verdict
-from hearthmap.plans.inputs import LIVE_MODEL, Folder, household_spec, panel_and_model
+from hearthmap.plans.inputs import (
+    LIVE_MODEL,
+    Folder,
+    household_spec,
+    newest_vectors,
+    panel_and_model,
+)
 from hearthmap.session import job
 from hearthmap.sources.files import Location
+from hearthmap.sources.models import centroid_table
+from hearthmap.sources.runs import RunStore
 from hearthmap.sources.schemas import HOUSEHOLD_ID
 from hearthmap.sources.scratch import output_folder, stage
 from hearthmap.sources.tables import read_table, replace_table
@@ -91,6 +104,53 @@ def published_segments_refresh(
     return replace_table(merged, output_folder(spark, output_dir) / "segments")
 
 
+@job
+def segments_retrain_and_promote(
+    spark: SparkSession,
+    data_dir: Folder,
+    output_dir: Folder | None = None,
+    experiment: str = "challengers",
+    max_iter: int = 30,
+    seed: int = 0,
+) -> DataFrame:
+    """Train a challenger on the newest features, and put it in service if it beats the live model.
+
+    The challenger is recorded either way. Its segments take the live numbers that change the fewest
+    households' segment. The winner is stored as `model_in_service`, its assignments as `segments`.
+    """
+    folder = output_folder(spark, output_dir)
+    panel, live = panel_and_model(spark, data_dir, LIVE_MODEL)
+    newest = stage(newest_vectors(spark, data_dir, live).select(sql.names(panel.columns)))
+    current = stage(panel.join(newest, HOUSEHOLD_ID, "left_anti").unionByName(newest))
+    with TrainingSet(current, HOUSEHOLD_ID) as data:
+        data.require_recordable()
+        run = record_fit(data, KMeans(len(live), max_iter, seed=seed), RunStore(folder), experiment)
+        # Measured in the same pass, equal models get exactly equal scores.
+        sums = measure(data.blocks, [Probe(live), Probe(run.centroids)])
+    live_score, challenger_score = (own.score for own in sums)
+    promoted = len(live) > 1 and challenger_score > live_score
+
+    both = assign_under_each(current, {"old": live, "new": run.centroids}, [HOUSEHOLD_ID])
+    labels = stage(both.select(HOUSEHOLD_ID, "cluster_ids.old", "cluster_ids.new"))
+    numbers = closest_numbering(labels, "new", "old", live.ids)
+    renumbered = f"element_at({sql.array_of(numbers, 'int')}, new)"
+    report = mark_seeds(labels, HOUSEHOLD_ID, run.details["seed_ids"], run.centroids).selectExpr(
+        HOUSEHOLD_ID,
+        f"{renumbered if promoted else 'old'} AS cluster_id",
+        "old AS live_cluster_id",
+        f"{renumbered} AS challenger_cluster_id",
+        "seed_of",
+        f"{sql.number(live_score)} AS live_score",
+        f"{sql.number(challenger_score)} AS challenger_score",
+        f"{promoted} AS promoted",
+    )
+    winner = replace(run.centroids, ids=numbers) if promoted else live
+    in_service = centroid_table(spark, [([LIVE_MODEL], winner)], ["model_name string"])
+    replace_table(in_service, folder / "model_in_service")
+    replace_table(report.select(HOUSEHOLD_ID, "cluster_id"), folder / "segments")
+    return report
+
+
 def _store_merged(households: DataFrame, updates: DataFrame, folder: Location) -> DataFrame:
     winners = stage(latest(valid_updates(updates, HOUSEHOLD_ID), [HOUSEHOLD_ID]))
     return replace_table(upsert(households, winners, HOUSEHOLD_ID), folder / "households")

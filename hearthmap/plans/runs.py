@@ -16,14 +16,22 @@ from hearthmap.operators.leaderboard import best_model, leaderboard
 from hearthmap.operators.search import MapSearch, by_score
 from hearthmap.operators.som import SelfOrganizingMap
 from hearthmap.operators.training import TrainingSet
-from hearthmap.plans.inputs import Folder
+from hearthmap.plans.inputs import Folder, household_spec
 from hearthmap.session import job
 from hearthmap.sources.exports import read_exports, replace_export
 from hearthmap.sources.models import weight_columns
-from hearthmap.sources.runs import RUN_VERSION, RunStore
+from hearthmap.sources.runs import RUN_VERSION, RunStore, stable_id
 from hearthmap.sources.schemas import HOUSEHOLD_ID
 from hearthmap.sources.scratch import output_folder
-from hearthmap.sources.tables import Source, local_table, read_source, read_table, replace_table
+from hearthmap.sources.sinks import GrowingTable
+from hearthmap.sources.tables import (
+    Source,
+    local_table,
+    read_source,
+    read_table,
+    replace_table,
+    with_lower_case_names,
+)
 
 _TRIAL_SCHEMA = (
     "trial int, w int, h int, max_iter int, sigma double, lr double, topology string, "
@@ -99,6 +107,59 @@ def parameter_search(
     return local_table(spark, rows, _TRIAL_SCHEMA).withColumn("seed_ids", seed_ids)
 
 
+def catalog_search(
+    spark: SparkSession,
+    table: Source,
+    id_column: str,
+    database: str,
+    search: MapSearch = MapSearch(),
+    output_dir: Folder | None = None,
+    experiment: str = "model_search",
+) -> DataFrame:
+    """Search on every column of a table but its id, with the run tables in a catalog `database`.
+
+    Names match in any case, and the runs of earlier searches stay. Returns this search's trials and
+    their parent as read back from the catalog; a failed trial has no seeds, weights or score.
+    """
+    store = RunStore(output_folder(spark, output_dir), database)
+    with TrainingSet(with_lower_case_names(read_source(spark, table)), id_column.lower()) as data:
+        runs = search.run(data, store, experiment)
+    is_own = F.col("run_id").isin(runs[0].parent_run_id, *(run.run_id for run in runs))
+
+    def per_run(stored: GrowingTable, summary: str, field: str) -> DataFrame:
+        if not stored.exists():
+            return local_table(spark, [], f"run_id string, {field}")
+        summaries = stored.read().where(is_own).groupBy("run_id")
+        return summaries.agg(F.expr(summary).alias(field.split()[0]))
+
+    in_order = f"sort_array(collect_list(struct(cluster_id, {sql.vector(data.features)} AS w))).w"
+    weights = per_run(store.models, in_order, "weights array<array<double>>")
+    steps = per_run(store.histories["kmeans"], "count(DISTINCT t)", "n_steps long")
+    id_type = data.table.schema[data.id_column].dataType.simpleString()
+    trials = (
+        store.records.read()
+        .where(is_own)
+        .withColumn("details", F.from_json("details", f"trial int, seed_ids array<{id_type}>"))
+        .withColumn("model_name", F.get_json_object("param", "$.model_name"))
+        .join(weights, "run_id", "left")
+        .join(steps, "run_id", "left")
+        .selectExpr(
+            "details.trial",
+            "run_id",
+            "parent_run_id",
+            "model_name",
+            "param",
+            "details.seed_ids",
+            "weights",
+            "score",
+            "IF(model_name = 'kmeans', int(coalesce(n_steps, 0)), NULL) AS history_steps",
+        )
+    )
+    parent = store.parents.read().where(is_own).selectExpr("run_id", "'search' AS model_name")
+    both = trials.unionByName(parent, allowMissingColumns=True)
+    return both.withColumn("n_rows", F.lit(data.n_rows).cast("long"))
+
+
 @job
 def kmeans_training_run(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
@@ -169,6 +230,37 @@ def som_guided_search(
     return parameter_search(spark, panel, search, output_dir, experiment=experiment)
 
 
+@job
+def catalog_experiment_search(
+    spark: SparkSession,
+    data_dir: Folder,
+    output_dir: Folder | None = None,
+    database: str | None = None,
+    experiment: str = "model_search",
+    n_maps: int = 30,
+    largest_k: int = 10,
+    seed: int = 0,
+) -> DataFrame:
+    """Store the household features in the catalog, and search maps and k-means on that table.
+
+    All trials share their passes. Without a `database`, one is made for the output folder.
+    """
+    folder = output_folder(spark, output_dir)
+    if database is None:
+        location = (folder / "catalog").qualified()
+        database = f"experiments_{stable_id(location)}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": location})
+    households = read_table(spark, data_dir, "households")
+    features = household_spec(spark, data_dir, households).fit(households).transform(households)
+    table, id_column = f"{database}.household_features", HOUSEHOLD_ID.upper()
+    replace_table(features.withColumnRenamed(HOUSEHOLD_ID, id_column), table)
+
+    sizes = [{"model_name": "kmeans", "k": k, "maxIter": 15} for k in range(2, largest_k + 1)]
+    at_once = n_maps + len(sizes)
+    search = MapSearch(n_trials=n_maps, concurrency=at_once, seed=seed, fixed_trials=sizes)
+    return catalog_search(spark, table, id_column, database, search, folder, experiment)
+
+
 @job
 def kmeans_resume_stopped_runs(
     spark: SparkSession,

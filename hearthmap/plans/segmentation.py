@@ -33,7 +33,7 @@ from hearthmap.sources.runs import Run, RunStore, stable_id
 from hearthmap.sources.schemas import HOUSEHOLD_ID, ORDERED_COLUMNS
 from hearthmap.sources.scratch import output_folder
 from hearthmap.sources.sinks import PlainTable, SnapshotTable
-from hearthmap.sources.tables import local_table, read_table, replace_table
+from hearthmap.sources.tables import Source, local_table, read_source, read_table, replace_table
 
 _log = logging.getLogger(__name__)
 
@@ -106,15 +106,23 @@ def segment_and_store(
     return Segmentation(stored, run, segments.read())
 
 
-def segment_new_rows(rows: DataFrame, stored_dir: Folder) -> DataFrame:
+def assign_new_rows(rows: DataFrame, stored_dir: Folder) -> DataFrame:
     """Assign raw rows with the encoder and the run behind the segments of `segment_and_store`."""
-    folder = Location(rows.sparkSession, stored_dir)
-    segments = PlainTable(folder / "segments")
-    if segments.read_notes() != {"features_id": SnapshotTable(folder / "encoder").label()}:
+    encoder, run = load_segmentation(Location(rows.sparkSession, stored_dir))
+    return assign(encoder.transform(rows, unseen=0.0), run.centroids, [encoder.spec.id_column])
+
+
+def load_segmentation(folder: Location) -> tuple[FeatureEncoder, Run]:
+    """The encoder and the run behind the segments that `segment_and_store` left in `folder`."""
+    if not _is_finished(folder):
         raise InputError(f"{folder.path} holds no finished segmentation; run it again")
-    run_id, encoder = segments.label(), FeatureEncoder.load(folder / "encoder")
-    model = RunStore(folder).load([run_id])[run_id].centroids
-    return assign(encoder.transform(rows, unseen=0.0), model, [encoder.spec.id_column])
+    run_id = PlainTable(folder / "segments").label()
+    return FeatureEncoder.load(folder / "encoder"), RunStore(folder).load([run_id])[run_id]
+
+
+def _is_finished(folder: Location) -> bool:
+    made_from = PlainTable(folder / "segments").read_notes()
+    return made_from == {"features_id": SnapshotTable(folder / "encoder").label()}
 
 
 @job
@@ -139,6 +147,36 @@ def segmentation_end_to_end(
     )
 
 
+@job
+def segment_new_rows(
+    spark: SparkSession,
+    data_dir: Folder,
+    output_dir: Folder | None = None,
+    source: Source | None = None,
+) -> DataFrame:
+    """Give each record update its segment under the stored encoder and model, refitting neither.
+
+    They are read from `output_dir`; if it holds none, `segmentation_end_to_end` runs first. The
+    updates are those of `source`, by default `household_updates`. A ranked value or a category
+    that the encoder has not seen adds nothing to the vector, and is counted in `unseen_count`.
+    """
+    folder, keys = output_folder(spark, output_dir), ["update_id", HOUSEHOLD_ID]
+    if not _is_finished(folder):
+        segmentation_end_to_end(spark, data_dir, folder)
+    encoder, run = load_segmentation(folder)
+    if source is None:
+        source = read_table(spark, data_dir, "household_updates")
+    encoded = encoder.transform(read_source(spark, source), keys, unseen=0.0, count_unseen=True)
+    match, norm = nearest.nearest(run.centroids), nearest.norm(run.centroids.features)
+    # Repeats are dropped after matching, when a row has six columns instead of all its features.
+    return (
+        encoded.select(*keys, match.alias("match"), norm.alias("feature_norm"), "unseen_count")
+        .select(*keys, "match.*", "feature_norm", "unseen_count")
+        .dropDuplicates(["update_id"])
+        .withColumn("seed_ids", F.expr(sql.array_of(run.details["seed_ids"], "long")))
+    )
+
+
 @job
 def raw_households_assign(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None

@@ -8,6 +8,8 @@ from hearthmap.functions import sql
 from hearthmap.operators import segments
 from hearthmap.operators.assignment import assign
 from hearthmap.operators.checks import feature_columns
+from hearthmap.operators.layout import features_by_attribute
+from hearthmap.operators.totals import omission_totals
 from hearthmap.operators.updates import EVENT_ORDER, latest, valid_updates
 from hearthmap.plans.inputs import LIVE_MODEL, Folder, panel_and_model
 from hearthmap.session import job
@@ -21,6 +23,25 @@ def segment_feature_profiles(spark: SparkSession, data_dir: Folder) -> DataFrame
     return segments.feature_profiles(*panel_and_model(spark, data_dir, LIVE_MODEL))
 
 
+@job
+def segment_attribute_reliance(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Leave out one attribute at a time, and count the households that would change segment.
+
+    `score` and `score_without` are the members' mean silhouette with and without the attribute.
+    The live model is not retrained, and one scan serves all attributes.
+    """
+    panel, model = panel_and_model(spark, data_dir, LIVE_MODEL)
+    totals = omission_totals(panel, model, features_by_attribute(model.features))
+    return totals.where("members > 0").selectExpr(
+        "cluster_id",
+        "attribute_name",
+        "members",
+        "bigint(moved) AS moved",
+        "silhouette_sum / members AS score",
+        "reduced_silhouette_sum / members AS score_without",
+    )
+
+
 @job
 def segment_exemplars(spark: SparkSession, data_dir: Folder, count: int = 25) -> DataFrame:
     """List the most typical households of each live segment."""

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -164,14 +165,15 @@ class RunStore:
 
     def history_log(self, model_name: str) -> AbstractContextManager[Callable]:
         """A `buffered` function that appends (run id, t, centroids) to the model's history."""
+        return buffered(partial(self.append_history, model_name))
 
-        def write(steps: Sequence[tuple[str, int, Centroids]]) -> None:
+    def append_history(self, model_name: str, steps: Sequence[tuple[str, int, Centroids]]) -> None:
+        """Store some (run id, t, centroids) in the model's history."""
+        if steps:
             models = [((run_id, t), centroids) for run_id, t, centroids in steps]
             table = centroid_table(self.folder.spark, models, ["run_id string", "t int"])
             self.histories[model_name].append(table)
 
-        return buffered(write)
-
     def load(self, run_ids: Sequence[str]) -> dict[str, Run]:
         """Those of `run_ids` that have a record, with their models under their own metric."""
         if not (run_ids and self.records.exists()):
