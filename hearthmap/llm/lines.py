@@ -126,9 +126,9 @@ class LineDeduplicator:
             )
 
     def _similar_lines(self, texts: DataFrame, distinct: DataFrame, work: Workspace) -> DataFrame:
-        blocks = distinct.select("node", F.posexplode("fingerprint").alias("block", "bits"))
-        seats = blocks.select("node", F.xxhash64("block", "bits").alias("key"))
-        hoods = linking.neighbourhoods(work.stage(linking.shared_seats(seats, work)), work)
+        keys = [F.xxhash64(F.lit(at), F.col("fingerprint")[at]) for at in range(self.blocks)]
+        seats = linking.shared_seats(distinct.select("node", F.array(keys).alias("keys")), work)
+        hoods = linking.neighbourhoods(work.stage(seats), work)
         line_key = F.expr("first.row_key ^ first.number").alias("line_key")
         wanted = work.stage(hoods.join(distinct, "node").select("hood", "node", line_key))
         members = _with_text(wanted, texts).mapInArrow(self._normalize, _MEMBER_SCHEMA)

@@ -37,10 +37,22 @@ Verifier = Callable[[pa.RecordBatch], np.ndarray]
 Screen = Callable[[DataFrame, Workspace], DataFrame]
 
 
-def shared_seats(seats: DataFrame, work: Workspace) -> DataFrame:
-    """Those rows of `seats` whose hash `key` occurs more than once."""
-    keys = work.stage(seats.groupBy("key").count().where("count > 1").select("key"))
-    return Sieve.of(keys, "key").filter(seats, "key").join(keys, "key", "left_semi")
+def shared_seats(nodes: DataFrame, work: Workspace) -> DataFrame:
+    """Rows (`node`, `key`) for those hashes in the nodes' arrays of `keys` that occur repeatedly.
+
+    Most keys occur once, so they are sifted while still in their arrays and never become rows.
+    """
+    counts = nodes.select(F.explode("keys").alias("key")).groupBy("key").count()
+    shared = work.stage(counts.where("count > 1").select("key"))
+    sieve = Sieve.of(shared, "key")
+
+    def likely_seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, rows = batch["keys"].flatten(), batch["keys"].value_parent_indices()
+            seats = pa.record_batch({"node": batch["node"].take(rows), "key": keys})
+            yield seats.filter(sieve.passes(keys.to_numpy()))
+
+    return nodes.mapInArrow(likely_seats, "node long, key long").join(shared, "key", "left_semi")
 
 
 def neighbourhoods(seats: DataFrame, work: Workspace) -> DataFrame:

@@ -193,7 +193,7 @@ def minhash_collections(
 def _table_keys(signed: DataFrame, work: Workspace) -> DataFrame:
     """One `key` per `node` and pair of its collections that both occur in other texts too."""
     distinct = signed.where("n_shingles > 0").dropDuplicates(["node"])
-    collections = distinct.select("node", F.explode("collections").alias("key"))
+    collections = distinct.select("node", F.col("collections").alias("keys"))
     shared = work.stage(
         linking.shared_seats(collections, work)
         .groupBy("node")
