@@ -34,7 +34,6 @@ _BYTE_LIMIT = 255
 _MEMBER_SCHEMA = "hood long, node long, text string, fingerprint array<int>"
 _HALVES = np.array([0x00000000FFFFFFFF, 0xFFFFFFFF00000000], np.uint64)
 _LEAST_LETTERS = 20
-_LONG_WORD = 16
 _PHRASE_WORDS, _WORDS_PER_PHRASE = 8, 128
 _QUICK_TRIES = 3
 
@@ -201,17 +200,17 @@ def simhash(words: Words, blocks: int) -> np.ndarray:
     """For each text that has words, `blocks` times 32 bits: its distinct words' majority votes.
 
     Of every two blocks a word votes in one, by its hash. All words vote in a block whose own would
-    have too few letters to say much about the text, and a very long word, such as an id, in both.
+    have too few letters to say much about the text.
     """
     features, bounds = _features(words)
     starts, n_words, lengths = bounds[:-1], np.diff(bounds), features & _LENGTH_MASK
-    choices, is_long = mix(features).view(np.int64), lengths >= _LONG_WORD
+    choices = mix(features).view(np.int64)
 
     fingerprints = np.empty((len(starts), -(-blocks // 2), 8), np.uint8)
     for pair in range(fingerprints.shape[1]):
         seats, voters = np.zeros(len(features), np.uint64), np.empty((len(starts), 2, 1), np.int32)
         for side, half in enumerate(_HALVES):
-            votes = is_long | (choices >> pair & 1 == side)
+            votes = choices >> pair & 1 == side
             votes |= np.repeat(np.add.reduceat(votes * lengths, starts) < _LEAST_LETTERS, n_words)
             voters[:, side, 0] = np.add.reduceat(votes, starts)
             seats |= votes * half

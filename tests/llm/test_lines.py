@@ -44,11 +44,22 @@ def test_lines_with_one_changed_word_mostly_share_a_block_and_others_do_not(n_wo
     assert not (fingerprints(lines)[1:] == edited[:-1]).any()
 
 
-def test_lines_with_the_same_vocabulary_or_other_long_ids_seldom_share_a_block():
+def test_lines_with_the_same_vocabulary_seldom_share_a_block():
     long_lines = fingerprints([prose(5000, seed, ["la", "lo"]) for seed in range(30)])
     assert not (long_lines[1:] == long_lines[:-1]).any()
-    notices = fingerprints([f"{prose(10, 0)} {seed:032}" for seed in range(300)])
-    assert (notices[1:] == notices[:-1]).any(axis=1).mean() < 0.1
+
+
+def test_lines_that_differ_in_a_long_id_mostly_share_a_block():
+    # The notices and their ids are made up for the test.
+    left, right = ([f"{prose(12, seed)} {seed + by:032}" for seed in range(300)] for by in (0, 1))
+    assert (fingerprints(left) == fingerprints(right)).any(axis=1).mean() > 0.9
+
+
+def test_lines_that_differ_in_a_long_id_end_as_one_group(spark):
+    # The notices and their ids are made up for the test.
+    notices = [f"{prose(12, 0)} {serial:032}" for serial in range(60)]
+    kept = LineDeduplicator(block_bytes=40_000).drop(documents(spark, enumerate(notices)))
+    assert kept.collect() == [(0, notices[0])]
 
 
 def test_the_first_occurrence_stays_and_all_else_is_untouched(spark):
