@@ -1,12 +1,17 @@
-"""Levenshtein distances by bit vectors (Myers, 1999), and a quick upper bound on them."""
+"""Levenshtein distances by bit vectors (Myers, 1999), and quick bounds on them."""
 
 from collections.abc import Hashable, Mapping, Sequence
 from os.path import commonprefix
 
 import numpy as np
 
+from hearthmap.llm.arrays import owners, ranges
 from hearthmap.llm.words import code_points
 
+_TABLE_CELLS = 4 << 20
+_ZONES = 32
+_MULTIPLIER = np.uint32(0x9E3779B1)
+
 
 def edit_distance(left: Sequence[Hashable], right: Sequence[Hashable]) -> int:
     """The fewest insertions, deletions and substitutions between two sequences."""
@@ -51,6 +56,48 @@ def _last_column(
     return rises, falls
 
 
+def may_be_close(lines: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """For each line, which earlier ones are not provably beyond the pair's distance in `limits`.
+
+    An edit spoils at most n of a line's character n-grams (Ukkonen, 1992), and moves the others by
+    at most one place. A table has a bit for each zone of each line in which an n-gram stands;
+    n-grams that clash in it only let more pairs pass.
+    """
+    lengths = np.array(list(map(len, lines)), np.int32)
+    passes = np.tril(abs(lengths[:, None] - lengths) <= limits, -1)
+    if not passes.any():
+        return passes
+    points, offsets = code_points(lines)
+    # Longer lines share more short n-grams by chance.
+    width = 3 + (len(points) > 70 * len(lines)) + (len(points) > 500 * len(lines))
+    hashes = np.zeros(len(points), np.uint32)
+    for at in range(width):
+        hashes[: len(points[at:])] += points[at:].view(np.uint32)
+        hashes *= _MULTIPLIER
+    longest = int(lengths.max())
+    slot_bits = min(8 * longest + 1, _TABLE_CELLS // len(lines)).bit_length()
+    slots, zone_size = (hashes >> 32 - slot_bits).astype(np.intp), longest // _ZONES + 1
+    zones = ranges(0, lengths + 1) // zone_size
+    table = np.zeros((1 << slot_bits, len(lines)), np.uint32)
+    np.bitwise_or.at(table.ravel(), slots * len(lines) + owners(offsets), np.uint32(1 << zones))
+    for line in np.flatnonzero(passes.any(axis=1)).tolist():
+        (others,) = passes[line].nonzero()
+        allowed = limits[line, others]
+        own = slice(offsets[line], max(offsets[line + 1] - width, offsets[line]))
+        found = table.take(others[:, None] + slots[own] * len(lines))
+        found &= _zones_within(min(int(allowed.max()) // zone_size + 1, _ZONES))[zones[own]]
+        kept = (found != 0).sum(axis=1)
+        n_grams = np.maximum(lengths[others], lengths[line]) - width + 1
+        passes[line, others] = n_grams - kept <= width * allowed
+    return passes
+
+
+def _zones_within(reach: int) -> np.ndarray:
+    """For each zone, the bits of the zones that are at most `reach` away."""
+    own = 1 << np.arange(_ZONES, dtype=np.uint64)
+    return ((own << reach + 1) - np.maximum(own >> reach, 1)).astype(np.uint32)
+
+
 def edit_bound(line: str, other: str) -> int:
     """An upper bound on the distance, in linear time: that of replacing the words that differ."""
     left, right = line.split(" "), other.split(" ")

@@ -2,8 +2,9 @@
 
 Each distinct normalised line gets a SimHash of its words (Charikar, 2002), cut into blocks of 32
 bits. By the pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks
-agree on a whole block; more distant ones still may. Lines that agree on a block are linked if their
-edit similarity is high enough, and each connected group keeps only its first occurrence.
+agree on a whole block. That finds only the closest lines, so each line also gets `anchors`, runs of
+characters that outlast many more edits. Lines that share a block or an anchor meet, those that meet
+are linked by edit similarity alone, and each connected group keeps only its first occurrence.
 
 The random projections are sparse: a word has a say in only half of the blocks. One changed word
 would turn many bits of a short line, but this way it leaves some blocks untouched.
@@ -22,21 +23,25 @@ from pyspark.sql.types import StructType
 from hearthmap.errors import SettingsError, require_count
 from hearthmap.functions import sql
 from hearthmap.functions.hashing import mix
-from hearthmap.llm import linking
+from hearthmap.llm import anchors, linking
 from hearthmap.llm.arrays import owners, pieces, ranges, row_lists, run_bounds, tally
 from hearthmap.llm.corpus import Sieve, boxed, keyed
-from hearthmap.llm.edit_distance import edit_bound, edit_distances
+from hearthmap.llm.edit_distance import edit_bound, edit_distances, may_be_close
 from hearthmap.llm.words import Words
+from hearthmap.session import tuned
 from hearthmap.sources.scratch import Workspace, stage
 
 _LOWEST_BIT_OF_BYTES = np.uint64(0x0101010101010101)
 _BYTE_LIMIT = 255
-_MEMBER_SCHEMA = "hood long, node long, text string, fingerprint array<int>"
+_MEMBER_SCHEMA = "hood long, node long, text string"
 _HALVES = np.array([0x00000000FFFFFFFF, 0xFFFFFFFF00000000], np.uint64)
 _LEAST_LETTERS = 20
 _PHRASE_WORDS, _WORDS_PER_PHRASE = 8, 128
 _QUICK_TRIES = 3
 
+# Every step is staged, so Spark need not keep its shuffle files once it has ended.
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # A word is known by 31 bits of its hash and, below them, 5 bits of its length.
 _FEATURE_MASK, _LENGTH_MASK = (1 << 36) - 1, 31
 
@@ -47,8 +52,9 @@ class LineDeduplicator:
 
     Lines end at line feeds. They are compared as their words, the runs of letters and digits, in
     lower case and joined by single spaces; equal ones are known by a 64-bit hash. Two lines are
-    linked if their fingerprints agree on one of `blocks` blocks and one minus their edit distance
-    over the greater length is at least `similarity`. More blocks find more distant lines.
+    linked if one minus their edit distance over the greater length is at least `similarity`. They
+    are compared if they share an anchor or one of `blocks` fingerprint blocks; a pair with typos in
+    most of its words may share neither.
 
     The occurrence that stays is the first by document id, null last, and then by line number.
     Lines without words, such as blank ones, always stay. A null text stays null. Rows with the same
@@ -100,7 +106,7 @@ class LineDeduplicator:
         added = StructType.fromDDL("number int, node long, fingerprint array<int>")
         schema = StructType([texts.schema["doc_id"], texts.schema["row_key"], *added])
         place = F.expr("struct(doc_id IS NULL AS lacks_id, doc_id, number, row_key)")
-        with Workspace(texts.sparkSession) as work:
+        with tuned(texts.sparkSession, _SHUFFLE_CLEANUP), Workspace(texts.sparkSession) as work:
             lines = work.stage(texts.mapInArrow(self._fingerprint_lines, schema))
             distinct = work.stage(
                 lines.groupBy("node").agg(
@@ -127,12 +133,40 @@ class LineDeduplicator:
     def _similar_lines(self, texts: DataFrame, distinct: DataFrame, work: Workspace) -> DataFrame:
         keys = [F.xxhash64(F.lit(at), F.col("fingerprint")[at]) for at in range(self.blocks)]
         seats = linking.shared_seats(distinct.select("node", F.array(keys).alias("keys")), work)
+        firsts = distinct.selectExpr("node", "first.row_key ^ first.number AS line_key")
+        seats = seats.unionByName(self._anchor_seats(texts, firsts, work))
         hoods = linking.neighbourhoods(work.stage(seats), work)
-        line_key = F.expr("first.row_key ^ first.number").alias("line_key")
-        wanted = work.stage(hoods.join(distinct, "node").select("hood", "node", line_key))
+        wanted = work.stage(hoods.join(firsts, "node").select("hood", "node", "line_key"))
         members = _with_text(wanted, texts).mapInArrow(self._normalize, _MEMBER_SCHEMA)
         return linking.verified_components(members, self._verify, work, self.block_bytes)
 
+    def _anchor_seats(self, texts: DataFrame, firsts: DataFrame, work: Workspace) -> DataFrame:
+        """Rows (`node`, `key`) for all anchors that distinct lines share, and a few others.
+
+        Anchors take about as much room as the text, so they are computed twice and never stored.
+        """
+        is_first, similarity = Sieve.of(firsts, "line_key"), self.similarity
+        n_parts = 1 + 4 * firsts.count() * anchors.ANCHORS_PER_CLASS // anchors.KEYS_AT_ONCE
+
+        def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for piece in pieces(_sifted_lines(batches, is_first)):
+                words = Words.of(piece["text"].to_pylist())
+                line, keys = anchors.anchors(list(filter(None, words.normalized())), similarity)
+                yield _nodes(words)[line], keys
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return anchors.parcels((keys for _, keys in seats(batches)), n_parts)
+
+        texts = texts.select("row_key", "text")
+        dealt = texts.mapInArrow(deal, anchors.PARCEL_SCHEMA)
+        is_shared = Sieve.of(work.stage(anchors.repeated_keys(dealt)), "key")
+
+        def likely_seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for nodes, keys in seats(batches):
+                yield pa.record_batch({"node": nodes, "key": keys}).filter(is_shared.passes(keys))
+
+        return texts.mapInArrow(likely_seats, "node long, key long")
+
     def _fingerprint_lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             lines = pc.split_pattern(piece["text"], "\n")
@@ -140,13 +174,12 @@ class LineDeduplicator:
             words = Words.of(lines.flatten().to_pylist())
             worded = np.flatnonzero(words.counts)
             doc = owners(line_offsets)[worded]
-            nodes = words.hash_words(words.offsets[worded], words.offsets[worded + 1])
             yield pa.record_batch(
                 {
                     "doc_id": piece["doc_id"].take(doc),
                     "row_key": piece["row_key"].take(doc),
                     "number": (worded - line_offsets[doc]).astype(np.int32),
-                    "node": nodes.view(np.int64),
+                    "node": _nodes(words),
                     "fingerprint": row_lists(simhash(words, self.blocks)),
                 }
             )
@@ -154,20 +187,16 @@ class LineDeduplicator:
     def _normalize(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             words = Words.of(piece["text"].to_pylist())
-            yield (
-                piece.drop_columns("text")
-                .append_column("text", pa.array(words.normalized()))
-                .append_column("fingerprint", row_lists(simhash(words, self.blocks)))
-            )
+            yield piece.drop_columns("text").append_column("text", pa.array(words.normalized()))
 
     def _verify(self, block: pa.RecordBatch) -> np.ndarray:
         lines = block["text"].to_pylist()
-        lengths, first = np.array(list(map(len, lines))), np.arange(len(lines))
-        fingerprints = block["fingerprint"].flatten().to_numpy().reshape(len(lines), -1)
-        for line in range(1, len(lines)):
-            allowed = (1 - self.similarity) * np.maximum(lengths[:line], lengths[line]) + 1e-9
-            agrees = (fingerprints[:line] == fingerprints[line]).any(axis=1)
-            others = np.flatnonzero(agrees & (abs(lengths[:line] - lengths[line]) <= allowed))
+        lengths, first = np.array(list(map(len, lines)), np.int32), np.arange(len(lines))
+        edits = ((1 - self.similarity) * lengths + 1e-9).astype(np.int32)
+        limits = np.maximum.outer(edits, edits)
+        may_link = may_be_close(lines, limits)
+        for line in np.flatnonzero(may_link.any(axis=1)).tolist():
+            allowed, others = limits[line], np.flatnonzero(may_link[line])
             # The quick bound mostly shows one link, and then that group needs no further look.
             for other in others[:_QUICK_TRIES]:
                 if edit_bound(lines[line], lines[other]) <= allowed[other]:
@@ -180,19 +209,28 @@ class LineDeduplicator:
         return first
 
 
+def _nodes(words: Words) -> np.ndarray:
+    """The hash that each line with words is known by."""
+    worded = np.flatnonzero(words.counts)
+    return words.hash_words(words.offsets[worded], words.offsets[worded + 1]).view(np.int64)
+
+
+def _sifted_lines(batches: Iterator[pa.RecordBatch], sieve: Sieve) -> Iterator[pa.RecordBatch]:
+    """`line_key` and `text` of the documents' lines whose keys pass the sieve."""
+    for batch in batches:
+        lines = pc.split_pattern(batch["text"], "\n")
+        counts = np.diff(lines.offsets.to_numpy())
+        keys = np.repeat(batch["row_key"].to_numpy(), counts) ^ ranges(0, counts)
+        picked = pa.record_batch({"line_key": keys, "text": lines.flatten()})
+        yield picked.filter(sieve.passes(keys))
+
+
 def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Put the line's `text` in place of `line_key`. Hardly any other lines are shuffled."""
     sieve = Sieve.of(wanted, "line_key")
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = pc.split_pattern(batch["text"], "\n")
-            counts = np.diff(lines.offsets.to_numpy())
-            keys = np.repeat(batch["row_key"].to_numpy(), counts) ^ ranges(0, counts)
-            picked = pa.record_batch({"line_key": keys, "text": lines.flatten()})
-            yield picked.filter(sieve.passes(keys))
-
-    found = texts.select("row_key", "text").mapInArrow(pick, "line_key long, text string")
+    found = texts.select("row_key", "text").mapInArrow(
+        lambda batches: _sifted_lines(batches, sieve), "line_key long, text string"
+    )
     return found.dropDuplicates(["line_key"]).join(wanted, "line_key").drop("line_key")
 
 

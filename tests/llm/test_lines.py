@@ -1,11 +1,14 @@
 """Line deduplication by hand and against a comparison of all pairs of lines."""
 
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from hearthmap.llm.edit_distance import edit_distance
+from hearthmap.llm.edit_distance import edit_distance, may_be_close
 from hearthmap.llm.lines import LineDeduplicator, simhash
 from hearthmap.llm.words import Words
 from tests.llm.support import (
@@ -21,6 +24,16 @@ def fingerprints(lines: list[str]) -> np.ndarray:
     return simhash(Words.of(lines), LineDeduplicator.blocks)
 
 
+def are_similar(left: str, right: str) -> bool:
+    return edit_distance(left, right) <= 0.15 * max(len(left), len(right))
+
+
+def with_typos(line: str, count: int, seed: int) -> str:
+    """The line with `count` characters corrupted; the damage is made up for the test."""
+    places = random.Random(seed).sample(range(len(line)), count)
+    return "".join("x" if at in places else char for at, char in enumerate(line))
+
+
 def test_a_short_lines_fingerprint_is_the_majority_of_its_distinct_words():
     line = "to be or not to be, that is it"
     ballots = np.unpackbits(fingerprints("to be or not that is it".split()).view(np.uint8), axis=1)
@@ -88,16 +101,31 @@ def test_groups_larger_than_a_block_equal_those_from_all_pairs(spark):
     bases = [prose(90, seed) for seed in range(3)]
     lines = [with_edits(bases[seed % 3], seed % 5, seed) for seed in range(150)]
     lines += [" ".join(sorted(line.split())) for line in lines[:30]]
-
-    def are_linked(left, right) -> bool:
-        length = max(len(left[0]), len(right[0]))
-        return (left[1] == right[1]).any() and edit_distance(left[0], right[0]) <= 0.15 * length
-
-    firsts = set(groups_by_all_pairs(list(zip(lines, fingerprints(lines))), are_linked))
+    firsts = set(groups_by_all_pairs(lines, are_similar))
     kept = LineDeduplicator(block_bytes=40_000).drop(documents(spark, enumerate(lines)))
     assert sorted(kept.collect()) == [(first, lines[first]) for first in sorted(firsts)]
     assert 6 <= len(firsts) < 100
 
 
+def test_similar_lines_are_found_by_edit_similarity_alone(spark):
+    kinds = [(2, with_typos, 1), (5, with_typos, 1), (30, with_typos, 10), (12, with_edits, 1)]
+    kinds += [(20, with_edits, 2), (30, with_edits, 3), (80, with_edits, 4), (80, with_edits, 15)]
+    pairs = [
+        (line := prose(n_words, seed), change(line, count, seed))
+        for seed, (n_words, change, count) in enumerate(kinds * 50)
+    ]
+    docs = documents(spark, enumerate(map("\n".join, pairs)))
+    found = [row.removed_lines for row in sorted(LineDeduplicator().apply(docs).collect())]
+    assert found == [[1] if are_similar(*pair) else [] for pair in pairs]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("ab é", max_size=30), min_size=1, max_size=5), st.sampled_from([1, 9, 70]))
+def test_the_screen_passes_every_pair_within_its_limit(parts, repeats):
+    lines = [f"{part}{prose(2 * repeats - 2, 0)}{part * repeats}" for part in parts]
+    distances = np.array([[edit_distance(left, right) for right in lines] for left in lines])
+    assert (may_be_close(lines, distances) == np.tri(len(lines), k=-1)).all()
+
+
 def test_an_empty_table(spark):
     assert LineDeduplicator().apply(documents(spark, [])).count() == 0
