@@ -30,7 +30,8 @@ class Decontaminator:
     Words are runs of letters and digits in any case, so punctuation and spacing do not matter. An
     item that is null or shorter than `min_match` words matches nothing, and neither does a null or
     empty document. Repeated items count once. With a low threshold, `min_words` keeps chance
-    matches out: the tiles must also cover that many words, or all of a shorter item.
+    matches out: the tiles must also cover that many words, or all of a shorter item. One tile
+    of `long_tile` words or more, if that is set, flags a document whatever share it covers.
 
     Seeds that more than `stock_items` items have, such as a question template, are not joined on as
     long as they cannot reach the threshold alone. That changes no result, and keeps a stock phrase
@@ -41,9 +42,12 @@ class Decontaminator:
     min_match: int = 4
     min_words: int = 0
     stock_items: int = 8
+    long_tile: int | None = None
 
     def __post_init__(self):
         require_count("min_match", self.min_match, 1)
+        if self.long_tile is not None:
+            require_count("long_tile", self.long_tile, self.min_match)
         if not 0 < self.threshold <= 1:
             raise SettingsError("threshold must be within (0, 1]")
 
@@ -63,6 +67,7 @@ class Decontaminator:
         tile_type = ", ".join(f"{field}: long" for field in _TILE_FIELDS)
         # The mark only keeps Catalyst from copying the call into the filter on its result.
         tile = F.arrow_udf(self._tile, f"array<struct<{tile_type}>>").asNondeterministic()
+        longest = F.array_max("tiles.n_words")
         with Workspace(docs.sparkSession) as work:
             items = work.stage(self._with_seeds(items))
             pairs = work.stage(self._candidates(texts, self._seed_index(items, work)))
@@ -71,7 +76,7 @@ class Decontaminator:
                 .join(items.drop("seeds"), "item_key")
                 .withColumn("tiles", tile("text", "item_text"))
                 .withColumn("covered", F.expr("aggregate(tiles.n_words, 0L, (sum, n) -> sum + n)"))
-                .where("covered >= needed")
+                .where(F.expr("covered >= needed") | (longest >= F.lit(self.long_tile)))
                 .withColumn("coverage", F.expr("covered / n_words"))
                 .select("doc_id", "row_key", "item_id", "coverage", "tiles")
             )
@@ -137,7 +142,8 @@ class Decontaminator:
 
     def _seed_index(self, items: DataFrame, work: Workspace) -> DataFrame:
         """The seeds to join on: the item words that each covers, and how many they must cover."""
-        seeds = items.select("item_key", "needed", F.posexplode("seeds").alias("place", "seed"))
+        needed = F.least("needed", F.lit(self.long_tile)).alias("needed")
+        seeds = items.select("item_key", needed, F.posexplode("seeds").alias("place", "seed"))
         stock = work.stage(
             seeds.groupBy("seed")
             .agg((F.count_distinct("item_key") > self.stock_items).alias("is_stock"))

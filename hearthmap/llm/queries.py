@@ -87,9 +87,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every document whether it holds half of a benchmark item or more, and where."""
+    """Say of every document whether it holds half a benchmark item or 13 words of one in a row."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return Decontaminator().report(docs, items)
+    return Decontaminator(long_tile=13).report(docs, items)
 
 
 @job

@@ -80,6 +80,19 @@ def test_a_low_threshold_with_a_floor_of_words(spark):
     assert [row.doc_id for row in kept.collect()] == [0]
 
 
+def test_one_long_quotation_is_a_leak_whatever_its_share(spark, tmp_path):
+    # The benchmark item and its quotations are made up for the test.
+    words = invented_words(59, 1)
+    quotes = [words[10:39], words[5:18], words[5:17], words[:10] + words[30:40]]
+    texts = [f"{prose(20, 2)} {' '.join(quote)} {prose(20, 3)}" for quote in quotes]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    items = documents(spark, [(1, " ".join(words))], "item_id")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = sorted(benchmark_leaks(spark, str(tmp_path)).collect())
+    found = [(row.contaminated, row.coverage, len(row.tiles)) for row in rows]
+    assert found == [(True, 29 / 59, 1), (True, 13 / 59, 1), (False, 0, 0), (False, 0, 0)]
+
+
 @pytest.mark.parametrize("stock_items", [2, 1000])
 def test_stock_phrases_change_no_result(spark, stock_items):
     items = [f"{prose(8, 0)} {prose(2 + 3 * seed, seed + 1)}" for seed in range(8)]
