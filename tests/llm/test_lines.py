@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hearthmap.llm.anchors import Anchors
 from hearthmap.llm.edit_distance import edit_distance, may_be_close
+from hearthmap.llm.line_groups import first_connected
 from hearthmap.llm.lines import LineDeduplicator, simhash
-from hearthmap.llm.words import Words
+from hearthmap.llm.words import Words, code_points
 from tests.llm.support import (
     documents,
     groups_by_all_pairs,
@@ -129,3 +131,50 @@ def test_the_screen_passes_every_pair_within_its_limit(parts, repeats):
 
 def test_an_empty_table(spark):
     assert LineDeduplicator().apply(documents(spark, [])).count() == 0
+
+
+def anchors_of(lines: list[str], similarity: float = 0.85) -> list[set[int]]:
+    holders, keys = Anchors(similarity)(*code_points(lines))
+    return [set(keys[holders == line].tolist()) for line in range(len(lines))]
+
+
+def mutated(line: str, count: int, rng: random.Random) -> str:
+    """The line after `count` random edits; the damage is made up for the test."""
+    for _ in range(count):
+        at = rng.randrange(len(line) + 1)
+        line = line[:at] + rng.choice(["", "x", "é"]) + line[at + rng.randrange(2) :] or line
+    return line
+
+
+@pytest.mark.parametrize("similarity, longest", [(0.85, 26), (0.6, 9)])
+def test_all_similar_short_lines_share_an_anchor(similarity, longest):
+    rng = random.Random(0)
+    lefts = ["".join(rng.choices("abcdefgh ", k=rng.randint(1, longest))) for _ in range(3000)]
+    rights = [mutated(line, rng.randint(1, 4), rng)[:longest] for line in lefts]
+    keys = zip(anchors_of(lefts, similarity), anchors_of(rights, similarity))
+    for left, right, (own, other) in zip(lefts, rights, keys):
+        if 0 < edit_distance(left, right) <= (1 - similarity) * max(len(left), len(right)):
+            assert own & other, (left, right)
+
+
+def test_short_lines_do_not_meet_for_a_common_word_in_another_place():
+    rng = random.Random(0)
+    parts = (["the ", *rng.choices("abcdefghijklmnop", k=8)] for _ in range(2000))
+    lines = ["".join(rng.sample(own, len(own))) for own in parts]
+    assert max(Counter(key for own in anchors_of(lines) for key in own).values()) < 300
+
+
+@pytest.mark.parametrize("similarity", [0.85, 0.5])
+def test_groups_within_cells_equal_those_from_all_pairs(similarity):
+    rng, lines, cells, expected = random.Random(1), [], [], []
+
+    def are_linked(left: str, right: str) -> bool:
+        return edit_distance(left, right) <= (1 - similarity) * max(len(left), len(right)) + 1e-9
+
+    shapes = [(1, 3), (8, 150), (21, 70), (40, 90), (118, 70), (300, 1), (300, 9), (1400, 5)]
+    for cell, (length, size) in enumerate(shapes + [(n, 3) for n in range(5, 200, 3)]):
+        bases = [prose(length, seed)[:length] for seed in range(1 + size // 4)]
+        own = [mutated(rng.choice(bases), rng.randint(0, length // 5), rng) for _ in range(size)]
+        expected += [len(lines) + first for first in groups_by_all_pairs(own, are_linked)]
+        lines, cells = lines + own, cells + [cell] * size
+    assert first_connected(lines, np.array(cells), similarity).tolist() == expected
