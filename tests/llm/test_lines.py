@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hearthmap.llm.anchors import Anchors
-from hearthmap.llm.edit_distance import edit_distance, may_be_close
+from hearthmap.llm.edit_distance import edit_bound, edit_distance, may_be_close
 from hearthmap.llm.line_groups import first_connected
 from hearthmap.llm.lines import LineDeduplicator, simhash
 from hearthmap.llm.words import Words, code_points
@@ -178,3 +178,9 @@ def test_groups_within_cells_equal_those_from_all_pairs(similarity):
         expected += [len(lines) + first for first in groups_by_all_pairs(own, are_linked)]
         lines, cells = lines + own, cells + [cell] * size
     assert first_connected(lines, np.array(cells), similarity).tolist() == expected
+
+
+def test_the_quick_bound_is_given_up_only_beyond_its_limit():
+    line, other = f"one two {prose(50, 0)}", f"six ten {prose(50, 0)}"
+    bound = edit_bound(line, other)
+    assert edit_bound(line, other, bound) == bound < edit_bound(line, other, bound - 1) == len(line)
