@@ -135,10 +135,10 @@ def _fit_in_memory(
 
     training = lloyd(_numbered(points[:, seed_rows].T), max_iter)
     try:
-        centroids, previous, _ = next(training)
+        centroids, previous, *_ = next(training)
         while True:
             sums = tile_sums(points, centroids.weights, "euclidean", previous and previous.weights)
-            centroids, previous, _ = training.send(ClusterSums(sums))
+            centroids, previous, *_ = training.send(ClusterSums(sums))
     except StopIteration as end:
         return end.value.centroids.weights, batch["_draw"].take(seed_rows).to_pylist()
 

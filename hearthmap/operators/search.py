@@ -118,7 +118,7 @@ class MapSearch:
         runs = {run.details["trial"]: run for run in store.load(run_ids).values()}
         waiting = [trial for trial in trials if trial not in runs]
         progress = store.load_progress([run_ids[trial] for trial in waiting])
-        passes, running, seeds, kmeans_steps = SharedPasses(data.blocks), {}, {}, []
+        running, seeds, kmeans_steps = {}, {}, []
 
         def start(n: int, own_seeds: Seeds) -> None:
             saved = progress.get(run_ids[n])
@@ -140,7 +140,8 @@ class MapSearch:
                 store.record(ended)
             store.save_progress(progress)
 
-        with buffered(save, self.flush_seconds) as after_pass:
+        with data.blocks.patterned() as blocks, buffered(save, self.flush_seconds) as after_pass:
+            passes = SharedPasses(blocks)
             while waiting or running:
                 while waiting and len(running) < self.concurrency:
                     seeds = seeds or self._seed_rows(data, waiting[:_DRAWS_PER_SCAN])
