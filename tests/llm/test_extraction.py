@@ -99,3 +99,18 @@ def test_the_stored_pages(spark, medium_dir):
         text = "\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert sorted(row[:4] for row in page_articles(spark, medium_dir).collect()) == sorted(expected)
+
+
+def test_splitting_a_host_changes_nothing(spark):
+    notice, passage, rows = prose(20, 100), prose(30, 101), []
+    for n in range(20):
+        parts = [prose(30, n), *[notice] * (n < 13), *[f"{n} {passage}"] * (n in (3, 17))]
+        rows.append((n, f"//a.test/{n}", "".join(f"<p>{part}" for part in parts)))
+    rows += [(n, f"//a.test/{n}", f"{rows[19][2]}<!-- {n} -->") for n in range(20, 40)]
+    rows += [(40, "//a.test", None), (41, "//b.test", rows[0][2])]
+    pages = spark.createDataFrame(rows, PAGES).coalesce(2)
+    whole = sorted(MainTextExtractor().extract(pages).collect())
+    assert [row.page_id for row in whole if notice in row.text] == [41]
+    assert whole[17].repeated_chars > 0 == whole[19].repeated_chars
+    for shard_bytes in (100, 3000):
+        assert sorted(MainTextExtractor(shard_bytes=shard_bytes).extract(pages).collect()) == whole
