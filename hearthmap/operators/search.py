@@ -189,7 +189,7 @@ def _trial(params: Mapping, seeds: Seeds, saved: Progress | None, on_step: OnSte
         raise InputError(f"cannot seed {size} nodes from a table with {len(drawn)} rows")
     weights, steps_done = (saved.weights, saved.t) if saved else (drawn.weights[:size], 0)
     start = Centroids(trainer.cluster_ids, weights, drawn.features)
-    fit = yield from trainer.training(start, on_step, steps_done)
+    fit = yield from trainer.lean_training(start, on_step, steps_done)
     return replace(fit, seed_ids=seeds.row_ids[:size])
 
 

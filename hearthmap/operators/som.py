@@ -78,11 +78,21 @@ class SelfOrganizingMap(Trainer):
 
     def training(
         self, start: Centroids, on_step: OnStep | None = None, steps_done: int = 0
+    ) -> Training:
+        return self._training(start, on_step, steps_done, scores_steps=True)
+
+    def lean_training(
+        self, start: Centroids, on_step: OnStep | None = None, steps_done: int = 0
+    ) -> Training:
+        return self._training(start, on_step, steps_done, scores_steps=False)
+
+    def _training(
+        self, start: Centroids, on_step: OnStep | None, steps_done: int, scores_steps: bool
     ) -> Training:
         if self.batch_size is not None:
             raise SettingsError("a mini-batch map cannot share passes; fit it on its own")
-        steps = range(steps_done, self.max_iter)
-        nodes = yield from self._steps(self._nodes(start), steps, self.max_iter, on_step)
+        steps, nodes = range(steps_done, self.max_iter), self._nodes(start)
+        nodes = yield from self._steps(nodes, steps, self.max_iter, on_step, scores_steps)
         return Fit(nodes, (yield Probe(nodes)), self.max_iter)
 
     def params(self) -> dict:
@@ -128,10 +138,16 @@ class SelfOrganizingMap(Trainer):
         return start.under(self.metric)
 
     def _steps(
-        self, nodes: Centroids, steps: Sequence[int], budget: float, on_step: OnStep | None
+        self,
+        nodes: Centroids,
+        steps: Sequence[int],
+        budget: float,
+        on_step: OnStep | None,
+        scores_steps: bool = True,
     ) -> Generator[Probe, ClusterSums, Centroids]:
         for t in steps:
-            sums = yield Probe(nodes, part=0 if self.batch_size is None else t)
+            part = 0 if self.batch_size is None else t
+            sums = yield Probe(nodes, part=part, needs_distances=scores_steps)
             rate = self.lr * schedules.factor(self.lr_func, t, budget)
             sigma = self.sigma * schedules.factor(self.sigma_func, t, budget)
             nodes = pulled(nodes, sums, self.lattice.influence(sigma), rate)

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
+from hearthmap import Centroids, SelfOrganizingMap
 from hearthmap.functions import patterns
 from hearthmap.functions.distance import METRICS, distance_matrix
 from hearthmap.functions.patterns import PatternedRows
-from hearthmap.operators.passes import pattern_sums, tile_sums
+from hearthmap.operators.passes import ClusterSums, pattern_sums, tile_sums
 
 
 def coded_tile(n_rows: int = 6000) -> np.ndarray:
@@ -43,3 +44,14 @@ def test_distances_are_computed_per_pattern_and_not_per_row(monkeypatch):
     monkeypatch.setattr(patterns, "distance_matrix", counted)
     PatternedRows.of([tile])[0].match(np.random.default_rng(1).random((9, 20)), "manhattan")
     assert 0 < sum(sizes) < tile.size / 20
+
+
+def test_a_lean_map_asks_for_distances_only_to_score_its_last_weights():
+    tile = coded_tile(500)
+    start = Centroids(range(4), tile.T[:4], [f"f{n}" for n in range(len(tile))])
+    training, sums, asked = SelfOrganizingMap(2, 2, 3).lean_training(start), None, []
+    for _ in range(4):
+        probe = training.send(sums)
+        sums = ClusterSums(tile_sums(tile, probe.centroids.weights, "euclidean"))
+        asked.append(probe.needs_distances)
+    assert asked == [False, False, False, True]
