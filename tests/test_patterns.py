@@ -3,11 +3,13 @@
 import numpy as np
 import pytest
 
-from hearthmap import Centroids, SelfOrganizingMap
+from hearthmap import Centroids, MapSearch, RunStore, SearchSpace, SelfOrganizingMap, TrainingSet
 from hearthmap.functions import patterns
 from hearthmap.functions.distance import METRICS, distance_matrix
 from hearthmap.functions.patterns import PatternedRows
+from hearthmap.operators import passes
 from hearthmap.operators.passes import ClusterSums, pattern_sums, tile_sums
+from hearthmap.sources.files import Location
 
 
 def coded_tile(n_rows: int = 6000) -> np.ndarray:
@@ -55,3 +57,16 @@ def test_a_lean_map_asks_for_distances_only_to_score_its_last_weights():
         sums = ClusterSums(tile_sums(tile, probe.centroids.weights, "euclidean"))
         asked.append(probe.needs_distances)
     assert asked == [False, False, False, True]
+
+
+def test_a_guided_search_passes_over_patterns_and_scores_as_tiles_do(spark, tmp_path, monkeypatch):
+    tile = coded_tile(2000)
+    table = spark.createDataFrame([(n, *row) for n, row in enumerate(tile.T.tolist())]).coalesce(1)
+    search = MapSearch(SearchSpace(maxIter=(1, 2)), n_trials=3, concurrency=2, guided=True)
+    monkeypatch.setattr(passes, "tile_sums", None)
+    with TrainingSet(table, "_1") as data:
+        runs = search.run(data, RunStore(Location(spark, tmp_path)), "guided")
+    for run in runs:
+        expected = ClusterSums(tile_sums(tile, run.centroids.weights, run.centroids.metric))
+        assert run.details["members"] == expected.members.tolist()
+        assert run.score == pytest.approx(expected.score)
