@@ -20,14 +20,8 @@ def attribute_values(
     table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One (keep..., attribute_name, raw_value) row per row and column, with values as text."""
-    require_columns(table, columns)
-    types = dict(table.dtypes)
-    values = ", ".join(sql.as_text(sql.name(column), types[column]) for column in columns)
-    cells = table.selectExpr(
-        *sql.names(keep), f"posexplode(CAST(array({values}) AS ARRAY<STRING>)) AS (_at, raw_value)"
-    )
-    name = f"{sql.array_of(columns, 'string')}[_at] AS attribute_name"
-    return cells.selectExpr(*sql.names(keep), name, "raw_value")
+    cells = _cells(table, columns, keep)
+    return cells.selectExpr(*sql.names(keep), _attribute_name(columns), "raw_value")
 
 
 def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -35,8 +29,23 @@ def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
     Each task counts its own rows before the shuffle, so a frequent value costs one row per task.
     """
-    cells = attribute_values(table, columns, by)
-    return cells.groupBy(sql.names(cells.columns)).agg(F.count("*").alias("n_rows"))
+    cells = _cells(table, columns, by)
+    counts = cells.groupBy(sql.names(cells.columns)).agg(F.count("*").alias("n_rows"))
+    return counts.selectExpr(*sql.names(by), _attribute_name(columns), "raw_value", "n_rows")
+
+
+def _cells(table: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Cells with their column's position `_at`, which is cheaper to group by than its name."""
+    require_columns(table, columns)
+    types = dict(table.dtypes)
+    values = ", ".join(sql.as_text(sql.name(column), types[column]) for column in columns)
+    return table.selectExpr(
+        *sql.names(keep), f"posexplode(CAST(array({values}) AS ARRAY<STRING>)) AS (_at, raw_value)"
+    )
+
+
+def _attribute_name(columns: Sequence[str]) -> str:
+    return f"{sql.array_of(columns, 'string')}[_at] AS attribute_name"
 
 
 def verbatim_name(attribute: str, value: str) -> str:

@@ -21,7 +21,7 @@ from hearthmap.plans.inputs import (
     newest_vectors,
     panel_and_model,
 )
-from hearthmap.session import job
+from hearthmap.session import WIDE_TABLE_SETTINGS, job, tuned
 from hearthmap.sources.files import Location
 from hearthmap.sources.models import centroid_table
 from hearthmap.sources.runs import RunStore
@@ -59,7 +59,12 @@ def feature_table_refresh(
     One new value can shift a whole column's ranks or range, so households without an update may
     change too, and every row is encoded again.
     """
-    folder = output_folder(spark, output_dir)
+    # The result is staged because a plan takes its settings only when it runs.
+    with tuned(spark, WIDE_TABLE_SETTINGS):
+        return stage(_feature_changes(spark, data_dir, output_folder(spark, output_dir)))
+
+
+def _feature_changes(spark: SparkSession, data_dir: Folder, folder: Location) -> DataFrame:
     households = read_table(spark, data_dir, "households")
     merged = _store_merged(households, read_table(spark, data_dir, "household_updates"), folder)
     spec = household_spec(spark, data_dir, households)

@@ -249,3 +249,14 @@ def test_a_smaller_export_leaves_no_other_runs_and_spares_other_files(spark, sma
     assert {row.run_id for row in exported.collect()} == {run_id}
     with_rows = {path.name for path in out.glob("*.csv") if len(path.read_text().splitlines()) > 1}
     assert with_rows == {f"{run_id}_cluster.csv", "notes.csv"}
+
+
+def test_a_refresh_suits_an_untuned_session_to_wide_tables_for_its_duration(spark, monkeypatch):
+    session, key = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+
+    def setting_in_force(own, *folders):
+        return own.range(int(own.conf.get(key)))
+
+    monkeypatch.setattr(refresh, "_feature_changes", setting_in_force)
+    assert refresh.feature_table_refresh(session, "unused").count() == 4000
+    assert session.conf.get(key, None) is None
