@@ -370,3 +370,24 @@ def test_large_and_small_groups_are_clustered_alike(spark):
     )
     assert_same_rows(across_tasks, in_tasks)
     assert {row.n_clusters for row in across_tasks if row.team is None} == {2}
+
+
+def test_a_pass_hands_python_only_a_few_blocks_at_a_time(spark, monkeypatch):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr(*(f"rand({n}) AS f{n}" for n in range(16)))
+    map_in_arrow = type(rows).mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 4 << 20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def guarded(table, function, schema):
+        return map_in_arrow(table, lambda batches: function(map(small, batches)), schema)
+
+    def count(total, tile, part):
+        total += tile.shape[1]
+
+    monkeypatch.setattr(FeatureBlocks, "_share_out", lambda self, n_tasks: None)
+    with FeatureBlocks(rows, rows.columns) as blocks:
+        monkeypatch.setattr(type(rows), "mapInArrow", guarded)
+        assert blocks.sum(count, (1,)).tolist() == [100_000]
