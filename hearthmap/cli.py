@@ -4,7 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -51,6 +52,19 @@ def jobs() -> dict[str, Job]:
     }
 
 
+@contextmanager
+def _progress_logged() -> Iterator[None]:
+    """Log the library's progress, and leave the caller's log level as it was afterwards."""
+    log = logging.getLogger("hearthmap")
+    level = log.level
+    log.setLevel(logging.INFO)
+    try:
+        yield
+    finally:
+        log.setLevel(level)
+
+
+@_progress_logged()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command; a problem with the input or the settings ends it with a short message."""
     parser = _parser()
@@ -61,7 +75,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("hearthmap").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("hearthmap").getOrCreate()
     tune(spark)
     try:
