@@ -1,12 +1,15 @@
 """Small corpora for the tests. All of their text is made up."""
 
 import random
+import re
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
@@ -66,3 +69,18 @@ def levenshtein(left: Sequence, right: Sequence) -> int:
         for place, other in enumerate(right):
             row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (item != other)))
     return row[-1]
+
+
+def staged_shuffles(monkeypatch) -> list[set[str]]:
+    """A list that fills with the column names of each shuffle in the tables staged from now on."""
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        with redirect_stdout(StringIO()) as plan:
+            writer._df.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+        shuffled.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return shuffled

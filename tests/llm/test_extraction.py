@@ -12,7 +12,7 @@ from hearthmap.llm.extraction import MainTextExtractor, block_spread
 from hearthmap.llm.html_blocks import Outline
 from hearthmap.llm.main_text import UNIQUE, main_blocks
 from hearthmap.llm.queries import page_articles
-from tests.llm.support import prose, stored_rows, with_clashing_columns
+from tests.llm.support import prose, staged_shuffles, stored_rows, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
 
@@ -114,3 +114,13 @@ def test_splitting_a_host_changes_nothing(spark):
     assert whole[17].repeated_chars > 0 == whole[19].repeated_chars
     for shard_bytes in (100, 3000):
         assert sorted(MainTextExtractor(shard_bytes=shard_bytes).extract(pages).collect()) == whole
+
+
+def test_counting_over_a_split_host_shuffles_no_text(spark, monkeypatch):
+    rows = [(n, f"//a.test/{n}", f"<p>{prose(200, n)}<p>{prose(20, 100)}") for n in range(12)]
+    pages = spark.createDataFrame(rows * 2, PAGES).coalesce(2)
+    shuffled = staged_shuffles(monkeypatch)
+    found = MainTextExtractor(shard_bytes=8000).extract(pages)
+    assert any("run" in columns for columns in shuffled)
+    assert not any(columns & {"html", "stream"} for columns in shuffled)
+    assert [row.text for row in sorted(found.collect())] == [prose(200, n // 2) for n in range(24)]
