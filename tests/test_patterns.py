@@ -8,7 +8,8 @@ from hearthmap.functions import patterns
 from hearthmap.functions.distance import METRICS, distance_matrix
 from hearthmap.functions.patterns import PatternedRows
 from hearthmap.operators import passes
-from hearthmap.operators.passes import ClusterSums, pattern_sums, tile_sums
+from hearthmap.operators.blocks import FeatureBlocks
+from hearthmap.operators.passes import ClusterSums, Probe, measure, pattern_sums, tile_sums
 from hearthmap.sources.files import Location
 
 
@@ -70,3 +71,39 @@ def test_a_guided_search_passes_over_patterns_and_scores_as_tiles_do(spark, tmp_
         expected = ClusterSums(tile_sums(tile, run.centroids.weights, run.centroids.metric))
         assert run.details["members"] == expected.members.tolist()
         assert run.score == pytest.approx(expected.score)
+
+
+@pytest.mark.parametrize("metric", METRICS)
+@pytest.mark.parametrize("size", [3, 16, 21, 36])
+def test_positions_come_from_short_scores_and_few_rows_are_redone(metric, size, monkeypatch):
+    tile, redone = coded_tile(40_000), []
+    weights = np.random.default_rng(size).random((size, len(tile)))
+
+    def counted(own, weights, metric):
+        redone.append(own.shape[1])
+        return [distance_matrix(own, weights, metric).argmin(axis=0)]
+
+    monkeypatch.setattr(patterns, "match", counted)
+    monkeypatch.setattr(PatternedRows, "_estimates", None)
+    found = PatternedRows.of([tile])[0].nearest(weights, metric)
+    assert (found == distance_matrix(tile, weights, metric).argmin(axis=0)).all()
+    assert sum(redone) < tile.shape[1] / 100
+
+
+@pytest.mark.parametrize("last, runs_per_core", [("id % 11", 1), ("sqrt(id)", 2)])
+def test_many_splits_become_a_few_long_runs_per_core(spark, last, runs_per_core):
+    n_cores = spark.sparkContext.defaultParallelism
+    ids = spark.range(0, 90_000 * n_cores, 1, 2 * n_cores + 1)
+    table = ids.selectExpr(*(f"id % {n}" for n in (2, 3, 5, 7, 13)), last).toDF(*"abcdef")
+    tile = np.array(table.toArrow().columns, np.float64)
+    nodes = Centroids(range(5), tile.T[:50_000:10_001], table.columns)
+
+    def count(total, rows, part):
+        total += 1
+
+    with FeatureBlocks(table, table.columns) as blocks, blocks.patterned() as patterned:
+        assert n_cores <= patterned.sum(count, (1,)) <= runs_per_core * n_cores
+        (found,) = measure(patterned, [Probe(nodes, needs_distances=False)])
+    expected = ClusterSums(tile_sums(tile, nodes.weights, nodes.metric))
+    assert (found.members == expected.members).all()
+    np.testing.assert_allclose(found.feature_sums, expected.feature_sums)
