@@ -4,14 +4,23 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hearthmap.llm import line_buckets
 from hearthmap.llm.anchors import Anchors
-from hearthmap.llm.edit_distance import edit_bound, edit_distance, may_be_close
+from hearthmap.llm.edit_distance import (
+    bag_distances,
+    edit_bound,
+    edit_distance,
+    may_be_close,
+    pairs_within,
+)
 from hearthmap.llm.line_groups import first_connected
 from hearthmap.llm.lines import LineDeduplicator, simhash
+from hearthmap.llm.normalized_lines import NormalizedLines, split_lines
 from hearthmap.llm.words import Words, code_points
 from tests.llm.support import (
     documents,
@@ -184,3 +193,92 @@ def test_the_quick_bound_is_given_up_only_beyond_its_limit():
     line, other = f"one two {prose(50, 0)}", f"six ten {prose(50, 0)}"
     bound = edit_bound(line, other)
     assert edit_bound(line, other, bound) == bound < edit_bound(line, other, bound - 1) == len(line)
+
+
+def test_no_text_is_fetched_for_a_phrase_that_edits_cannot_have_moved_so_far(spark):
+    n_fetched, lines = spark.sparkContext.accumulator(0), []
+
+    class Counting(LineDeduplicator):
+        def _verify(self, rows):
+            n_fetched.add(len(rows))
+            return LineDeduplicator._verify(self, rows)
+
+    for seed in range(0, 80, 4):
+        phrase = prose(20, seed)
+        lines += [f"{phrase} {prose(25, seed + 1)}", f"{prose(25, seed + 2)} {phrase}"]
+        lines += [f"{phrase} {prose(50, seed + 3)}"]
+    lines += [prose(40, 99), with_edits(prose(40, 99), 1, 0)]
+    kept = Counting().drop(documents(spark, enumerate(lines)))
+    assert sorted(kept.collect()) == list(enumerate(lines[:-1]))
+    assert n_fetched.value == 2
+
+
+def test_lines_meet_when_all_allowed_edits_move_their_common_runs(spark):
+    rng, pairs = random.Random(2), []
+    for length in (27, 40, 60, 100, 333, 1000, 4093, 4094, 4500, 6000):
+        edits = int(0.15 * length + 1e-9)
+        for lost, added in (edits, 0), (edits // 2, edits // 2), (edits + 1, 0):
+            for step in (1, -1):
+                line = "".join(rng.choices("abcdefghijklmnop", k=length))
+                pairs.append((line[::step], (line[lost:] + "x" * added)[::step], lost <= edits))
+    docs = documents(spark, enumerate(f"{line}\n{moved}" for line, moved, _ in pairs))
+    found = [row.removed_lines for row in sorted(LineDeduplicator().apply(docs).collect())]
+    assert found == [[1] if is_similar else [] for *_, is_similar in pairs]
+
+
+def test_a_crowd_in_one_task_is_joined_by_single_lines_of_others_over_several_waves(spark):
+    # The notices and their ids are made up for the test.
+    notices = [f"{prose(12, 0)} {serial:05}" for serial in range(12_000)]
+    docs = documents(spark, enumerate([*notices[:20], "\n".join(notices[20:]), prose(12, 1)]))
+    kept = LineDeduplicator(block_bytes=150_000).drop(docs.repartition(4, "doc_id"))
+    assert sorted(kept.collect()) == [(0, notices[0]), (21, prose(12, 1))]
+
+
+def test_a_crowded_key_does_not_swell_its_part():
+    keys, sizes = np.full(1000, 12345), Counter()
+    for task in range(5):
+        seats = np.arange(1000 * task, 1000 * (task + 1)) << 24
+        for batch in line_buckets.parcels([(keys, seats)], 4):
+            for parcel in batch.to_pylist():
+                sizes[parcel["part"]] += len(parcel["seats"]) // 8
+    assert sorted(sizes.values()) == [5, *[999] * 5]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text() | st.text("aZ9 ,\n\0éİ\u212a—語😀"), min_size=1, max_size=5))
+def test_lines_are_normalised_as_their_words(texts):
+    expected = Words.of([line for text in texts for line in text.split("\n")]).normalized()
+    split, offsets = split_lines(pa.array([b"skipped", *map(str.encode, texts)])[1:])
+    lines = NormalizedLines.of(split)
+    assert np.diff(offsets).tolist() == [text.count("\n") + 1 for text in texts]
+    assert list(zip(lines.worded, lines.texts())) == [own for own in enumerate(expected) if own[1]]
+    assert (simhash(lines.words(), LineDeduplicator.blocks) == fingerprints(expected)).all()
+    assert set(Anchors(0.85)(lines.points, lines.offsets)[1]) == set().union(
+        *(anchors_of([line])[0] for line in lines.texts())
+    )
+
+
+def test_invalid_bytes_part_words():
+    # The corrupted text is made up for the test.
+    split, _ = split_lines(pa.array([b"Caf\xc3x\xa9 au\xfflait\n\xe2\x82", "Café".encode()]))
+    assert NormalizedLines.of(split).texts() == ["caf x au lait", "café"]
+
+
+@pytest.mark.parametrize("n_letters", [5, 9000])
+def test_pairs_aligned_side_by_side_agree_with_their_distances(n_letters):
+    rng, letters = random.Random(3), [chr(0x4E00 + at) for at in range(n_letters)]
+
+    def spliced(line: str) -> str:
+        for _ in range(rng.randrange(5)):
+            at = rng.choice([0, len(line), rng.randint(0, len(line))])
+            added, lost = rng.choices([0, 0, 1, 40, 90], k=2)
+            line = line[:at] + "".join(rng.choices(letters, k=added)) + line[at + lost :]
+        return line
+
+    lefts = ["".join(rng.choices(letters, k=n)) for n in [0, 1, 63, 64, 65, 128, 500] * 40]
+    rights = list(map(spliced, lefts))
+    distances = np.array(list(map(edit_distance, lefts, rights)))
+    for limits in distances, np.maximum(distances - 1, 0), distances // 3:
+        assert (pairs_within(lefts, rights, limits) == (distances <= limits)).all()
+    pairs = np.arange(2 * len(lefts)).reshape(2, -1).T
+    assert (bag_distances(lefts + rights, pairs) <= distances).all()
