Score each text once, for op3_language_id

Symptom: Predicting a table's languages took 351 CPU seconds a GB, three quarters of it in Python.
Evidence: Training texts were turned into n-grams and scored twice, first for the rejection limits (56 task seconds at 0.51 GB) and again for the result (67).
Fix: The new fit_predict stages the scores without their texts, finds the limits from that table and applies them by a broadcast of 32 rows a language. Results are the same.
Effect: at 0.6 GB of input CPU 626 -> 510 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.43 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4515 -> 3248 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.26 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 310 -> 265 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -20,6 +20,7 @@ from hearthmap.functions import sql
 from hearthmap.llm.arrays import offsets_of, owners, pieces, row_lists, slices, tally
 from hearthmap.llm.corpus import share, whole_text
 from hearthmap.llm.words import CharMap, code_points, is_mark, lower_case
+from hearthmap.sources.scratch import stage
 from hearthmap.sources.tables import local_table
 
 UNDETERMINED = "und"
@@ -33,6 +34,7 @@ _SPACE = ord(" ")
 _SPELLING = CharMap(lambda char: lower_case(char) if char.isalpha() or is_mark(char) else _SPACE)
 _IS_LETTER = CharMap(str.isalpha)
 _CENSUS = "language string, n_texts long, last_level int"
+_LIMITS = "lang_pred string, length_band int, least_cosine double"
 _PREDICTION = "struct<lang_pred: string, score: double, rejected: boolean, length_band: int>"
 
 
@@ -93,14 +95,16 @@ class LanguageModel:
     centroids: np.ndarray
     least_cosines: np.ndarray
 
-    def predict(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+    def predict(
+        self, docs: DataFrame, text_column: str = "text", with_band: bool = False
+    ) -> DataFrame:
         """`docs` with `lang_pred`, `score` (the cosine) and `rejected`, replacing such columns.
 
         A rejected text still names its nearest language. A text that is null or has no letter is
         `und`, scores 0 and is rejected. If nothing could be learned, the others are `und` too, but
-        have no distance to be rejected by.
+        have no distance to be rejected by. `with_band` also adds the text's `length_band`.
         """
-        names = ["lang_pred", "score", "rejected"]
+        names = ["lang_pred", "score", "rejected", *(["length_band"] if with_band else [])]
         prediction = self.prediction(docs.sparkSession, whole_text(text_column))
         return docs.withColumns({name: prediction[name] for name in names})
 
@@ -155,13 +159,18 @@ class LanguageIdentifier:
             require_count(name, getattr(self, name), 1)
 
     def fit(
-        self, docs: DataFrame, language_column: str = "lang", text_column: str = "text"
+        self,
+        docs: DataFrame,
+        language_column: str = "lang",
+        text_column: str = "text",
+        with_limits: bool = True,
     ) -> LanguageModel:
-        """Learn from the rows that have a language and a text with a letter."""
-        labelled = docs.select(
-            F.col(sql.name(language_column)).cast("string").alias("language"),
-            whole_text(text_column).alias("text"),
-        ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        """Learn from the rows that have a language and a text with a letter.
+
+        The rejection limits take a pass that scores those rows. Without them every limit is 0.
+        """
+        labelled = docs.select(*_language_and_text(language_column, text_column))
+        labelled = labelled.where(_is_labelled())
         level = f"int({_LEVELS_PER_DOUBLING} * log2(shiftrightunsigned(draw, 1) + 1D))"
         drawn = labelled.withColumn("draw", F.xxhash64("text")).withColumn("level", F.expr(level))
         census = self._census(drawn)
@@ -184,7 +193,47 @@ class LanguageIdentifier:
         centroids = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
         no_limits = np.zeros((len(centroids), _LENGTH_BANDS))
         model = LanguageModel(idf, fitted["language"].to_pylist(), centroids, no_limits)
-        return replace(model, least_cosines=_least_cosines(labelled, model))
+        if not with_limits:
+            return model
+        prediction = model.prediction(docs.sparkSession, F.col("text")).alias("prediction")
+        scored = labelled.select("language", prediction).select("language", "prediction.*")
+        return replace(model, least_cosines=_least_cosines(scored, model))
+
+    def fit_predict(
+        self,
+        docs: DataFrame,
+        is_training: Column,
+        id_column: str = "doc_id",
+        language_column: str = "lang",
+        text_column: str = "text",
+    ) -> DataFrame:
+        """Every row's `doc_id`, `lang_pred`, `score` and `rejected`, learning where `is_training`.
+
+        The values are those of `fit` and then `predict`, but no text is scored twice: the scores
+        are staged without their texts, and serve both to find the limits and to apply them.
+        """
+        spark = docs.sparkSession
+        model = self.fit(docs.where(is_training), language_column, text_column, with_limits=False)
+        rows = docs.select(
+            F.col(sql.name(id_column)).alias("doc_id"),
+            *_language_and_text(language_column, text_column),
+            is_training.alias("is_training"),
+        ).withColumn("is_training", F.col("is_training") & _is_labelled())
+        scored = stage(model.predict(rows, with_band=True).drop("text"))
+        by_language = dict(zip(model.languages, _least_cosines(scored.where("is_training"), model)))
+        limits = [
+            (language, band, least_cosine)
+            for language, by_band in by_language.items()
+            for band, least_cosine in enumerate(by_band.tolist())
+        ]
+        return scored.join(
+            F.broadcast(local_table(spark, limits, _LIMITS)), ["lang_pred", "length_band"], "left"
+        ).selectExpr(
+            "doc_id",
+            "lang_pred",
+            "score",
+            "rejected OR coalesce(score <= least_cosine, false) AS rejected",
+        )
 
     def _census(self, drawn: DataFrame) -> list[Row]:
         """Per language: its number of texts, and the hash level at which it has enough examples.
@@ -223,6 +272,16 @@ class LanguageIdentifier:
         return centroids
 
 
+def _language_and_text(language_column: str, text_column: str) -> list[Column]:
+    language = F.col(sql.name(language_column)).cast("string")
+    return [language.alias("language"), whole_text(text_column).alias("text")]
+
+
+def _is_labelled() -> Column:
+    """Whether a row can be learned from: it has a `language`, and a `text` with a letter."""
+    return F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}")
+
+
 def _vectors(piece: pa.RecordBatch) -> _Vectors:
     return _Vectors.of(*code_points(piece["text"].to_pylist()))
 
@@ -249,17 +308,16 @@ def _inverse_document_frequencies(labelled: DataFrame, n_texts: int) -> np.ndarr
     return (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)
 
 
-def _least_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
+def _least_cosines(scored: DataFrame, model: LanguageModel) -> np.ndarray:
     """For each centroid and length band, the cosine at or below which a text is rejected.
 
     Short texts are noisy and lie far from every centroid, so each doubling of length has its own
-    limit. A band without texts takes the limit of the band below.
+    limit. A band without texts takes the limit of the band below. `scored` has the true `language`
+    of the labelled texts beside their prediction.
     """
-    prediction = model.prediction(labelled.sparkSession, F.col("text")).alias("prediction")
     histogram = (
-        labelled.select("language", prediction)
-        .groupBy("language", "prediction.length_band", F.round("prediction.score", 2))
-        .agg(F.expr("count_if(language = prediction.lang_pred)").alias("recognised"))
+        scored.groupBy("language", "length_band", F.round("score", 2))
+        .agg(F.expr("count_if(language = lang_pred)").alias("recognised"))
         .where("recognised > 0")
         .collect()
     )

@@ -46,10 +46,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a quarter of them held out from learning."""
     docs = read_table(spark, data_dir, "documents")
     held_out = _is_in_fold(2, n_folds=4)
-    model = LanguageIdentifier().fit(docs.where(~held_out))
-    return model.predict(docs).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
-    )
+    predicted = LanguageIdentifier().fit_predict(docs, is_training=~held_out)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 @job

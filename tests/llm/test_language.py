@@ -1,12 +1,13 @@
 """Language identification on held-out texts, and what it rejects."""
 
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearthmap import InputError
-from hearthmap.llm.language import LanguageIdentifier
+from hearthmap.llm.language import LanguageIdentifier, LanguageModel
 from hearthmap.llm.queries import document_languages
 from tests.llm.support import documents, prose, stored_rows, with_clashing_columns
 
@@ -65,6 +66,37 @@ def test_without_examples_every_text_is_undetermined(labelled):
     assert untrained.predict(labelled.limit(0)).count() == 0
 
 
+def test_the_job_scores_each_text_once(spark, small_dir, monkeypatch):
+    n_scored, classify = spark.sparkContext.accumulator(0), LanguageModel._classify
+
+    class CountingModel(LanguageModel):
+        def _classify(self, texts):
+            n_scored.add(len(texts))
+            return classify(self, texts)
+
+    monkeypatch.setattr("hearthmap.llm.language.LanguageModel", CountingModel)
+    rows = document_languages(spark, small_dir).collect()
+    assert n_scored.value == len(rows) > 0
+
+
+@pytest.mark.parametrize("training", ["doc_id % 4 != 1", "false"])
+def test_fit_predict_equals_fit_and_predict_on_odd_rows(spark, labelled, training):
+    far = prose(40, 503, "αβ γο δι λυ".split()) + " kari"
+    odd = [(None, far), (5, far), (2, None), (2, ""), (None, None), (3, "12 + 3"), (6, "́")]
+    docs = labelled.union(documents(spark, odd * 2).withColumn("lang", F.lit("ka")))
+    docs = with_clashing_columns(docs.union(labelled.where("doc_id < 9")))
+    identifier, is_training = LanguageIdentifier(examples_per_language=60), F.expr(training)
+    rows = identifier.fit_predict(docs, is_training)
+    expected = identifier.fit(docs.where(is_training)).predict(docs)
+    assert rows.columns == ["doc_id", "lang_pred", "score", "rejected"]
+    assert Counter(rows.collect()) == Counter(expected.select(rows.columns).collect())
+    assert rows.where("rejected AND score > 0").isEmpty() == (training == "false")
+
+
+def test_fit_predict_of_no_rows(labelled):
+    assert LanguageIdentifier().fit_predict(labelled.limit(0), F.lit(True)).isEmpty()
+
+
 def test_the_number_of_languages_is_checked(labelled):
     with pytest.raises(InputError, match="max_languages"):
         LanguageIdentifier(max_languages=1).fit(labelled)
