Deduplicate the updates once, for attribute_drift

Symptom: The drift report shuffled 71 MB to read 51 MB of tables.
Evidence: Two stages wrote the same 299,809 update rows, 35 MB each: category_drift computed its arrivals once for the monthly totals and again for the value counts.
Fix: Stage the value counts, which hold one row per month and value, and sum the monthly totals from them. Results are the same and nothing new is broadcast.
Effect: at 1 GB of input CPU 252 -> 251 s, shuffle 0.72 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.14 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 779 -> 607 s, shuffle 4.37 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.86 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 286 -> 211 s, shuffle 0.72 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -74,10 +74,11 @@ def category_drift(
 
     Both distributions sum to 1, so half their absolute difference equals the arrivals' excess
     shares. Only the values that arrive need a partner, not every value in every period.
+    `arrivals` is computed once: a row counts once per column, so the counts give the totals too.
     """
     known = value_counts(baseline, columns).withColumnRenamed("n_rows", "baseline_rows")
-    counts = value_counts(arrivals, columns, [period])
-    totals = stage(arrivals.groupBy(period).agg(F.count("*").alias("n_rows")))
+    counts = stage(value_counts(arrivals, columns, [period]))
+    totals = counts.groupBy(period).agg(F.expr(f"sum(n_rows) DIV {len(columns)} AS n_rows"))
     compared = join_null_safe(counts, known, ["attribute_name", "raw_value"], "left")
     excess = f"n_rows / n_updates - coalesce(baseline_rows, 0) / {max(1, baseline.count())}"
     return (
